@@ -1,0 +1,57 @@
+"""Folders on any file system that Spark can reach, and the cluster's shared scratch space."""
+
+import re
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location)
+
+
+def list_names(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """The names in a folder that start with ``prefix``; none if the folder is missing."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    names = (entry.getPath().getName() for entry in entries)
+    return [name for name in names if name.startswith(prefix)]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A fresh path under ``spark.checkpoint.dir``, which outlives any executor.
+
+    Only a local session may leave that setting out; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="wickline-"))
+        root = context.getCheckpointDir()
+    return f"{root.rstrip('/')}/wickline/{purpose}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into shared scratch space and read them from there.
+
+    This cuts the lineage, survives lost executors, and gives the planner the real size.
+    """
+    path = scratch_folder(rows.sparkSession, "step")
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
