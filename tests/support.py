@@ -2,12 +2,16 @@
 
 import json
 import math
+from collections import defaultdict
 from datetime import datetime, timedelta, timezone
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from wickline.sources.tables import Table
+
 NAN, INF = float("nan"), float("inf")
 EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -70,6 +74,31 @@ def run_sql(data_dir, statement):
         return pa.table(connection.sql(statement))
 
 
+def usable_series(data_dir):
+    """Per symbol, the time and price of each tick that is fit for price arithmetic."""
+    series = defaultdict(list)
+    for symbol, price, time in rows_of(pq.read_table(f"{data_dir}/ticks.parquet")):
+        if None not in (symbol, price, time) and time >= EPOCH and 0 < price < INF:
+            series[symbol].append((time, price))
+    return series
+
+
+class Stopped(Exception):
+    """Stands for a job that was ended from outside."""
+
+
+def stop_at(name):
+    """A context in which a job stops when it comes to write the table ``name``."""
+    write = Table._write
+
+    def write_or_stop(table, *args):
+        if name in table.path.split("/"):
+            raise Stopped
+        write(table, *args)
+
+    return mock.patch.object(Table, "_write", write_or_stop)
+
+
 def _as_arrow(result):
     return result if isinstance(result, pa.Table) else result.toArrow()
 
