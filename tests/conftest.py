@@ -15,6 +15,9 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/St_Johns",
+        # Tests run many tiny plans, which the JVM's quick compiler serves best.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "3g",
     }
     session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")

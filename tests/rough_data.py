@@ -8,6 +8,7 @@ from datetime import timedelta
 from tests.support import EPOCH, INF, NAN, at
 
 SYMBOLS = ["BTC", "ETH", "btc", " BTC", "BTC ", "", "  ", "ВТС", "straße", "ﬁ", "😀", "\tX", None]
+FIELD_NAMES = ["ticks", "rows", "ohlc5m", "Ticks", "elapsed_time"]
 ODD_PRICES = [None, NAN, -NAN, INF, -INF, 0.0, -0.0, -3.5, 1e-9, 1e9]
 # Both sides of 1970, the leap day, the default retention cut, and a change to daylight saving.
 STARTS = [EPOCH, at("1969-12-29"), at("2024-03-01"), at("2024-03-04"), at("2024-03-10 02:30:00")]
@@ -56,13 +57,15 @@ def _deliveries(dice, ticks):
 
 def _record(dice):
     symbol = dice.choice(["BTC"] * 8 + SYMBOLS[:-1])
-    price = dice.choice([101.25, 7, 0, -2.5, 1.5e-7, 0.1 + 0.2, 10**25, "250.25", " -1.2E-05 ", ".5"])
+    numbers = [101.25, 7, 0, -2.5, 1.5e-7, 0.1 + 0.2, 10**25]
+    price = dice.choice([*numbers, "250.25", " -1.2E-05 ", ".5"])
     record = {"symbol": symbol, "quote": {"USD": {"price": price}, "€ x.y": {"price": "+3."}}}
     if dice.random() < 0.2:
         record["a.b"] = {"": {"list": [{"hidden": 1}], "c": {"d": {"e": {"f": None, "g": True}}}}}
     if dice.random() < 0.85:
         return record
-    junk = ["n/a", "", "1,204.50", "NaN", "Infinity", "0x10", "1f", "1\n", None, True, [1], {"v": 1}]
+    junk = ["n/a", "", "1,204.50", "NaN", "Infinity", "0x10", "1f", "1\n"]
+    junk += [None, True, [1], {"v": 1}]
     return dice.choice(
         [
             dice.choice([None, 5, [record], json.dumps(record), {}]),
@@ -110,11 +113,11 @@ def _metric_points(dice):
     tags += [None, {}, {"host": None}, {"Host": "a"}, {"host": ""}]
     rows = []
     for _ in range(1500):
-        names = dice.sample(["ticks", "rows", "ohlc5m", "Ticks"], dice.randint(0, 4))
+        names = dice.sample(FIELD_NAMES, dice.randint(0, len(FIELD_NAMES)))
         fields = {name: dice.choice([None, 0, 1, 2, 2, -1, 10**12]) for name in names}
         measurement = dice.choice(["rates_monitor", "crypto_rows", "cluster_run_time"])
-        time = _time(dice) or EPOCH
-        rows.append((measurement, dice.choice(tags), None if dice.random() < 0.05 else fields, time))
+        time, tag_set = _time(dice) or EPOCH, dice.choice(tags)
+        rows.append((measurement, tag_set, None if dice.random() < 0.05 else fields, time))
     return rows + rows[:50]
 
 

@@ -38,6 +38,10 @@ def test_the_jobs_share_one_warehouse(spark, tmp_path):
     run("expire", "--before", "2024-01-02")
     run("compact")
     run("stream", "--landing", landing, "--checkpoint", str(tmp_path / "progress"))
+    run("sql", "SELECT close FROM archive_bars", "--out", str(tmp_path / "answer"))
+    run("export", "--out", str(tmp_path / "lines"))
+    assert_rows(spark.read.parquet(str(tmp_path / "answer")), [(1.0,)])
     warehouse = Warehouse(spark, root)
+    assert spark.read.text(str(tmp_path / "lines")).count() == warehouse.points.read().count()
     assert_rows(warehouse.ticks.read().select("price"), [(2.0,), (3.0,)])
     assert_rows(warehouse.bars[86400].read().select("close"), [(1.0,), (2.0,), (3.0,)])

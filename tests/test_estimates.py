@@ -35,7 +35,8 @@ def test_estimated_bar_counts(spark, data_dir):
 
 def assert_active_symbols_are_near(spark, data_dir):
     exact = f"""
-        WITH seen AS (SELECT created_at::DATE AS day, symbol, count(*) AS n FROM {keyed()} GROUP BY ALL)
+        WITH seen AS (
+            SELECT created_at::DATE AS day, symbol, count(*) AS n FROM {keyed()} GROUP BY ALL)
         SELECT day, sum(n)::BIGINT, count(*), (
             SELECT count(DISTINCT symbol) FROM seen past WHERE seen.day - past.day BETWEEN 0 AND 6)
         FROM seen GROUP BY day ORDER BY day"""
@@ -58,7 +59,8 @@ def test_estimated_active_symbols_when_there_are_very_many(spark, tmp_path):
 
 
 def test_quantiles_are_own_prices_near_their_rank(spark, data_dir):
-    exact = f"SELECT symbol, {label(86400)}, list(price ORDER BY price) FROM {usable()} GROUP BY ALL"
+    exact = f"""
+        SELECT symbol, {label(86400)}, list(price ORDER BY price) FROM {usable()} GROUP BY ALL"""
     bars = {(symbol, day): prices for symbol, day, prices in rows_of(run_sql(data_dir, exact))}
     for symbol, day, ticks, *found in rows_of(analytics.approx_price_quantiles(spark, data_dir)):
         prices = bars.pop((symbol, day))

@@ -1,11 +1,13 @@
 """What the batch jobs store, and what is left after reruns and stops. All input is made up."""
 
 from datetime import date
+from shutil import copytree
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import NAN, Stopped, assert_rows, assert_same, at, body, frame, rows_of, stop_at
+from wickline.operators import joins
 from wickline.operators.bars import live_bars, ohlc
 from wickline.operators.indicators import daily_figures
 from wickline.operators.ticks import keyed, of_symbol, usable
@@ -13,7 +15,7 @@ from wickline.plans import bar_tables, hourly, ingest, inserts, monitor, upkeep
 from wickline.plans.cycle import run_cycle
 from wickline.schemas import BAR_COLUMNS, TICK_COLUMNS
 from wickline.sources.datasets import dataset_path, read_dataset
-from wickline.sources.warehouse import Warehouse
+from wickline.sources.warehouse import Warehouse, by_day
 
 POLLS = [
     (1, at("00:00:00.5"), None, body(BTC=10, ETH=1)),
@@ -89,6 +91,25 @@ def test_a_stopped_cycle_is_finished_by_the_next(spark, polls, warehouse, table)
     assert len(fields_of(restarted, "rates_monitor")) == 1
 
 
+def test_cycles_go_on_after_compacting_and_leaving_superseded_folders_behind(
+    spark, polls, warehouse, tmp_path
+):
+    run_cycle(polls.where("poll_id < 3"), warehouse, once=True)
+    run_cycle(polls, warehouse, once=True)
+    superseded = set()
+    for table in warehouse.standard_tables.values():
+        table.compact()
+        superseded.update(table.superseded())
+
+    def left_behind(folder, names):
+        return [name for name in names if f"{folder}/{name}" in superseded]
+
+    moved = Warehouse(spark, copytree(warehouse.root, str(tmp_path / "moved"), ignore=left_behind))
+    assert superseded and run_cycle(polls, moved, once=True).first()["appended"] == 0
+    assert_rows(moved.ticks.read(), GOOD_TICKS)
+    assert len(fields_of(moved, "crypto_rows")) == 2
+
+
 def test_ticks_go_in_by_position_and_refused_ones_are_reported(spark, tmp_path):
     warehouse = Warehouse(spark, str(tmp_path))
     narrow = "symbol string, cost decimal(4,1), created_at timestamp"
@@ -124,7 +145,9 @@ def test_text_rows_are_stored_or_refused_with_their_cells(spark, warehouse):
     assert_rows(refused.read(), [(1, 1, cells[1], "bad price"), (1, 2, cells[2], "cell count")])
 
 
-def test_unseen_ticks_are_inserted_once(spark, warehouse):
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_unseen_ticks_are_inserted_once(spark, warehouse, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     held = [("A", NAN, at("00:00")), (None, None, None), (None, None, None)]
     warehouse.ticks.append(frame(spark, "ticks", held))
     new = ("A", 1.0, at("00:00"))
@@ -135,18 +158,33 @@ def test_unseen_ticks_are_inserted_once(spark, warehouse):
 
 
 def test_upserts_in_any_order_and_twice_equal_a_rebuild(rough, warehouse):
-    deliveries = rough("tick_batches")
+    deliveries = keyed(rough("tick_batches"))
     for part in (2, 0, 0, 1):
-        table = bar_tables.daily_bar_table(reopened(warehouse), "bars")
-        bar_tables.upsert_ticks(table, deliveries.where(F.col("batch_id") % 3 == part), 300)
-    assert_same(table.read(), live_bars(keyed(deliveries), 300))
+        table = bar_tables.live_bar_table(reopened(warehouse), "bars")
+        table.upsert(live_bars(deliveries.where(F.col("batch_id") % 3 == part), 300))
+    assert_same(table.read(), live_bars(deliveries, 300))
+
+
+def test_upserting_goes_on_after_the_last_finished_step(rough, warehouse):
+    history, deliveries = rough("ticks"), rough("tick_batches")
+    table = bar_tables.live_bar_table(warehouse, "bars")
+    early = deliveries.where(F.col("received_at") < at("2024-03-04"))
+    bar_tables.upsert_deliveries(table, history, early, 300)
+    with stop_at("recent"), pytest.raises(Stopped):
+        bar_tables.upsert_deliveries(table, history, deliveries, 300, steps=5)
+    for _ in range(2):
+        table = bar_tables.live_bar_table(reopened(warehouse), "bars")
+        bar_tables.upsert_deliveries(table, history, deliveries, 300, steps=2)
+    assert (table.settled.version, table.recent.version) == (1, 3)
+    everything = history.unionByName(deliveries.select(*TICK_COLUMNS))
+    assert_same(table.read(), live_bars(keyed(everything), 300))
 
 
 def test_a_backfill_rewrites_only_its_days(spark, warehouse):
     def ticks(price, *times):
         return frame(spark, "ticks", [("A", price, at(time)) for time in times])
 
-    table = bar_tables.daily_bar_table(warehouse, "bars")
+    table = warehouse.table("bars", partitioning=by_day("timestamp"))
     table.replace(live_bars(ticks(1.0, "23:52:29", "23:52:30", "2024-01-03", "2024-01-04"), 1800))
     untouched = set(table.read(["2024-01-01", "2024-01-04"]).inputFiles())
     corrected = ticks(2.0, "23:52:29", "23:52:30", "2024-01-03 23:52:30")
@@ -174,23 +212,23 @@ def test_rebuilding_again_leaves_the_same_tables(rough, warehouse):
 
 def test_compacting_twice_keeps_every_tick(spark, rough, datasets, tmp_path):
     ticks = Warehouse(spark, str(tmp_path), dataset_path(datasets["rough"], "ticks")).ticks
-    upkeep.compact(ticks)
-    upkeep.compact(ticks)
+    ticks.compact()
+    ticks.compact()
     assert_same(ticks.read(), rough("ticks"))
 
 
-@pytest.mark.parametrize("table", ["archive", "ticks"])
+@pytest.mark.parametrize("table", ["archive_bars", "ticks"])
 def test_expiry_loses_and_doubles_nothing_across_a_stop(spark, warehouse, table):
     old = [("A", 1.0, at("23:52:29")), ("A", 3.0, at("23:52:00"))]
     staying = [("A", 2.0, at("23:52:30")), (None, 1.0, at("00:00")), ("A", 1.0, None)]
     warehouse.ticks.append(frame(spark, "ticks", old + staying))
-    archive = bar_tables.daily_bar_table(warehouse, "archive")
+    archive = warehouse.archive
     with stop_at(table), pytest.raises(Stopped):
-        upkeep.expire_ticks(warehouse.ticks, archive, date(2024, 1, 2))
+        upkeep.expire_ticks(warehouse, date(2024, 1, 2))
     assert_rows(warehouse.ticks.read(), old + staying)
     warehouse.ticks.append(frame(spark, "ticks", [("A", 9.0, at("23:52:10"))]))
     for _ in range(2):
-        upkeep.expire_ticks(warehouse.ticks, archive, date(2024, 1, 2))
+        upkeep.expire_ticks(warehouse, date(2024, 1, 2))
         assert_rows(warehouse.ticks.read(), staying)
         assert_rows(archive.read().select(*BAR_COLUMNS), [(at("23:55"), "A", 3.0, 9.0, 1.0, 1.0)])
 
@@ -233,7 +271,8 @@ def test_initializing_builds_once_and_publishes_each_run_time(spark, warehouse):
 
 def test_hourly_loads_catch_up_and_never_load_twice(rough, warehouse):
     deliveries = rough("tick_batches")
-    early, middle, end = (int(at(d).timestamp()) for d in ("2024-03-01", "2024-03-04", "2025-01-01"))
+    days = ("2024-03-01", "2024-03-04", "2025-01-01")
+    early, middle, end = (int(at(day).timestamp()) for day in days)
     hourly.load_then_calculate(deliveries, warehouse, early)
     with stop_at("daily_figures"), pytest.raises(Stopped):
         hourly.load_then_calculate(deliveries, warehouse, middle)

@@ -4,7 +4,7 @@ import json
 
 import pytest
 
-from tests.support import INF, assert_rows, at, body, frame, rows_of
+from tests.support import assert_rows, at, body, frame, rows_of
 from wickline.operators import poll_quality, quotes
 
 

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, usable_series
-from wickline.operators import identity, sequences
+from wickline.functions.clock import floor_time
+from wickline.operators import identity, sequences, slices
 from wickline.operators.move_bars import move_bars
 from wickline.operators.ranks import exact_percentiles
 from wickline.queries.analytics import ema_and_rsi, price_move_bars
@@ -35,26 +36,36 @@ def ticks(spark, series):
     return frame(spark, "ticks", [row for rows in series.values() for row in reversed(rows)])
 
 
+@pytest.mark.parametrize("known_every", [1, 25])
 @pytest.mark.parametrize("slice_s", SLICES_S)
-def test_previous_row(ticks, series, slice_s):
-    result = sequences.with_previous(ticks, ["symbol"], "created_at", ["created_at"], slice_s)
-    wanted = [
-        (*row, before and before[2])
-        for rows in series.values()
-        for before, row in zip([None, *rows], rows)
-    ]
-    assert_rows(result.withColumn("previous", F.col("previous.created_at")), wanted)
-
-
-@pytest.mark.parametrize("slice_s", SLICES_S)
-def test_running_total(ticks, series, slice_s):
-    wanted = [
-        (*row, total)
-        for rows in series.values()
-        for row, total in zip(rows, accumulate(row[1] for row in rows))
-    ]
-    result = sequences.with_running_total(ticks, ["symbol"], "created_at", "price", slice_s)
-    assert_rows(result, wanted)
+def test_previous_known_value(spark, series, slice_s, known_every):
+    wanted = []
+    for rows in series.values():
+        previous = (None, None)
+        for place, (symbol, price, time) in enumerate(rows, 1):
+            is_known = place % known_every == 0
+            wanted.append((symbol, price if is_known else None, time, *previous))
+            previous = (price, time) if is_known else previous
+    ticks = frame(spark, "ticks", [row[:3] for row in reversed(wanted)])
+    cut = floor_time("created_at", slice_s)
+    assert_rows(sequences.with_previous(ticks, ["symbol"], "created_at", "price", cut), wanted)
+
+
+@pytest.mark.parametrize("max_age_s", [0, 45, 10**6])
+def test_as_of_join_across_many_slices_and_a_crowded_instant(spark, monkeypatch, max_age_s):
+    monkeypatch.setattr(slices, "SMALLEST_SLICE_ROWS", 1)
+    monkeypatch.setattr(slices, "SLICES_PER_TASK", 10)
+    dice = random.Random(10)
+    seconds = [dice.randint(0, 2000) for _ in range(600)] + [700] * 300
+    rows = [(f"S{dice.randint(0, 200)}", 1.0, at("00:00", second)) for second in seconds]
+    quotes = [(at("00:00", second), dice.random()) for second in [*seconds[:25], 700, 700, 701]]
+    wanted = []
+    for row in set(rows):
+        fresh = [quote for quote in quotes if 0 <= (row[2] - quote[0]).total_seconds() <= max_age_s]
+        wanted.append((*row, *reversed(max(fresh, default=(None, None)))))
+    rates = spark.createDataFrame(quotes, "created_at timestamp, rate double")
+    ticks = frame(spark, "ticks", rows)
+    assert_rows(sequences.join_as_of(ticks, rates, "created_at", "rate", max_age_s), wanted)
 
 
 @pytest.mark.parametrize("min_length", [1, 4])
@@ -69,7 +80,8 @@ def test_runs(ticks, series, slice_s, min_length):
             for number, run in enumerate(runs, 1)
             if len(run) >= min_length
         ]
-    result = sequences.value_runs(ticks, ["symbol"], ["created_at"], "price", min_length, slice_s)
+    cut = floor_time("created_at", slice_s)
+    result = sequences.value_runs(ticks, ["symbol"], ["created_at"], "price", cut, min_length)
     assert_rows(result, wanted)
 
 
@@ -83,14 +95,18 @@ def test_percentiles_are_exact_however_crowded_a_group_is(spark, sort_limit):
         "single": [3.0],
     }
     rows = frame(spark, "ticks", [(name, v, None) for name, vs in groups.items() for v in vs])
-    percents = [0, 1, 50, 95, 100]
-    wanted = [
-        (name, percent, sorted(values)[max(math.ceil(percent * len(values) / 100), 1) - 1])
-        for name, values in groups.items()
-        for percent in percents
-    ]
-    result = exact_percentiles(rows, ["symbol"], "price", percents, sort_limit)
-    assert_rows(result.select("symbol", "percent", "price"), wanted)
+    percents = {f"p{percent}": percent for percent in (0, 1, 50, 95, 100)}
+    wanted = []
+    for name, values in groups.items():
+        positions = (max(math.ceil(p * len(values) / 100), 1) for p in percents.values())
+        wanted.append((name, len(values), *(sorted(values)[place - 1] for place in positions)))
+    assert_rows(exact_percentiles(rows, ["symbol"], "price", percents, sort_limit), wanted)
+
+
+def test_percentiles_of_whole_numbers_that_doubles_cannot_tell_apart(spark):
+    rows = spark.range(2**62, 2**62 + 9).withColumn("key", F.lit("huge"))
+    result = exact_percentiles(rows, ["key"], "id", {"median": 50}, sort_limit=2)
+    assert_rows(result, [("huge", 9, 2**62 + 4)])
 
 
 def test_families_follow_long_chains_and_crowded_symbols(spark):
@@ -117,8 +133,8 @@ def walked_move_bars(series_by_symbol):
                 bars.append([])
         for number, bar in enumerate(filter(None, bars), 1):
             times, prices = zip(*bar)
-            shape = (prices[0], max(prices), min(prices), prices[-1])
-            wanted.append((symbol, number, times[0], times[-1], *shape, len(bar), number < len(bars)))
+            shape = (prices[0], max(prices), min(prices), prices[-1], len(bar))
+            wanted.append((symbol, number, times[0], times[-1], *shape, number < len(bars)))
     return wanted
 
 

@@ -1,5 +1,7 @@
 """Streaming jobs across batches, stops and restarts. All input is made up."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -7,8 +9,10 @@ from pyspark.sql import functions as F
 from tests.support import NAN, assert_rows, assert_same, at, body, frame, rows_of, stop_at
 from wickline import schemas
 from wickline.operators.joins import union_all
+from wickline.plans.ingest import ingest_polls
+from wickline.sources import keyed_tables
 from wickline.sources.datasets import read_dataset
-from wickline.sources.landing import installments, read_landing
+from wickline.sources.landing import installments, read_landing, read_polls, stream_polls
 from wickline.streaming import quotes, upserts, watermarked
 from wickline.streaming.runner import Run, wait_for
 
@@ -51,7 +55,7 @@ def state_rows(query):
 
 def test_installments_hold_every_row_once_and_in_order(spark, datasets):
     recording = read_dataset(spark, datasets["rough"], "tick_batches")
-    parts = installments(recording, "received_at", 5)
+    parts = [part.rows for part in installments(recording, "received_at", 5)]
     assert len(parts) == 5
     assert_same(union_all(parts), recording)
     span = F.min("received_at"), F.max("received_at")
@@ -76,6 +80,23 @@ def test_the_cycle_takes_each_poll_once_across_a_stop(polls, warehouse, run, tab
     assert_rows(points, [("crypto_rows", 2), ("rates_monitor", 2)])
 
 
+def test_bare_json_files_are_ingested_once_by_batch_and_stream(spark, warehouse, run, tmp_path):
+    landing = tmp_path / "documents"
+    landing.mkdir()
+
+    def land(name, text, time):
+        (landing / name).write_text(text)
+        os.utime(landing / name, (time.timestamp(), time.timestamp()))
+
+    land("1.json", body(A=1).replace(" ", "\n"), at("00:00:00.5"))
+    ingest_polls(read_polls(spark, str(landing), "json"), warehouse, once=True)
+    land("2.json", body(A=2), at("00:02"))
+    land("3.json", "<html>", at("00:04"))
+    wait_for(quotes.start_ingest(stream_polls(spark, str(landing), "json"), warehouse, run))
+    assert_rows(warehouse.ticks.read(), [("A", 1.0, at("00:00")), ("A", 2.0, at("00:02"))])
+    assert_rows(warehouse.failed_polls.read().select("fetched_at"), [(at("00:04"),)])
+
+
 def test_a_lost_checkpoint_neither_doubles_nor_skips_polls(polls, warehouse, run):
     polls.land((1, at("00:00"), None, body(A=1)))
     wait_for(quotes.start_ingest(polls.stream(), warehouse, run.branch("lost")))
@@ -85,15 +106,19 @@ def test_a_lost_checkpoint_neither_doubles_nor_skips_polls(polls, warehouse, run
     assert_rows(warehouse.ticks.read().select("price"), [(1.0,), (2.0,)])
 
 
+@pytest.mark.parametrize("settle_rows", [0, keyed_tables.SETTLE_ROWS])
 @pytest.mark.parametrize(
     "define", [upserts.bars, upserts.latest_prices, upserts.feed_sessions, upserts.move_alerts]
 )
-def test_live_tables_do_not_depend_on_arrival(spark, datasets, deliveries, warehouse, run, define):
+def test_live_tables_do_not_depend_on_arrival(
+    spark, datasets, deliveries, warehouse, run, monkeypatch, define, settle_rows
+):
+    monkeypatch.setattr(keyed_tables, "SETTLE_ROWS", settle_rows)
     recording = read_dataset(spark, datasets["rough"], "tick_batches")
     recording.repartition(4).write.parquet(deliveries.folder)
     live = define(warehouse)
     wait_for(live.start(deliveries.stream(), run))
-    assert_same(live.read(), live.present(live.merge(live.summarize(recording))))
+    assert_same(live.read(), live.present(live.table.merge(live.summarize(recording))))
 
 
 def test_a_late_tick_joins_sessions_and_a_replayed_batch_counts_once(spark, warehouse):

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, frame, rows_of, write_dataset
 from wickline.schemas import TICKS
+from wickline.scratch import scratch_folder
 from wickline.sources.datasets import dataset_path
-from wickline.sources.folders import scratch_folder
 from wickline.sources.tables import Table
 from wickline.sources.warehouse import by_day
 
@@ -62,8 +62,9 @@ def test_a_failed_write_changes_nothing_and_can_be_retried(open_table, ticks, pa
     table = open_table(partitioned)
     table.replace(ticks(MONDAY))
     failing = F.when(F.col("symbol") == "C", F.raise_error("lost")).otherwise(F.col("price"))
+    half_sound = ticks(TUESDAY, LATER_TUESDAY).repartition(2).withColumn("price", failing)
     with pytest.raises(Exception, match="lost"):
-        table.replace(ticks(TUESDAY, LATER_TUESDAY).repartition(2).withColumn("price", failing), "t")
+        table.replace(half_sound, "t")
     assert_rows(open_table(partitioned).read(), [MONDAY])
     table.replace(ticks(TUESDAY), "t")
     assert_rows(open_table(partitioned).read(), [TUESDAY])
@@ -112,13 +113,29 @@ def test_stored_files_decide_the_schema(open_table, ticks):
     assert rows_of(open_table().read()) == [MONDAY]
 
 
-def test_superseded_lists_only_folders_that_no_read_needs(open_table, ticks):
+def test_compacting_rewrites_only_scattered_partitions(open_table, ticks):
     table = open_table()
-    table.append(ticks(MONDAY), "old")
-    table.replace(ticks(MONDAY, TUESDAY), "base")
-    table.replace_partitions(ticks(), ["2024-01-01"], "removal")
-    table.append(ticks(TIMELESS), "new")
-    assert [folder.rpartition("-")[2] for folder in table.superseded()] == ["old"]
+    table.append(ticks(MONDAY, TUESDAY))
+    table.append(ticks(LATER_TUESDAY))
+    monday = table.read(["2024-01-01"]).inputFiles()
+    table.compact()
+    table.compact()
+    assert_rows(open_table().read(), [MONDAY, TUESDAY, LATER_TUESDAY])
+    assert table.read(["2024-01-01"]).inputFiles() == monday
+    assert len(table.read(["2024-01-02"]).inputFiles()) == 1
+    assert table.version == 3
+
+
+def test_superseded_lists_only_folders_that_no_read_and_no_job_needs(open_table, ticks):
+    table = open_table()
+    table.append(ticks(MONDAY), "feed.old")
+    table.append(ticks(MONDAY), "load.7")
+    table.replace(ticks(MONDAY, TUESDAY), "feed.base")
+    table.replace_partitions(ticks(MONDAY), ["2024-01-01"], "feed.outdated")
+    table.replace_partitions(ticks(), ["2024-01-01"], "feed.removal")
+    table.append(ticks(TIMELESS), "feed.new")
+    assert [folder.rpartition(".")[2] for folder in table.superseded()] == ["outdated", "old"]
+    assert table.last_step("load") == 7
 
 
 def test_scratch_folders_are_fresh_and_in_the_shared_folder(spark):

@@ -8,12 +8,14 @@ from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
 
+from pyspark.sql import DataFrame
+
 from wickline import schemas
 from wickline.functions.clock import HOUR_S, POLL_INTERVAL_S
-from wickline.plans import bar_tables, cycle, hourly, upkeep
+from wickline.plans import bar_tables, cycle, hourly, monitor, upkeep
 from wickline.queries.catalog import all_queries
 from wickline.session import build_session
-from wickline.sources.landing import read_landing
+from wickline.sources.landing import POLL_FORMATS, read_polls, stream_polls
 from wickline.sources.quote_service import HttpQuoteService
 from wickline.sources.warehouse import DEFAULT_HOST, Warehouse
 from wickline.streaming import quotes
@@ -24,6 +26,13 @@ def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.history, args.host)
 
 
+def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(truncate=40)
+
+
 def _list(args: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
@@ -32,11 +41,14 @@ def _list(args: argparse.Namespace) -> None:
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
-    result = all_queries()[args.name](build_session(), args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(truncate=40)
+    _deliver(all_queries()[args.name](build_session(), args.data), args)
+
+
+def _sql(args: argparse.Namespace) -> None:
+    """Run Spark SQL over the warehouse's tables."""
+    warehouse = _warehouse(args)
+    warehouse.create_views()
+    _deliver(warehouse.spark.sql(args.statement), args)
 
 
 def _poll(args: argparse.Namespace) -> None:
@@ -55,14 +67,14 @@ def _init(args: argparse.Namespace) -> None:
 def _cycle(args: argparse.Namespace) -> None:
     """Ingest the polls not taken yet, replace the six bar tables, publish the row counts."""
     warehouse = _warehouse(args)
-    polls = warehouse.spark.read.schema(schemas.POLLS).parquet(args.landing)
+    polls = read_polls(warehouse.spark, args.landing, args.format)
     cycle.run_cycle(polls, warehouse, args.symbol, once=True).show()
 
 
 def _stream(args: argparse.Namespace) -> None:
     """Run the cycle on each batch of newly landed polls."""
     warehouse = _warehouse(args)
-    polls = read_landing(warehouse.spark, args.landing, schemas.POLLS, args.max_files)
+    polls = stream_polls(warehouse.spark, args.landing, args.format, args.max_files)
     wait_for(quotes.start_cycle(polls, warehouse, Run(args.checkpoint, args.every), args.symbol))
 
 
@@ -78,18 +90,20 @@ def _load(args: argparse.Namespace) -> None:
     hourly.load_then_calculate(deliveries, warehouse, int(time.time()) // HOUR_S * HOUR_S)
 
 
+def _export(args: argparse.Namespace) -> None:
+    """Write the metric points as line protocol, for a time-series store to load."""
+    monitor.export_points(_warehouse(args).points.read(), args.out)
+
+
 def _expire(args: argparse.Namespace) -> None:
     """Replace the ticks before a date by their five-minute bars."""
-    warehouse = _warehouse(args)
-    archive = bar_tables.daily_bar_table(warehouse, "archive_bars")
-    upkeep.expire_ticks(warehouse.ticks, archive, args.before)
+    upkeep.expire_ticks(_warehouse(args), args.before)
 
 
 def _compact(args: argparse.Namespace) -> None:
-    """Rewrite the tick table into few files, and print the folders that are no longer needed."""
-    warehouse = _warehouse(args)
-    upkeep.compact(warehouse.ticks)
-    for table in warehouse.monitored.values():
+    """Merge many small appends into few files, and print the folders that are no longer needed."""
+    for table in _warehouse(args).standard_tables.values():
+        table.compact()
         for folder in table.superseded():
             print(folder)
 
@@ -109,10 +123,12 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_list, in_warehouse=False)
 
-    query = command(_query, in_warehouse=False)
+    query, sql = command(_query, in_warehouse=False), command(_sql)
     query.add_argument("name", choices=list(all_queries()), metavar="name")
     query.add_argument("--data", required=True, help="dataset folder")
-    query.add_argument("--out", help="new Parquet folder for the result; without it, a preview")
+    sql.add_argument("statement")
+    for options in (query, sql):
+        options.add_argument("--out", help="new Parquet folder for the result; else a preview")
 
     poll = command(_poll, in_warehouse=False)
     poll.add_argument("--url", required=True, help="address of the quote service")
@@ -127,11 +143,14 @@ def _parser() -> argparse.ArgumentParser:
         options.add_argument("--symbol", default=schemas.BASE_SYMBOL, help="symbol of the bars")
     for options in (poll, batch, stream):
         options.add_argument("--landing", required=True, help="folder of landed polls")
+    for options in (batch, stream):
+        options.add_argument("--format", choices=POLL_FORMATS, default="parquet")
     for options in (poll, stream):
         options.add_argument("--checkpoint", required=True, help="shared folder for progress")
 
     command(_rebuild).add_argument("--symbol", help="symbol of the bars; without it, all symbols")
     command(_load).add_argument("--deliveries", required=True, help="folder of delivered ticks")
+    command(_export).add_argument("--out", required=True, help="new folder for the text files")
     command(_expire).add_argument("--before", required=True, type=date.fromisoformat)
     command(_compact)
     return parser

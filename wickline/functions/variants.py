@@ -1,4 +1,7 @@
-"""Typed access to JSON held as ``variant``, which tells ``5`` from ``"5"`` and null from absent."""
+"""Typed access to JSON held as ``variant``, which tells ``5`` from ``"5"`` and null from absent.
+
+Wherever a value is converted to a nested type, each part that does not fit becomes null on its own.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -24,23 +27,21 @@ def document_member(text: Column, name: str, data_type: str) -> Column:
     return F.transform(F.array(pair), member)[0]
 
 
-def json_members(value: Column, path: str = "$") -> Column:
-    """The members of a JSON object as a map; null for any other value."""
-    return F.try_variant_get(value, path, "map<string,variant>")
+def json_as(value: Column, data_type: str) -> Column:
+    """A JSON object as a struct or a map; null for any other value."""
+    return F.try_variant_get(value, "$", data_type)
 
 
-def json_string(value: Column, path: str) -> Column:
-    """The text at ``path`` if it is a JSON string, else null."""
-    found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found) == "STRING", found.try_cast("string"))
+def json_string(value: Column) -> Column:
+    """The text of a JSON string; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
-def json_number(value: Column, path: str) -> Column:
-    """The double at ``path`` if it is a JSON number or decimal text, else null."""
-    found = F.try_variant_get(value, path, "variant")
-    kind = F.schema_of_variant(found)
-    return F.when(~kind.isin("STRING", "BOOLEAN"), found.try_cast("double")).otherwise(
-        parse_decimal(found.try_cast("string"))
+def json_number(value: Column) -> Column:
+    """A JSON number or decimal text as a double; null for any other value."""
+    is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")
+    return F.when(is_number, value.try_cast("double")).otherwise(
+        parse_decimal(value.try_cast("string"))
     )
 
 

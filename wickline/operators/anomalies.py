@@ -13,7 +13,7 @@ from wickline.functions.clock import HOUR_S, bar_label
 from wickline.operators.indicators import symbol_timeline
 from wickline.operators.joins import attach
 from wickline.schemas import BAR_KEY
-from wickline.sources.folders import materialize
+from wickline.scratch import materialize
 
 NEIGHBOUR_BARS = 2
 QUANTILE_ACCURACY = 200
@@ -42,11 +42,8 @@ def deviations(ticks: DataFrame, width_s: int = HOUR_S) -> DataFrame:
 def learn_scales(deviating: DataFrame) -> DataFrame:
     """Each symbol's normal ``scale`` of deviation. Rarely seen symbols lean on the market's."""
     usual = F.percentile_approx(F.abs("deviation"), USUAL_SHARE, QUANTILE_ACCURACY)
-    own = materialize(
-        deviating.groupBy("symbol").agg(
-            F.count("*").alias("ticks"), F.log(F.greatest(usual, F.lit(SMALLEST_SCALE))).alias("own")
-        )
-    )
+    log_scale = F.log(F.greatest(usual, F.lit(SMALLEST_SCALE))).alias("own")
+    own = materialize(deviating.groupBy("symbol").agg(F.count("*").alias("ticks"), log_scale))
     market = own.select(F.percentile_approx("own", 0.5)).scalar()
     trust = F.col("ticks") / (F.col("ticks") + MARKET_WEIGHT)
     return own.select("symbol", F.exp(trust * F.col("own") + (1 - trust) * market).alias("scale"))

@@ -3,9 +3,10 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.clock import utc_date
 from wickline.functions.prices import is_usable_price, lowest_price
 from wickline.operators.joins import attach
 from wickline.schemas import BAR_KEY, PRICE_COLUMNS
@@ -41,7 +42,7 @@ def prefer_fresh(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """
     source = F.col("source") if "source" in stored.columns else F.lit("archive")
 
-    def candidates(bars: DataFrame, priority: int, origin) -> DataFrame:
+    def candidates(bars: DataFrame, priority: int, origin: Column) -> DataFrame:
         bar = F.struct(F.lit(priority).alias("priority"), *PRICE_COLUMNS, origin.alias("source"))
         return _keyed(bars).select(*BAR_KEY, bar.alias("bar"))
 
@@ -70,3 +71,24 @@ def broken_rules(bars: DataFrame, width_s: int) -> DataFrame:
     }
     rules = F.array_compact(F.array(*(F.when(broken, rule) for rule, broken in offences.items())))
     return attach(bars, repeated, BAR_KEY, "left").withColumn("rules", rules).drop("copies")
+
+
+def disagreements(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """Per symbol and UTC day: what ``prefer_fresh`` would overwrite.
+
+    Of the ``bars`` that both sides have, ``changed`` differ in some price. ``largest_shift`` is the
+    greatest relative distance between two usable closes.
+    """
+    prices = F.struct(*PRICE_COLUMNS)
+    old = _keyed(stored).groupBy(*BAR_KEY).agg(F.max(prices).alias("old"))
+    old_close, new_close = F.col("old.close"), F.col("new.close")
+    are_usable = is_usable_price(old_close) & is_usable_price(new_close)
+    return (
+        old.join(fresh.select(*BAR_KEY, prices.alias("new")), list(BAR_KEY))
+        .groupBy("symbol", utc_date("timestamp").alias("day"))
+        .agg(
+            F.count("*").alias("bars"),
+            F.count_if(F.col("old") != F.col("new")).alias("changed"),
+            F.max(F.when(are_usable, F.abs(new_close / old_close - 1))).alias("largest_shift"),
+        )
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import HOUR_S
 from wickline.operators.indicators import log_returns
 from wickline.operators.joins import attach
-from wickline.sources.folders import materialize
+from wickline.scratch import materialize
 
 TRAITS = ("size", "follow")
 # Keeps the size of a pegged symbol, whose median move is 0, finite.
@@ -38,7 +38,7 @@ def symbol_traits(ticks: DataFrame, width_s: int = HOUR_S, min_returns: int = 10
 
 
 def assign_clusters(traits: DataFrame, clusters: int = 4) -> DataFrame:
-    """Add ``cluster`` from k-means over the standardized traits; 0 is the class that moves least."""
+    """Add ``cluster`` from k-means over the standardized traits; class 0 moves least."""
     traits = materialize(traits)
     scales = traits.agg(
         F.count("*").alias("rows"),

@@ -2,11 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import (
-    DAY_S,
     HOUR_S,
     POLL_INTERVAL_S,
     bar_label,
@@ -17,10 +16,11 @@ from wickline.functions.clock import (
 from wickline.functions.prices import is_usable_price, rows_where
 from wickline.operators.joins import attach
 from wickline.operators.ranks import exact_percentiles
-from wickline.operators.sequences import value_runs, with_previous
+from wickline.operators.sequences import value_runs
+from wickline.operators.slices import even_slices
 from wickline.operators.ticks import distinct_ticks, price_per_instant
 from wickline.schemas import BAR_KEY
-from wickline.sources.folders import materialize
+from wickline.scratch import materialize
 
 
 def daily_faults(ticks: DataFrame) -> DataFrame:
@@ -45,27 +45,25 @@ def daily_faults(ticks: DataFrame) -> DataFrame:
 
 
 def polling_gaps(
-    ticks: DataFrame, interval_s: int = POLL_INTERVAL_S, jitter_s: int = 60
+    rows: DataFrame,
+    key: str = "symbol",
+    time: str = "created_at",
+    interval_s: int = POLL_INTERVAL_S,
+    jitter_s: int = 60,
 ) -> DataFrame:
-    """Silences longer than a poll interval plus its jitter, with the polls they swallowed.
+    """Silences of a key longer than a poll interval plus its jitter, with the polls they swallowed.
 
-    No gap fits inside a cell as long as the tolerated silence, so the ticks are first reduced to
-    the first and last second of each such cell.
+    No gap fits inside a cell as long as the tolerated silence, so the rows are first reduced to
+    the first and last second of each such cell. However busy a key is, its window then holds one
+    row per cell of the calendar: 480 a day.
     """
     tolerated_s = interval_s + jitter_s
-    cells = ticks.groupBy("symbol", floor_time("created_at", tolerated_s)).agg(
-        floor_time(F.min("created_at")).alias("first_at"),
-        floor_time(F.max("created_at")).alias("last_at"),
-    )
-    spans = cells.select("symbol", "first_at", "last_at")
+    before = F.lag("last_at").over(Window.partitionBy(key).orderBy("cell"))
     return (
-        with_previous(spans, ["symbol"], "first_at", ["last_at"], slice_s=DAY_S)
-        .select(
-            "symbol",
-            F.col("previous.last_at").alias("gap_start"),
-            F.col("first_at").alias("gap_end"),
-            seconds_between("previous.last_at", "first_at").alias("gap_s"),
-        )
+        rows.groupBy(key, floor_time(time, tolerated_s).alias("cell"))
+        .agg(floor_time(F.min(time)).alias("first_at"), floor_time(F.max(time)).alias("last_at"))
+        .select(key, before.alias("gap_start"), F.col("first_at").alias("gap_end"))
+        .withColumn("gap_s", seconds_between("gap_start", "gap_end"))
         .where(F.col("gap_s") > tolerated_s)
         .withColumn("missed_polls", F.floor((F.col("gap_s") - jitter_s) / interval_s))
     )
@@ -73,8 +71,9 @@ def polling_gaps(
 
 def frozen_runs(ticks: DataFrame, min_times: int = 5) -> DataFrame:
     """Stretches of at least ``min_times`` successive instants at exactly one price."""
-    runs = value_runs(price_per_instant(ticks), ["symbol"], ["created_at"], "price", min_times)
-    return runs.select(
+    slices = even_slices(ticks, F.unix_micros("created_at"))
+    instants = price_per_instant(ticks)
+    return value_runs(instants, ["symbol"], ["created_at"], "price", slices, min_times).select(
         "symbol",
         F.col("started_at").alias("run_start"),
         F.col("ended_at").alias("run_end"),
@@ -100,14 +99,9 @@ def spikes(
     )
     suspects = distinct_ticks(attach(labelled, wide_bars, BAR_KEY, "left_semi"))
     suspects = materialize(suspects.withColumn("timestamp", label))
-    sizes = suspects.groupBy(*BAR_KEY).count().where(F.col("count") >= min_ticks)
-    medians = (
-        exact_percentiles(suspects, BAR_KEY, "price", [50])
-        .join(sizes, list(BAR_KEY), "left_semi")
-        .select(*BAR_KEY, F.col("price").alias("median"))
-    )
+    medians = exact_percentiles(suspects, BAR_KEY, "price", {"median": 50})
     return (
-        attach(suspects, medians, BAR_KEY)
+        attach(suspects, medians.where(F.col("count") >= min_ticks), BAR_KEY)
         .where(~(F.col("price") / F.col("median")).between(1 - tolerance, 1 + tolerance))
         .select("symbol", "created_at", "price", "median")
     )
@@ -130,12 +124,7 @@ def arrival_lags(
         F.count_if(lag > late_s).alias("late"),
         F.max(lag).alias("max_s"),
     )
-    names = {percent: f"p{percent}_s" for percent in percents}
-    percentiles = (
-        exact_percentiles(lags, ["hour"], "lag", percents)
-        .groupBy("hour")
-        .agg(*(F.max(F.when(F.col("percent") == p, lag)).alias(name) for p, name in names.items()))
-    )
-    return counts.join(percentiles, "hour").select(
-        "hour", "ticks", "batches", "early", "late", *names.values(), "max_s"
+    wanted = {f"p{percent}_s": percent for percent in percents}
+    return counts.join(exact_percentiles(lags, ["hour"], "lag", wanted), "hour").select(
+        "hour", "ticks", "batches", "early", "late", *wanted, "max_s"
     )

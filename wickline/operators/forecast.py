@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import HOUR_S, seconds_between
 from wickline.operators.indicators import closes, symbol_timeline
-from wickline.sources.folders import materialize
+from wickline.scratch import materialize
 
 MOVE_CAP = 0.1
 JUMP = 0.3
@@ -35,6 +35,7 @@ def move_features(ticks: DataFrame, width_s: int = HOUR_S) -> DataFrame:
         return F.avg("calm_move").over(timeline.rowsBetween(first_row, -1))
 
     move, steps = F.col("move"), F.col("steps")
+    move_per_bar = F.least(move / F.sqrt(steps), F.lit(MOVE_CAP))
     return (
         closes(ticks, width_s)
         .withColumns(
@@ -44,7 +45,7 @@ def move_features(ticks: DataFrame, width_s: int = HOUR_S) -> DataFrame:
                 "jumped_away": F.least(distance(1), distance(2)) >= JUMP,
             }
         )
-        .withColumn("calm_move", F.when(move < JUMP, F.least(move / F.sqrt(steps), F.lit(MOVE_CAP))))
+        .withColumn("calm_move", F.when(move < JUMP, move_per_bar))
         .select(
             "symbol",
             "timestamp",

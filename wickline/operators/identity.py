@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import MINUTE_S
+from wickline.operators import quotes
 from wickline.operators.joins import attach
 from wickline.operators.sequences import value_runs
-from wickline.sources.folders import materialize
+from wickline.operators.slices import even_slices
+from wickline.scratch import materialize
 
 
-def symbol_versions(sightings: DataFrame, slice_s: int = 10 * MINUTE_S) -> DataFrame:
+def symbol_versions(polls: DataFrame) -> DataFrame:
     """One row per spell in which an asset kept one symbol, valid until the next spell starts."""
-    order = ["fetched_at", "poll_id"]
-    return value_runs(sightings.distinct(), ["asset_id"], order, "symbol", slice_s=slice_s).select(
+    slices = even_slices(polls, F.unix_micros("fetched_at"), F.col("poll_id"))
+    sightings = quotes.sightings(polls).distinct()
+    return value_runs(sightings, ["asset_id"], ["fetched_at", "poll_id"], "symbol", slices).select(
         "asset_id",
         F.col("run_no").cast("int").alias("version"),
         "symbol",

@@ -53,12 +53,12 @@ def bands(bar_closes: DataFrame, length: int = 20, deviations: float = 2.0) -> D
     recent = symbol_timeline().rowsBetween(1 - length, Window.currentRow)
     is_full = F.row_number().over(symbol_timeline()) >= length
     mean, reach = F.col(f"mean_{length}"), F.col("reach")
-    return bar_closes.withColumns(
-        {
-            f"mean_{length}": F.when(is_full, F.avg("close").over(recent)),
-            "reach": deviations * F.stddev_pop("close").over(recent),
-        }
-    ).select(*bar_closes.columns, mean, (mean + reach).alias("upper"), (mean - reach).alias("lower"))
+    moving = {
+        f"mean_{length}": F.when(is_full, F.avg("close").over(recent)),
+        "reach": deviations * F.stddev_pop("close").over(recent),
+    }
+    limits = {"upper": mean + reach, "lower": mean - reach}
+    return bar_closes.withColumns(moving).withColumns(limits).drop("reach")
 
 
 def trend_and_strength(

@@ -6,15 +6,30 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.sources.folders import materialize
+from wickline.scratch import materialize
 
-# The most 8-byte fingerprints that are ever broadcast.
-BROADCAST_FINGERPRINTS = 4_000_000
+# The most that is ever marked for broadcast, measured uncompressed.
+BROADCAST_BYTES = 128 * 2**20
+# What a row costs in a hash table, beside its cells, and what a cell costs beside its text.
+ROW_BYTES, CELL_BYTES = 24, 8
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """The rows of all frames, matched by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    """The rows of all frames, matched by column name; a column that a frame lacks is null."""
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
+
+
+def is_broadcastable(rows: DataFrame) -> bool:
+    """Measure rows of plain columns. File sizes won't do: repeated text compresses to nothing."""
+    texts = (name for name, kind in rows.dtypes if kind == "string")
+    fixed = F.count("*") * (ROW_BYTES + CELL_BYTES * len(rows.columns))
+    sizes = rows.select(fixed, *(F.sum(F.octet_length(name)) for name in texts)).first()
+    return sum(size or 0 for size in sizes) <= BROADCAST_BYTES
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a join side for broadcast if its measured size allows, else for a shuffle join."""
+    return rows.hint("broadcast" if is_broadcastable(rows) else "merge")
 
 
 def attach(
@@ -24,24 +39,19 @@ def attach(
 
     Joined straight from its aggregate, a summary has an unknown size and is already partitioned on
     the keys, so adaptive execution could neither broadcast it nor split a hot key. Once it is
-    written out, Spark broadcasts it if its measured size allows and splits hot keys otherwise.
+    written out, Spark broadcasts it if its stored size allows and splits hot keys otherwise.
     """
     return rows.join(materialize(summary), list(keys), how)
 
 
-def narrow_to(
-    history: DataFrame,
-    changes: DataFrame,
-    keys: Sequence[Column | str],
-    broadcast_limit: int = BROADCAST_FINGERPRINTS,
-) -> DataFrame:
+def narrow_to(history: DataFrame, changes: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
     """Drop history rows that cannot share ``keys`` with ``changes``, before they are shuffled.
 
-    This only saves work: rows that match always stay, and others may. If there are too many
-    changes to broadcast their fingerprints, the history comes back whole.
+    This only saves work: rows that match, null keys too, always stay, and others may. If there are
+    too many changes to broadcast their fingerprints, the history comes back whole.
     """
-    if changes.count() > broadcast_limit:
-        return history
     fingerprint = F.xxhash64(*keys)
     wanted = changes.select(fingerprint.alias("fingerprint"))
+    if not is_broadcastable(wanted):
+        return history
     return history.join(F.broadcast(wanted), fingerprint == F.col("fingerprint"), "left_semi")

@@ -6,11 +6,11 @@ Each is a pair: one function summarizes a batch of ticks, the other merges summa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import add_seconds, floor_time
+from wickline.functions.clock import add_seconds, floor_time, utc_date
 
 LATEST_PRICES = "symbol string, created_at timestamp, price double, received_at timestamp"
 PRICE_RANGES = "symbol string, window_start timestamp, high double, low double"
-SESSIONS = "symbol string, started_at timestamp, ended_at timestamp, ticks bigint"
+DAILY_SESSIONS = "symbol string, day date, started_at timestamp, ended_at timestamp, ticks bigint"
 
 
 def latest_prices(deliveries: DataFrame) -> DataFrame:
@@ -49,9 +49,10 @@ def merge_price_ranges(ranges: DataFrame) -> DataFrame:
 
 
 def session_pieces(ticks: DataFrame, gap_s: int) -> DataFrame:
-    """Ticks reduced to one piece per cell of ``gap_s``, within which no session can break."""
+    """Ticks reduced to one piece per day and cell of ``gap_s``, in which no session can break."""
+    day, cell = utc_date("created_at").alias("day"), floor_time("created_at", gap_s).alias("cell")
     return (
-        ticks.groupBy("symbol", floor_time("created_at", gap_s).alias("cell"))
+        ticks.groupBy("symbol", day, cell)
         .agg(
             F.min("created_at").alias("started_at"),
             F.max("created_at").alias("ended_at"),
@@ -61,17 +62,29 @@ def session_pieces(ticks: DataFrame, gap_s: int) -> DataFrame:
     )
 
 
-def merge_sessions(pieces: DataFrame, gap_s: int) -> DataFrame:
-    """Join a symbol's pieces and sessions that overlap or lie at most ``gap_s`` apart.
+def merge_daily_sessions(pieces: DataFrame, gap_s: int) -> DataFrame:
+    """Join the pieces of a symbol and day that overlap or lie at most ``gap_s`` apart.
 
-    A symbol brings at most one piece and one session per ``gap_s`` of the calendar.
+    However busy a symbol is, a day has room for only one piece and one session per ``gap_s``.
     """
-    in_order = Window.partitionBy("symbol").orderBy("started_at", "ended_at")
+    return _join_neighbours(pieces, ["symbol", "day"], gap_s)
+
+
+def whole_sessions(daily: DataFrame, gap_s: int) -> DataFrame:
+    """Join daily sessions across midnight. Only those within ``gap_s`` of one are shuffled."""
+    reach_back, reach_ahead = add_seconds("started_at", -gap_s), add_seconds("ended_at", gap_s)
+    is_inside = utc_date(reach_back) == utc_date(reach_ahead)
+    joined = _join_neighbours(daily.where(~is_inside), ["symbol"], gap_s)
+    return joined.unionByName(daily.where(is_inside).drop("day"))
+
+
+def _join_neighbours(pieces: DataFrame, keys: list[str], gap_s: int) -> DataFrame:
+    in_order = Window.partitionBy(*keys).orderBy("started_at", "ended_at")
     reached = F.max("ended_at").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         pieces.withColumn("breaks", F.col("started_at") > add_seconds(reached, gap_s))
         .withColumn("session", F.count_if("breaks").over(in_order))
-        .groupBy("symbol", "session")
+        .groupBy(*keys, "session")
         .agg(
             F.min("started_at").alias("started_at"),
             F.max("ended_at").alias("ended_at"),

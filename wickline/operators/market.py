@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import DAY_S, HOUR_S, add_seconds, floor_time
+from wickline.functions.clock import DAY_S, HOUR_S, add_seconds
 from wickline.operators.bars import ohlc
 from wickline.operators.indicators import log_returns
-from wickline.operators.ticks import distinct_ticks, of_symbol
+from wickline.operators.sequences import join_as_of
+from wickline.operators.ticks import of_symbol
 
 
 def snapshot(ticks: DataFrame) -> DataFrame:
@@ -48,36 +49,13 @@ def top_movers(ticks: DataFrame, width_s: int = DAY_S, count: int = 10) -> DataF
 
 
 def in_base_units(ticks: DataFrame, base: str, max_age_s: int = 600) -> DataFrame:
-    """Each distinct tick of another symbol, divided by the base price known at its time.
-
-    This is an as-of join. The base price is looked up once per distinct instant rather than once
-    per tick, in time slices that borrow the base ticks of the ``max_age_s`` before them; the ticks
-    then find their instant by an equi-join.
-    """
-    slice_s = max(HOUR_S, max_age_s)
-    is_base, base_price = F.col("symbol") == base, F.col("base_price")
-    holds_until = add_seconds("created_at", F.when(base_price.isNull(), 0).otherwise(max_age_s))
-    slices = F.array(floor_time("created_at", slice_s), floor_time(holds_until, slice_s))
-    so_far = (
-        Window.partitionBy("slice")
-        .orderBy("created_at")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    quote = F.when(base_price.isNotNull(), F.struct("created_at", "base_price"))
-    rates = (
-        ticks.groupBy("created_at")
-        .agg(F.max(F.when(is_base, F.col("price"))).alias("base_price"))
-        .withColumn("slice", F.explode(F.array_distinct(slices)))
-        .withColumn("known", F.last(quote, ignorenulls=True).over(so_far))
-        .where(F.col("slice") <= F.col("created_at"))
-        .select("created_at", F.col("known.created_at").alias("base_at"), "known.base_price")
-        .where(F.col("created_at") <= add_seconds("base_at", max_age_s))
-    )
-    in_base = (F.col("price") / base_price).alias("price_in_base")
-    return (
-        distinct_ticks(ticks.where(~is_base))
-        .join(rates, "created_at", "left")
-        .select("symbol", "created_at", "price", "base_at", in_base)
+    """Each distinct tick of another symbol, divided by the base price known at its time."""
+    quotes = of_symbol(ticks, base).withColumnRenamed("price", "base_price")
+    others = ticks.where(F.col("symbol") != base).select("symbol", "created_at", "price")
+    return join_as_of(others, quotes, "created_at", "base_price", max_age_s).select(
+        *others.columns,
+        F.col("quoted_at").alias("base_at"),
+        (F.col("price") / F.col("base_price")).alias("price_in_base"),
     )
 
 

@@ -5,9 +5,13 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import HOUR_S, floor_time
-from wickline.operators.sequences import with_previous, with_running_total
-from wickline.schemas import COUNTS_MEASUREMENT, INGEST_MEASUREMENT
+from wickline.functions.clock import HOUR_S, floor_time, utc_date
+from wickline.operators.feed_quality import polling_gaps
+from wickline.operators.ranks import exact_percentiles
+from wickline.operators.sequences import with_previous
+from wickline.operators.slices import even_slices
+from wickline.schemas import COUNTS_MEASUREMENT, INGEST_MEASUREMENT, RUN_TIME_MEASUREMENT
+from wickline.scratch import materialize
 
 
 def as_points(
@@ -48,6 +52,12 @@ def _host() -> Column:
     return F.col("tags")["host"].alias("host")
 
 
+def _from_hosts(points: DataFrame, *measurements: str) -> DataFrame:
+    """The points of some measurements that name their ``host``."""
+    chosen = points.where(F.col("measurement").isin(*measurements)).select("*", _host())
+    return chosen.where(F.col("host").isNotNull())
+
+
 def hourly_rollup(points: DataFrame) -> DataFrame:
     """Count, extremes, mean and last value of each measurement, host and field per hour."""
     return (
@@ -65,51 +75,73 @@ def hourly_rollup(points: DataFrame) -> DataFrame:
 
 def count_alerts(points: DataFrame) -> DataFrame:
     """Row counts that fell (``shrank``), and tick counts that did not move (``stalled``)."""
-    reports = points.where((F.col("measurement") == COUNTS_MEASUREMENT) & _host().isNotNull())
+    reports = _from_hosts(points, COUNTS_MEASUREMENT)
+    slices = even_slices(reports, F.unix_micros("time"))
     counts = (
-        readings(reports, _host(), "time")
+        readings(reports, "host", "time")
         .groupBy("host", "field", "time")
         .agg(F.max("value").alias("value"))
     )
     value, previous = F.col("value"), F.col("previous")
     is_stalled = (value == previous) & (F.col("field") == "ticks")
     return (
-        with_previous(counts, ["host", "field"], "time", ["value"])
-        .withColumn("previous", F.col("previous.value"))
+        with_previous(counts, ["host", "field"], "time", "value", slices)
         .withColumn("alert", F.when(value < previous, "shrank").when(is_stalled, "stalled"))
         .where(F.col("alert").isNotNull())
+        .drop("previous_at")
     )
 
 
 def lost_rows(points: DataFrame) -> DataFrame:
     """Cycles in which a host's tick table grew by more or less than its ingests attempted.
 
-    A cycle runs from one tick count to the next, so its attempts are the difference of a running
-    total at the two.
+    A cycle runs from one tick count to the next, so all its points share their previous count.
     """
 
-    def field(measurement: str, name: str) -> Column:
-        return F.when(F.col("measurement") == measurement, F.col("fields")[name])
+    def highest(measurement: str, field: str) -> Column:
+        return F.max(F.when(F.col("measurement") == measurement, F.col("fields")[field]))
 
-    instants = (
-        points.where(F.col("measurement").isin(COUNTS_MEASUREMENT, INGEST_MEASUREMENT))
-        .where(_host().isNotNull())
-        .groupBy(_host(), "time")
-        .agg(
-            F.max(field(COUNTS_MEASUREMENT, "ticks")).alias("stored"),
-            F.max(field(INGEST_MEASUREMENT, "rows")).alias("attempt"),
-        )
+    reports = _from_hosts(points, COUNTS_MEASUREMENT, INGEST_MEASUREMENT)
+    slices = even_slices(reports, F.unix_micros("time"))
+    instants = reports.groupBy("host", "time").agg(
+        highest(COUNTS_MEASUREMENT, "ticks").alias("stored"),
+        highest(INGEST_MEASUREMENT, "rows").alias("attempt"),
     )
-    totals = with_running_total(instants, ["host"], "time", "attempt")
-    counts = totals.where(F.col("stored").isNotNull())
     return (
-        with_previous(counts, ["host"], "time", ["stored", "total"])
-        .select(
-            "host",
-            "time",
-            (F.col("total") - F.col("previous.total")).alias("attempted"),
-            (F.col("stored") - F.col("previous.stored")).alias("grown"),
+        with_previous(instants, ["host"], "time", "stored", slices)
+        .groupBy("host", "previous_at")
+        .agg(
+            F.max("time").alias("time"),
+            F.coalesce(F.sum("attempt"), F.lit(0)).alias("attempted"),
+            F.max(F.col("stored") - F.col("previous")).alias("grown"),
         )
         .withColumn("lost", F.col("attempted") - F.col("grown"))
         .where(F.col("lost") != 0)
+        .drop("previous_at")
+    )
+
+
+def silent_spells(points: DataFrame) -> DataFrame:
+    """Spells in which a host finished no cycle, with the number of ``missed_cycles``.
+
+    Alerts on the row counts cannot see these, since a cycle that does not run reports nothing.
+    """
+    gaps = polling_gaps(_from_hosts(points, COUNTS_MEASUREMENT), key="host", time="time")
+    return gaps.withColumnRenamed("missed_polls", "missed_cycles")
+
+
+def daily_run_times(points: DataFrame) -> DataFrame:
+    """Per host and UTC day: its ``runs``, and their median, 95th percentile and longest time.
+
+    Of several times that a host reports for one instant, the longest counts, once.
+    """
+    runs = (
+        _from_hosts(points, RUN_TIME_MEASUREMENT)
+        .groupBy("host", "time")
+        .agg(F.max(F.col("fields")["elapsed_time"]).alias("elapsed"))
+        .where(F.col("elapsed").isNotNull())
+        .select("host", utc_date("time").alias("day"), "elapsed")
     )
+    wanted = {"median": 50, "p95": 95, "longest": 100}
+    times = exact_percentiles(materialize(runs), ["host", "day"], "elapsed", wanted)
+    return times.withColumnRenamed("count", "runs")

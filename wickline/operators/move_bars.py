@@ -24,8 +24,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators.ticks import distinct_ticks
+from wickline.scratch import materialize
 from wickline.session import ship_with_tasks
-from wickline.sources.folders import materialize
 
 ship_with_tasks(__name__)
 

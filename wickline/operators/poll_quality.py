@@ -5,13 +5,10 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import HOUR_S, floor_time
 from wickline.functions.prices import rows_where
-from wickline.functions.variants import json_members, json_type
+from wickline.functions.variants import json_as, json_type
 from wickline.operators import quotes
 from wickline.operators.joins import union_all
-from wickline.sources.folders import materialize
-
-# Nesting levels opened between two looks at whether anything lies deeper.
-LEVELS_PER_PASS = 4
+from wickline.scratch import materialize
 
 
 def hourly_outcomes(polls: DataFrame) -> DataFrame:
@@ -39,7 +36,7 @@ def request_coverage(polls: DataFrame) -> DataFrame:
     """Per asset id: how many answered polls asked for it, left it out, or sent it unasked."""
     items = F.transform(F.split("requested_ids", ","), lambda item: F.trim(item))
     answered = (
-        quotes.read_documents(polls.where(F.col("requested_ids").isNotNull()))
+        quotes.read_documents(polls.where(F.col("requested_ids").isNotNull()), quotes.SYMBOL_ONLY)
         .where(F.col("data").isNotNull())
         .select(
             "poll_id",
@@ -75,11 +72,10 @@ def field_profile(polls: DataFrame) -> DataFrame:
     """Every member path of the records with its JSON types, how often and when they occur.
 
     Records come in few shapes. They are counted by shape in one pass, and then a single record of
-    each shape is taken apart, to any depth, on behalf of all its likes.
+    each shape is taken apart, level by level, on behalf of all its likes.
     """
-    seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
-    shapes = (
-        quotes.raw_records(polls.dropDuplicates(["poll_id"]))
+    level = (
+        quotes.read_records(polls.dropDuplicates(["poll_id"]), quotes.WHOLE_RECORD)
         .groupBy(F.schema_of_variant("record").alias("shape"))
         .agg(
             F.count("*").alias("occurrences"),
@@ -89,24 +85,27 @@ def field_profile(polls: DataFrame) -> DataFrame:
         )
         .withColumn("path", F.lit(None).cast("string"))
     )
-    levels, deepest = [], shapes
-    while not levels or not deepest.isEmpty():
-        deepest = materialize(deepest)
-        for _ in range(LEVELS_PER_PASS):
-            deepest = _open_objects(deepest)
-            levels.append(deepest)
+    levels = []
+    while not levels or not level.isEmpty():
+        levels.append(materialize(_open_objects(level)))
+        level = levels[-1].where(F.col("json_type") == "object")
     return (
         union_all(levels)
-        .groupBy("path", json_type(F.col("value")).alias("json_type"))
-        .agg(F.sum("occurrences").alias("occurrences"), *seen)
+        .groupBy("path", "json_type")
+        .agg(
+            F.sum("occurrences").alias("occurrences"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )
     )
 
 
 def _open_objects(values: DataFrame) -> DataFrame:
     """The members of those values that are objects, one level further down."""
-    member = F.explode(json_members(F.col("value"))).alias("name", "value")
+    member = F.explode(json_as(F.col("value"), "map<string, variant>")).alias("name", "value")
     return (
         values.select("occurrences", "first_seen", "last_seen", "path", member)
         .withColumn("path", F.concat_ws(".", "path", "name"))
+        .withColumn("json_type", json_type(F.col("value")))
         .drop("name")
     )

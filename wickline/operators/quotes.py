@@ -1,41 +1,55 @@
 """From landed responses of the quote service to records and ticks.
 
 A response looks like ``{"data": {"<asset id>": {"symbol": ..., "quote": {"USD": {"price": ...``.
-Bodies are parsed once, in the task that scans them; only the few values taken from them are ever
-shuffled.
+Bodies are parsed once, and only the few values that a job takes from them travel any further.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import floor_time
-from wickline.functions.variants import document_member, json_members, json_number, json_string
+from wickline.functions.variants import document_member, json_as, json_number, json_string
 
 # The outcomes of a poll: all records valid, some record invalid, no readable data object.
 GOOD, SPOILED, NO_DATA = "good", "spoiled", "no data"
 DEFAULT_CURRENCY = "USD"
 
+# What can be taken from a record. The leaves stay variants, so their JSON type can be checked.
+WHOLE_RECORD = "variant"
+SYMBOL_ONLY = "struct<symbol: variant>"
+ALL_PRICES = "struct<symbol: variant, quote: map<string, struct<price: variant>>>"
+
+
+def _one_price(currency: str) -> str:
+    return f"struct<symbol: variant, quote: struct<`{currency}`: struct<price: variant>>>"
+
 
 def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column through a generator, which later filters cannot be pushed below."""
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def read_documents(polls: DataFrame) -> DataFrame:
+def read_documents(polls: DataFrame, record_type: str) -> DataFrame:
     """Add ``data``: the body's records by asset id, or null if it has no readable data object."""
     # Of repeated keys the last wins. Spark offers this only as a session setting; without it
     # such a document would count as malformed.
     polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    data = document_member(F.col("body"), "data", "map<string,variant>")
+    data = document_member(F.col("body"), "data", f"map<string, {record_type}>")
     return _computed_once(polls, "data", data)
 
 
+def read_records(polls: DataFrame, record_type: str) -> DataFrame:
+    """One row per ``asset_id`` and ``record`` of each row of ``polls``, repeated polls too."""
+    record = F.explode("data").alias("asset_id", "record")
+    return read_documents(polls, record_type).select("poll_id", "fetched_at", record)
+
+
 def _symbol(record: Column) -> Column:
-    return json_string(record, "$.symbol").alias("symbol")
+    return json_string(record["symbol"]).alias("symbol")
 
 
 def _price(record: Column, currency: str) -> Column:
-    return json_number(record, f"$.quote['{currency}'].price").alias("price")
+    return json_number(record["quote"][currency]["price"]).alias("price")
 
 
 def _created_at() -> Column:
@@ -47,12 +61,6 @@ def is_valid_record(record: Column) -> Column:
     return record["symbol"].isNotNull() & record["price"].isNotNull()
 
 
-def raw_records(polls: DataFrame) -> DataFrame:
-    """One row per ``asset_id`` and ``record`` of each row of ``polls``, repeated polls too."""
-    record = F.explode("data").alias("asset_id", "record")
-    return read_documents(polls).select("poll_id", "fetched_at", record)
-
-
 def parse_polls(polls: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """One row per row of ``polls``, with its ``outcome`` and its ``records``.
 
@@ -68,8 +76,8 @@ def parse_polls(polls: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame
         .when(F.forall("records", is_valid_record), GOOD)
         .otherwise(SPOILED)
     )
-    records = F.transform(F.map_entries("data"), parsed)
-    return _computed_once(read_documents(polls), "records", records).select(
+    documents = read_documents(polls, _one_price(currency))
+    return _computed_once(documents, "records", F.transform(F.map_entries("data"), parsed)).select(
         "poll_id", "fetched_at", outcome.alias("outcome"), "records"
     )
 
@@ -103,23 +111,24 @@ def judge_records(polls: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFra
 
     Rejected rows have a ``reason`` and keep the ``raw`` text of their record or body.
     """
-    record = F.col("record")
+    record, whole = F.col("record"), F.col("whole")
     is_unreadable = F.col("asset_id").isNull()
     reason = (
         F.when(is_unreadable, NO_DATA)
         .when(F.col("symbol").isNull(), "no symbol")
         .when(F.col("price").isNull(), "bad price")
     )
-    raw = F.when(is_unreadable, F.col("body")).when(F.col("reason").isNotNull(), F.to_json(record))
+    raw = F.when(is_unreadable, F.col("body")).when(F.col("reason").isNotNull(), F.to_json(whole))
     return (
-        read_documents(polls)
+        read_documents(polls, WHOLE_RECORD)
         .where(F.col("data").isNull() | (F.size("data") > 0))
         .select(
             "poll_id",
             _created_at(),
             F.when(F.col("data").isNull(), F.col("body")).alias("body"),
-            F.explode_outer("data").alias("asset_id", "record"),
+            F.explode_outer("data").alias("asset_id", "whole"),
         )
+        .withColumn("record", json_as(whole, _one_price(currency)))
         .select("*", _symbol(record), _price(record, currency))
         .withColumn("reason", reason)
         .select("poll_id", "asset_id", "symbol", "price", "created_at", "reason", raw.alias("raw"))
@@ -133,7 +142,7 @@ def followed_ticks(
     """The valid records of the listed asset ids, each poll once."""
     record = F.col("record")
     return (
-        raw_records(polls)
+        read_records(polls, _one_price(currency))
         .join(watchlist.select("asset_id"), "asset_id", "left_semi")
         .select("poll_id", "asset_id", _symbol(record), _price(record, currency), _created_at())
         .dropna(subset=["symbol", "price"])
@@ -143,12 +152,11 @@ def followed_ticks(
 
 def ticks_in_all_currencies(polls: DataFrame) -> DataFrame:
     """One tick per record and quoted currency that has a price, each poll once."""
-    record = F.col("record")
-    quote = F.explode(json_members(record, "$.quote")).alias("currency", "quote")
-    price = json_number(F.col("quote"), "$.price").alias("price")
+    quote = F.explode("record.quote").alias("currency", "quote")
+    price = json_number(F.col("quote.price")).alias("price")
     return (
-        raw_records(polls)
-        .select("poll_id", "asset_id", _symbol(record), _created_at(), quote)
+        read_records(polls, ALL_PRICES)
+        .select("poll_id", "asset_id", _symbol(F.col("record")), _created_at(), quote)
         .select("poll_id", "asset_id", "currency", "symbol", price, "created_at")
         .dropna(subset=["symbol", "price"])
         .distinct()
@@ -158,7 +166,7 @@ def ticks_in_all_currencies(polls: DataFrame) -> DataFrame:
 def sightings(polls: DataFrame) -> DataFrame:
     """Which symbol each record gave its asset id, whatever its price. Repeated polls repeat."""
     return (
-        raw_records(polls)
+        read_records(polls, SYMBOL_ONLY)
         .select("asset_id", _symbol(F.col("record")), "fetched_at", "poll_id")
         .where(F.col("symbol").isNotNull())
     )

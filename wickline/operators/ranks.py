@@ -1,11 +1,11 @@
 """Exact percentiles of groups of any size."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wickline.sources.folders import materialize
+from wickline.scratch import materialize
 
 # The most values of one group that a single task is asked to sort.
 SORT_LIMIT = 500_000
@@ -16,10 +16,10 @@ def exact_percentiles(
     rows: DataFrame,
     keys: Sequence[str],
     value: str,
-    percents: Sequence[int],
+    percents: Mapping[str, int],
     sort_limit: int = SORT_LIMIT,
 ) -> DataFrame:
-    """Per group and ``percent``, the value at position ``ceil(percent * rows / 100)``.
+    """Per group its ``count``, and under each name the value at ``ceil(percent * count / 100)``.
 
     Each wanted position is tracked as a span of values known to hold it. While a span has more
     than ``sort_limit`` rows, a histogram shrinks it to one cell, thousands of times narrower; only
@@ -30,18 +30,24 @@ def exact_percentiles(
     spans = (
         rows.groupBy(*keys)
         .agg(*_span_of(value))
-        .withColumn("percent", F.explode(F.lit(list(percents))))
-        .withColumn("position", F.greatest(position, F.lit(1)))
+        .withColumn("percent", F.explode(F.lit(sorted(set(percents.values())))))
+        .withColumns({"count": F.col("size"), "position": F.greatest(position, F.lit(1))})
     )
-    is_crowded = (F.col("size") > sort_limit) & (F.col("least") < F.col("greatest"))
+    # The histogram works in doubles, so it cannot part huge whole numbers that share one.
+    can_shrink = F.col("least").cast("double") < F.col("greatest").cast("double")
+    is_crowded = (F.col("size") > sort_limit) & can_shrink
     histogram_cell = F.width_bucket(value, "least", "greatest", F.lit(HISTOGRAM_CELLS))
     cell = F.when(is_crowded, histogram_cell).otherwise(F.col(value))
-    while True:
+    is_last_pass = False
+    while not is_last_pass:
         spans = materialize(spans)
         is_last_pass = spans.where(is_crowded).isEmpty()
         spans = _narrow(rows, spans, keys, value, cell)
-        if is_last_pass:
-            return spans.select(*keys, "percent", F.col("least").alias(value))
+    found = (
+        F.max(F.when(F.col("percent") == percent, F.col("least"))).alias(name)
+        for name, percent in percents.items()
+    )
+    return spans.groupBy(*keys, "count").agg(*found)
 
 
 def _span_of(value: str) -> list[Column]:
@@ -57,7 +63,7 @@ def _narrow(
         rows.select(*keys, value)
         .join(spans, list(keys))
         .where(F.col(value).between(F.col("least"), F.col("greatest")))
-        .groupBy(*keys, "percent", "position", cell.alias("cell"))
+        .groupBy(*keys, "count", "percent", "position", cell.alias("cell"))
         .agg(*_span_of(value))
         .withColumn("position", F.col("position") - (through_cell - F.col("size")))
         .where(F.col("position").between(1, F.col("size")))

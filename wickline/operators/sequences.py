@@ -1,68 +1,105 @@
 """Order-dependent operators for series too long for one task.
 
-A plain window by key would send all rows of a hot key to one task. These operators cut each series
-into time slices that are processed side by side. Only a row or two per slice then meet per key,
-to carry what one slice needs to know of those before it. Keys and times must not be null.
+Each series is cut into ``slices`` (see ``wickline.operators.slices``; any column that rises with
+the order will do), and these are processed side by side. Only a row per slice then meets the others
+of its key, to carry over what a slice must know of those before it. No key or time may be null.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import HOUR_S, floor_time
-from wickline.sources.folders import materialize
+from wickline.functions.clock import add_seconds
+from wickline.operators.joins import union_all
+from wickline.operators.slices import find_cuts, slice_number
+from wickline.scratch import materialize
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def _known_at(time: str, value: str) -> Column:
+    return F.when(F.col(value).isNotNull(), F.col(time))
+
+
+def _last_before(column: Column | str, window: WindowSpec) -> Column:
+    return F.last(column, ignorenulls=True).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _last_of_slices(sliced: DataFrame, keys: Sequence[str], time: str, value: str) -> DataFrame:
+    """The last non-null ``value`` of each key and slice, with its ``time``."""
+    known_at = _known_at(time, value)
+    return sliced.groupBy(*keys, "slice").agg(
+        F.max_by(value, known_at).alias(value), F.max(known_at).alias(time)
+    )
+
+
 def with_previous(
-    rows: DataFrame, keys: Sequence[str], time: str, columns: Sequence[str], slice_s: int = HOUR_S
+    rows: DataFrame, keys: Sequence[str], time: str, value: str, slices: Column
 ) -> DataFrame:
-    """Add ``previous``: a struct of ``columns`` from the key's row before; null in its first row.
+    """Add ``previous``, the key's last non-null ``value`` before each row, and ``previous_at``.
 
     A key must have each time only once.
     """
-    in_slice = Window.partitionBy(*keys, "slice").orderBy(time)
-    in_series = Window.partitionBy(*keys).orderBy(time)
-    before = F.lag(F.struct(*columns))
-    marked = rows.withColumn("slice", floor_time(time, slice_s)).withColumns(
-        {"previous": before.over(in_slice), "ends_slice": F.lead(time).over(in_slice).isNull()}
+    sliced = rows.withColumn("slice", slices)
+    known_at = _known_at(time, value)
+    in_series = Window.partitionBy(*keys).orderBy("slice")
+    carried = _last_of_slices(sliced, keys, time, value).withColumns(
+        {value: _last_before(value, in_series), time: _last_before(time, in_series)}
     )
-    starts_slice = F.col("previous").isNull()
-    first_rows = (
-        marked.where(starts_slice | F.col("ends_slice"))
-        .withColumn("carried", before.over(in_series))
-        .where(starts_slice)
-        .select(*rows.columns, F.col("carried").alias("previous"))
+    # A carried row has an earlier time than the slice's own rows, or none, and so comes first.
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(F.asc_nulls_first(time))
+    return (
+        union_all([sliced.withColumn("is_own", F.lit(True)), carried])
+        .select(
+            *rows.columns,
+            "is_own",
+            _last_before(value, in_slice).alias("previous"),
+            _last_before(known_at, in_slice).alias("previous_at"),
+        )
+        .where("is_own")
+        .drop("is_own")
     )
-    return marked.where(~starts_slice).select(*rows.columns, "previous").unionByName(first_rows)
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], time: str, amount: str, slice_s: int = HOUR_S
+def join_as_of(
+    rows: DataFrame, quotes: DataFrame, time: str, value: str, max_age_s: int
 ) -> DataFrame:
-    """Add ``total``: the key's sum of ``amount`` up to and including each row, nulls being 0.
+    """Each distinct row with the ``value`` of the last quote at or before it, and ``quoted_at``.
 
-    A key must have each time only once.
+    Both are null if that quote is over ``max_age_s`` old. Of several quotes at one time the highest
+    counts. Rows and quotes are sorted into one sequence rather than paired up, and a slice's last
+    quote is copied into the later slices that it still reaches.
     """
-    value = F.coalesce(F.col(amount), F.lit(0))
-    sliced = rows.withColumn("slice", floor_time(time, slice_s))
-    through_slice = F.sum("subtotal").over(_so_far(Window.partitionBy(*keys).orderBy("slice")))
-    brought_forward = (
-        sliced.groupBy(*keys, "slice")
-        .agg(F.sum(value).alias("subtotal"))
-        .select(*keys, "slice", (through_slice - F.col("subtotal")).alias(amount))
-    )
-    # Having no time, the row with the total of earlier slices sorts first in its slice.
-    in_slice = _so_far(Window.partitionBy(*keys, "slice").orderBy(F.asc_nulls_first(time)))
+    # Within an instant the quote has the first turn. The rows follow in hash order, which lets a
+    # crowded instant be cut too.
+    micros, turn = F.unix_micros(time), F.hash(*rows.columns)
+    first_turn, last_turn = F.lit(-(2**32)), F.lit(2**32)
+    places = rows.select(time, turn.alias("turn")).union(quotes.select(time, first_turn))
+    cuts = find_cuts(places, micros, F.col("turn"))
+
+    askers = rows.distinct().withColumn("slice", slice_number(cuts, micros, turn))
+    highest = quotes.groupBy(time).agg(F.max(value).alias(value))
+    own = highest.withColumn("slice", slice_number(cuts, micros, first_turn))
+    reach = slice_number(cuts, F.unix_micros(add_seconds(time, max_age_s)), last_turn)
+    reached = F.explode(F.sequence("slice", reach))
+    carried = _last_of_slices(own, [], time, value).withColumn("slice", reached)
+
+    in_slice = Window.partitionBy("slice").orderBy(time, F.asc_nulls_first("asks"))
+    is_fresh = F.col(time) <= add_seconds("quoted_at", max_age_s)
     return (
-        sliced.unionByName(brought_forward, allowMissingColumns=True)
-        .withColumn("total", F.sum(value).over(in_slice))
-        .where(F.col(time).isNotNull())
-        .drop("slice")
+        union_all([askers.withColumn("asks", F.lit(True)), own, carried])
+        .select(
+            *rows.columns,
+            "asks",
+            _last_before(value, in_slice).alias(value),
+            _last_before(_known_at(time, value), in_slice).alias("quoted_at"),
+        )
+        .where("asks")
+        .withColumns({name: F.when(is_fresh, F.col(name)) for name in (value, "quoted_at")})
+        .drop("asks")
     )
 
 
@@ -71,8 +108,8 @@ def value_runs(
     keys: Sequence[str],
     order: Sequence[str],
     value: str,
+    slices: Column,
     min_length: int = 1,
-    slice_s: int = HOUR_S,
 ) -> DataFrame:
     """One row per unbroken run of one non-null ``value`` that has at least ``min_length`` rows.
 
@@ -80,9 +117,10 @@ def value_runs(
     the value, ``run_no`` (from 1, counting short runs too), ``started_at``, ``ended_at``,
     ``length`` and ``next_at``, the start of the following run.
     """
-    pieces = materialize(_runs_within_slices(rows, keys, order, value, min_length, slice_s))
-    slices = (
-        pieces.where((F.col("piece") == 1) | F.col("next_at").isNull())
+    sliced = rows.withColumn("slice", slices)
+    pieces = materialize(_runs_within_slices(sliced, keys, order, value, min_length))
+    edges = (
+        pieces.where(_is_at_edge())
         .groupBy(*keys, "slice")
         .agg(
             F.min_by(value, "piece").alias("first_value"),
@@ -93,7 +131,7 @@ def value_runs(
     )
     in_series = Window.partitionBy(*keys).orderBy("slice")
     continues = F.lag("last_value").over(in_series).eqNullSafe(F.col("first_value"))
-    links = slices.withColumn("new_runs", F.col("pieces") - continues.cast("int")).select(
+    links = edges.withColumn("new_runs", F.col("pieces") - continues.cast("int")).select(
         *keys,
         "slice",
         (F.sum("new_runs").over(_so_far(in_series)) - F.col("pieces")).alias("runs_before"),
@@ -112,31 +150,37 @@ def value_runs(
     )
 
 
+def _is_at_edge() -> Column:
+    return (F.col("piece") == 1) | F.col("next_at").isNull()
+
+
 def _runs_within_slices(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    value: str,
-    min_length: int,
-    slice_s: int,
+    sliced: DataFrame, keys: Sequence[str], order: Sequence[str], value: str, min_length: int
 ) -> DataFrame:
     """The runs of each slice on its own. Short ones stay only at its edges, where they may grow."""
     time = order[0]
     in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
-    starts_run = ~F.lag(value).over(in_slice).eqNullSafe(F.col(value))
-    ends_run = ~F.lead(value).over(in_slice).eqNullSafe(F.col(value))
+
+    def at_run_start(name: str) -> Column:
+        return F.max(F.when(F.col("starts"), F.col(name))).over(_so_far(in_slice))
+
     return (
-        rows.withColumn("slice", floor_time(time, slice_s))
-        .withColumns(
-            {"starts": starts_run, "next_at": F.when(ends_run, F.lead(time).over(in_slice))}
+        sliced.withColumns(
+            {
+                "starts": ~F.lag(value).over(in_slice).eqNullSafe(F.col(value)),
+                "ends": ~F.lead(value).over(in_slice).eqNullSafe(F.col(value)),
+                "position": F.row_number().over(in_slice),
+                "next_at": F.lead(time).over(in_slice),
+            }
         )
-        .withColumn("piece", F.count_if("starts").over(_so_far(in_slice)))
-        .groupBy(*keys, "slice", "piece", value)
-        .agg(
-            F.min(time).alias("started_at"),
-            F.max(time).alias("ended_at"),
-            F.count("*").alias("length"),
-            F.max("next_at").alias("next_at"),
+        .withColumns(
+            {
+                "piece": F.count_if("starts").over(_so_far(in_slice)),
+                "started_at": at_run_start(time),
+                "ended_at": F.col(time),
+                "length": F.col("position") - at_run_start("position") + 1,
+            }
         )
-        .where((F.col("length") >= min_length) | (F.col("piece") == 1) | F.col("next_at").isNull())
+        .where(F.col("ends") & ((F.col("length") >= min_length) | _is_at_edge()))
+        .select(*keys, "slice", "piece", value, "started_at", "ended_at", "length", "next_at")
     )

@@ -64,9 +64,8 @@ def bar_counts(ticks: DataFrame) -> DataFrame:
 
 def estimated_bar_counts(ticks: DataFrame) -> DataFrame:
     """About how many bars each width has, from one pass that shuffles six sketches per task."""
-    sketches = ticks.agg(
-        *(_sketch("symbol", bar_label("created_at", w)).alias(name) for w, name in BAR_TABLES.items())
-    )
+    labels = {name: bar_label("created_at", width_s) for width_s, name in BAR_TABLES.items()}
+    sketches = ticks.agg(*(_sketch("symbol", label).alias(name) for name, label in labels.items()))
     estimates = {width_s: F.hll_sketch_estimate(name) for width_s, name in BAR_TABLES.items()}
     return sketches.select(_per_width(estimates, "bars"))
 
@@ -79,7 +78,7 @@ def daily_symbol_sketches(ticks: DataFrame) -> DataFrame:
 
 
 def active_symbols(sketches: DataFrame, days: int = 7) -> DataFrame:
-    """Estimated distinct symbols of each day, and of the ``days`` calendar days that end with it."""
+    """Estimated distinct symbols of each day, and of the ``days`` calendar days up to it."""
     is_own_day = F.col("age") == 0
     return (
         sketches.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))

@@ -8,21 +8,24 @@ from hashlib import sha256
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import bar_day, midnight
+from wickline.functions.clock import BAR_OFFSET_S, add_seconds, midnight
 from wickline.operators.archive import one_bar_per_key, prefer_fresh
 from wickline.operators.bars import live_bars, merge_live_bars, ohlc, widen
 from wickline.operators.joins import union_all
 from wickline.operators.ticks import keyed, of_symbol
 from wickline.schemas import (
     BAR_COLUMNS,
+    BAR_KEY,
     BAR_TABLES,
     COARSE_WIDTHS_S,
     COUNTED_BAR_COLUMNS,
     FINEST_WIDTH_S,
     LIVE_BARS,
 )
+from wickline.scratch import materialize
 from wickline.session import run_together
-from wickline.sources.folders import materialize
+from wickline.sources.keyed_tables import KeyedTable
+from wickline.sources.landing import installments
 from wickline.sources.tables import Table
 from wickline.sources.warehouse import Warehouse, by_day
 
@@ -39,7 +42,7 @@ def rebuild_bar_table(warehouse: Warehouse, width_s: int, symbol: str | None) ->
 
 
 def rebuild_bar_tables(warehouse: Warehouse, symbol: str | None) -> None:
-    """Replace all six bar tables with one scan of the ticks; the wider ones come from the finest."""
+    """Replace all six bar tables with one scan of the ticks; wider ones come from the finest."""
     finest = rebuild_bar_table(warehouse, FINEST_WIDTH_S, symbol).read()
     _replace_widened(warehouse, finest, COARSE_WIDTHS_S, ["ticks"] if symbol is None else [])
 
@@ -53,11 +56,10 @@ def refresh_bar_tables(warehouse: Warehouse, symbol: str) -> None:
     ticks = warehouse.ticks
     name = sha256(symbol.encode()).hexdigest()[:16]
     live = warehouse.table(f"live_bars/{name}", LIVE_BARS)
-    absorbed, version = live.last_tag(), ticks.version
-    fresh = ticks.read() if absorbed is None else ticks.read_since(int(absorbed))
+    absorbed, version = live.last_step("ticks"), ticks.version
+    fresh = ticks.read() if absorbed is None else ticks.read_since(absorbed)
     bars = live_bars(of_symbol(fresh, symbol), FINEST_WIDTH_S)
-    merged = bars if absorbed is None else merge_live_bars(live.read().unionByName(bars))
-    live.replace(merged, tag=str(version))
+    live.replace(merge_live_bars(live.read().unionByName(bars)), f"ticks.{version}")
     _replace_widened(warehouse, live.read(), BAR_TABLES)
 
 
@@ -70,8 +72,10 @@ def roll_up_archive(archive: DataFrame, warehouse: Warehouse) -> None:
 def _replace_widened(
     warehouse: Warehouse, finest: DataFrame, widths_s: Iterable[int], sums: Sequence[str] = ()
 ) -> None:
-    writes = (partial(warehouse.bars[w].replace, widen(finest, w, sums)) for w in widths_s)
-    run_together(warehouse.spark, *writes)
+    def replace(width_s: int) -> None:
+        warehouse.bars[width_s].replace(widen(finest, width_s, sums))
+
+    run_together(warehouse.spark, *(partial(replace, width_s) for width_s in widths_s))
 
 
 def read_bar_tables(warehouse: Warehouse, widths_s: Iterable[int] = BAR_TABLES) -> DataFrame:
@@ -82,27 +86,40 @@ def read_bar_tables(warehouse: Warehouse, widths_s: Iterable[int] = BAR_TABLES)
     )
 
 
-def daily_bar_table(warehouse: Warehouse, name: str, schema: str = LIVE_BARS) -> Table:
-    """A bar table for many symbols, stored by the day of the label so that days change alone."""
-    return warehouse.table(name, schema, partitioning=by_day("timestamp"))
+def live_bar_table(warehouse: Warehouse, name: str) -> KeyedTable:
+    """A bar table for all symbols that takes upserts of ``live_bars``, however late their ticks."""
+    return warehouse.keyed_table(name, LIVE_BARS, BAR_KEY, merge_live_bars, by_day("timestamp"))
 
 
-def upsert_ticks(bars: Table, ticks: DataFrame, width_s: int, tag: str | None = None) -> None:
-    """Fold ticks into a table of live bars, with the result of a full rebuild.
+def upsert_deliveries(
+    bars: KeyedTable, history: DataFrame, deliveries: DataFrame, width_s: int, steps: int = 1
+) -> None:
+    """Bring bars up to date with the deliveries, with the result of a full rebuild.
 
-    No earlier tick is read again, and applying the same ticks twice changes nothing.
+    The first run stores the bars of the ``history``; no later one reads it again. The deliveries
+    follow in at least ``steps`` upserts, each tagged with its last arrival, so a run after a stop
+    goes on with the first unfinished one. Applying a tick twice changes nothing.
     """
-    bars.upsert(live_bars(keyed(ticks), width_s), merge_live_bars, tag)
+    if not bars.settled.version:
+        bars.settled.replace(live_bars(keyed(history), width_s))
+    if (done := bars.recent.last_step("through")) is not None:
+        deliveries = deliveries.where(F.col("received_at") > F.timestamp_micros(F.lit(done)))
+    for part in installments(deliveries, "received_at", steps):
+        bars.upsert(live_bars(keyed(part.rows), width_s), f"through.{part.through}")
 
 
 def backfill_days(bars: Table, ticks: DataFrame, width_s: int, first: date, stop: date) -> None:
-    """Rebuild the bars labelled from ``first`` up to, not including, ``stop``; touch no others."""
-    one_day = timedelta(days=1)
-    days = [str(first + number * one_day) for number in range((stop - first).days)]
-    # The plain range lets Parquet skip other days; the bar day then draws the exact edge.
-    nearby = F.col("created_at").between(midnight(first - 2 * one_day), midnight(stop))
-    in_range = keyed(ticks).where(nearby & bar_day("created_at").between(first, stop - one_day))
-    bars.replace_partitions(ohlc(in_range, width_s), days)
+    """Rebuild the bars labelled from ``first`` up to, not including, ``stop``; touch no others.
+
+    ``bars`` must be partitioned by the day of the label.
+    """
+    days = [str(first + timedelta(days=number)) for number in range((stop - first).days)]
+    start, end, margin_s = midnight(first), midnight(stop), width_s + BAR_OFFSET_S
+    # The plain time range lets Parquet skip other days; the labels then draw the exact edge.
+    nearby = F.col("created_at").between(add_seconds(start, -margin_s), add_seconds(end, margin_s))
+    rebuilt = ohlc(keyed(ticks).where(nearby), width_s)
+    label = F.col("timestamp")
+    bars.replace_partitions(rebuilt.where((label >= start) & (label < end)), days)
 
 
 def merge_fresh_bars(bars: Table, ticks: DataFrame) -> None:

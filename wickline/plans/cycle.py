@@ -14,6 +14,7 @@ def run_cycle(
     polls: DataFrame,
     warehouse: Warehouse,
     symbol: str = BASE_SYMBOL,
+    *,
     once: bool = False,
     tag: str | None = None,
 ) -> DataFrame:
@@ -22,7 +23,7 @@ def run_cycle(
     With ``once``, a poll that any earlier cycle took is skipped, so a cycle that stopped anywhere
     is finished by simply running it again. Without it every row of ``polls`` is appended.
     """
-    appended = ingest_polls(polls, warehouse, once, tag).count()
+    appended = ingest_polls(polls, warehouse, once=once, tag=tag)
     refresh_bar_tables(warehouse, symbol)
     counts = publish_row_counts(warehouse, tag).drop("measurement")
-    return counts.select(F.lit(appended).cast("long").alias("appended"), "*")
+    return counts.select(appended.select(F.count("*")).scalar().alias("appended"), "*")

@@ -8,11 +8,9 @@ from wickline.operators.indicators import daily_figures
 from wickline.operators.ticks import usable
 from wickline.plans.bar_tables import refresh_bar_tables
 from wickline.plans.monitor import inventory, timed
-from wickline.schemas import BASE_SYMBOL, TICK_COLUMNS
-from wickline.sources.tables import Partitioning, Table
-from wickline.sources.warehouse import Warehouse
-
-_LOADED_UNTIL = "until."
+from wickline.schemas import BASE_SYMBOL, DAILY_FIGURES, TICK_COLUMNS
+from wickline.sources.tables import Table
+from wickline.sources.warehouse import Warehouse, by_date
 
 
 def initialize(warehouse: Warehouse, symbol: str = BASE_SYMBOL) -> DataFrame:
@@ -39,24 +37,23 @@ def load_deliveries(deliveries: DataFrame, ticks: Table, until_s: int) -> None:
     caught up and a repeated hour loads nothing.
     """
     due = deliveries.where(F.col("received_at") < epoch_second(until_s))
-    if last := ticks.last_tag(_LOADED_UNTIL):
-        since_s = int(last.removeprefix(_LOADED_UNTIL))
+    if (since_s := ticks.last_step("until")) is not None:
         if since_s >= until_s:
             return
         due = due.where(F.col("received_at") >= epoch_second(since_s))
-    ticks.append(due.select(*TICK_COLUMNS), f"{_LOADED_UNTIL}{until_s}")
+    ticks.append(due.select(*TICK_COLUMNS), f"until.{until_s}")
 
 
 def calculate_days(warehouse: Warehouse) -> Table:
-    """Bring ``daily_figures`` up to date, computing only the days that got ticks since last time."""
+    """Bring ``daily_figures`` up to date, computing only the days that have new ticks."""
     ticks = warehouse.ticks
-    figures = warehouse.table("daily_figures", partitioning=Partitioning("date", F.col("day")))
-    absorbed, version = figures.last_tag(), str(ticks.version)
+    figures = warehouse.table("daily_figures", DAILY_FIGURES, partitioning=by_date("day"))
+    absorbed, tag = figures.last_step("ticks"), f"ticks.{ticks.version}"
     if absorbed is None:
-        figures.replace(daily_figures(usable(ticks.read())), version)
+        figures.replace(daily_figures(usable(ticks.read())), tag)
     else:
-        days = ticks.partitions_of(usable(ticks.read_since(int(absorbed))))
-        figures.replace_partitions(daily_figures(usable(ticks.read(days))), days, version)
+        days = ticks.partitions_of(usable(ticks.read_since(absorbed)))
+        figures.replace_partitions(daily_figures(usable(ticks.read(days))), days, tag)
     return figures
 
 

@@ -12,32 +12,40 @@ from wickline.operators import quotes
 from wickline.operators.metrics import as_points
 from wickline.plans.inserts import insert_by_position
 from wickline.schemas import INGEST_MEASUREMENT
+from wickline.scratch import materialize
 from wickline.session import run_together
-from wickline.sources.folders import materialize
-from wickline.sources.tables import new_tag
+from wickline.sources.tables import Table, new_tag
 from wickline.sources.warehouse import Warehouse
 
 
 def ingest_polls(
-    polls: DataFrame, warehouse: Warehouse, once: bool = False, tag: str | None = None
+    polls: DataFrame, warehouse: Warehouse, *, once: bool = False, tag: str | None = None
 ) -> DataFrame:
     """Append the ticks of ``polls``, all or nothing per poll, and return them as stored.
 
     With ``once``, a ``poll_id`` that the journal has, or that comes twice, adds nothing more.
     """
-    journal, tag = warehouse.journal, tag or new_tag()
-    if previous := journal.last_tag():
+    journal, tag = warehouse.journal, tag or new_tag("ingest")
+    if previous := journal.last_append():
         _publish(warehouse, previous)
-    parsed = quotes.parse_polls(polls)
     if once:
-        # Copies of a poll share its time, so only the journal days of these polls are searched.
-        known = journal.read(journal.partitions_of(polls)).select("poll_id").distinct()
-        parsed = parsed.dropDuplicates(["poll_id"]).join(known, "poll_id", "left_anti")
+        parsed = quotes.parse_polls(_unseen_polls(polls, journal)).dropDuplicates(["poll_id"])
+    else:
+        parsed = quotes.parse_polls(polls)
     journal.append(parsed, tag)
     _publish(warehouse, tag)
     return warehouse.ticks.read_tagged(tag)
 
 
+def _unseen_polls(polls: DataFrame, journal: Table) -> DataFrame:
+    """The polls that the journal lacks, so that no body is parsed a second time."""
+    if not journal.version:
+        return polls
+    # Copies of a poll share its time, so only the journal days of these polls are searched.
+    known = journal.read(journal.partitions_of(polls)).select("poll_id")
+    return polls.join(known, "poll_id", "left_anti")
+
+
 def _publish(warehouse: Warehouse, tag: str) -> None:
     """Write whatever is still missing of one journal entry."""
     if all(t.has(tag) for t in (warehouse.ticks, warehouse.failed_polls, warehouse.points)):

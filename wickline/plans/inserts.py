@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from wickline.operators.positional import fit_columns, fit_text_cells
 from wickline.operators.ticks import unseen_ticks
 from wickline.schemas import TICK_COLUMNS
+from wickline.scratch import materialize
 from wickline.session import run_together
-from wickline.sources.folders import materialize
 from wickline.sources.tables import Table
 
 
 def insert_by_position(
     rows: DataFrame, target: Table, refused: Table, tag: str | None = None
 ) -> None:
-    """Append ``rows``, whose columns stand for the target's in their order, whatever their names."""
+    """Append ``rows``, whose columns stand for the target's by order, whatever their names."""
     schema = target.schema
     if [field.dataType for field in rows.schema] == [field.dataType for field in schema]:
         target.append(rows.toDF(*schema.names), tag)
@@ -25,7 +25,7 @@ def insert_by_position(
 def insert_text_rows(
     rows: DataFrame, target: Table, refused: Table, tag: str | None = None
 ) -> DataFrame:
-    """Append the text arrays ``cells``; returns ``rows`` with their ``fitted`` values or ``error``."""
+    """Append the text arrays ``cells``; returns each row with ``fitted`` values or an ``error``."""
     judged = fit_text_cells(rows, target.schema)
     _store(judged, target, refused, tag)
     return judged

@@ -7,6 +7,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.line_protocol import point_line
 from wickline.operators.joins import union_all
 from wickline.operators.metrics import as_points, has_value
 from wickline.schemas import COUNTS_MEASUREMENT, POINTS, RUN_TIME_MEASUREMENT
@@ -28,15 +29,15 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 
 
 def publish_row_counts(warehouse: Warehouse, tag: str | None = None) -> DataFrame:
-    """Append one point with the seven row counts; returns it as stored, a column per table."""
-    tag = f"{tag or new_tag()}.counts"
-    counts = {
-        name: F.max(F.when(F.col("table_name") == name, F.col("row_count")))
-        for name in warehouse.monitored
-    }
-    point = as_points(
-        inventory(warehouse), COUNTS_MEASUREMENT, warehouse.host, counts, F.current_timestamp()
-    )
+    """Append one point with the seven row counts; returns it as stored, a column per table.
+
+    The tables are counted in one job that reads no column.
+    """
+    tag = f"counts-{tag}" if tag else new_tag("counts")
+    tables = warehouse.monitored
+    rows = union_all(t.read().select(F.lit(name).alias("source")) for name, t in tables.items())
+    counts = {name: F.count_if(F.col("source") == name) for name in tables}
+    point = as_points(rows, COUNTS_MEASUREMENT, warehouse.host, counts, F.current_timestamp())
     warehouse.points.append(point, tag)
     fields = (F.col("fields")[name].alias(name) for name in counts)
     return warehouse.points.read_tagged(tag).select("measurement", *fields)
@@ -60,3 +61,9 @@ def append_points(points: DataFrame, warehouse: Warehouse, tag: str | None = Non
         lambda: warehouse.points.append(points.where(has_value()), tag),
         lambda: warehouse.table("empty_points", POINTS).append(points.where(~has_value()), tag),
     )
+
+
+def export_points(points: DataFrame, folder: str) -> None:
+    """Write the points that have a value to a new folder, as text files in line protocol."""
+    line = point_line(F.col("measurement"), F.col("tags"), F.col("fields"), F.col("time"))
+    points.where(has_value()).select(line).write.text(folder)

@@ -1,39 +1,36 @@
-"""Housekeeping: laying ticks out by day, retiring old ones, and quarantining bad rows."""
+"""Housekeeping: retiring old ticks and quarantining bad rows."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import bar_day
+from wickline.functions.clock import bar_day, midnight
 from wickline.operators.archive import broken_rules
-from wickline.operators.ticks import KEPT, judge_ticks
-from wickline.plans.bar_tables import upsert_ticks
+from wickline.operators.bars import live_bars, merge_live_bars
+from wickline.operators.ticks import KEPT, judge_ticks, keyed
 from wickline.schemas import FINEST_WIDTH_S, TICK_COLUMNS
 from wickline.session import run_together
 from wickline.sources.tables import Table
+from wickline.sources.warehouse import Warehouse
 
 
-def compact(table: Table) -> None:
-    """Rewrite a table in one piece: a history gets its day folders, many small appends become few
-    large files. The rows stay the same."""
-    table.replace(table.read())
-
-
-def expire_ticks(ticks: Table, archive: Table, before: date) -> DataFrame:
+def expire_ticks(warehouse: Warehouse, before: date) -> DataFrame:
     """Replace the ticks of the bar days ``before`` a date by five-minute bars; returns those ticks.
 
     The bars are stored first, by a merge that takes the same tick twice without harm, so a stop at
     any point loses and doubles nothing. Ticks that no bar can hold, for want of a symbol or a time,
     stay.
     """
-    is_old = bar_day("created_at") < F.lit(before)
-    days = ticks.partitions_of(ticks.read().where(is_old))
-    old = ticks.read(days)
-    expired = old.where(F.col("symbol").isNotNull())
-    upsert_ticks(archive, expired, FINEST_WIDTH_S)
+    ticks, archive = warehouse.ticks, warehouse.archive
+    # The plain bound lets Parquet skip newer files; the bar day then draws the exact edge.
+    is_old = (F.col("created_at") < midnight(before)) & (bar_day("created_at") < F.lit(before))
+    days = ticks.partitions_of(keyed(ticks.read()).where(is_old))
+    old = ticks.read(days).where(is_old)
+    bars = archive.read(days).unionByName(live_bars(keyed(old), FINEST_WIDTH_S))
+    archive.replace_partitions(merge_live_bars(bars), days)
     ticks.replace_partitions(old.where(F.col("symbol").isNull()), days)
-    return expired
+    return keyed(old)
 
 
 def split_ticks(ticks: DataFrame, clean: Table, quarantine: Table) -> DataFrame:

@@ -29,7 +29,8 @@ MAX_DRAWDOWN = f"""
     troughs AS (
         SELECT symbol, close / peak AS ratio, peak, if(ratio < 1, timestamp, NULL) AS trough_at
         FROM closes QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY ratio, timestamp) = 1)
-    SELECT symbol, ratio, min(timestamp) FILTER (ratio < 1 AND close = t.peak) AS peak_at, trough_at,
+    SELECT symbol, ratio, min(timestamp) FILTER (ratio < 1 AND close = t.peak) AS peak_at,
+           trough_at,
            min(timestamp) FILTER (timestamp > trough_at AND close >= t.peak) AS recovered_at
     FROM troughs t JOIN closes USING (symbol) GROUP BY symbol, ratio, trough_at"""
 

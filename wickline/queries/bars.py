@@ -1,4 +1,4 @@
-"""Open/high/low/close bars. ``wickline.operators.bars.ohlc`` has the rules that all of them keep."""
+"""Open/high/low/close bars. ``wickline.operators.bars.ohlc`` has the rules that they all keep."""
 
 from datetime import date
 
@@ -23,7 +23,7 @@ from wickline.schemas import (
     TICK_COLUMNS,
 )
 from wickline.sources.datasets import dataset_path, read_dataset
-from wickline.sources.landing import installments
+from wickline.sources.warehouse import by_day
 
 
 def _rebuilt(spark: SparkSession, data_dir: str, width_s: int, symbol: str) -> DataFrame:
@@ -110,15 +110,11 @@ def filled_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_bars_incremental(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
-    """Store five-minute bars, then upsert the deliveries in steps; equal to a full rebuild.
-
-    Each step is one tagged write, so a run after a stop skips the finished ones.
-    """
-    table = bar_tables.daily_bar_table(empty_warehouse(spark), "bars_5m")
-    table.replace(bars.live_bars(keyed_ticks(spark, data_dir), FINEST_WIDTH_S), tag="start")
+    """Store five-minute bars, then upsert the deliveries in steps; equal to a full rebuild."""
+    table = bar_tables.live_bar_table(empty_warehouse(spark), "bars_5m")
+    history = read_dataset(spark, data_dir, "ticks")
     deliveries = read_dataset(spark, data_dir, "tick_batches")
-    for number, part in enumerate(installments(deliveries, "received_at", steps)):
-        bar_tables.upsert_ticks(table, part, FINEST_WIDTH_S, tag=f"step.{number}")
+    bar_tables.upsert_deliveries(table, history, deliveries, FINEST_WIDTH_S, steps)
     return table.read().select(*BAR_COLUMNS)
 
 
@@ -137,7 +133,7 @@ def backfill_bar_range(
     """Store thirty-minute bars, then rebuild one range of days with the late deliveries in."""
     width_s = 1800
     ticks = keyed_ticks(spark, data_dir)
-    table = bar_tables.daily_bar_table(empty_warehouse(spark), "bars_30m")
+    table = empty_warehouse(spark).table("bars_30m", partitioning=by_day("timestamp"))
     table.replace(bars.ohlc(ticks, width_s).select(*COUNTED_BAR_COLUMNS))
     delivered = read_dataset(spark, data_dir, "tick_batches").select(*TICK_COLUMNS)
     bar_tables.backfill_days(table, ticks.unionByName(delivered), width_s, first, stop)

@@ -7,7 +7,7 @@ from wickline.functions.clock import HOUR_S, floor_time
 from wickline.plans import cycle, hourly
 from wickline.plans.ingest import ingest_polls
 from wickline.plans.monitor import inventory
-from wickline.queries.inputs import warehouse_with_history
+from wickline.queries.inputs import landed_polls, warehouse_with_history
 from wickline.schemas import BASE_SYMBOL
 from wickline.sources.datasets import dataset_path, read_dataset
 from wickline.sources.warehouse import Warehouse
@@ -15,13 +15,13 @@ from wickline.sources.warehouse import Warehouse
 
 def run_cycle(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
     """Ingest the landed polls, replace the six bar tables, and publish the row counts."""
-    polls = read_dataset(spark, data_dir, "quote_polls")
+    polls = landed_polls(spark, data_dir)
     return cycle.run_cycle(polls, warehouse_with_history(spark, data_dir), symbol)
 
 
 def run_cycle_resume(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
     """Stop the cycle after its append, start it again, and list the tables: no poll is in twice."""
-    polls = read_dataset(spark, data_dir, "quote_polls")
+    polls = landed_polls(spark, data_dir)
     stopped = warehouse_with_history(spark, data_dir)
     ingest_polls(polls, stopped, once=True)
     restarted = Warehouse(spark, stopped.root, history=dataset_path(data_dir, "ticks"))

@@ -5,38 +5,38 @@ from pyspark.sql import functions as F
 
 from wickline.operators import quotes
 from wickline.plans import ingest, inserts
-from wickline.queries.inputs import empty_warehouse, warehouse_with_history
+from wickline.queries.inputs import empty_warehouse, landed_polls, warehouse_with_history
 from wickline.schemas import INGEST_MEASUREMENT
+from wickline.scratch import materialize
 from wickline.sources.datasets import read_dataset
-from wickline.sources.folders import materialize
 
 
 def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the ticks of the landed polls, all or nothing per poll, and return the tick table."""
-    return ingest.ingest_polls(read_dataset(spark, data_dir, "quote_polls"), empty_warehouse(spark))
+    return ingest.ingest_polls(landed_polls(spark, data_dir), empty_warehouse(spark))
 
 
 def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append every valid record, and quarantine bad records and unreadable polls with a reason."""
-    polls = read_dataset(spark, data_dir, "quote_polls")
+    polls = landed_polls(spark, data_dir)
     return ingest.ingest_records(polls, empty_warehouse(spark)).drop("raw")
 
 
 def ingest_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append only the quotes of the assets on the watchlist."""
-    polls = read_dataset(spark, data_dir, "quote_polls")
+    polls = landed_polls(spark, data_dir)
     watchlist = read_dataset(spark, data_dir, "watchlist")
     return ingest.ingest_followed(polls, watchlist, empty_warehouse(spark))
 
 
 def ingest_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ticks for every currency that the polls quote, not only for USD."""
-    return quotes.ticks_in_all_currencies(read_dataset(spark, data_dir, "quote_polls"))
+    return quotes.ticks_in_all_currencies(landed_polls(spark, data_dir))
 
 
 def ingest_row_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish how many rows each good poll brings, as a metric point per poll."""
-    polls = read_dataset(spark, data_dir, "quote_polls")
+    polls = landed_polls(spark, data_dir)
     sizes = materialize(quotes.poll_sizes(quotes.parse_polls(polls)))
     ingest.publish_poll_sizes(sizes, empty_warehouse(spark))
     return sizes.select("poll_id", F.lit(INGEST_MEASUREMENT).alias("measurement"), "rows", "time")

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators.ticks import keyed, usable
+from wickline.scratch import scratch_folder
 from wickline.sources.datasets import dataset_path, read_dataset
-from wickline.sources.folders import scratch_folder
 from wickline.sources.warehouse import Warehouse
 
 
@@ -26,3 +26,13 @@ def keyed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 def usable_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dataset's ticks that are fit for price arithmetic."""
     return usable(read_dataset(spark, data_dir, "ticks"))
+
+
+def landed_polls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset's polls, in at least as many partitions as there are cores.
+
+    JSON compresses so well that files too small to be split can still hold a lot of parsing.
+    """
+    polls = read_dataset(spark, data_dir, "quote_polls")
+    cores = spark.sparkContext.defaultParallelism
+    return polls if polls.rdd.getNumPartitions() >= cores else polls.repartition(cores)

@@ -7,6 +7,7 @@ from wickline.plans import monitor
 from wickline.plans.bar_tables import rebuild_bar_tables
 from wickline.queries.inputs import empty_warehouse, keyed_ticks, warehouse_with_history
 from wickline.schemas import BASE_SYMBOL
+from wickline.scratch import scratch_folder
 from wickline.sources.datasets import read_dataset
 
 
@@ -57,3 +58,20 @@ def row_count_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def lost_rows_by_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cycles with silently refused or doubled inserts: rows attempted against table growth."""
     return metrics.lost_rows(read_dataset(spark, data_dir, "metric_points"))
+
+
+def missed_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which an installation's two-minute cycle did not run to its end."""
+    return metrics.silent_spells(read_dataset(spark, data_dir, "metric_points"))
+
+
+def run_times_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each installation's cluster runs took per day, to see them slowing down."""
+    return metrics.daily_run_times(read_dataset(spark, data_dir, "metric_points"))
+
+
+def export_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the metric points as line protocol for a time-series store, and return the lines."""
+    folder = scratch_folder(spark, "metric-lines")
+    monitor.export_points(read_dataset(spark, data_dir, "metric_points"), folder)
+    return spark.read.text(folder).toDF("line")

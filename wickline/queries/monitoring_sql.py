@@ -1,6 +1,14 @@
 """The results of ``wickline.queries.monitoring`` in DuckDB SQL."""
 
-from wickline.queries.shared_sql import COUNT_COLUMNS, WIDTHS, inventory, keyed, label
+from wickline.queries.shared_sql import (
+    COUNT_COLUMNS,
+    WIDTHS,
+    instant,
+    inventory,
+    keyed,
+    label,
+    seconds,
+)
 
 _READINGS = """(
     SELECT * FROM (
@@ -55,3 +63,22 @@ LOST_ROWS_BY_CYCLE = f"""
            attempted - grown AS lost
     FROM cycles c LEFT JOIN attempts a ON a.host = c.host AND a.time > since AND a.time <= c.time
     GROUP BY c.host, c.time, grown HAVING lost <> 0"""
+
+MISSED_CYCLES = f"""
+    SELECT host, {instant("s - gap_s")} AS gap_start, {instant("s")} AS gap_end, gap_s,
+           (gap_s - 60) // 120 AS missed_cycles
+    FROM (
+        SELECT tags['host'] AS host, {seconds("time")} AS s,
+               s - lag(s) OVER (PARTITION BY host ORDER BY s) AS gap_s
+        FROM metric_points WHERE measurement = 'rates_monitor' AND host IS NOT NULL)
+    WHERE gap_s > 180"""
+
+RUN_TIMES_DAILY = f"""
+    SELECT host, time::DATE AS day, count(*) AS runs,
+           list(value ORDER BY value)[(50 * runs + 99) // 100] AS median,
+           list(value ORDER BY value)[(95 * runs + 99) // 100] AS p95, max(value) AS longest
+    FROM (
+        SELECT host, time, max(value) AS value FROM {_READINGS}
+        WHERE measurement = 'cluster_run_time' AND field = 'elapsed_time' AND host IS NOT NULL
+        GROUP BY 1, 2)
+    GROUP BY 1, 2"""

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import anomalies, feed_quality, identity, poll_quality, quotes
-from wickline.queries.inputs import empty_warehouse, keyed_ticks, usable_ticks
+from wickline.queries.inputs import empty_warehouse, keyed_ticks, landed_polls, usable_ticks
 from wickline.sources.datasets import read_dataset
 
 
@@ -39,12 +39,12 @@ def arrival_lag_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def poll_health_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Polls per hour by outcome, and the valid quotes that all-or-nothing ingest throws away."""
-    return poll_quality.hourly_outcomes(read_dataset(spark, data_dir, "quote_polls"))
+    return poll_quality.hourly_outcomes(landed_polls(spark, data_dir))
 
 
 def missing_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per asset id, what was asked of the quote service against what it returned."""
-    return poll_quality.request_coverage(read_dataset(spark, data_dir, "quote_polls"))
+    return poll_quality.request_coverage(landed_polls(spark, data_dir))
 
 
 def quote_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,11 +55,10 @@ def quote_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store which symbol each asset id had from when to when."""
     table = empty_warehouse(spark).table("symbol_history")
-    sightings = quotes.sightings(read_dataset(spark, data_dir, "quote_polls"))
-    table.replace(identity.symbol_versions(sightings))
+    table.replace(identity.symbol_versions(landed_polls(spark, data_dir)))
     return table.read()
 
 
 def symbol_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of assets whose tick histories are entangled because they shared symbols."""
-    return identity.asset_families(quotes.sightings(read_dataset(spark, data_dir, "quote_polls")))
+    return identity.asset_families(quotes.sightings(landed_polls(spark, data_dir)))

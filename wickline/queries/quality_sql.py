@@ -88,7 +88,8 @@ QUOTE_FIELD_PROFILE = f"""
     SELECT dotted AS path,
            CASE coalesce(json_type(content), 'NULL')
                 WHEN 'OBJECT' THEN 'object' WHEN 'ARRAY' THEN 'array' WHEN 'VARCHAR' THEN 'string'
-                WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number' END AS json_type,
+                WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null' ELSE 'number'
+           END AS json_type,
            count(*) AS occurrences, min(fetched_at) AS first_seen, max(fetched_at) AS last_seen
     FROM members WHERE dotted IS NOT NULL GROUP BY 1, 2"""
 

@@ -34,7 +34,8 @@ def keyed(ticks: str = "ticks") -> str:
 
 def usable(ticks: str = "ticks") -> str:
     """The ticks that are fit for price arithmetic."""
-    return f"(FROM {keyed(ticks)} WHERE epoch_us(created_at) >= 0 AND isfinite(price) AND price > 0)"
+    return f"""(
+        FROM {keyed(ticks)} WHERE epoch_us(created_at) >= 0 AND isfinite(price) AND price > 0)"""
 
 
 def prices(order: str = "created_at") -> str:
@@ -89,7 +90,8 @@ def quote_tables(polls: str) -> str:
     documents AS (
         SELECT * REPLACE (CASE WHEN json_type(data) = 'OBJECT' THEN data END AS data) FROM parsed),
     records AS (
-        SELECT landed, poll_id, fetched_at, created_at, entry.key AS asset_id, entry.value AS record,
+        SELECT landed, poll_id, fetched_at, created_at,
+               entry.key AS asset_id, entry.value AS record,
                CASE WHEN json_type(entry.value -> '$.symbol') = 'VARCHAR'
                     THEN entry.value ->> '$.symbol' END AS symbol,
                {json_price("(entry.value -> '$.quote.USD.price')")} AS price
@@ -112,7 +114,8 @@ def inventory(ticks: str) -> str:
     """Row count and newest time of a tick table and of the six bar tables of its 'BTC' ticks."""
     bar_tables = (
         f"""SELECT '{name}', count(*), max(timestamp)
-            FROM (SELECT DISTINCT {label(width_s)} AS timestamp FROM {ticks} WHERE symbol = 'BTC')"""
+            FROM (SELECT DISTINCT {label(width_s)} AS timestamp
+                  FROM {ticks} WHERE symbol = 'BTC')"""
         for width_s, name in BAR_TABLES.items()
     )
     return f"""(

@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.plans.bar_tables import read_bar_tables
-from wickline.queries.inputs import empty_warehouse
+from wickline.queries.inputs import empty_warehouse, landed_polls
 from wickline.schemas import BARS, TRACED_TICKS
 from wickline.sources.datasets import read_dataset
 from wickline.sources.landing import replay
@@ -17,35 +17,40 @@ from wickline.sources.warehouse import Warehouse
 from wickline.streaming import quotes, upserts, watermarked
 from wickline.streaming.runner import Run, wait_for
 
-_ARRIVAL_TIMES = {"quote_polls": "fetched_at", "tick_batches": "received_at"}
 
+def _polls(warehouse: Warehouse, data_dir: str) -> Iterator[DataFrame]:
+    recording = landed_polls(warehouse.spark, data_dir)
+    return replay(recording, "fetched_at", f"{warehouse.root}/landing")
 
-def _replayed(warehouse: Warehouse, data_dir: str, name: str) -> Iterator[tuple[DataFrame, Run]]:
-    recording = read_dataset(warehouse.spark, data_dir, name)
-    run = Run(f"{warehouse.root}/_progress")
-    for stream in replay(recording, _ARRIVAL_TIMES[name], f"{warehouse.root}/landing"):
-        yield stream, run
+
+def _deliveries(warehouse: Warehouse, data_dir: str) -> Iterator[DataFrame]:
+    recording = read_dataset(warehouse.spark, data_dir, "tick_batches")
+    return replay(recording, "received_at", f"{warehouse.root}/landing")
+
+
+def _run(warehouse: Warehouse) -> Run:
+    return Run(f"{warehouse.root}/_progress")
 
 
 def _final_state(warehouse: Warehouse, data_dir: str, live: upserts.LiveTable) -> DataFrame:
-    for deliveries, run in _replayed(warehouse, data_dir, "tick_batches"):
-        wait_for(live.start(deliveries, run))
+    for deliveries in _deliveries(warehouse, data_dir):
+        wait_for(live.start(deliveries, _run(warehouse)))
     return live.read()
 
 
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest polls as they land, each exactly once across restarts."""
     warehouse = empty_warehouse(spark, tick_schema=TRACED_TICKS)
-    for polls, run in _replayed(warehouse, data_dir, "quote_polls"):
-        wait_for(quotes.start_ingest(polls, warehouse, run))
+    for polls in _polls(warehouse, data_dir):
+        wait_for(quotes.start_ingest(polls, warehouse, _run(warehouse)))
     return warehouse.ticks.read().select("poll_id", "asset_id", "symbol", "price", "created_at")
 
 
 def stream_run_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cycle as a stream: after each batch, ticks, bar tables and counts are current."""
     warehouse = empty_warehouse(spark)
-    for polls, run in _replayed(warehouse, data_dir, "quote_polls"):
-        wait_for(quotes.start_cycle(polls, warehouse, run))
+    for polls in _polls(warehouse, data_dir):
+        wait_for(quotes.start_cycle(polls, warehouse, _run(warehouse)))
     return read_bar_tables(warehouse)
 
 
@@ -77,8 +82,8 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each five-minute bar once, when it is final, after waiting ten minutes for late ticks."""
     warehouse = empty_warehouse(spark)
     bars, set_aside = warehouse.table("closed_bars", BARS), warehouse.table("set_aside")
-    for deliveries, run in _replayed(warehouse, data_dir, "tick_batches"):
-        wait_for(*watermarked.start_closed_bars(deliveries, bars, set_aside, run))
+    for deliveries in _deliveries(warehouse, data_dir):
+        wait_for(*watermarked.start_closed_bars(deliveries, bars, set_aside, _run(warehouse)))
     return bars.read()
 
 
@@ -86,6 +91,6 @@ def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed without re-sent ticks, remembering only the last hour."""
     warehouse = empty_warehouse(spark)
     set_aside = warehouse.table("set_aside")
-    for deliveries, run in _replayed(warehouse, data_dir, "tick_batches"):
-        wait_for(*watermarked.start_dedupe(deliveries, warehouse.ticks, set_aside, run))
+    for deliveries in _deliveries(warehouse, data_dir):
+        wait_for(*watermarked.start_dedupe(deliveries, warehouse.ticks, set_aside, _run(warehouse)))
     return warehouse.ticks.read()

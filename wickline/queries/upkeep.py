@@ -5,10 +5,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.operators.archive import disagreements
+from wickline.operators.bars import ohlc
 from wickline.operators.joins import union_all
 from wickline.operators.ticks import collapse_repeats
 from wickline.plans import upkeep
-from wickline.plans.bar_tables import daily_bar_table
 from wickline.queries.inputs import empty_warehouse, keyed_ticks, warehouse_with_history
 from wickline.schemas import BAR_COLUMNS, FINEST_WIDTH_S
 from wickline.sources.datasets import read_dataset
@@ -38,8 +39,8 @@ def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def partition_ticks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the history into one folder per bar day, and describe each stored day."""
-    ticks = warehouse_with_history(spark, data_dir).ticks
-    upkeep.compact(ticks)
+    ticks = empty_warehouse(spark).ticks
+    ticks.replace(read_dataset(spark, data_dir, "ticks"))
     return (
         ticks.read_partitioned()
         .groupBy("day")
@@ -58,9 +59,12 @@ def expire_old_ticks(
 ) -> DataFrame:
     """Replace old ticks by their five-minute bars, and account for every tick of every symbol."""
     warehouse = warehouse_with_history(spark, data_dir)
-    archive = daily_bar_table(warehouse, "archive_bars")
-    expired = upkeep.expire_ticks(warehouse.ticks, archive, before)
-    parts = {"kept": warehouse.ticks.read(), "expired": expired, "archived_bars": archive.read()}
+    expired = upkeep.expire_ticks(warehouse, before)
+    parts = {
+        "kept": warehouse.ticks.read(),
+        "expired": expired,
+        "archived_bars": warehouse.archive.read(),
+    }
     return (
         union_all(rows.select("symbol", F.lit(name).alias("part")) for name, rows in parts.items())
         .groupBy("symbol")
@@ -75,3 +79,9 @@ def validate_archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = read_dataset(spark, data_dir, "archive_bars")
     upkeep.split_bars(archive, FINEST_WIDTH_S, warehouse.table("clean_bars"), quarantine)
     return quarantine.read().select(*BAR_COLUMNS, F.explode("rules").alias("rule"))
+
+
+def audit_archive_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Before a merge: how far the archived bars differ from those that the ticks give."""
+    fresh = ohlc(keyed_ticks(spark, data_dir), FINEST_WIDTH_S)
+    return disagreements(read_dataset(spark, data_dir, "archive_bars"), fresh)

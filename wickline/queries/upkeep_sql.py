@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from wickline.queries.shared_sql import keyed, label
+from wickline.queries.shared_sql import bars, keyed, label
 
 DEDUPE_TICKS = f"""
     SELECT symbol, created_at, max(price) AS price, count(*) AS copies,
@@ -53,3 +53,16 @@ VALIDATE_ARCHIVE_BARS = """
             CASE WHEN has_key AND copies > 1 THEN 'repeated key' END]) AS rule
         FROM checked)
     WHERE rule IS NOT NULL"""
+
+AUDIT_ARCHIVE_OVERLAP = f"""
+    WITH greatest_stored AS (
+        FROM archive_bars QUALIFY 1 = row_number() OVER (
+            PARTITION BY symbol, timestamp ORDER BY open DESC, high DESC, low DESC, close DESC))
+    SELECT symbol, timestamp::DATE AS day, count(*) AS bars,
+           count(*) FILTER (
+               [n.open, n.high, n.low, n.close] IS DISTINCT FROM [o.open, o.high, o.low, o.close])
+               AS changed,
+           max(abs(n.close / o.close - 1))
+               FILTER (isfinite(n.close) AND n.close > 0 AND isfinite(o.close) AND o.close > 0)
+               AS largest_shift
+    FROM greatest_stored o JOIN {bars(keyed(), 300)} n USING (timestamp, symbol) GROUP BY 1, 2"""

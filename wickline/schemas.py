@@ -4,10 +4,19 @@ TICKS = "symbol string, price double, created_at timestamp"
 TRACED_TICKS = f"{TICKS}, poll_id bigint, asset_id string"
 DELIVERIES = f"batch_id bigint, received_at timestamp, {TICKS}"
 POLLS = "poll_id bigint, fetched_at timestamp, requested_ids string, body string"
+POLL_JOURNAL = (
+    "poll_id bigint, fetched_at timestamp, outcome string,"
+    " records array<struct<asset_id: string, symbol: string, price: double>>"
+)
+FAILED_POLLS = "poll_id bigint, fetched_at timestamp, outcome string, invalid_ids array<string>"
 PENDING_ROWS = "request_id bigint, row_no bigint, cells array<string>"
 BARS = "timestamp timestamp, symbol string, open double, high double, low double, close double"
 # A bar that knows when it opened and closed can absorb late ticks without its earlier ones.
 LIVE_BARS = f"{BARS}, opened_at timestamp, closed_at timestamp"
+DAILY_FIGURES = (
+    "symbol string, day date, open double, high double, low double, close double,"
+    " ticks bigint, returns bigint, volatility double"
+)
 POINTS = "measurement string, tags map<string,string>, fields map<string,bigint>, time timestamp"
 WATCHLIST = "asset_id string, symbol string"
 

@@ -1,45 +1,94 @@
-"""Landing folders: Parquet files that collectors add and streaming jobs pick up."""
+"""Landing folders: files that collectors add and jobs pick up."""
 
 from collections.abc import Iterator
-from itertools import pairwise
 from math import ceil
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wickline.sources.folders import make_folder
+from wickline.folders import make_folder
+from wickline.schemas import POLLS
 
+POLL_FORMATS = ("parquet", "json")
 INSTALLMENT_ROWS = 200_000_000
 
 
+def _stream_reader(spark: SparkSession, landing: str, max_files: int | None) -> DataStreamReader:
+    make_folder(spark, landing)
+    reader = spark.readStream
+    return reader.option("maxFilesPerTrigger", max_files) if max_files else reader
+
+
 def read_landing(
     spark: SparkSession, landing: str, schema: str | StructType, max_files: int | None = None
 ) -> DataFrame:
-    """The landing folder as a stream, oldest files first, at most ``max_files`` to a batch."""
-    make_folder(spark, landing)
-    reader = spark.readStream.schema(schema)
-    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(landing)
+    """A folder of Parquet files as a stream, oldest first, at most ``max_files`` to a batch."""
+    return _stream_reader(spark, landing, max_files).schema(schema).parquet(landing)
+
+
+def read_polls(spark: SparkSession, landing: str, file_format: str = "parquet") -> DataFrame:
+    """All landed polls.
+
+    In the ``json`` format each file is the bare text of one response. Its name identifies the poll
+    and its modification time is when it was fetched.
+    """
+    return _polls(spark.read, landing, file_format)
+
+
+def stream_polls(
+    spark: SparkSession, landing: str, file_format: str = "parquet", max_files: int | None = None
+) -> DataFrame:
+    """``read_polls`` as a stream, oldest files first, at most ``max_files`` to a batch."""
+    return _polls(_stream_reader(spark, landing, max_files), landing, file_format)
+
+
+def _polls(reader: DataFrameReader | DataStreamReader, landing: str, file_format: str) -> DataFrame:
+    if file_format not in POLL_FORMATS:
+        raise ValueError(f"Polls land as one of {POLL_FORMATS}, not as {file_format!r}.")
+    if file_format == "parquet":
+        return reader.schema(POLLS).parquet(landing)
+    return reader.text(landing, wholetext=True).select(
+        F.xxhash64("_metadata.file_name").alias("poll_id"),
+        F.col("_metadata.file_modification_time").alias("fetched_at"),
+        F.lit(None).cast("string").alias("requested_ids"),
+        F.col("value").alias("body"),
+    )
+
+
+class Installment(NamedTuple):
+    """Some recorded rows, the last of which arrived at ``through`` epoch microseconds."""
 
+    rows: DataFrame
+    through: int
 
-def installments(rows: DataFrame, arrived_at: str, at_least: int = 2) -> list[DataFrame]:
+
+def installments(rows: DataFrame, arrived_at: str, at_least: int = 2) -> list[Installment]:
     """Cut recorded rows into similarly large parts, in order of arrival; more rows, more parts.
 
-    Every row is in exactly one part. ``arrived_at`` must not be null.
+    Every row is in exactly one part, and rows that arrived together stay together. ``arrived_at``
+    must not be null.
     """
-    count = max(at_least, ceil(rows.count() / INSTALLMENT_ROWS))
-    if count == 1:
-        return [rows]
-    shares = [part / count for part in range(1, count)]
-    quantiles = F.percentile_approx(F.unix_seconds(arrived_at), shares, 100 * count)
-    cuts = sorted(set(rows.select(quantiles).first()[0] or []))
-    before = [F.col(arrived_at) < F.timestamp_seconds(F.lit(cut)) for cut in cuts]
-    bounds = pairwise([F.lit(False), *before, F.lit(True)])
-    return [rows.where(~before_start & before_end) for before_start, before_end in bounds]
-
-
-def replay(rows: DataFrame, arrived_at: str, landing: str, at_least: int = 2) -> Iterator[DataFrame]:
+    micros = F.unix_micros(arrived_at)
+    total, first, last = rows.select(F.count("*"), F.min(micros), F.max(micros)).first()
+    if not total:
+        return []
+    count = max(at_least, ceil(total / INSTALLMENT_ROWS))
+    shares = [part / count for part in range(1, count + 1)]
+    cuts = sorted({*rows.select(F.percentile_approx(micros, shares, 100 * count)).first()[0], last})
+    starts = [first, *(cut + 1 for cut in cuts)]
+
+    def between(start: int, through: int) -> Installment:
+        span = (F.timestamp_micros(F.lit(edge)) for edge in (start, through))
+        return Installment(rows.where(F.col(arrived_at).between(*span)), through)
+
+    return list(map(between, starts, cuts))
+
+
+def replay(rows: DataFrame, arrived_at: str, landing: str) -> Iterator[DataFrame]:
     """Land recorded rows unchanged, in order of arrival, yielding the stream after each part."""
-    for part in installments(rows, arrived_at, at_least):
-        part.write.mode("append").parquet(landing)
+    for part in installments(rows, arrived_at):
+        part.rows.write.mode("append").parquet(landing)
         yield read_landing(rows.sparkSession, landing, rows.schema)

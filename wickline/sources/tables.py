@@ -3,10 +3,13 @@
 Overwriting Parquet in place leaves a broken table when a job stops halfway. Here every write goes
 to a new folder, ``write=<number>-<mode>-<tag>``, and counts once Spark has put ``_SUCCESS`` there.
 A write whose tag has succeeded before is skipped, so retried jobs and replayed micro-batches are
-harmless. Nothing is renamed or deleted. A table takes one writer at a time.
+harmless. Tags read ``<job>.<step>``. Nothing is renamed or deleted, and a table takes one writer at
+a time.
 """
 
-from collections.abc import Callable, Collection, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from itertools import chain, takewhile
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -14,15 +17,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.sources import folders
+from wickline.folders import list_names, make_folder
 
 APPEND, REPLACE, PATCH = "append", "replace", "patch"
 NULL_PARTITION = "none"
 
 
-def new_tag() -> str:
-    """A tag that no earlier write has."""
-    return uuid4().hex[:16]
+def new_tag(job: str) -> str:
+    """A tag of ``job`` that no earlier write has."""
+    return f"{job}.{uuid4().hex[:16]}"
 
 
 class Partitioning(NamedTuple):
@@ -36,6 +39,11 @@ class Partitioning(NamedTuple):
         """The value as it stands in folder names."""
         return F.coalesce(self.value.cast("string"), F.lit(NULL_PARTITION))
 
+    def is_in(self, partitions: Collection[str]) -> Column:
+        """Whether a row belongs to one of these folders. Never null."""
+        is_named = self.value.isin([text for text in partitions if text != NULL_PARTITION])
+        return F.when(self.value.isNull(), NULL_PARTITION in partitions).otherwise(is_named)
+
 
 class _Write(NamedTuple):
     number: int
@@ -44,12 +52,20 @@ class _Write(NamedTuple):
     folder: str
 
 
+class _Piece(NamedTuple):
+    """The rows that one write put into one partition, or into a table without partitions."""
+
+    write: _Write
+    partition: str | None
+    folder: str
+
+
 class Table:
     """A table in a folder.
 
     ``schema`` is the shape of a table that holds nothing yet; after that the stored files decide.
     ``history`` names existing Parquet data that the table starts with. It is read in place and
-    never changed; the first replace moves what is left of it into the table's own folder.
+    never changed; the first replace copies what is left of it into the table's own folder.
     """
 
     def __init__(
@@ -69,15 +85,15 @@ class Table:
         self._sort_by = sort_by
         self._history = history
         self._schema: StructType | None = None
+        self._finished: dict[_Write, list[str]] = {}
 
     @property
     def schema(self) -> StructType:
         """The table's columns in their stored order."""
         if self._schema is None:
-            paths = self._data_folders() + self._history_paths()
-            stored = next((path for path in paths if self._holds_files(path)), None)
-            if stored:
-                self._schema = self.spark.read.parquet(stored).schema
+            stored = chain((piece.folder for piece in self._pieces()), self._history_paths())
+            if path := next(stored, None):
+                self._schema = self.spark.read.parquet(path).schema
             elif self._initial_schema:
                 self._schema = StructType.fromDDL(self._initial_schema)
             else:
@@ -87,24 +103,28 @@ class Table:
     @property
     def version(self) -> int:
         """The number of the newest finished write; 0 before the first."""
-        return next((write.number for write in self._attempts() if self._succeeded(write)), 0)
-
-    def last_tag(self, prefix: str = "") -> str | None:
-        """The newest tag of a finished write that starts with ``prefix``."""
-        writes = (write for write in self._attempts() if write.tag.startswith(prefix))
-        return next((write.tag for write in writes if self._succeeded(write)), None)
+        return next((write.number for write in self._writes()), 0)
 
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
-        return any(write.tag == tag and self._succeeded(write) for write in self._attempts())
+        return any(write.tag == tag for write in self._writes(tag))
+
+    def last_append(self) -> str | None:
+        """The tag of the newest finished append."""
+        return next((write.tag for write in self._writes() if write.mode == APPEND), None)
+
+    def last_step(self, job: str) -> int | None:
+        """How far a job with numbered steps has come: the number in its newest tag."""
+        return next((int(write.tag.partition(".")[2]) for write in self._writes(f"{job}.")), None)
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions. Later writes don't change them."""
-        rows = self._scan(self._data_folders(partitions=partitions)).select(*self.schema.names)
+        pieces = (p for p in self._pieces() if partitions is None or p.partition in partitions)
+        rows = self._scan(pieces).select(*self.schema.names)
         for path in self._history_paths():
             history = self.spark.read.schema(self.schema).parquet(path)
             if partitions is not None:
-                history = history.where(self.partitioning.text.isin(*partitions))
+                history = history.where(self.partitioning.is_in(partitions))
             rows = rows.unionByName(history)
         return rows
 
@@ -112,17 +132,17 @@ class Table:
         """The rows in the table's own folder, each with the partition it is stored in."""
         name = self.partitioning.name
         stored_in = F.nullif(F.col(name), F.lit(NULL_PARTITION)).alias(name)
-        return self._scan(self._data_folders()).select(*self.schema.names, stored_in)
+        return self._scan(self._pieces()).select(*self.schema.names, stored_in)
 
     def read_tagged(self, tag: str) -> DataFrame:
-        """The current rows that came with one write."""
-        paths = self._data_folders(lambda write: write.tag == tag)
-        return self._scan(paths).select(*self.schema.names)
+        """The rows that came with one write."""
+        writes = (write for write in self._writes(tag) if write.tag == tag)
+        return self._scan(chain(*map(self._pieces_of, writes))).select(*self.schema.names)
 
     def read_since(self, version: int) -> DataFrame:
         """The current rows that were written, or written anew, after ``version``."""
-        paths = self._data_folders(lambda write: write.number > version)
-        return self._scan(paths).select(*self.schema.names)
+        pieces = takewhile(lambda piece: piece.write.number > version, self._pieces())
+        return self._scan(pieces).select(*self.schema.names)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: one short string per folder."""
@@ -141,102 +161,110 @@ class Table:
         self, rows: DataFrame, partitions: Collection[str], tag: str | None = None
     ) -> None:
         """Make ``rows`` the content of ``partitions``; one that gets no row becomes empty."""
+        rows = rows.select(*self.schema.names)
         if self._history_paths():
-            others = self.read().where(~self.partitioning.text.isin(*partitions))
+            others = self.read().where(~self.partitioning.is_in(partitions))
             self._write(others.unionByName(rows), REPLACE, tag)
         else:
-            self._write(rows.select(*self.schema.names), PATCH, tag, partitions)
+            self._write(rows, PATCH, tag, partitions)
 
-    def upsert(
-        self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], tag: str | None = None
-    ) -> None:
-        """Merge ``changes`` into the partitions they touch, leaving all others unread.
-
-        ``combine`` reduces stored and new rows together to the rows to keep.
-        """
-        if tag and self.has(tag):
-            return
-        touched = self.partitions_of(changes)
-        self.replace_partitions(combine(self.read(touched).unionByName(changes)), touched, tag)
+    def compact(self) -> None:
+        """Rewrite the partitions that lie scattered over several writes. The rows stay the same."""
+        writes = Counter(piece.partition for piece in self._pieces())
+        scattered = [partition for partition, count in writes.items() if count > 1]
+        if self._history_paths() or scattered == [None]:
+            self.replace(self.read())
+        elif scattered:
+            self.replace_partitions(self.read(scattered), scattered)
 
     def superseded(self) -> list[str]:
-        """Folders that no new read needs, for whoever cleans up the storage."""
-        needed = {path.removeprefix(f"{self.path}/").split("/")[0] for path in self._data_folders()}
-        version = self.version
-        return [
-            write.folder
-            for write in self._attempts()
-            if write.number < version and write.folder.rpartition("/")[2] not in needed
-        ]
+        """Folders that no new read needs, for whoever cleans up the storage.
+
+        The newest write of each job is never among them, since the job goes on from its tag.
+        """
+        writes = list(self._writes())
+        needed = {piece.write for piece in self._pieces()}
+        needed |= set({write.tag.partition(".")[0]: write for write in reversed(writes)}.values())
+        # A patch that goes would bring back the older rows it hides, unless a newer one hides them.
+        hidden = set()
+        for write in takewhile(lambda write: write.mode != REPLACE, writes):
+            if self._replaced_by(write) - hidden:
+                needed.add(write)
+            hidden |= self._replaced_by(write)
+        newest = self.version
+        return [w.folder for w in self._attempts() if w.number < newest and w not in needed]
 
     def _attempts(self) -> list[_Write]:
         """All writes, finished or not, newest first."""
         writes = []
-        for name in folders.list_names(self.spark, self.path, "write="):
-            number, mode, tag = name.removeprefix("write=").split("-", 2)
-            writes.append(_Write(int(number), mode, tag, f"{self.path}/{name}"))
+        for name in _after("write=", list_names(self.spark, self.path)):
+            number, mode, tag = name.split("-", 2)
+            writes.append(_Write(int(number), mode, tag, f"{self.path}/write={name}"))
         return sorted(writes, reverse=True)
 
-    def _succeeded(self, write: _Write) -> bool:
-        return folders.exists(self.spark, f"{write.folder}/_SUCCESS")
+    def _writes(self, tag_prefix: str = "") -> Iterator[_Write]:
+        """The finished writes, newest first. They never change, so each is listed only once."""
+        for write in self._attempts():
+            if write.tag.startswith(tag_prefix):
+                names = self._finished.get(write) or list_names(self.spark, write.folder)
+                if "_SUCCESS" in names:
+                    self._finished[write] = [name for name in names if not name.startswith("part-")]
+                    yield write
 
-    def _holds_files(self, path: str) -> bool:
-        return path == self._history or bool(folders.list_names(self.spark, path, "part-"))
+    def _pieces_of(self, write: _Write) -> list[_Piece]:
+        if self.partitioning is None:
+            return [_Piece(write, None, write.folder)]
+        level = f"{self.partitioning.name}="
+        values = _after(level, self._finished[write])
+        return [_Piece(write, value, f"{write.folder}/{level}{value}") for value in values]
+
+    def _replaced_by(self, write: _Write) -> set[str]:
+        return set(_after("_replaces-", self._finished[write]))
+
+    def _pieces(self) -> Iterator[_Piece]:
+        """Where the current rows are, newest first: back to the last replace, unless patched."""
+        hidden = set()
+        for write in self._writes():
+            yield from (piece for piece in self._pieces_of(write) if piece.partition not in hidden)
+            if write.mode == REPLACE:
+                return
+            hidden |= self._replaced_by(write)
 
     def _history_paths(self) -> list[str]:
-        if not self._history:
-            return []
-        replaced = any(w.mode == REPLACE and self._succeeded(w) for w in self._attempts())
-        return [] if replaced else [self._history]
+        is_current = self._history and not any(write.mode == REPLACE for write in self._writes())
+        return [self._history] if is_current else []
 
-    def _data_folders(
-        self,
-        wanted: Callable[[_Write], bool] = lambda write: True,
-        partitions: Collection[str] | None = None,
-    ) -> list[str]:
-        """The folders with current rows: back to the last replace, minus patched partitions."""
-        paths, patched = [], set()
-        for write in filter(self._succeeded, self._attempts()):
-            if self.partitioning is None:
-                found = [write.folder]
-            else:
-                prefix = f"{self.partitioning.name}="
-                names = folders.list_names(self.spark, write.folder, prefix)
-                values = {name.removeprefix(prefix) for name in names} - patched
-                if write.mode == PATCH:
-                    patched |= values
-                if partitions is not None:
-                    values &= set(partitions)
-                found = [f"{write.folder}/{prefix}{value}" for value in sorted(values)]
-            if wanted(write):
-                paths += found
-            if write.mode == REPLACE:
-                break
-        return paths
-
-    def _scan(self, paths: list[str]) -> DataFrame:
+    def _scan(self, pieces: Iterable[_Piece]) -> DataFrame:
+        paths = [piece.folder for piece in pieces]
         schema = StructType(list(self.schema))
         if self.partitioning:
             schema.add(self.partitioning.name, "string")
         reader = self.spark.read.schema(schema)
-        return (reader.option("basePath", self.path) if paths else reader).parquet(*paths)
+        if not paths:
+            # Known to be empty, so that the optimizer drops unions and joins with it.
+            return reader.parquet().where("false")
+        return reader.option("basePath", self.path).parquet(*paths)
 
     def _write(
-        self, rows: DataFrame, mode: str, tag: str | None, emptied: Collection[str] = ()
+        self, rows: DataFrame, mode: str, tag: str | None, replaced: Collection[str] = ()
     ) -> None:
         if tag and self.has(tag):
             return
         number = max((write.number for write in self._attempts()), default=0) + 1
-        folder = f"{self.path}/write={number:08d}-{mode}-{tag or new_tag()}"
+        folder = f"{self.path}/write={number:08d}-{mode}-{tag or new_tag('untagged')}"
+        for partition in replaced:
+            make_folder(self.spark, f"{folder}/_replaces-{partition}")
         if self.partitioning is None:
             writer = rows.write
         else:
             name = self.partitioning.name
-            for value in emptied:
-                folders.make_folder(self.spark, f"{folder}/{name}={value}")
             # Rebalancing splits a crowded partition over many tasks and packs small ones together.
             laid_out = rows.withColumn(name, self.partitioning.text).hint("rebalance", name)
             writer = laid_out.sortWithinPartitions(name, *self._sort_by).write.partitionBy(name)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(folder)
         self._schema = rows.schema
+
+
+def _after(prefix: str, names: Iterable[str]) -> list[str]:
+    return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))

@@ -1,28 +1,31 @@
 """The tables of one installation, under one root folder."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.functions.clock import bar_day, utc_date
+from wickline.sources.keyed_tables import KeyedTable
 from wickline.sources.tables import Partitioning, Table
 
 DEFAULT_HOST = "wickline"
 
-POLL_JOURNAL = (
-    "poll_id bigint, fetched_at timestamp, outcome string,"
-    " records array<struct<asset_id: string, symbol: string, price: double>>"
-)
-
 
 def by_day(time: str) -> Partitioning:
     """One folder per UTC date of a timestamp column."""
     return Partitioning("day", utc_date(time))
 
 
-def by_bar_day() -> Partitioning:
+def by_date(column: str) -> Partitioning:
+    """One folder per value of a date column."""
+    return Partitioning("date", F.col(column))
+
+
+def by_bar_day(time: str) -> Partitioning:
     """One folder per daily bar, so that a day's bars need that day's ticks alone."""
-    return Partitioning("day", bar_day("created_at"))
+    return Partitioning("day", bar_day(time))
 
 
 def by_symbol(buckets: int) -> Partitioning:
@@ -48,27 +51,60 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.host = host
+        # Files sorted by symbol let a job for one symbol skip the row groups of all others.
         self.ticks = self.table(
             "ticks",
             tick_schema,
-            partitioning=by_bar_day(),
-            sort_by=("symbol", "created_at"),
+            partitioning=by_bar_day("created_at"),
+            sort_by=["symbol"],
             history=history,
         )
+        self.archive = self.table(
+            "archive_bars", schemas.LIVE_BARS, partitioning=by_bar_day("opened_at")
+        )
         self.bars = {
             width_s: self.table(name, schemas.BARS) for width_s, name in schemas.BAR_TABLES.items()
         }
         self.points = self.table("metric_points", schemas.POINTS)
-        self.journal = self.table("poll_journal", POLL_JOURNAL, partitioning=by_day("fetched_at"))
-        self.failed_polls = self.table("failed_polls")
+        self.journal = self.table(
+            "poll_journal", schemas.POLL_JOURNAL, partitioning=by_day("fetched_at")
+        )
+        self.failed_polls = self.table("failed_polls", schemas.FAILED_POLLS)
         self.refused_ticks = self.table("refused_ticks")
 
     def table(self, name: str, schema: str | None = None, **layout) -> Table:
         """Any table under the root; ``layout`` takes the keyword options of ``Table``."""
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
 
+    def keyed_table(
+        self,
+        name: str,
+        schema: str,
+        key: Sequence[str],
+        merge: Callable[[DataFrame], DataFrame],
+        partitioning: Partitioning,
+    ) -> KeyedTable:
+        """A table that is upserted by ``key``. A row's partition must follow from its key."""
+        settled = self.table(f"{name}/settled", schema, partitioning=partitioning)
+        return KeyedTable(settled, self.table(f"{name}/recent", schema), key, merge)
+
     @property
     def monitored(self) -> dict[str, Table]:
         """The tick table and the six bar tables, by name."""
         bars = {schemas.BAR_TABLES[width_s]: table for width_s, table in self.bars.items()}
         return {"ticks": self.ticks, **bars}
+
+    @property
+    def standard_tables(self) -> dict[str, Table]:
+        """The tables that every warehouse has, by name."""
+        return self.monitored | {
+            "archive_bars": self.archive,
+            "metric_points": self.points,
+            "poll_journal": self.journal,
+            "failed_polls": self.failed_polls,
+        }
+
+    def create_views(self) -> None:
+        """Make the standard tables, as they are now, available to ``spark.sql`` by name."""
+        for name, table in self.standard_tables.items():
+            table.read().createOrReplaceTempView(name)

@@ -33,11 +33,15 @@ def start_ingest(polls: DataFrame, warehouse: Warehouse, run: Run) -> StreamingQ
     A repeat may land any time later, which no watermark could cover; polls are therefore checked
     against the stored journal rather than against streaming state.
     """
-    return run.each_batch(polls, lambda batch, tag: ingest_polls(batch, warehouse, True, tag))
+    return run.each_batch(
+        polls, lambda batch, tag: ingest_polls(batch, warehouse, once=True, tag=tag)
+    )
 
 
 def start_cycle(
     polls: DataFrame, warehouse: Warehouse, run: Run, symbol: str = BASE_SYMBOL
 ) -> StreamingQuery:
     """Run the whole cycle on each batch of polls: ticks, six bar tables, then the row counts."""
-    return run.each_batch(polls, lambda batch, tag: run_cycle(batch, warehouse, symbol, True, tag))
+    return run.each_batch(
+        polls, lambda batch, tag: run_cycle(batch, warehouse, symbol, once=True, tag=tag)
+    )

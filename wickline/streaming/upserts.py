@@ -1,7 +1,7 @@
 """Live tables that every tick corrects, however late it comes.
 
 Without a bound on lateness, streaming state could never be dropped. These jobs keep none: the
-stored table is the state, and each batch is summarized and merged into the partitions it touches.
+stored table is the state, and each batch is summarized and upserted into it.
 """
 
 from collections.abc import Callable
@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wickline.operators import live
-from wickline.operators.bars import live_bars, merge_live_bars
+from wickline.operators.bars import live_bars
 from wickline.operators.ticks import keyed, usable
-from wickline.plans.bar_tables import daily_bar_table
+from wickline.plans.bar_tables import live_bar_table
 from wickline.schemas import BAR_COLUMNS
-from wickline.sources.tables import Table
-from wickline.sources.warehouse import Warehouse, by_day, by_symbol
+from wickline.sources.keyed_tables import KeyedTable
+from wickline.sources.warehouse import Warehouse, by_date, by_day, by_symbol
 from wickline.streaming.runner import Run
 
 Step = Callable[[DataFrame], DataFrame]
@@ -27,16 +27,15 @@ SYMBOL_BUCKETS = 8
 
 @dataclass(frozen=True)
 class LiveTable:
-    """A stored summary of the deliveries, with how to ``summarize`` a batch and ``merge`` it in."""
+    """A stored summary of the deliveries, with how to ``summarize`` a batch of them."""
 
-    table: Table
+    table: KeyedTable
     summarize: Step
-    merge: Step
     present: Step = lambda rows: rows
 
     def absorb(self, deliveries: DataFrame, tag: str | None = None) -> None:
         """Merge one batch into the table, unless its tag is in already."""
-        self.table.upsert(self.summarize(deliveries), self.merge, tag)
+        self.table.upsert(self.summarize(deliveries), tag)
 
     def start(self, deliveries: DataFrame, run: Run) -> StreamingQuery:
         """Keep the table current from a stream."""
@@ -50,30 +49,41 @@ class LiveTable:
 def bars(warehouse: Warehouse, width_s: int = 900) -> LiveTable:
     """Bars of all symbols, unfinished ones too."""
     return LiveTable(
-        daily_bar_table(warehouse, f"feed_bars_{width_s}s"),
-        lambda batch: live_bars(keyed(batch), width_s),
-        merge_live_bars,
-        lambda stored: stored.select(*BAR_COLUMNS),
+        live_bar_table(warehouse, f"feed_bars_{width_s}s"),
+        summarize=lambda batch: live_bars(keyed(batch), width_s),
+        present=lambda stored: stored.select(*BAR_COLUMNS),
     )
 
 
 def latest_prices(warehouse: Warehouse) -> LiveTable:
     """Each symbol's newest usable price, which a late tick cannot set back."""
-    layout = by_symbol(SYMBOL_BUCKETS)
-    return LiveTable(
-        warehouse.table("latest_prices", live.LATEST_PRICES, partitioning=layout),
-        lambda batch: live.latest_prices(usable(batch)),
-        live.latest_prices,
+    table = warehouse.keyed_table(
+        "latest_prices",
+        live.LATEST_PRICES,
+        key=["symbol"],
+        merge=live.latest_prices,
+        partitioning=by_symbol(SYMBOL_BUCKETS),
     )
+    return LiveTable(table, summarize=lambda batch: live.latest_prices(usable(batch)))
 
 
 def feed_sessions(warehouse: Warehouse, gap_s: int = 600) -> LiveTable:
-    """The spells in which each symbol's feed never fell silent for more than ``gap_s``."""
-    layout = by_symbol(SYMBOL_BUCKETS)
+    """The spells in which each symbol's feed never fell silent for more than ``gap_s``.
+
+    They are stored cut at midnight, so that a tick changes one day of its symbol and not its whole
+    history.
+    """
+    table = warehouse.keyed_table(
+        f"feed_sessions_{gap_s}s",
+        live.DAILY_SESSIONS,
+        key=["symbol", "day"],
+        merge=lambda pieces: live.merge_daily_sessions(pieces, gap_s),
+        partitioning=by_date("day"),
+    )
     return LiveTable(
-        warehouse.table(f"feed_sessions_{gap_s}s", live.SESSIONS, partitioning=layout),
-        lambda batch: live.session_pieces(keyed(batch), gap_s),
-        lambda pieces: live.merge_sessions(pieces, gap_s),
+        table,
+        summarize=lambda batch: live.session_pieces(keyed(batch), gap_s),
+        present=lambda stored: live.whole_sessions(stored, gap_s),
     )
 
 
@@ -84,10 +94,15 @@ def move_alerts(
 
     Quiet windows are stored too, since a late tick may still turn one into an alert.
     """
-    name = f"price_ranges_{length_s}s_{slide_s}s"
+    table = warehouse.keyed_table(
+        f"price_ranges_{length_s}s_{slide_s}s",
+        live.PRICE_RANGES,
+        key=["symbol", "window_start"],
+        merge=live.merge_price_ranges,
+        partitioning=by_day("window_start"),
+    )
     return LiveTable(
-        warehouse.table(name, live.PRICE_RANGES, partitioning=by_day("window_start")),
-        lambda batch: live.price_ranges(usable(batch), length_s, slide_s),
-        live.merge_price_ranges,
-        lambda stored: stored.where(F.col("high") / F.col("low") > max_ratio),
+        table,
+        summarize=lambda batch: live.price_ranges(usable(batch), length_s, slide_s),
+        present=lambda stored: stored.where(F.col("high") / F.col("low") > max_ratio),
     )
