@@ -6,6 +6,7 @@ Wherever a value is converted to a nested type, each part that does not fit beco
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from wickline.functions.binding import evaluated_once
 from wickline.functions.prices import parse_decimal
 
 _END_MARK = "wickline:end-of-document"
@@ -23,8 +24,7 @@ def document_member(text: Column, name: str, data_type: str) -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
         return F.when(is_whole, F.try_variant_get(parsed, f"$[0].{name}", data_type))
 
-    # Binding the parsed value to a lambda variable parses it once for both look-ups.
-    return F.transform(F.array(pair), member)[0]
+    return evaluated_once(pair, member)
 
 
 def json_as(value: Column, data_type: str) -> Column:

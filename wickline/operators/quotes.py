@@ -7,6 +7,7 @@ Bodies are parsed once, and only the few values that a job takes from them trave
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.binding import with_costly_column
 from wickline.functions.clock import floor_time
 from wickline.functions.variants import document_member, json_as, json_number, json_string
 
@@ -24,18 +25,13 @@ def _one_price(currency: str) -> str:
     return f"struct<symbol: variant, quote: struct<`{currency}`: struct<price: variant>>>"
 
 
-def _computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column through a generator, which later filters cannot be pushed below."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def read_documents(polls: DataFrame, record_type: str) -> DataFrame:
     """Add ``data``: the body's records by asset id, or null if it has no readable data object."""
     # Of repeated keys the last wins. Spark offers this only as a session setting; without it
     # such a document would count as malformed.
     polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     data = document_member(F.col("body"), "data", f"map<string, {record_type}>")
-    return _computed_once(polls, "data", data)
+    return with_costly_column(polls, "data", data)
 
 
 def read_records(polls: DataFrame, record_type: str) -> DataFrame:
@@ -77,7 +73,8 @@ def parse_polls(polls: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame
         .otherwise(SPOILED)
     )
     documents = read_documents(polls, _one_price(currency))
-    return _computed_once(documents, "records", F.transform(F.map_entries("data"), parsed)).select(
+    records = F.transform(F.map_entries("data"), parsed)
+    return with_costly_column(documents, "records", records).select(
         "poll_id", "fetched_at", outcome.alias("outcome"), "records"
     )
 

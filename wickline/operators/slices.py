@@ -12,6 +12,8 @@ import json
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.functions.binding import evaluated_once
+
 SLICES_PER_TASK = 2
 MOST_SLICES = 20_000
 SMALLEST_SLICE_ROWS = 1000
@@ -33,15 +35,18 @@ def find_cuts(rows: DataFrame, *order: Column) -> list[list[int]]:
 
 
 def slice_number(cuts: list[list[int]], *order: Column) -> Column:
-    """How many of the ``cuts`` lie at or before a row, found by bisection."""
-    places = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
+    """How many of the ``cuts`` lie at or before a row."""
+    bounds = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
     steps = F.lit([2**bit for bit in reversed(range(len(cuts).bit_length() or 1))])
 
-    def advance(passed: Column, step: Column) -> Column:
-        is_behind = F.get(places, passed + step - 1) <= F.array(*order)
-        return F.when(is_behind, passed + step).otherwise(passed)
+    def bisect(place: Column) -> Column:
+        def advance(passed: Column, step: Column) -> Column:
+            is_behind = F.get(bounds, passed + step - 1) <= place
+            return F.when(is_behind, passed + step).otherwise(passed)
+
+        return F.aggregate(steps, F.lit(0), advance)
 
-    return F.aggregate(steps, F.lit(0), advance)
+    return evaluated_once(F.array(*order), bisect)
 
 
 def even_slices(rows: DataFrame, *order: Column) -> Column:

@@ -20,7 +20,8 @@ from pyspark.sql.types import StructType
 from wickline.folders import list_names, make_folder
 
 APPEND, REPLACE, PATCH = "append", "replace", "patch"
-NULL_PARTITION = "none"
+# How Spark spells a null in a folder name.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def new_tag(job: str) -> str:
@@ -34,11 +35,6 @@ class Partitioning(NamedTuple):
     name: str
     value: Column
 
-    @property
-    def text(self) -> Column:
-        """The value as it stands in folder names."""
-        return F.coalesce(self.value.cast("string"), F.lit(NULL_PARTITION))
-
     def is_in(self, partitions: Collection[str]) -> Column:
         """Whether a row belongs to one of these folders. Never null."""
         is_named = self.value.isin([text for text in partitions if text != NULL_PARTITION])
@@ -130,9 +126,7 @@ class Table:
 
     def read_partitioned(self) -> DataFrame:
         """The rows in the table's own folder, each with the partition it is stored in."""
-        name = self.partitioning.name
-        stored_in = F.nullif(F.col(name), F.lit(NULL_PARTITION)).alias(name)
-        return self._scan(self._pieces()).select(*self.schema.names, stored_in)
+        return self._scan(self._pieces()).select(*self.schema.names, self.partitioning.name)
 
     def read_tagged(self, tag: str) -> DataFrame:
         """The rows that came with one write."""
@@ -146,7 +140,9 @@ class Table:
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """The partitions that ``rows`` fall into: one short string per folder."""
-        return [row[0] for row in rows.select(self.partitioning.text).distinct().collect()]
+        values = rows.select(self.partitioning.value.alias("value")).distinct()
+        texts = values.select(F.col("value").cast("string")).collect()
+        return [text or NULL_PARTITION for (text,) in texts]
 
     def append(self, rows: DataFrame, tag: str | None = None) -> None:
         """Add rows, matching columns by name."""
@@ -259,7 +255,7 @@ class Table:
         else:
             name = self.partitioning.name
             # Rebalancing splits a crowded partition over many tasks and packs small ones together.
-            laid_out = rows.withColumn(name, self.partitioning.text).hint("rebalance", name)
+            laid_out = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
             writer = laid_out.sortWithinPartitions(name, *self._sort_by).write.partitionBy(name)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(folder)
