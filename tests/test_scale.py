@@ -91,3 +91,20 @@ def test_long_texts_count_against_the_broadcast_limit(spark, monkeypatch):
 
     assert "BroadcastHashJoin" in join_with_texts_of(3)
     assert "SortMergeJoin" in join_with_texts_of(900)
+
+
+def test_a_hot_key_is_split_even_if_an_aggregate_on_it_follows(spark, settings):
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": "-1",
+            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        }
+    )
+    number = F.col("id")
+    rows = spark.range(50_000).withColumn("key", F.when(number % 20 > 0, 0).otherwise(number))
+    joined = joins.attach(rows, rows.groupBy("key").count(), ["key"])
+    totals = joined.groupBy("key").agg(F.sum(number * F.col("count")))
+    assert len(totals.collect()) == 2500
+    assert "skew=true" in plan_of(totals)

@@ -138,9 +138,16 @@ def walked_move_bars(series_by_symbol):
     return wanted
 
 
+@pytest.mark.parametrize("tasks", [1, 23])
 @pytest.mark.parametrize("batch_rows", [1, 7, 64, 10000])
-def test_move_bars_do_not_depend_on_how_the_series_is_cut(spark, settings, batch_rows):
-    settings({BATCH_ROWS: batch_rows})
+def test_move_bars_do_not_depend_on_how_the_series_is_cut(spark, settings, batch_rows, tasks):
+    settings(
+        {
+            BATCH_ROWS: batch_rows,
+            "spark.sql.shuffle.partitions": tasks,
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        }
+    )
     dice = random.Random(4)
     steps = {
         "calm": [dice.gauss(0, 0.0008) for _ in range(900)],

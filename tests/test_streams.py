@@ -6,7 +6,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support import NAN, assert_rows, assert_same, at, body, frame, rows_of, stop_at
+from tests.support import NAN, Stopped, assert_rows, assert_same, at, body, frame, rows_of, stop_at
 from wickline import schemas
 from wickline.operators.joins import union_all
 from wickline.plans.ingest import ingest_polls
@@ -166,3 +166,25 @@ def test_copies_are_dropped_for_an_hour_and_then_forgotten(deliveries, warehouse
     assert_rows(warehouse.ticks.read().select("price"), [(NAN,), (None,), (5.0,), (1.0,), (1.0,)])
     assert_rows(aside.read().select("reason"), [("late",)])
     assert state_rows(queries[0]) == 1
+
+
+@pytest.mark.parametrize(
+    ("start", "stored_rows"), [(watermarked.start_dedupe, 3), (watermarked.start_closed_bars, 2)]
+)
+def test_a_stop_between_storing_a_batch_and_saving_the_progress(
+    deliveries, warehouse, run, monkeypatch, start, stored_rows
+):
+    result, aside = warehouse.table("result"), warehouse.table("aside")
+    store = result.append
+
+    def store_then_stop(*args):
+        store(*args)
+        raise Stopped
+
+    deliveries.land(delivery("00:00"), delivery("00:20"))
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
+        patch.setattr(result, "append", store_then_stop)
+        wait_for(*start(deliveries.stream(), result, aside, run))
+    deliveries.land(delivery("00:20"), delivery("00:40"))
+    wait_for(*start(deliveries.stream(), result, aside, run))
+    assert result.read().count() == result.read().distinct().count() == stored_rows

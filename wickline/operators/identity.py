@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators import quotes
-from wickline.operators.joins import attach
+from wickline.operators.joins import skew_join
 from wickline.operators.sequences import value_runs
 from wickline.operators.slices import even_slices
 from wickline.scratch import materialize
@@ -27,8 +27,8 @@ def symbol_versions(polls: DataFrame) -> DataFrame:
 def asset_families(sightings: DataFrame) -> DataFrame:
     """Each asset with its ``family``: the smallest id that a chain of shared symbols leads to."""
     links = materialize(sightings.select("asset_id", "symbol").distinct())
-    owners = materialize(links.groupBy("symbol").agg(F.min("asset_id").alias("owner")))
-    edges = links.join(owners, "symbol").select(
+    owners = links.groupBy("symbol").agg(F.min("asset_id").alias("owner"))
+    edges = skew_join(links, owners, ["symbol"]).select(
         F.col("asset_id").alias("node"), F.col("owner").alias("parent")
     )
     roots = connected_components(edges).withColumnRenamed("node", "asset_id")
@@ -42,7 +42,7 @@ def asset_families(sightings: DataFrame) -> DataFrame:
     sizes = members.groupBy("family").agg(
         F.count("*").alias("assets"), F.sum("owned").alias("symbols")
     )
-    return attach(members, sizes, ["family"]).select("asset_id", "family", "assets", "symbols")
+    return skew_join(members, sizes, ["family"]).select("asset_id", "family", "assets", "symbols")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -65,14 +65,14 @@ def _least_parents(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's children to its smallest parent."""
     grandparents = _least_parents(edges).withColumnRenamed("node", "parent")
-    moved = attach(edges, grandparents, ["parent"], "left")
+    moved = skew_join(edges, grandparents, ["parent"], "left")
     return moved.select("node", F.coalesce("least", "parent").alias("parent"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node, and all its other parents, under its smallest parent."""
     child = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    moved = attach(edges, _least_parents(edges), ["node"])
+    moved = skew_join(edges, _least_parents(edges), ["node"])
     return moved.select(child.alias("node"), F.col("least").alias("parent")).distinct()
 
 

@@ -32,16 +32,28 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return rows.hint("broadcast" if is_broadcastable(rows) else "merge")
 
 
+def skew_join(
+    rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An equi-join whose hot keys adaptive execution is always free to split.
+
+    It leaves them whole when a later aggregate can reuse the join's partitioning. A redundant
+    join key that is dropped afterwards rules that out. The key types of both sides must be equal.
+    """
+    left, right = (side.withColumn("key_hash", F.xxhash64(*keys)) for side in (rows, other))
+    return left.join(right, ["key_hash", *keys], how).drop("key_hash")
+
+
 def attach(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join a per-group summary back to the rows of its groups.
 
     Joined straight from its aggregate, a summary has an unknown size and is already partitioned on
-    the keys, so adaptive execution could neither broadcast it nor split a hot key. Once it is
-    written out, Spark broadcasts it if its stored size allows and splits hot keys otherwise.
+    the keys. Once it is written out, Spark broadcasts it if its stored size allows, without ever
+    shuffling the rows, and splits hot keys otherwise.
     """
-    return rows.join(materialize(summary), list(keys), how)
+    return skew_join(rows, materialize(summary), keys, how)
 
 
 def narrow_to(history: DataFrame, changes: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

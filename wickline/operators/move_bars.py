@@ -1,21 +1,23 @@
 """Bars that end when the price has moved, not when the clock has.
 
 Where a bar opens depends on where the one before it ended, all the way back to a symbol's first
-tick. To keep a busy symbol out of a single task, the work takes three passes:
+tick. To keep a busy symbol out of a single task, the work is a parallel prefix in three passes:
 
-1. The ordered ticks are packed into stretches of at most one Arrow batch. Whatever bar is open when
-   a stretch begins can only end on a tick that sets a new high or low within the stretch, and there
-   are few of those. For each, the stretch notes what would follow: how many bars finish, and which
-   open price it hands on.
-2. Each symbol walks over these notes, without its ticks, and learns how every stretch begins.
-3. The stretches are cut into bars side by side, and bars that span stretches are added up.
+1. Range partitioning cuts each symbol's ordered ticks into *parts*, one per task at most. Whatever
+   bar is open when a part begins can only end on a tick that sets a new high or low within the
+   part, and there are few of those. The part's *outlook* notes, for each of them, how many bars
+   would finish and which open price would be handed on.
+2. Each symbol walks over its outlooks, without its ticks, and learns how every part begins.
+3. The parts are cut into bars side by side, and bars that span several are added up.
 
-``spark.sql.execution.arrow.maxRecordsPerBatch`` sets the length of a stretch, and with it how much
-shorter the walk is than the series.
+Ticks travel packed in *stretches* of at most one Arrow batch, so no part is ever held whole.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,24 +25,47 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wickline.operators.joins import union_all
 from wickline.operators.ticks import distinct_ticks
 from wickline.scratch import materialize
 from wickline.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# A stretch is known by its first tick.
-_STRETCH_KEY = ("symbol", "first_time", "first_price")
-_KEY_FIELDS = "symbol string, first_time long, first_price double"
-_STRETCHES = (
-    f"{_KEY_FIELDS}, times array<long>, prices array<double>, ends array<long>,"
-    " exit_prices array<double>, exit_bars array<long>, exit_opens array<double>"
+Batches = Iterator[pa.RecordBatch]
+
+# A part is known by its first tick.
+_PART = ("symbol", "first_time", "first_price")
+_PART_FIELDS = "symbol string, first_time long, first_price double"
+_PACKED = (
+    f"{_PART_FIELDS}, place long, times array<long>, prices array<double>, ends array<long>,"
+    " exits array<double>, bars array<long>, opens array<double>"
 )
-_ENTRIES = f"{_KEY_FIELDS}, bar_no long, open double"
+_ENTRIES = f"{_PART_FIELDS}, bar_no long, open double"
 _PIECES = (
     "symbol string, bar_no long, started_at long, ended_at long, open double, high double,"
     " low double, close double, ticks long, finished boolean"
 )
+# The ``place`` of the packed row that holds a part's outlook instead of a stretch.
+_OUTLOOK = -1
+
+
+class _Band(NamedTuple):
+    down: float
+    up: float
+
+    def holds(self, low, high, open_price):
+        """Whether prices from ``low`` to ``high`` leave a bar with this open unfinished."""
+        return (low / open_price > self.down) & (high / open_price < self.up)
+
+
+class _Outlook(NamedTuple):
+    """If the incoming bar ends on one of the prices ``exits``: how many ``bars`` finish, and the
+    open of the bar that is left unfinished, NaN for none."""
+
+    exits: np.ndarray
+    bars: np.ndarray
+    opens: np.ndarray
 
 
 def move_bars(ticks: DataFrame, down: float = 0.99, up: float = 1.01) -> DataFrame:
@@ -51,26 +76,27 @@ def move_bars(ticks: DataFrame, down: float = 0.99, up: float = 1.01) -> DataFra
     """
     if not 0 < down < 1 < up:
         raise ValueError(f"Need 0 < down < 1 < up, not {down} and {up}.")
-    limits = (down, up)
-    order = ("symbol", "time", "price")
-    stretches = materialize(
+    band, order = _Band(down, up), ("symbol", "time", "price")
+    packed = materialize(
         distinct_ticks(ticks)
         .select("symbol", F.unix_micros("created_at").alias("time"), "price")
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
-        .mapInArrow(partial(_pack_stretches, limits), _STRETCHES)
+        .mapInArrow(partial(_pack_parts, band), _PACKED)
     )
     entries = (
-        stretches.select(*_STRETCH_KEY, "exit_prices", "exit_bars", "exit_opens")
+        packed.where(F.col("place") == _OUTLOOK)
+        .select(*_PART, *_Outlook._fields)
         .repartition("symbol")
-        .sortWithinPartitions(*_STRETCH_KEY)
-        .mapInArrow(partial(_walk_stretches, limits), _ENTRIES)
+        .sortWithinPartitions(*_PART)
+        .mapInArrow(partial(_walk_parts, band), _ENTRIES)
     )
+    stretches = packed.where(F.col("place") != _OUTLOOK).drop(*_Outlook._fields)
     return (
-        stretches.select(*_STRETCH_KEY, "times", "prices", "ends")
-        # Packed ticks compress so well that they would pass for the smaller side.
-        .join(entries.hint("shuffle_hash"), list(_STRETCH_KEY))
-        .mapInArrow(partial(_cut_stretches, limits), _PIECES)
+        union_all([entries, stretches])
+        .repartition(*_PART)
+        .sortWithinPartitions(*_PART, F.asc_nulls_first("place"))
+        .mapInArrow(partial(_cut_parts, band), _PIECES)
         .groupBy("symbol", "bar_no")
         .agg(
             F.timestamp_micros(F.min("started_at")).alias("started_at"),
@@ -85,123 +111,140 @@ def move_bars(ticks: DataFrame, down: float = 0.99, up: float = 1.01) -> DataFra
     )
 
 
-def _first_move(prices: np.ndarray, open_price: float, limits: tuple[float, float]) -> int:
-    """Where a bar with this open ends among ``prices``; their number if it does not."""
-    ratios = prices / open_price
-    moved = (ratios <= limits[0]) | (ratios >= limits[1])
-    return int(moved.argmax()) if moved.any() else len(prices)
-
-
-def _bar_ends(prices: np.ndarray, limits: tuple[float, float]) -> np.ndarray:
+def _pack_parts(band: _Band, batches: Batches) -> Batches:
+    """Pass 1: each part's stretches, followed by its outlook."""
+    whole, real = np.empty(0, np.int64), np.empty(0)
+    for symbol, stretches in groupby(_stretches(batches), itemgetter(0)):
+        part = outlook = None
+        for place, (_, times, prices) in enumerate(stretches):
+            part = part or {"symbol": symbol, "first_time": times[0], "first_price": prices[0]}
+            ends = _bar_ends(prices, band)
+            own = _outlook_of(prices, ends, band)
+            outlook = _followed_by(outlook, own, band) if outlook else own
+            ticks = {"place": place, "times": times, "prices": prices, "ends": ends}
+            yield _one_row(**part, **ticks, exits=real, bars=whole, opens=real)
+        no_ticks = {"place": _OUTLOOK, "times": whole, "prices": real, "ends": whole}
+        yield _one_row(**part, **no_ticks, **outlook._asdict())
+
+
+def _walk_parts(band: _Band, batches: Batches) -> Batches:
+    """Pass 2: the number and the open of the bar with which each part begins."""
+    for _, parts in groupby(_rows(batches), itemgetter("symbol")):
+        bar_no, opens = 1, np.array([np.nan])
+        for part in parts:
+            yield _one_row(**{name: part[name] for name in _PART}, bar_no=bar_no, open=opens[0])
+            outlook = _Outlook(part["exits"], part["bars"], part["opens"])
+            bars, opens = _pass_through(outlook, opens, band)
+            bar_no += bars[0]
+
+
+def _cut_parts(band: _Band, batches: Batches) -> Batches:
+    """Pass 3: the bars of each stretch; its first and last may be pieces of longer ones."""
+    for (symbol, *_), rows in groupby(_rows(batches), itemgetter(*_PART)):
+        bar_no, open_price = itemgetter("bar_no", "open")(next(rows))
+        for times, prices, ends in map(itemgetter("times", "prices", "ends"), rows):
+            open_price = prices[0] if np.isnan(open_price) else open_price
+            bar_ends = [np.append(band.holds(prices, prices, open_price), False).argmin()]
+            while bar_ends[-1] + 1 < len(prices):
+                bar_ends.append(ends[bar_ends[-1] + 1])
+            lasts, finished = np.minimum(bar_ends, len(prices) - 1), np.less(bar_ends, len(prices))
+            firsts = np.append(0, lasts[:-1] + 1)
+            opens = np.append(open_price, prices[firsts[1:]])
+            yield pa.record_batch(
+                {
+                    "symbol": pa.repeat(symbol, len(firsts)),
+                    "bar_no": bar_no + np.arange(len(firsts)),
+                    "started_at": times[firsts],
+                    "ended_at": times[lasts],
+                    "open": opens,
+                    "high": np.maximum.reduceat(prices, firsts),
+                    "low": np.minimum.reduceat(prices, firsts),
+                    "close": prices[lasts],
+                    "ticks": lasts - firsts + 1,
+                    "finished": finished,
+                }
+            )
+            bar_no, open_price = bar_no + finished.sum(), np.nan if finished[-1] else opens[-1]
+
+
+def _bar_ends(prices: np.ndarray, band: _Band) -> np.ndarray:
     """For every tick, where a bar that opens there ends; the number of ticks if it does not.
 
-    All bars advance together, skipping ever shorter blocks whose high and low stay within limits.
+    All bars advance together, skipping ever shorter blocks whose high and low stay in the band.
     """
     count = len(prices)
     blocks = [(1, prices, prices)]
     while 2 * blocks[-1][0] <= count:
-        size, highs, lows = blocks[-1]
+        size, lows, highs = blocks[-1]
         later = np.minimum(np.arange(count) + size, count - 1)
-        blocks.append((2 * size, np.maximum(highs, highs[later]), np.minimum(lows, lows[later])))
+        blocks.append((2 * size, np.minimum(lows, lows[later]), np.maximum(highs, highs[later])))
     ends = np.arange(count)
-    for size, highs, lows in reversed(blocks):
+    for size, lows, highs in reversed(blocks):
         at = np.minimum(ends, count - 1)
-        is_calm = (lows[at] / prices > limits[0]) & (highs[at] / prices < limits[1])
-        ends = np.minimum(ends + size * is_calm, count)
+        ends = np.minimum(ends + size * band.holds(lows[at], highs[at], prices), count)
     return ends
 
 
-def _exits(prices: np.ndarray, ends: np.ndarray, limits: tuple[float, float]) -> dict:
-    """The ticks on which an incoming bar can end, each with what it means for the stretch."""
+def _outlook_of(prices: np.ndarray, ends: np.ndarray, band: _Band) -> _Outlook:
+    """Follow the bars after every tick to their last open, by pointer doubling."""
     count = len(prices)
-    highs, lows = np.maximum.accumulate(prices), np.minimum.accumulate(prices)
-    is_extreme = (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])
-    # Once the stretch spans more than both limits together, no incoming bar is still open.
-    may_be_open = highs[:-1] / lows[:-1] <= limits[1] / limits[0] * (1 + 1e-9)
-    exits = np.flatnonzero(np.append(True, is_extreme & may_be_open))
-
-    # Follow all chains of bars to their last open by pointer doubling; ``count`` means none.
     finishes = np.append(ends < count, False)
     last_open = np.where(finishes, np.append(ends + 1, count), np.arange(count + 1))
     bars = finishes.astype(np.int64)
     while finishes[last_open].any():
         bars, last_open = bars + bars[last_open], last_open[last_open]
-    return {
-        "exit_prices": prices[exits],
-        "exit_bars": 1 + bars[exits + 1],
-        "exit_opens": np.append(prices, np.nan)[last_open[exits + 1]],
-    }
-
-
-def _stretches_in(batch: pa.RecordBatch) -> Iterator[dict]:
-    """The rows of a batch, with their lists as numpy arrays."""
-    for cells in zip(*batch.columns):
-        yield {
-            name: cell.values.to_numpy() if pa.types.is_list(cell.type) else cell.as_py()
-            for name, cell in zip(batch.schema.names, cells)
-        }
+    return _reachable(prices, 1 + bars[1:], np.append(prices, np.nan)[last_open[1:]], band)
 
 
-def _pack_stretches(limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _reachable(exits: np.ndarray, bars: np.ndarray, opens: np.ndarray, band: _Band) -> _Outlook:
+    """Keep the new highs and lows, up to where the prices span more than any bar can."""
+    lows, highs = np.minimum.accumulate(exits), np.maximum.accumulate(exits)
+    is_extreme = (highs[1:] > highs[:-1]) | (lows[1:] < lows[:-1])
+    may_be_open = highs[:-1] / lows[:-1] <= band.up / band.down * (1 + 1e-9)
+    keep = np.append(True, is_extreme & may_be_open)
+    return _Outlook(exits[keep], bars[keep], opens[keep])
+
+
+def _pass_through(
+    outlook: _Outlook, opens: np.ndarray, band: _Band
+) -> tuple[np.ndarray, np.ndarray]:
+    """For each incoming open, the bars that finish and the outgoing open; found by bisection."""
+    count = len(outlook.exits)
+    lows, highs = np.minimum.accumulate(outlook.exits), np.maximum.accumulate(outlook.exits)
+    opens = np.where(np.isnan(opens), outlook.exits[0], opens)
+    passed = np.zeros(len(opens), np.int64)
+    for bit in reversed(range(count.bit_length())):
+        last = np.minimum(passed + 2**bit, count) - 1
+        passed = np.where(band.holds(lows[last], highs[last], opens), last + 1, passed)
+    taken, has_ended = np.minimum(passed, count - 1), passed < count
+    return outlook.bars[taken] * has_ended, np.where(has_ended, outlook.opens[taken], opens)
+
+
+def _followed_by(first: _Outlook, second: _Outlook, band: _Band) -> _Outlook:
+    bars, opens = _pass_through(second, first.opens, band)
+    extended = (first.exits, first.bars + bars, opens)
+    return _reachable(*map(np.append, extended, second), band)
+
+
+def _stretches(batches: Batches) -> Iterator[tuple[str, np.ndarray, np.ndarray]]:
+    """The symbol, times and prices of each run of one symbol within a batch."""
     for batch in batches:
         symbols = pc.run_end_encode(batch["symbol"])
         cuts = symbols.run_ends.to_numpy()[:-1]
-        stretches = []
-        for symbol, times, prices in zip(
-            symbols.values.to_pylist(),
-            np.split(batch["time"].to_numpy(), cuts),
-            np.split(batch["price"].to_numpy(), cuts),
-        ):
-            ends = _bar_ends(prices, limits)
-            key = {"symbol": symbol, "first_time": times[0], "first_price": prices[0]}
-            ticks = {"times": times, "prices": prices, "ends": ends}
-            stretches.append(key | ticks | _exits(prices, ends, limits))
-        yield pa.RecordBatch.from_pylist(stretches)
-
-
-def _walk_stretches(limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    symbol, bar_no, open_price = None, 1, np.nan
-    for batch in batches:
-        entries = []
-        for stretch in _stretches_in(batch):
-            if stretch["symbol"] != symbol:
-                symbol, bar_no, open_price = stretch["symbol"], 1, np.nan
-            if np.isnan(open_price):
-                open_price = stretch["first_price"]
-            key = {name: stretch[name] for name in _STRETCH_KEY}
-            entries.append(key | {"bar_no": bar_no, "open": open_price})
-            taken = _first_move(stretch["exit_prices"], open_price, limits)
-            if taken < len(stretch["exit_prices"]):
-                bar_no += int(stretch["exit_bars"][taken])
-                open_price = float(stretch["exit_opens"][taken])
-        yield pa.RecordBatch.from_pylist(entries)
-
-
-def _cut_stretches(limits, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times, prices = (np.split(batch[name].to_numpy(), cuts) for name in ("time", "price"))
+        yield from zip(symbols.values.to_pylist(), times, prices)
+
+
+def _rows(batches: Batches) -> Iterator[dict]:
+    """Packed rows, with their lists as numpy arrays and without their nulls."""
     for batch in batches:
-        yield pa.concat_batches([_cut(stretch, limits) for stretch in _stretches_in(batch)])
+        for cells in zip(*batch.columns):
+            yield {
+                name: cell.values.to_numpy() if pa.types.is_list(cell.type) else cell.as_py()
+                for name, cell in zip(batch.schema.names, cells)
+                if cell.is_valid
+            }
 
 
-def _cut(stretch: dict, limits: tuple[float, float]) -> pa.RecordBatch:
-    """The bars of one stretch; the first and the last may be pieces of longer ones."""
-    times, prices, ends = stretch["times"], stretch["prices"], stretch["ends"]
-    count = len(prices)
-    bar_ends = [_first_move(prices, stretch["open"], limits)]
-    while bar_ends[-1] + 1 < count:
-        bar_ends.append(ends[bar_ends[-1] + 1])
-    lasts = np.minimum(bar_ends, count - 1)
-    firsts = np.append(0, lasts[:-1] + 1)
-    return pa.record_batch(
-        {
-            "symbol": pa.repeat(stretch["symbol"], len(firsts)),
-            "bar_no": stretch["bar_no"] + np.arange(len(firsts)),
-            "started_at": times[firsts],
-            "ended_at": times[lasts],
-            "open": np.append(stretch["open"], prices[firsts[1:]]),
-            "high": np.maximum.reduceat(prices, firsts),
-            "low": np.minimum.reduceat(prices, firsts),
-            "close": prices[lasts],
-            "ticks": lasts - firsts + 1,
-            "finished": np.less(bar_ends, count),
-        }
-    )
+def _one_row(**cells) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([cells])

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wickline.operators.joins import skew_join
 from wickline.scratch import materialize
 
 # The most values of one group that a single task is asked to sort.
@@ -60,8 +61,7 @@ def _narrow(
     """Replace each span by the one of its cells that holds the wanted position."""
     through_cell = F.sum("size").over(Window.partitionBy(*keys, "percent").orderBy("cell"))
     return (
-        rows.select(*keys, value)
-        .join(spans, list(keys))
+        skew_join(rows.select(*keys, value), spans, keys)
         .where(F.col(value).between(F.col("least"), F.col("greatest")))
         .groupBy(*keys, "count", "percent", "position", cell.alias("cell"))
         .agg(*_span_of(value))

@@ -14,24 +14,30 @@ from pyspark.sql import functions as F
 
 from wickline.functions.binding import evaluated_once
 
-SLICES_PER_TASK = 2
+SLICES_PER_TASK = 4
 MOST_SLICES = 20_000
 SMALLEST_SLICE_ROWS = 1000
 PROBES_PER_SLICE = 20
 
 
-def find_cuts(rows: DataFrame, *order: Column) -> list[list[int]]:
-    """Places in ``order`` that give each shuffle task a few similarly large slices.
+def estimate_cuts(rows: DataFrame, total: int, slices: int, *order: Column) -> list[list[int]]:
+    """Places in ``order`` that cut ``total`` rows into similarly large ``slices``.
 
-    They are estimated from a number of random probes that does not grow with the rows. Being plain
-    values, they are the same in every branch of a plan and in every retry of a task.
+    They are estimated from a fixed number of random probes per slice. Being plain values, they are
+    the same in every branch of a plan and in every retry of a task.
     """
+    wanted = PROBES_PER_SLICE * slices
+    probes = rows.sample(wanted / max(total, wanted), seed=0).select(F.array(*order)).collect()
+    places = sorted(place for (place,) in probes)
+    return [places[len(places) * cut // slices] for cut in range(1, slices)] if places else []
+
+
+def find_cuts(rows: DataFrame, *order: Column) -> list[list[int]]:
+    """Cuts that give each shuffle task a few slices."""
     total = rows.count()
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     slices = min(SLICES_PER_TASK * tasks, MOST_SLICES, 2 + total // SMALLEST_SLICE_ROWS)
-    wanted = PROBES_PER_SLICE * slices
-    probes = rows.sample(wanted / max(total, wanted), seed=0).select(F.array(*order)).collect()
-    return sorted(place for (place,) in probes)[PROBES_PER_SLICE::PROBES_PER_SLICE]
+    return estimate_cuts(rows, total, slices, *order)
 
 
 def slice_number(cuts: list[list[int]], *order: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators import quotes
+from wickline.operators.joins import skew_join
 from wickline.operators.metrics import as_points
 from wickline.plans.inserts import insert_by_position
 from wickline.schemas import INGEST_MEASUREMENT
@@ -43,7 +44,7 @@ def _unseen_polls(polls: DataFrame, journal: Table) -> DataFrame:
         return polls
     # Copies of a poll share its time, so only the journal days of these polls are searched.
     known = journal.read(journal.partitions_of(polls)).select("poll_id")
-    return polls.join(known, "poll_id", "left_anti")
+    return skew_join(polls, known, ["poll_id"], "left_anti")
 
 
 def _publish(warehouse: Warehouse, tag: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from wickline.folders import make_folder
+from wickline.operators.slices import estimate_cuts
 from wickline.schemas import POLLS
 
 POLL_FORMATS = ("parquet", "json")
@@ -76,8 +77,7 @@ def installments(rows: DataFrame, arrived_at: str, at_least: int = 2) -> list[In
     if not total:
         return []
     count = max(at_least, ceil(total / INSTALLMENT_ROWS))
-    shares = [part / count for part in range(1, count + 1)]
-    cuts = sorted({*rows.select(F.percentile_approx(micros, shares, 100 * count)).first()[0], last})
+    cuts = sorted({cut for (cut,) in estimate_cuts(rows, total, count, micros)} | {last})
     starts = [first, *(cut + 1 for cut in cuts)]
 
     def between(start: int, through: int) -> Installment:

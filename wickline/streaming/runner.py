@@ -24,7 +24,7 @@ class Run:
         return replace(self, checkpoint=f"{self.checkpoint}/{name}")
 
     def each_batch(
-        self, stream: DataFrame, handle: Callable[[DataFrame, str], object]
+        self, stream: DataFrame, handle: Callable[[DataFrame, str], object], mode: str = "append"
     ) -> StreamingQuery:
         """Call ``handle(batch, tag)`` for every micro-batch.
 
@@ -36,16 +36,24 @@ class Run:
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             handle(batch, f"{context.getLocalProperty('sql.streaming.queryId')}.{batch_id}")
 
-        writer = stream.writeStream.foreachBatch(on_batch)
+        writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch)
         if self.every_s is None:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every_s} seconds")
         return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def append_to(self, stream: DataFrame, table: Table) -> StreamingQuery:
-        """Append each row of the stream to a table exactly once."""
-        return self.each_batch(stream, table.append)
+    def append_to(self, stream: DataFrame, table: Table, mode: str = "append") -> StreamingQuery:
+        """Append each row that the stream puts out in output ``mode`` to a table, exactly once."""
+
+        def append(batch: DataFrame, tag: str) -> None:
+            if table.has(tag):
+                # Its rows are stored, but only running the batch in full commits its state.
+                batch.write.format("noop").mode("append").save()
+            else:
+                table.append(batch, tag)
+
+        return self.each_batch(stream, append, mode)
 
 
 def wait_for(*queries: StreamingQuery) -> None:

@@ -62,19 +62,23 @@ def start_closed_bars(
 def start_dedupe(
     deliveries: DataFrame, ticks: Table, set_aside: Table, run: Run, memory_s: int = 3600
 ) -> list[StreamingQuery]:
-    """Append each tick when it is first seen, remembering it while a copy could be accepted."""
+    """Append each tick when it is first seen, remembering it while a copy could be accepted.
+
+    ``dropDuplicates`` would shuffle every copy of a tick to one task; an aggregate folds them
+    beforehand. It puts a tick out in each batch that holds it, and the first of those counts.
+    """
     accepted, refused = _split(deliveries, _refusal(memory_s))
-    # State keys compare as bytes, so all NaN, and both zeros, must be given one spelling.
-    price = F.when(F.isnan("price"), float("nan")).otherwise(F.col("price") + 0.0)
     # Spark drops rows at or behind the watermark, which starts at the epoch: keep a second clear.
     event_time = F.greatest("created_at", epoch_second(1))
     first_seen = (
-        accepted.withColumns({"price": price, "event_time": event_time})
+        accepted.withColumns({"event_time": event_time, "batch_time": F.current_timestamp()})
         .withWatermark("event_time", f"{memory_s + 1} seconds")
-        .dropDuplicates([*TICK_COLUMNS, "event_time"])
+        .groupBy(*TICK_COLUMNS, "event_time")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
         .select(*TICK_COLUMNS)
     )
     return [
-        run.branch("ticks").append_to(first_seen, ticks),
+        run.branch("ticks").append_to(first_seen, ticks, mode="update"),
         run.branch("set_aside").append_to(refused, set_aside),
     ]
