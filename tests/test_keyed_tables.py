@@ -13,6 +13,7 @@ MONDAY, TUESDAY = at("2024-01-01"), at("2024-01-02")
 START = [("A", 1.0, MONDAY), ("B", 1.0, MONDAY), ("A", 1.0, TUESDAY)]
 CHANGES = [("A", 10.0, MONDAY), ("C", 10.0, MONDAY)]
 UPSERTED = [("A", 11.0, MONDAY), ("C", 10.0, MONDAY), *START[1:]]
+UPSERTED_TWICE = [("A", 21.0, MONDAY), ("C", 20.0, MONDAY), *START[1:]]
 
 
 def add_up(rows):
@@ -39,9 +40,9 @@ def test_an_upsert_writes_only_the_touched_keys(table, changes, monkeypatch, bro
     for _ in range(2):
         table.upsert(changes, "feed.1")
     assert_rows(table.read(), UPSERTED)
-    assert_rows(table.recent.read(), UPSERTED[:2])
+    assert_rows(table.recent.read(), CHANGES)
     table.upsert(changes, "feed.2")
-    assert_rows(table.read(), [("A", 21.0, MONDAY), ("C", 20.0, MONDAY), *START[1:]])
+    assert_rows(table.read(), UPSERTED_TWICE)
     assert table.settled.version == 1
 
 
@@ -49,17 +50,19 @@ def test_enough_recent_rows_are_settled_into_their_partitions(table, changes, mo
     monkeypatch.setattr(keyed_tables, "SETTLE_ROWS", 1)
     untouched = table.settled.read(["2024-01-02"]).inputFiles()
     table.upsert(changes)
-    assert_rows(table.recent.read(), [])
+    assert_rows(table.read(), UPSERTED)
     assert_rows(table.settled.read(), UPSERTED)
     assert table.settled.read(["2024-01-02"]).inputFiles() == untouched
 
 
-@pytest.mark.parametrize("part", ["settled", "recent"])
-def test_a_stop_while_settling_changes_no_row(table, changes, part):
+def test_settling_and_a_stop_in_it_neither_lose_nor_double_a_change(table, changes):
     table.upsert(changes, "feed.1")
-    with stop_at(part), pytest.raises(Stopped):
+    with stop_at("settled"), pytest.raises(Stopped):
         table.settle()
     assert_rows(table.read(), UPSERTED)
-    table.settle()
-    table.upsert(changes, "feed.1")
-    assert_rows(table.read(), UPSERTED)
+    for _ in range(2):
+        table.settle()
+        table.upsert(changes, "feed.1")
+        assert_rows(table.read(), UPSERTED)
+    table.upsert(changes, "feed.2")
+    assert_rows(table.read(), UPSERTED_TWICE)

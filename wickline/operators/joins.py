@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickline.scratch import materialize
 
 # The most that is ever marked for broadcast, measured uncompressed.
-BROADCAST_BYTES = 128 * 2**20
+BROADCAST_BYTES = 64 * 2**20
 # What a row costs in a hash table, beside its cells, and what a cell costs beside its text.
 ROW_BYTES, CELL_BYTES = 24, 8
 
@@ -49,11 +49,10 @@ def attach(
 ) -> DataFrame:
     """Join a per-group summary back to the rows of its groups.
 
-    Joined straight from its aggregate, a summary has an unknown size and is already partitioned on
-    the keys. Once it is written out, Spark broadcasts it if its stored size allows, without ever
-    shuffling the rows, and splits hot keys otherwise.
+    Straight from its aggregate, a summary has an unknown size. Once it is written out it can be
+    measured, and if it is small the rows are never shuffled.
     """
-    return skew_join(rows, materialize(summary), keys, how)
+    return skew_join(rows, broadcast_if_small(materialize(summary)), keys, how)
 
 
 def narrow_to(history: DataFrame, changes: DataFrame, keys: Sequence[Column | str]) -> DataFrame:

@@ -60,16 +60,20 @@ def _from_hosts(points: DataFrame, *measurements: str) -> DataFrame:
 
 def hourly_rollup(points: DataFrame) -> DataFrame:
     """Count, extremes, mean and last value of each measurement, host and field per hour."""
+    series = ("measurement", "host", "field")
+    figures = {
+        "readings": F.count("*"),
+        "min_value": F.min("value"),
+        "max_value": F.max("value"),
+        "mean_value": F.avg("value"),
+        "last_value": F.max(F.struct("time", "value"))["value"],
+    }
+    # This aggregate sorts by its keys, and points come nearly sorted by hour already.
     return (
         readings(points, "measurement", _host(), "time")
-        .groupBy("measurement", "host", "field", floor_time("time", HOUR_S).alias("hour"))
-        .agg(
-            F.count("*").alias("readings"),
-            F.min("value").alias("min_value"),
-            F.max("value").alias("max_value"),
-            F.avg("value").alias("mean_value"),
-            F.max(F.struct("time", "value"))["value"].alias("last_value"),
-        )
+        .groupBy(floor_time("time", HOUR_S).alias("hour"), *series)
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+        .select(*series, "hour", *figures)
     )
 
 

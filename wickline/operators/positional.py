@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType, TimestampType
 
+from wickline.functions.binding import evaluated_once, with_costly_column
 from wickline.functions.prices import parse_decimal
 
 # The first epoch second of the year 10000, which timestamps must stay below.
@@ -12,11 +13,15 @@ END_OF_TIME_S = 253402300800
 
 def _parse_epoch_seconds(text: Column) -> Column:
     """Decimal text as a whole-second instant from 1970 to 9999, else null."""
-    rough = parse_decimal(text)
     # A double would carry 59.99999999 into the next second; it only vouches for the magnitude.
     exact = F.floor(text.try_cast("decimal(38,26)")).cast("long")
-    seconds = F.when(rough.between(0, 0.5), 0).when(rough.between(0.5, END_OF_TIME_S), exact)
-    return F.timestamp_seconds(F.nullif(seconds, F.lit(END_OF_TIME_S)))
+
+    def instant(rough: Column) -> Column:
+        is_early = (rough < END_OF_TIME_S) | ((rough == END_OF_TIME_S) & (exact < END_OF_TIME_S))
+        seconds = F.when(rough.between(0, 0.5), 0).when((rough > 0) & is_early, exact)
+        return F.timestamp_seconds(seconds)
+
+    return evaluated_once(parse_decimal(text), instant)
 
 
 def _parse_cell(text: Column, field: StructField) -> Column:
@@ -38,7 +43,7 @@ def _fit(
         errors.append(F.when(is_lost, f"bad {subject}"))
         values.append(value.alias(field.name))
     return (
-        rows.withColumn("fitted", F.struct(*values))
+        with_costly_column(rows, "fitted", F.struct(*values))
         .withColumn("error", F.coalesce(*errors))
         .withColumn("fitted", F.when(F.col("error").isNull(), F.col("fitted")))
     )

@@ -1,6 +1,6 @@
 """Keeping bar tables current: by full rebuild, by upsert, or for a range of days."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from datetime import date, timedelta
 from functools import partial
 from hashlib import sha256
@@ -22,7 +22,6 @@ from wickline.schemas import (
     FINEST_WIDTH_S,
     LIVE_BARS,
 )
-from wickline.scratch import materialize
 from wickline.session import run_together
 from wickline.sources.keyed_tables import KeyedTable
 from wickline.sources.landing import installments
@@ -42,9 +41,12 @@ def rebuild_bar_table(warehouse: Warehouse, width_s: int, symbol: str | None) ->
 
 
 def rebuild_bar_tables(warehouse: Warehouse, symbol: str | None) -> None:
-    """Replace all six bar tables with one scan of the ticks; wider ones come from the finest."""
+    """Replace all six bar tables with one scan of the ticks; wider bars come from narrower ones."""
     finest = rebuild_bar_table(warehouse, FINEST_WIDTH_S, symbol).read()
-    _replace_widened(warehouse, finest, COARSE_WIDTHS_S, ["ticks"] if symbol is None else [])
+    if symbol is None:
+        _widen_in_turn(warehouse, finest, "ticks")
+    else:
+        _widen_together(warehouse, finest, COARSE_WIDTHS_S)
 
 
 def refresh_bar_tables(warehouse: Warehouse, symbol: str) -> None:
@@ -60,20 +62,28 @@ def refresh_bar_tables(warehouse: Warehouse, symbol: str) -> None:
     fresh = ticks.read() if absorbed is None else ticks.read_since(absorbed)
     bars = live_bars(of_symbol(fresh, symbol), FINEST_WIDTH_S)
     live.replace(merge_live_bars(live.read().unionByName(bars)), f"ticks.{version}")
-    _replace_widened(warehouse, live.read(), BAR_TABLES)
+    _widen_together(warehouse, live.read(), BAR_TABLES)
 
 
 def roll_up_archive(archive: DataFrame, warehouse: Warehouse) -> None:
     """Replace the five wider tables from five-minute bars; ``bars`` counts the labels in each."""
-    finest = materialize(one_bar_per_key(archive)).withColumn("bars", F.lit(1))
-    _replace_widened(warehouse, finest, COARSE_WIDTHS_S, ["bars"])
+    _widen_in_turn(warehouse, one_bar_per_key(archive).withColumn("bars", F.lit(1)), "bars")
 
 
-def _replace_widened(
-    warehouse: Warehouse, finest: DataFrame, widths_s: Iterable[int], sums: Sequence[str] = ()
-) -> None:
+def _widen_in_turn(warehouse: Warehouse, finest: DataFrame, count: str) -> None:
+    """For many symbols: each table is made from the one before it, which reads the fewest rows."""
+    narrower = finest
+    for width_s in COARSE_WIDTHS_S:
+        table = warehouse.bars[width_s]
+        table.replace(widen(narrower, width_s, [count]))
+        narrower = table.read()
+
+
+def _widen_together(warehouse: Warehouse, finest: DataFrame, widths_s: Iterable[int]) -> None:
+    """For one symbol: the tables are small, so writing them at once takes the least time."""
+
     def replace(width_s: int) -> None:
-        warehouse.bars[width_s].replace(widen(finest, width_s, sums))
+        warehouse.bars[width_s].replace(widen(finest, width_s))
 
     run_together(warehouse.spark, *(partial(replace, width_s) for width_s in widths_s))
 

@@ -11,9 +11,17 @@ from pyspark.sql import SparkSession
 TUNING = {
     # The default INT96 has no min/max statistics, so time filters could skip no row group.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Ticks and JSON compress so well that even a few megabytes are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
     # A small batch can still touch many days; let several tasks write their files.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # A cycle has more generated classes than the default keeps, and runs them again and again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state grows with the symbols, so it is kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",

@@ -1,17 +1,18 @@
 """Tables that are upserted by key.
 
 Late ticks fall into nearly every day of the history, so rewriting the days that a batch touches
-would rewrite the whole table, batch after batch. Upserted rows therefore go to a small ``recent``
-table, where they hide the rows of the same key in the large ``settled`` one. They are moved over
-once there are enough of them to be worth a rewrite.
+would rewrite the whole table, batch after batch. Upserts are therefore merged by key into a small
+``recent`` table, and meet the rows of the large ``settled`` one when they are read. They are moved
+over once there are enough of them to be worth a rewrite.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from wickline.operators.joins import broadcast_if_small, union_all
+from wickline.operators.joins import broadcast_if_small
 from wickline.sources.tables import Table
 
 # Recent rows are settled when they exceed both this number and this share of the settled rows.
@@ -21,7 +22,10 @@ SETTLE_SHARE = 0.1
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """``merge`` reduces stored and new rows of one ``key`` to those to keep. No key is null."""
+    """A table whose ``merge`` reduces the rows of each ``key`` to those to keep.
+
+    Merging in steps must give the same rows as merging at once. No key may be null.
+    """
 
     settled: Table
     recent: Table
@@ -30,38 +34,31 @@ class KeyedTable:
 
     def read(self) -> DataFrame:
         """The current rows."""
-        recent = self.recent.read()
         if not self.settled.version:
-            return recent
-        changed = broadcast_if_small(recent.select(*self.key))
-        return recent.unionByName(self.settled.read().join(changed, list(self.key), "left_anti"))
+            return self._unsettled()
+        return self._apply(self._unsettled(), self.settled.read())
 
     def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
-        """Merge ``changes`` with the stored rows of their keys, in one all-or-nothing write."""
-        if tag and self.recent.has(tag):
-            return
-        recent = self.recent.read()
-        parts = [recent, changes]
-        if self.settled.version:
-            touched = changes.select(*self.key)
-            parts.append(
-                self.settled.read(self.settled.partitions_of(touched))
-                .join(broadcast_if_small(touched), list(self.key), "left_semi")
-                .join(recent, list(self.key), "left_anti")
-            )
-        self.recent.replace(self.merge(union_all(parts)), tag)
-        waiting = self.recent.read().count()
+        """Merge ``changes`` into the rows of their keys, in one all-or-nothing write."""
+        self.recent.replace(self.merge(self._unsettled().unionByName(changes)), tag)
+        waiting = self._unsettled().count()
         if waiting > SETTLE_ROWS and waiting > SETTLE_SHARE * self.settled.read().count():
             self.settle()
 
     def settle(self) -> None:
-        """Move the recent rows into their partitions.
+        """Move the recent rows into their partitions, in one write whose tag retires them."""
+        changes = self._unsettled()
+        partitions = self.settled.partitions_of(changes)
+        rows = self._apply(changes, self.settled.read(partitions))
+        self.settled.replace_partitions(rows, partitions, f"recent.{self.recent.version}")
+
+    def _unsettled(self) -> DataFrame:
+        is_waiting = self.settled.last_step("recent") != self.recent.version
+        return self.recent.read().where(F.lit(is_waiting))
 
-        A stop halfway leaves them in both tables, which reads the same.
-        """
-        recent = self.recent.read()
-        partitions = self.settled.partitions_of(recent)
-        changed = broadcast_if_small(recent.select(*self.key))
-        unchanged = self.settled.read(partitions).join(changed, list(self.key), "left_anti")
-        self.settled.replace_partitions(recent.unionByName(unchanged), partitions)
-        self.recent.replace(recent.where("false"))
+    def _apply(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
+        """Only the stored rows of changed keys go through ``merge``; all others pass by."""
+        key = list(self.key)
+        changed = broadcast_if_small(changes.select(*key))
+        merged = self.merge(changes.unionByName(stored.join(changed, key, "left_semi")))
+        return merged.unionByName(stored.join(changed, key, "left_anti"))
