@@ -1,7 +1,9 @@
 """The command line, from a made-up landing folder to stored tables."""
 
-from tests.support import assert_rows, at, body, write_dataset
-from wickline.cli import main
+import pytest
+
+from tests.support import assert_rows, at, body, frame, write_dataset
+from wickline.cli import APPENDED_TABLES, LIVE_TABLES, main
 from wickline.queries.catalog import all_queries
 from wickline.sources.datasets import dataset_path
 from wickline.sources.warehouse import Warehouse
@@ -19,6 +21,24 @@ def test_a_query_result_is_written(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "out")), [(at("00:00"), "BTC", *[2.0] * 4)])
 
 
+def test_a_query_takes_its_parameters_and_keeps_its_tables(spark, tmp_path):
+    ticks = [("A", 1.0, at("2024-01-01")), ("A", 2.0, at("2024-01-02"))]
+    data_dir, root = write_dataset(tmp_path / "data", ticks=ticks), str(tmp_path / "warehouse")
+    options = ["--data", data_dir, "--before", "2024-01-02", "--root", root]
+    main(["query", "expire_old_ticks", *options])
+    assert_rows(Warehouse(spark, root).ticks.read(), ticks[1:])
+
+
+@pytest.mark.parametrize("job", [*LIVE_TABLES, *APPENDED_TABLES])
+def test_a_followed_feed_can_be_queried(spark, tmp_path, job):
+    landing, root, out = (str(tmp_path / name) for name in ("landing", "warehouse", "out"))
+    deliveries = [(1, at("00:00"), "A", 1.0, at("00:00")), (2, at("00:20"), "A", 2.0, at("00:20"))]
+    frame(spark, "tick_batches", deliveries).write.parquet(landing)
+    main(["follow", job, "--warehouse", root, "--landing", landing, "--checkpoint", str(tmp_path)])
+    main(["sql", f"SELECT DISTINCT symbol FROM {job}", "--warehouse", root, "--out", out])
+    assert_rows(spark.read.parquet(out), [("A",)])
+
+
 def test_the_jobs_share_one_warehouse(spark, tmp_path):
     data_dir = write_dataset(
         tmp_path / "data",

@@ -160,7 +160,7 @@ def test_learned_scales_carry_over_to_held_out_ticks(spark):
     walk = list(random_walk("A", 0.002, 2000, 120, random.Random(9)))
     past, future = walk[:1000], walk[1000:]
     fault = ("A", future[500][1] * 2, future[500][2])
-    scales = anomalies.learn_scales(anomalies.deviations(frame(spark, "ticks", past)))
-    held_out = anomalies.deviations(frame(spark, "ticks", [*future, fault]))
-    suspects = anomalies.score_ticks(held_out, scales).where("score >= 10")
+    scales = anomalies.learn_scales(anomalies.bar_levels(frame(spark, "ticks", past)))
+    held_out = frame(spark, "ticks", [*future, fault])
+    suspects = anomalies.score_ticks(held_out, anomalies.bar_levels(held_out), scales, min_score=10)
     assert_rows(suspects.select("symbol", "price", "created_at"), [fault])

@@ -110,14 +110,17 @@ def test_cycles_go_on_after_compacting_and_leaving_superseded_folders_behind(
     assert len(fields_of(moved, "crypto_rows")) == 2
 
 
-def test_ticks_go_in_by_position_and_refused_ones_are_reported(spark, tmp_path):
+@pytest.mark.parametrize("is_stopped_once", [False, True])
+def test_ticks_go_in_by_position_and_refused_ones_are_reported(spark, tmp_path, is_stopped_once):
     warehouse = Warehouse(spark, str(tmp_path))
     narrow = "symbol string, cost decimal(4,1), created_at timestamp"
     warehouse.ticks.replace(spark.createDataFrame([("OLD", None, None)], narrow))
+    polls = frame(spark, "quote_polls", [(1, at("00:00"), None, body(A=1.5, B=1e9))])
+    if is_stopped_once:
+        with stop_at("refused_ticks"), pytest.raises(Stopped):
+            ingest.ingest_polls(polls, warehouse)
     restarted = reopened(warehouse)
-    ingest.ingest_polls(
-        frame(spark, "quote_polls", [(1, at("00:00"), None, body(A=1.5, B=1e9))]), restarted
-    )
+    ingest.ingest_polls(polls, restarted, once=is_stopped_once)
     stored = restarted.ticks.read().select("symbol", F.col("cost").cast("double"))
     assert_rows(stored, [("OLD", None), ("A", 1.5)])
     assert_rows(restarted.refused_ticks.read(), [("B", 1e9, at("00:00"), "bad cost")])

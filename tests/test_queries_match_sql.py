@@ -20,3 +20,28 @@ STATED = {name: query for name, query in all_queries().items() if stated_sql(que
 def test_query_matches_its_sql(spark, datasets, name, dataset):
     query, data_dir = STATED[name], datasets[dataset]
     assert_same(query(spark, data_dir), run_sql(data_dir, stated_sql(query)), tolerance=1e-9)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "backfill_bar_range",
+        "dedupe_ticks",
+        "hourly_load_then_calculate",
+        "merge_archive_bars",
+        "metric_rollup_hourly",
+        "ohlc_5m",
+        "ohlc_all_widths",
+        "partition_ticks_by_day",
+        "refresh_bars_incremental",
+        "rollup_archive_bars",
+        "run_cycle_resume",
+        "symbol_history",
+        "validate_archive_bars",
+    ],
+)
+def test_a_rerun_in_the_same_warehouse_leaves_the_same_rows(spark, datasets, tmp_path, name):
+    query, data_dir = STATED[name], datasets["rough"]
+    query(spark, data_dir, root=str(tmp_path))
+    again = query(spark, data_dir, root=str(tmp_path))
+    assert_same(again, run_sql(data_dir, stated_sql(query)), tolerance=1e-9)

@@ -1,7 +1,6 @@
 """The command line: one subcommand per job that a scheduler or an operator starts."""
 
 import argparse
-import inspect
 import json
 import time
 from collections.abc import Callable, Sequence
@@ -13,14 +12,26 @@ from pyspark.sql import DataFrame
 from wickline import schemas
 from wickline.functions.clock import HOUR_S, POLL_INTERVAL_S
 from wickline.plans import bar_tables, cycle, hourly, monitor, upkeep
-from wickline.queries.catalog import all_queries
+from wickline.queries.catalog import all_queries, defaults_of, purpose_of
 from wickline.session import build_session
-from wickline.sources.landing import POLL_FORMATS, read_polls, stream_polls
+from wickline.sources.landing import POLL_FORMATS, read_landing, read_polls, stream_polls
 from wickline.sources.quote_service import HttpQuoteService
 from wickline.sources.warehouse import DEFAULT_HOST, Warehouse
-from wickline.streaming import quotes
+from wickline.streaming import quotes, upserts, watermarked
 from wickline.streaming.runner import Run, wait_for
 
+OUT_HELP = "new Parquet folder for the result; without it, a preview"
+LIVE_TABLES = {
+    "feed_bars": upserts.bars,
+    "latest_prices": upserts.latest_prices,
+    "feed_sessions": upserts.feed_sessions,
+    "move_alerts": upserts.move_alerts,
+}
+APPENDED_TABLES = {
+    "closed_bars": watermarked.start_closed_bars,
+    "first_seen_ticks": watermarked.start_dedupe,
+}
+
 
 def _warehouse(args: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), args.warehouse, args.history, args.host)
@@ -36,18 +47,21 @@ def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
 def _list(args: argparse.Namespace) -> None:
     """List the ready-made queries."""
     for name, query in all_queries().items():
-        print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
+        print(f"{name:28}{purpose_of(query)}")
 
 
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a dataset folder."""
-    _deliver(all_queries()[args.name](build_session(), args.data), args)
+    options = {name: getattr(args, name) for name in defaults_of(args.query)}
+    _deliver(args.query(build_session(), args.data, **options), args)
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run Spark SQL over the warehouse's tables."""
+    """Run Spark SQL over the warehouse's standard tables and those that follow a feed."""
     warehouse = _warehouse(args)
-    warehouse.create_views()
+    warehouse.create_views(*APPENDED_TABLES)
+    for name, define in LIVE_TABLES.items():
+        define(warehouse).read().createOrReplaceTempView(name)
     _deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -78,6 +92,17 @@ def _stream(args: argparse.Namespace) -> None:
     wait_for(quotes.start_cycle(polls, warehouse, Run(args.checkpoint, args.every), args.symbol))
 
 
+def _follow(args: argparse.Namespace) -> None:
+    """Keep a table current from a landing folder of delivered ticks."""
+    warehouse, run = _warehouse(args), Run(args.checkpoint, args.every).branch(args.job)
+    deliveries = read_landing(warehouse.spark, args.landing, schemas.DELIVERIES, args.max_files)
+    if args.job in LIVE_TABLES:
+        wait_for(LIVE_TABLES[args.job](warehouse).start(deliveries, run))
+    else:
+        result, set_aside = warehouse.table(args.job), warehouse.table(f"{args.job}_set_aside")
+        wait_for(*APPENDED_TABLES[args.job](deliveries, result, set_aside, run))
+
+
 def _rebuild(args: argparse.Namespace) -> None:
     """Rebuild the six bar tables from the whole tick history."""
     bar_tables.rebuild_bar_tables(_warehouse(args), args.symbol)
@@ -108,6 +133,20 @@ def _compact(args: argparse.Namespace) -> None:
             print(folder)
 
 
+def _add_queries(parser: argparse.ArgumentParser) -> None:
+    """One subcommand per ready-made query, with an option for each of its parameters."""
+    names = parser.add_subparsers(required=True, metavar="name")
+    for name, query in all_queries().items():
+        options = names.add_parser(name, description=purpose_of(query))
+        options.set_defaults(query=query)
+        options.add_argument("--data", required=True, help="dataset folder")
+        options.add_argument("--out", help=OUT_HELP)
+        for option, default in defaults_of(query).items():
+            parse = {int: int, date: date.fromisoformat}.get(type(default), str)
+            hint = "folder to keep the tables in" if option == "root" else f"default: {default}"
+            options.add_argument(f"--{option}", type=parse, default=default, help=hint)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="wickline", description="Quotes to ticks to bars.")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -122,13 +161,11 @@ def _parser() -> argparse.ArgumentParser:
         return options
 
     command(_list, in_warehouse=False)
+    _add_queries(command(_query, in_warehouse=False))
 
-    query, sql = command(_query, in_warehouse=False), command(_sql)
-    query.add_argument("name", choices=list(all_queries()), metavar="name")
-    query.add_argument("--data", required=True, help="dataset folder")
+    sql = command(_sql)
     sql.add_argument("statement")
-    for options in (query, sql):
-        options.add_argument("--out", help="new Parquet folder for the result; else a preview")
+    sql.add_argument("--out", help=OUT_HELP)
 
     poll = command(_poll, in_warehouse=False)
     poll.add_argument("--url", required=True, help="address of the quote service")
@@ -136,16 +173,18 @@ def _parser() -> argparse.ArgumentParser:
     poll.add_argument("--watchlist", required=True, help="Parquet table of asset ids")
     poll.add_argument("--every", type=int, default=POLL_INTERVAL_S, help="seconds between polls")
 
-    init, batch, stream = command(_init), command(_cycle), command(_stream)
-    stream.add_argument("--every", type=int, help="seconds between batches; else catch up and end")
-    stream.add_argument("--max-files", type=int, help="most landed files in one batch")
+    init, batch, stream, follow = map(command, (_init, _cycle, _stream, _follow))
+    follow.add_argument("job", choices=[*LIVE_TABLES, *APPENDED_TABLES])
+    for options in (stream, follow):
+        options.add_argument("--every", type=int, help="seconds between batches; else run once")
+        options.add_argument("--max-files", type=int, help="most landed files in one batch")
     for options in (init, batch, stream):
         options.add_argument("--symbol", default=schemas.BASE_SYMBOL, help="symbol of the bars")
-    for options in (poll, batch, stream):
-        options.add_argument("--landing", required=True, help="folder of landed polls")
+    for options in (poll, batch, stream, follow):
+        options.add_argument("--landing", required=True, help="folder of landed files")
     for options in (batch, stream):
         options.add_argument("--format", choices=POLL_FORMATS, default="parquet")
-    for options in (poll, stream):
+    for options in (poll, stream, follow):
         options.add_argument("--checkpoint", required=True, help="shared folder for progress")
 
     command(_rebuild).add_argument("--symbol", help="symbol of the bars; without it, all symbols")

@@ -3,10 +3,11 @@
 A tick is compared with the level around it: the median of the median prices of its own bar and the
 bars beside it, which neither a spike nor a whole bad bar can move. How far ticks normally stray
 from that level differs a thousandfold between a pegged symbol and a wild one, so it is learned per
-symbol. All statistics are mergeable summaries; no symbol's ticks ever meet in one task.
+symbol. Learning needs only a small summary of each bar; the ticks themselves are looked at again
+only in the few bars whose high or low is suspect. All ticks must be usable.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import HOUR_S, bar_label
@@ -15,52 +16,87 @@ from wickline.operators.joins import attach
 from wickline.schemas import BAR_KEY
 from wickline.scratch import materialize
 
+WIDTH_S = HOUR_S
 NEIGHBOUR_BARS = 2
+# The prices at these quantiles each stand for a fifth of a bar's ticks.
+QUANTILES = [0.1, 0.3, 0.5, 0.7, 0.9]
 QUANTILE_ACCURACY = 200
 # A symbol's scale is the distance that this share of its ticks stay within.
 USUAL_SHARE = 0.8
+# Scales are learned to within about five percent.
+HISTOGRAM_STEP = 0.05
 # No price is taken to be steadier than this, however well it is pegged.
 SMALLEST_SCALE = 0.0005
 # The market's usual scale counts like this many ticks of the symbol's own.
 MARKET_WEIGHT = 20
 
 
-def deviations(ticks: DataFrame, width_s: int = HOUR_S) -> DataFrame:
-    """Add to usable ticks the ``expected`` price and the log ``deviation`` from it."""
-    labelled = ticks.withColumn("timestamp", bar_label("created_at", width_s))
+def _labelled(ticks: DataFrame) -> DataFrame:
+    return ticks.withColumn("timestamp", bar_label("created_at", WIDTH_S))
+
+
+def _distance(price: str) -> Column:
+    return F.abs(F.log(price) - F.log("expected"))
+
+
+def bar_levels(ticks: DataFrame) -> DataFrame:
+    """Per bar: its ``ticks``, ``low``, ``high``, ``typical`` prices and the ``expected`` one."""
     nearby = symbol_timeline().rowsBetween(-NEIGHBOUR_BARS, NEIGHBOUR_BARS)
-    levels = (
-        labelled.groupBy(*BAR_KEY)
-        .agg(F.percentile_approx("price", 0.5, QUANTILE_ACCURACY).alias("middle"))
-        .withColumn("middles", F.sort_array(F.collect_list("middle").over(nearby)))
-        .select(*BAR_KEY, F.expr("middles[size(middles) div 2]").alias("expected"))
+    middle = F.col("typical")[QUANTILES.index(0.5)]
+    return (
+        _labelled(ticks)
+        .groupBy(*BAR_KEY)
+        .agg(
+            F.count("*").alias("ticks"),
+            F.min("price").alias("low"),
+            F.max("price").alias("high"),
+            F.percentile_approx("price", QUANTILES, QUANTILE_ACCURACY).alias("typical"),
+        )
+        .withColumn("middles", F.sort_array(F.collect_list(middle).over(nearby)))
+        .withColumn("expected", F.expr("middles[size(middles) div 2]"))
+        .drop("middles")
     )
-    deviation = F.log("price") - F.log("expected")
-    return attach(labelled, levels, BAR_KEY).withColumn("deviation", deviation).drop("timestamp")
 
 
-def learn_scales(deviating: DataFrame) -> DataFrame:
-    """Each symbol's normal ``scale`` of deviation. Rarely seen symbols lean on the market's."""
-    usual = F.percentile_approx(F.abs("deviation"), USUAL_SHARE, QUANTILE_ACCURACY)
-    log_scale = F.log(F.greatest(usual, F.lit(SMALLEST_SCALE))).alias("own")
-    own = materialize(deviating.groupBy("symbol").agg(F.count("*").alias("ticks"), log_scale))
+def learn_scales(levels: DataFrame) -> DataFrame:
+    """Each symbol's normal ``scale`` of distance. Rarely seen symbols lean on the market's.
+
+    It is read from a histogram of log distances, which has a few hundred cells at most.
+    """
+    log_distance = F.log(F.greatest(_distance("price"), F.lit(SMALLEST_SCALE)))
+    cell = F.ceil(log_distance / HISTOGRAM_STEP) * HISTOGRAM_STEP
+    of_symbol = Window.partitionBy("symbol")
+    share = F.sum("ticks").over(of_symbol.orderBy("cell")) / F.sum("ticks").over(of_symbol)
+    usual = F.min(F.when(F.col("share") >= USUAL_SHARE, F.col("cell")))
+    own = materialize(
+        levels.withColumn("price", F.explode("typical"))
+        .groupBy("symbol", cell.alias("cell"))
+        .agg(F.sum("ticks").alias("ticks"))
+        .withColumn("share", share)
+        .groupBy("symbol")
+        .agg((F.sum("ticks") / len(QUANTILES)).alias("ticks"), usual.alias("own"))
+    )
     market = own.select(F.percentile_approx("own", 0.5)).scalar()
     trust = F.col("ticks") / (F.col("ticks") + MARKET_WEIGHT)
     return own.select("symbol", F.exp(trust * F.col("own") + (1 - trust) * market).alias("scale"))
 
 
-def score_ticks(deviating: DataFrame, scales: DataFrame) -> DataFrame:
-    """Add ``score``: a tick's deviation in units of its symbol's scale; null for a new symbol."""
-    scaled = attach(deviating, scales, ["symbol"], "left")
-    return scaled.withColumn("score", F.abs("deviation") / F.col("scale"))
-
-
-def suspect_ticks(ticks: DataFrame, min_score: float = 10.0) -> DataFrame:
-    """Learn from ``ticks`` and return those of them that score at least ``min_score``."""
-    deviating = deviations(ticks)
+def score_ticks(
+    ticks: DataFrame, levels: DataFrame, scales: DataFrame, min_score: float
+) -> DataFrame:
+    """The distinct ticks whose ``score``, their distance in scales, is at least ``min_score``."""
+    worst_score = F.greatest(_distance("low"), _distance("high")) / F.col("scale")
+    suspect_bars = levels.join(scales, "symbol").where(worst_score >= min_score)
     return (
-        score_ticks(deviating, learn_scales(deviating))
+        attach(_labelled(ticks), suspect_bars.select(*BAR_KEY, "expected", "scale"), BAR_KEY)
+        .withColumn("score", _distance("price") / F.col("scale"))
         .where(F.col("score") >= min_score)
         .groupBy("symbol", "created_at", "price", "expected", "scale", "score")
         .agg(F.count("*").alias("copies"))
     )
+
+
+def suspect_ticks(ticks: DataFrame, min_score: float = 10.0) -> DataFrame:
+    """Learn from ``ticks`` and return those of them that score at least ``min_score``."""
+    levels = materialize(bar_levels(ticks))
+    return score_ticks(ticks, levels, learn_scales(levels), min_score)

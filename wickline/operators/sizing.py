@@ -8,6 +8,8 @@ from wickline.schemas import BAR_TABLES, FINEST_WIDTH_S
 
 # 2^14 registers: about 0.8% standard error in at most 16 KB.
 SKETCH_BITS = 14
+# The tasks' sketches are first merged in this many groups, so that no task has to merge them all.
+SKETCH_GROUPS = 1000
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 1000
 
@@ -65,7 +67,12 @@ def bar_counts(ticks: DataFrame) -> DataFrame:
 def estimated_bar_counts(ticks: DataFrame) -> DataFrame:
     """About how many bars each width has, from one pass that shuffles six sketches per task."""
     labels = {name: bar_label("created_at", width_s) for width_s, name in BAR_TABLES.items()}
-    sketches = ticks.agg(*(_sketch("symbol", label).alias(name) for name, label in labels.items()))
+    sketches = (
+        ticks.withColumn("group", F.spark_partition_id() % SKETCH_GROUPS)
+        .groupBy("group")
+        .agg(*(_sketch("symbol", label).alias(name) for name, label in labels.items()))
+        .agg(*(F.hll_union_agg(name).alias(name) for name in labels))
+    )
     estimates = {width_s: F.hll_sketch_estimate(name) for width_s, name in BAR_TABLES.items()}
     return sketches.select(_per_width(estimates, "bars"))
 

@@ -7,7 +7,6 @@ from wickline.operators.positional import fit_columns, fit_text_cells
 from wickline.operators.ticks import unseen_ticks
 from wickline.schemas import TICK_COLUMNS
 from wickline.scratch import materialize
-from wickline.session import run_together
 from wickline.sources.tables import Table
 
 
@@ -26,18 +25,16 @@ def insert_text_rows(
     rows: DataFrame, target: Table, refused: Table, tag: str | None = None
 ) -> DataFrame:
     """Append the text arrays ``cells``; returns each row with ``fitted`` values or an ``error``."""
-    judged = fit_text_cells(rows, target.schema)
+    judged = materialize(fit_text_cells(rows, target.schema))
     _store(judged, target, refused, tag)
     return judged
 
 
 def _store(judged: DataFrame, target: Table, refused: Table, tag: str | None) -> None:
+    """The target comes last, so that its tag says the whole insert is done."""
     is_taken = F.col("error").isNull()
-    run_together(
-        target.spark,
-        lambda: target.append(judged.where(is_taken).select("fitted.*"), tag),
-        lambda: refused.append(judged.where(~is_taken).drop("fitted"), tag),
-    )
+    refused.append(judged.where(~is_taken).drop("fitted"), tag)
+    target.append(judged.where(is_taken).select("fitted.*"), tag)
 
 
 def insert_unseen(deliveries: DataFrame, ticks: Table) -> DataFrame:

@@ -4,7 +4,7 @@ import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.line_protocol import point_line
@@ -31,14 +31,14 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 def publish_row_counts(warehouse: Warehouse, tag: str | None = None) -> DataFrame:
     """Append one point with the seven row counts; returns it as stored, a column per table.
 
-    The tables are counted in one job that reads no column.
+    The tables are counted side by side, without reading any column.
     """
     tag = f"counts-{tag}" if tag else new_tag("counts")
-    tables = warehouse.monitored
-    rows = union_all(t.read().select(F.lit(name).alias("source")) for name, t in tables.items())
-    counts = {name: F.count_if(F.col("source") == name) for name in tables}
-    point = as_points(rows, COUNTS_MEASUREMENT, warehouse.host, counts, F.current_timestamp())
-    warehouse.points.append(point, tag)
+    counts = {
+        name: table.read().select(F.count("*")).scalar()
+        for name, table in warehouse.monitored.items()
+    }
+    _publish_now(warehouse, COUNTS_MEASUREMENT, counts, tag)
     fields = (F.col("fields")[name].alias(name) for name in counts)
     return warehouse.points.read_tagged(tag).select("measurement", *fields)
 
@@ -48,10 +48,16 @@ def timed(warehouse: Warehouse) -> Iterator[None]:
     """Publish how many milliseconds the block took, if it succeeds."""
     started = time.monotonic()
     yield
-    fields = {"elapsed_time": F.lit(int(1000 * (time.monotonic() - started)))}
-    run = warehouse.spark.range(1).coalesce(1)
-    point = as_points(run, RUN_TIME_MEASUREMENT, warehouse.host, fields, F.current_timestamp())
-    warehouse.points.append(point)
+    elapsed_ms = int(1000 * (time.monotonic() - started))
+    _publish_now(warehouse, RUN_TIME_MEASUREMENT, {"elapsed_time": F.lit(elapsed_ms)})
+
+
+def _publish_now(
+    warehouse: Warehouse, measurement: str, fields: dict[str, Column], tag: str | None = None
+) -> None:
+    one_row = warehouse.spark.range(1, numPartitions=1)
+    point = as_points(one_row, measurement, warehouse.host, fields, F.current_timestamp())
+    warehouse.points.append(point, tag)
 
 
 def append_points(points: DataFrame, warehouse: Warehouse, tag: str | None = None) -> None:

@@ -1,8 +1,8 @@
 """Ready-made jobs: functions of ``(spark, data_dir)`` that return a DataFrame.
 
-``data_dir`` is a dataset folder (see ``wickline.sources.datasets``) and is only read. A job that
-stores tables does so in a fresh warehouse under ``spark.checkpoint.dir``; to keep tables in a place
-of your own, call ``wickline.plans`` or ``wickline.streaming`` with your ``Warehouse``.
+``data_dir`` is a dataset folder (see ``wickline.sources.datasets``) and is only read. A batch job
+that stores tables keeps them in the warehouse ``root``, where a later run finds them. Without a
+``root`` it gets a fresh warehouse under ``spark.checkpoint.dir``.
 
 Beside each module, ``<module>_sql`` states the same results in plain DuckDB SQL, for the tests.
 """

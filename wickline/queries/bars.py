@@ -8,16 +8,12 @@ from wickline.functions.clock import DAY_S, HOUR_S
 from wickline.operators import bars
 from wickline.operators.ticks import keyed
 from wickline.plans import bar_tables
-from wickline.queries.inputs import (
-    empty_warehouse,
-    keyed_ticks,
-    usable_ticks,
-    warehouse_with_history,
-)
+from wickline.queries.inputs import keyed_ticks, usable_ticks, warehouse_at, warehouse_with_history
 from wickline.schemas import (
     BAR_COLUMNS,
     BASE_SYMBOL,
     COARSE_WIDTHS_S,
+    COUNTED_BARS,
     COUNTED_BAR_COLUMNS,
     FINEST_WIDTH_S,
     TICK_COLUMNS,
@@ -26,57 +22,71 @@ from wickline.sources.datasets import dataset_path, read_dataset
 from wickline.sources.warehouse import by_day
 
 
-def _rebuilt(spark: SparkSession, data_dir: str, width_s: int, symbol: str) -> DataFrame:
-    table = bar_tables.rebuild_bar_table(warehouse_with_history(spark, data_dir), width_s, symbol)
-    return bars.newest_first(table.read())
+def _rebuilt(
+    spark: SparkSession, data_dir: str, width_s: int, symbol: str, root: str | None
+) -> DataFrame:
+    warehouse = warehouse_with_history(spark, data_dir, root)
+    return bars.newest_first(bar_tables.rebuild_bar_table(warehouse, width_s, symbol).read())
 
 
-def ohlc_5m(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
+def ohlc_5m(
+    spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL, root: str | None = None
+) -> DataFrame:
     """Replace the table of one symbol's five-minute bars, and deliver it newest first."""
-    return _rebuilt(spark, data_dir, 300, symbol)
+    return _rebuilt(spark, data_dir, 300, symbol, root)
 
 
-def ohlc_15m(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
+def ohlc_15m(
+    spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL, root: str | None = None
+) -> DataFrame:
     """Replace the table of one symbol's fifteen-minute bars, and deliver it newest first."""
-    return _rebuilt(spark, data_dir, 900, symbol)
+    return _rebuilt(spark, data_dir, 900, symbol, root)
 
 
-def ohlc_30m(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
+def ohlc_30m(
+    spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL, root: str | None = None
+) -> DataFrame:
     """Replace the table of one symbol's thirty-minute bars, and deliver it newest first."""
-    return _rebuilt(spark, data_dir, 1800, symbol)
+    return _rebuilt(spark, data_dir, 1800, symbol, root)
 
 
-def ohlc_1h(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
+def ohlc_1h(
+    spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL, root: str | None = None
+) -> DataFrame:
     """Replace the table of one symbol's hourly bars, and deliver it newest first."""
-    return _rebuilt(spark, data_dir, HOUR_S, symbol)
+    return _rebuilt(spark, data_dir, HOUR_S, symbol, root)
 
 
-def ohlc_4h(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
+def ohlc_4h(
+    spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL, root: str | None = None
+) -> DataFrame:
     """Replace the table of one symbol's four-hour bars, and deliver it newest first."""
-    return _rebuilt(spark, data_dir, 4 * HOUR_S, symbol)
+    return _rebuilt(spark, data_dir, 4 * HOUR_S, symbol, root)
 
 
-def ohlc_1d(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
+def ohlc_1d(
+    spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL, root: str | None = None
+) -> DataFrame:
     """Replace the table of one symbol's daily bars, and deliver it newest first."""
-    return _rebuilt(spark, data_dir, DAY_S, symbol)
+    return _rebuilt(spark, data_dir, DAY_S, symbol, root)
 
 
-def ohlc_5m_all_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def ohlc_5m_all_symbols(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace the five-minute table with the bars of every symbol and their tick counts."""
-    warehouse = warehouse_with_history(spark, data_dir)
+    warehouse = warehouse_with_history(spark, data_dir, root)
     return bar_tables.rebuild_bar_table(warehouse, FINEST_WIDTH_S, symbol=None).read()
 
 
-def ohlc_all_widths(spark: SparkSession, data_dir: str) -> DataFrame:
+def ohlc_all_widths(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Replace all six bar tables, for every symbol, from a single scan of the ticks."""
-    warehouse = warehouse_with_history(spark, data_dir)
+    warehouse = warehouse_with_history(spark, data_dir, root)
     bar_tables.rebuild_bar_tables(warehouse, symbol=None)
     return bar_tables.read_bar_tables(warehouse)
 
 
-def rollup_archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def rollup_archive_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the five wider bar tables from archived five-minute bars whose ticks are gone."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark, root)
     bar_tables.roll_up_archive(read_dataset(spark, data_dir, "archive_bars"), warehouse)
     return bar_tables.read_bar_tables(warehouse, COARSE_WIDTHS_S)
 
@@ -109,9 +119,11 @@ def filled_hourly_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.fill_gaps(bars.ohlc(usable_ticks(spark, data_dir), HOUR_S), HOUR_S, DAY_S)
 
 
-def refresh_bars_incremental(spark: SparkSession, data_dir: str, steps: int = 3) -> DataFrame:
+def refresh_bars_incremental(
+    spark: SparkSession, data_dir: str, steps: int = 3, root: str | None = None
+) -> DataFrame:
     """Store five-minute bars, then upsert the deliveries in steps; equal to a full rebuild."""
-    table = bar_tables.live_bar_table(empty_warehouse(spark), "bars_5m")
+    table = bar_tables.live_bar_table(warehouse_at(spark, root), "bars_5m")
     history = read_dataset(spark, data_dir, "ticks")
     deliveries = read_dataset(spark, data_dir, "tick_batches")
     bar_tables.upsert_deliveries(table, history, deliveries, FINEST_WIDTH_S, steps)
@@ -129,20 +141,23 @@ def backfill_bar_range(
     data_dir: str,
     first: date = date(2024, 3, 1),
     stop: date = date(2024, 3, 8),
+    root: str | None = None,
 ) -> DataFrame:
     """Store thirty-minute bars, then rebuild one range of days with the late deliveries in."""
     width_s = 1800
     ticks = keyed_ticks(spark, data_dir)
-    table = empty_warehouse(spark).table("bars_30m", partitioning=by_day("timestamp"))
-    table.replace(bars.ohlc(ticks, width_s).select(*COUNTED_BAR_COLUMNS))
+    warehouse = warehouse_at(spark, root)
+    table = warehouse.table("bars_30m", COUNTED_BARS, partitioning=by_day("timestamp"))
+    if not table.version:
+        table.replace(bars.ohlc(ticks, width_s).select(*COUNTED_BAR_COLUMNS))
     delivered = read_dataset(spark, data_dir, "tick_batches").select(*TICK_COLUMNS)
     bar_tables.backfill_days(table, ticks.unionByName(delivered), width_s, first, stop)
     return table.read()
 
 
-def merge_archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_archive_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One five-minute history from the archive and the ticks; a bar made from ticks wins."""
     archive = dataset_path(data_dir, "archive_bars")
-    table = empty_warehouse(spark).table("merged_bars", history=archive)
+    table = warehouse_at(spark, root).table("merged_bars", history=archive)
     bar_tables.merge_fresh_bars(table, read_dataset(spark, data_dir, "ticks"))
     return table.read()

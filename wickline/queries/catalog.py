@@ -18,3 +18,14 @@ def all_queries() -> dict[str, Query]:
         for name, member in vars(module).items()
         if inspect.isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }
+
+
+def purpose_of(query: Query) -> str:
+    """What a query is for, in one line."""
+    return inspect.getdoc(query).splitlines()[0]
+
+
+def defaults_of(query: Query) -> dict[str, object]:
+    """The optional parameters of a query, with their default values."""
+    parameters = inspect.signature(query).parameters.values()
+    return {p.name: p.default for p in parameters if p.default is not p.empty}

@@ -9,35 +9,40 @@ from wickline.plans.ingest import ingest_polls
 from wickline.plans.monitor import inventory
 from wickline.queries.inputs import landed_polls, warehouse_with_history
 from wickline.schemas import BASE_SYMBOL
-from wickline.sources.datasets import dataset_path, read_dataset
-from wickline.sources.warehouse import Warehouse
+from wickline.sources.datasets import read_dataset
 
 
-def run_cycle(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
+def run_cycle(
+    spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL, root: str | None = None
+) -> DataFrame:
     """Ingest the landed polls, replace the six bar tables, and publish the row counts."""
     polls = landed_polls(spark, data_dir)
-    return cycle.run_cycle(polls, warehouse_with_history(spark, data_dir), symbol)
+    return cycle.run_cycle(polls, warehouse_with_history(spark, data_dir, root), symbol)
 
 
-def run_cycle_resume(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
+def run_cycle_resume(
+    spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL, root: str | None = None
+) -> DataFrame:
     """Stop the cycle after its append, start it again, and list the tables: no poll is in twice."""
     polls = landed_polls(spark, data_dir)
-    stopped = warehouse_with_history(spark, data_dir)
+    stopped = warehouse_with_history(spark, data_dir, root)
     ingest_polls(polls, stopped, once=True)
-    restarted = Warehouse(spark, stopped.root, history=dataset_path(data_dir, "ticks"))
+    restarted = warehouse_with_history(spark, data_dir, stopped.root)
     cycle.run_cycle(polls, restarted, symbol, once=True)
     return inventory(restarted)
 
 
-def hourly_init_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_init_run(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Make a warehouse ready on a fresh cluster, publish the run time, and list its tables."""
-    return hourly.initialize(warehouse_with_history(spark, data_dir))
+    return hourly.initialize(warehouse_with_history(spark, data_dir, root))
 
 
-def hourly_load_then_calculate(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_load_then_calculate(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Load the deliveries into the tick table, then compute each symbol's daily figures."""
     deliveries = read_dataset(spark, data_dir, "tick_batches")
     last_hour = F.unix_seconds(floor_time(F.max("received_at"), HOUR_S))
     until_s = (deliveries.select(last_hour).first()[0] or 0) + HOUR_S
-    warehouse = warehouse_with_history(spark, data_dir)
+    warehouse = warehouse_with_history(spark, data_dir, root)
     return hourly.load_then_calculate(deliveries, warehouse, until_s).read()

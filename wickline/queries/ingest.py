@@ -5,28 +5,30 @@ from pyspark.sql import functions as F
 
 from wickline.operators import quotes
 from wickline.plans import ingest, inserts
-from wickline.queries.inputs import empty_warehouse, landed_polls, warehouse_with_history
+from wickline.queries.inputs import landed_polls, warehouse_at, warehouse_with_history
 from wickline.schemas import INGEST_MEASUREMENT
 from wickline.scratch import materialize
 from wickline.sources.datasets import read_dataset
 
 
-def ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the ticks of the landed polls, all or nothing per poll, and return the tick table."""
-    return ingest.ingest_polls(landed_polls(spark, data_dir), empty_warehouse(spark))
+def ingest_quotes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append the ticks of the landed polls, all or nothing per poll, and return them."""
+    return ingest.ingest_polls(landed_polls(spark, data_dir), warehouse_at(spark, root))
 
 
-def ingest_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_with_quarantine(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Append every valid record, and quarantine bad records and unreadable polls with a reason."""
     polls = landed_polls(spark, data_dir)
-    return ingest.ingest_records(polls, empty_warehouse(spark)).drop("raw")
+    return ingest.ingest_records(polls, warehouse_at(spark, root)).drop("raw")
 
 
-def ingest_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_watchlist(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append only the quotes of the assets on the watchlist."""
     polls = landed_polls(spark, data_dir)
     watchlist = read_dataset(spark, data_dir, "watchlist")
-    return ingest.ingest_followed(polls, watchlist, empty_warehouse(spark))
+    return ingest.ingest_followed(polls, watchlist, warehouse_at(spark, root))
 
 
 def ingest_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,23 +36,25 @@ def ingest_all_currencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return quotes.ticks_in_all_currencies(landed_polls(spark, data_dir))
 
 
-def ingest_row_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_row_points(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Publish how many rows each good poll brings, as a metric point per poll."""
     polls = landed_polls(spark, data_dir)
     sizes = materialize(quotes.poll_sizes(quotes.parse_polls(polls)))
-    ingest.publish_poll_sizes(sizes, empty_warehouse(spark))
+    ingest.publish_poll_sizes(sizes, warehouse_at(spark, root))
     return sizes.select("poll_id", F.lit(INGEST_MEASUREMENT).alias("measurement"), "rows", "time")
 
 
-def append_rows_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_rows_by_position(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Insert text rows by the tick table's schema, with an error per row that it cannot take."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark, root)
     rows = read_dataset(spark, data_dir, "pending_rows")
     judged = inserts.insert_text_rows(rows, warehouse.ticks, warehouse.table("refused_rows"))
     return judged.select("request_id", "row_no", "fitted.*", "error")
 
 
-def append_new_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_new_ticks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Insert the delivered ticks that the history does not hold yet, and return them."""
     deliveries = read_dataset(spark, data_dir, "tick_batches")
-    return inserts.insert_unseen(deliveries, warehouse_with_history(spark, data_dir).ticks)
+    return inserts.insert_unseen(deliveries, warehouse_with_history(spark, data_dir, root).ticks)

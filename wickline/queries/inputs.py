@@ -8,14 +8,14 @@ from wickline.sources.datasets import dataset_path, read_dataset
 from wickline.sources.warehouse import Warehouse
 
 
-def empty_warehouse(spark: SparkSession, **options) -> Warehouse:
-    """A new warehouse in shared scratch space."""
-    return Warehouse(spark, scratch_folder(spark, "warehouse"), **options)
+def warehouse_at(spark: SparkSession, root: str | None = None, **options) -> Warehouse:
+    """The warehouse at ``root``; without one, a new warehouse in shared scratch space."""
+    return Warehouse(spark, root or scratch_folder(spark, "warehouse"), **options)
 
 
-def warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
-    """A new warehouse whose tick table starts as the dataset's ticks, without copying them."""
-    return empty_warehouse(spark, history=dataset_path(data_dir, "ticks"))
+def warehouse_with_history(spark: SparkSession, data_dir: str, root: str | None) -> Warehouse:
+    """A warehouse whose tick table starts as the dataset's ticks, without copying them."""
+    return warehouse_at(spark, root, history=dataset_path(data_dir, "ticks"))
 
 
 def keyed_ticks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,15 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from wickline.operators import metrics, sizing
 from wickline.plans import monitor
 from wickline.plans.bar_tables import rebuild_bar_tables
-from wickline.queries.inputs import empty_warehouse, keyed_ticks, warehouse_with_history
+from wickline.queries.inputs import keyed_ticks, warehouse_at, warehouse_with_history
 from wickline.schemas import BASE_SYMBOL
 from wickline.scratch import scratch_folder
 from wickline.sources.datasets import read_dataset
 
 
-def row_count_monitor(spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL) -> DataFrame:
+def row_count_monitor(
+    spark: SparkSession, data_dir: str, symbol: str = BASE_SYMBOL, root: str | None = None
+) -> DataFrame:
     """Count the tick table and the six bar tables, and publish the counts as one point."""
-    warehouse = warehouse_with_history(spark, data_dir)
+    warehouse = warehouse_with_history(spark, data_dir, root)
     rebuild_bar_tables(warehouse, symbol)
     return monitor.publish_row_counts(warehouse)
 
@@ -28,24 +30,24 @@ def approx_bar_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sizing.estimated_bar_counts(keyed_ticks(spark, data_dir))
 
 
-def approx_active_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_active_symbols(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store a small sketch per day, and estimate from them the symbols of each day and week."""
-    table = empty_warehouse(spark).table("symbol_sketches")
+    table = warehouse_at(spark, root).table("symbol_sketches")
     table.replace(sizing.daily_symbol_sketches(keyed_ticks(spark, data_dir)))
     return sizing.active_symbols(table.read())
 
 
-def append_metric_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def append_metric_points(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Append points of any measurement to the metric table, and read them back field by field."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark, root)
     monitor.append_points(read_dataset(spark, data_dir, "metric_points"), warehouse)
     tag_set = metrics.tag_set().alias("tag_set")
     return metrics.readings(warehouse.points.read(), "measurement", tag_set, "time")
 
 
-def metric_rollup_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+def metric_rollup_hourly(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one row per metric series and hour, for dashboards and retention."""
-    table = empty_warehouse(spark).table("metrics_hourly")
+    table = warehouse_at(spark, root).table("metrics_hourly")
     table.replace(metrics.hourly_rollup(read_dataset(spark, data_dir, "metric_points")))
     return table.read()
 

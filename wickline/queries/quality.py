@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.operators import anomalies, feed_quality, identity, poll_quality, quotes
-from wickline.queries.inputs import empty_warehouse, keyed_ticks, landed_polls, usable_ticks
+from wickline.queries.inputs import keyed_ticks, landed_polls, usable_ticks, warehouse_at
 from wickline.sources.datasets import read_dataset
 
 
@@ -52,9 +52,9 @@ def quote_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return poll_quality.field_profile(read_dataset(spark, data_dir, "quote_polls"))
 
 
-def symbol_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_history(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store which symbol each asset id had from when to when."""
-    table = empty_warehouse(spark).table("symbol_history")
+    table = warehouse_at(spark, root).table("symbol_history")
     table.replace(identity.symbol_versions(landed_polls(spark, data_dir)))
     return table.read()
 

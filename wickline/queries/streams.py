@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.plans.bar_tables import read_bar_tables
-from wickline.queries.inputs import empty_warehouse, landed_polls
+from wickline.queries.inputs import landed_polls, warehouse_at
 from wickline.schemas import BARS, TRACED_TICKS
 from wickline.sources.datasets import read_dataset
 from wickline.sources.landing import replay
@@ -40,7 +40,7 @@ def _final_state(warehouse: Warehouse, data_dir: str, live: upserts.LiveTable) -
 
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest polls as they land, each exactly once across restarts."""
-    warehouse = empty_warehouse(spark, tick_schema=TRACED_TICKS)
+    warehouse = warehouse_at(spark, tick_schema=TRACED_TICKS)
     for polls in _polls(warehouse, data_dir):
         wait_for(quotes.start_ingest(polls, warehouse, _run(warehouse)))
     return warehouse.ticks.read().select("poll_id", "asset_id", "symbol", "price", "created_at")
@@ -48,7 +48,7 @@ def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_run_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole cycle as a stream: after each batch, ticks, bar tables and counts are current."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark)
     for polls in _polls(warehouse, data_dir):
         wait_for(quotes.start_cycle(polls, warehouse, _run(warehouse)))
     return read_bar_tables(warehouse)
@@ -56,31 +56,31 @@ def stream_run_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live fifteen-minute bars of all symbols, where a late tick always corrects its bar."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark)
     return _final_state(warehouse, data_dir, upserts.bars(warehouse))
 
 
 def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of each symbol's newest price, which late ticks cannot set back."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark)
     return _final_state(warehouse, data_dir, upserts.latest_prices(warehouse))
 
 
 def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spells in which each symbol's feed was alive; late ticks can join two of them."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark)
     return _final_state(warehouse, data_dir, upserts.feed_sessions(warehouse))
 
 
 def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts on symbols whose price spans over two percent within a sliding half hour."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark)
     return _final_state(warehouse, data_dir, upserts.move_alerts(warehouse))
 
 
 def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each five-minute bar once, when it is final, after waiting ten minutes for late ticks."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark)
     bars, set_aside = warehouse.table("closed_bars", BARS), warehouse.table("set_aside")
     for deliveries in _deliveries(warehouse, data_dir):
         wait_for(*watermarked.start_closed_bars(deliveries, bars, set_aside, _run(warehouse)))
@@ -89,7 +89,7 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed without re-sent ticks, remembering only the last hour."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark)
     set_aside = warehouse.table("set_aside")
     for deliveries in _deliveries(warehouse, data_dir):
         wait_for(*watermarked.start_dedupe(deliveries, warehouse.ticks, set_aside, _run(warehouse)))

@@ -10,21 +10,21 @@ from wickline.operators.bars import ohlc
 from wickline.operators.joins import union_all
 from wickline.operators.ticks import collapse_repeats
 from wickline.plans import upkeep
-from wickline.queries.inputs import empty_warehouse, keyed_ticks, warehouse_with_history
+from wickline.queries.inputs import keyed_ticks, warehouse_at, warehouse_with_history
 from wickline.schemas import BAR_COLUMNS, FINEST_WIDTH_S
 from wickline.sources.datasets import read_dataset
 
 
-def dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def dedupe_ticks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Store one tick per symbol and time, with how many copies and prices stood behind it."""
-    table = empty_warehouse(spark).table("unique_ticks")
+    table = warehouse_at(spark, root).table("unique_ticks")
     table.replace(collapse_repeats(keyed_ticks(spark, data_dir)))
     return table.read()
 
 
-def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_ticks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Split the history into a clean table and a quarantine, and count both by symbol."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark, root)
     judged = upkeep.split_ticks(
         read_dataset(spark, data_dir, "ticks"),
         warehouse.table("clean_ticks"),
@@ -37,10 +37,12 @@ def clean_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def partition_ticks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+def partition_ticks_by_day(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Rewrite the history into one folder per bar day, and describe each stored day."""
-    ticks = empty_warehouse(spark).ticks
-    ticks.replace(read_dataset(spark, data_dir, "ticks"))
+    ticks = warehouse_with_history(spark, data_dir, root).ticks
+    ticks.replace(ticks.read())
     return (
         ticks.read_partitioned()
         .groupBy("day")
@@ -55,10 +57,10 @@ def partition_ticks_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def expire_old_ticks(
-    spark: SparkSession, data_dir: str, before: date = date(2024, 3, 4)
+    spark: SparkSession, data_dir: str, before: date = date(2024, 3, 4), root: str | None = None
 ) -> DataFrame:
     """Replace old ticks by their five-minute bars, and account for every tick of every symbol."""
-    warehouse = warehouse_with_history(spark, data_dir)
+    warehouse = warehouse_with_history(spark, data_dir, root)
     expired = upkeep.expire_ticks(warehouse, before)
     parts = {
         "kept": warehouse.ticks.read(),
@@ -72,9 +74,9 @@ def expire_old_ticks(
     )
 
 
-def validate_archive_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def validate_archive_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Quarantine the archived bars that break a rule, and list each with every rule it breaks."""
-    warehouse = empty_warehouse(spark)
+    warehouse = warehouse_at(spark, root)
     quarantine = warehouse.table("bar_quarantine")
     archive = read_dataset(spark, data_dir, "archive_bars")
     upkeep.split_bars(archive, FINEST_WIDTH_S, warehouse.table("clean_bars"), quarantine)

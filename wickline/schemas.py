@@ -11,6 +11,7 @@ POLL_JOURNAL = (
 FAILED_POLLS = "poll_id bigint, fetched_at timestamp, outcome string, invalid_ids array<string>"
 PENDING_ROWS = "request_id bigint, row_no bigint, cells array<string>"
 BARS = "timestamp timestamp, symbol string, open double, high double, low double, close double"
+COUNTED_BARS = f"{BARS}, ticks bigint"
 # A bar that knows when it opened and closed can absorb late ticks without its earlier ones.
 LIVE_BARS = f"{BARS}, opened_at timestamp, closed_at timestamp"
 DAILY_FIGURES = (

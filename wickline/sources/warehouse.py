@@ -104,7 +104,8 @@ class Warehouse:
             "failed_polls": self.failed_polls,
         }
 
-    def create_views(self) -> None:
-        """Make the standard tables, as they are now, available to ``spark.sql`` by name."""
-        for name, table in self.standard_tables.items():
+    def create_views(self, *others: str) -> None:
+        """Show ``spark.sql`` the standard tables as they are now, and the ``others`` that exist."""
+        written = {name: self.table(name) for name in others if self.table(name).version}
+        for name, table in (written | self.standard_tables).items():
             table.read().createOrReplaceTempView(name)
