@@ -2,6 +2,7 @@
 
 import json
 import math
+import shutil
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from unittest import mock
@@ -99,6 +100,15 @@ def stop_at(name):
     return mock.patch.object(Table, "_write", write_or_stop)
 
 
+def copy_without(folder, target, left_behind):
+    """Copy a folder, except for some of the folders in it."""
+
+    def skipped(parent, names):
+        return [name for name in names if f"{parent}/{name}" in left_behind]
+
+    return shutil.copytree(folder, str(target), ignore=skipped)
+
+
 def _as_arrow(result):
     return result if isinstance(result, pa.Table) else result.toArrow()
 

@@ -1,10 +1,12 @@
 """The command line, from a made-up landing folder to stored tables."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import assert_rows, at, body, frame, write_dataset
 from wickline.cli import APPENDED_TABLES, LIVE_TABLES, main
-from wickline.queries.catalog import all_queries
+from wickline.queries.catalog import all_queries, purpose_of
 from wickline.sources.datasets import dataset_path
 from wickline.sources.warehouse import Warehouse
 
@@ -15,6 +17,12 @@ def test_every_query_is_listed_with_its_purpose(capsys):
     assert [name for name, _ in lines] == list(all_queries())
 
 
+def test_the_catalogue_describes_every_query():
+    catalogue = (Path(__file__).parents[1] / "QUERIES.md").read_text()
+    for name, query in all_queries().items():
+        assert f"**`{name}`**: {purpose_of(query)}" in catalogue
+
+
 def test_a_query_result_is_written(spark, tmp_path):
     data_dir = write_dataset(tmp_path / "data", ticks=[("BTC", 2.0, at("00:00"))])
     main(["query", "ohlc_1d", "--data", data_dir, "--out", str(tmp_path / "out")])

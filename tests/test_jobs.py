@@ -1,12 +1,22 @@
 """What the batch jobs store, and what is left after reruns and stops. All input is made up."""
 
 from datetime import date
-from shutil import copytree
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import NAN, Stopped, assert_rows, assert_same, at, body, frame, rows_of, stop_at
+from tests.support import (
+    NAN,
+    Stopped,
+    assert_rows,
+    assert_same,
+    at,
+    body,
+    copy_without,
+    frame,
+    rows_of,
+    stop_at,
+)
 from wickline.operators import joins
 from wickline.operators.bars import live_bars, ohlc
 from wickline.operators.indicators import daily_figures
@@ -97,14 +107,10 @@ def test_cycles_go_on_after_compacting_and_leaving_superseded_folders_behind(
     run_cycle(polls.where("poll_id < 3"), warehouse, once=True)
     run_cycle(polls, warehouse, once=True)
     superseded = set()
-    for table in warehouse.standard_tables.values():
+    for table in warehouse.all_tables().values():
         table.compact()
         superseded.update(table.superseded())
-
-    def left_behind(folder, names):
-        return [name for name in names if f"{folder}/{name}" in superseded]
-
-    moved = Warehouse(spark, copytree(warehouse.root, str(tmp_path / "moved"), ignore=left_behind))
+    moved = Warehouse(spark, copy_without(warehouse.root, tmp_path / "moved", superseded))
     assert superseded and run_cycle(polls, moved, once=True).first()["appended"] == 0
     assert_rows(moved.ticks.read(), GOOD_TICKS)
     assert len(fields_of(moved, "crypto_rows")) == 2

@@ -10,6 +10,7 @@ from tests.support import NAN, Stopped, assert_rows, assert_same, at, body, fram
 from wickline import schemas
 from wickline.operators.joins import union_all
 from wickline.plans.ingest import ingest_polls
+from wickline.session import shuffle_partitions
 from wickline.sources import keyed_tables
 from wickline.sources.datasets import read_dataset
 from wickline.sources.landing import installments, read_landing, read_polls, stream_polls
@@ -188,3 +189,13 @@ def test_a_stop_between_storing_a_batch_and_saving_the_progress(
     deliveries.land(delivery("00:20"), delivery("00:40"))
     wait_for(*start(deliveries.stream(), result, aside, run))
     assert result.read().count() == result.read().distinct().count() == stored_rows
+
+
+def test_state_partitions_are_chosen_per_job_not_per_session(spark, deliveries, warehouse, run):
+    before = shuffle_partitions(spark)
+    deliveries.land(delivery("00:00"))
+    narrow, aside = Run(run.checkpoint, state_partitions=3), warehouse.table("aside")
+    queries = watermarked.start_dedupe(deliveries.stream(), warehouse.ticks, aside, narrow)
+    wait_for(*queries)
+    assert queries[0].lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    assert shuffle_partitions(spark) == before

@@ -1,15 +1,17 @@
 """Stored tables: writes are whole or absent, repeatable, and never remove anything."""
 
+import random
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, rows_of, write_dataset
+from tests.support import assert_rows, at, copy_without, frame, rows_of, write_dataset
 from wickline.schemas import TICKS
 from wickline.scratch import scratch_folder
 from wickline.sources.datasets import dataset_path
-from wickline.sources.tables import Table
+from wickline.sources.tables import NULL_PARTITION, Table
 from wickline.sources.warehouse import by_day
 
 MONDAY = ("A", 1.0, at("2024-01-01"))
@@ -138,7 +140,71 @@ def test_superseded_lists_only_folders_that_no_read_and_no_job_needs(open_table,
     assert table.last_step("load") == 7
 
 
+def test_a_replace_is_not_superseded_while_it_hides_older_rows(open_table, ticks):
+    table = open_table()
+    table.append(ticks(TUESDAY), "load.1")
+    table.replace(ticks(MONDAY))
+    table.replace_partitions(ticks(MONDAY), ["2024-01-01"])
+    assert table.superseded() == []
+
+
+@pytest.mark.parametrize("seed", [1, 2])
+def test_any_sequence_of_writes_and_clean_ups_matches_a_plain_list(spark, ticks, tmp_path, seed):
+    dice, samples = random.Random(seed), [MONDAY, TUESDAY, TIMELESS]
+    days = dict(zip(samples, ["2024-01-01", "2024-01-02", NULL_PARTITION]))
+    history = dataset_path(write_dataset(tmp_path / "data", ticks=samples), "ticks")
+    layout = {"partitioning": by_day("created_at"), "history": history}
+    table, wanted = Table(spark, str(tmp_path / "table"), TICKS, **layout), samples
+    for step in range(14):
+        rows, tag = dice.sample(samples, dice.randint(0, 2)), f"{dice.choice('abc')}.{step}"
+        match dice.choice(["append", "append", "patch", "patch", "replace", "compact"]):
+            case "append":
+                table.append(ticks(*rows), tag)
+                wanted = wanted + rows
+            case "patch":
+                replaced = {days[row] for row in [*rows, dice.choice(samples)]}
+                table.replace_partitions(ticks(*rows), replaced, tag)
+                wanted = [row for row in wanted if days[row] not in replaced] + rows
+            case "replace":
+                table.replace(ticks(*rows), tag)
+                wanted = rows
+            case "compact":
+                table.compact()
+        cleaned = copy_without(table.path, tmp_path / f"copy{step}", table.superseded())
+        table = Table(spark, cleaned, TICKS, **layout)
+        assert_rows(table.read(), wanted)
+
+
+def test_a_warehouse_finds_tables_whose_layout_it_does_not_know(spark, warehouse, ticks):
+    layout = by_day("created_at")
+    daily = warehouse.table("daily", partitioning=layout)
+    daily.append(ticks(MONDAY, TUESDAY))
+    daily.replace_partitions(ticks(LATER_TUESDAY), ["2024-01-02"])
+    daily.append(ticks(MONDAY))
+    warehouse.table("blank", partitioning=layout).append(ticks())
+    for rows in (MONDAY, TUESDAY):
+        warehouse.table("live/recent").replace(ticks(rows))
+
+    found = warehouse.all_tables()
+    assert found.keys() - warehouse.standard_tables.keys() == {"daily", "live/recent"}
+    assert len(found["live/recent"].superseded()) == 1
+    found["daily"].compact()
+    warehouse.create_views()
+    assert_rows(spark.table("daily"), [MONDAY, MONDAY, LATER_TUESDAY])
+
+
 def test_scratch_folders_are_fresh_and_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "x"), scratch_folder(spark, "x")
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert first != second and first.startswith(shared)
+
+
+@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+def test_a_cluster_never_gets_a_machine_local_scratch_folder(master):
+    cluster = mock.Mock()
+    cluster.sparkContext.master = master
+    cluster.conf.get.return_value = cluster.sparkContext.getCheckpointDir.return_value = None
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(cluster, "x")
+    cluster.conf.get.return_value = "hdfs:///shared/"
+    assert scratch_folder(cluster, "x").startswith("hdfs:///shared/wickline/")

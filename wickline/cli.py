@@ -57,9 +57,9 @@ def _query(args: argparse.Namespace) -> None:
 
 
 def _sql(args: argparse.Namespace) -> None:
-    """Run Spark SQL over the warehouse's standard tables and those that follow a feed."""
+    """Run Spark SQL over the warehouse's tables."""
     warehouse = _warehouse(args)
-    warehouse.create_views(*APPENDED_TABLES)
+    warehouse.create_views()
     for name, define in LIVE_TABLES.items():
         define(warehouse).read().createOrReplaceTempView(name)
     _deliver(warehouse.spark.sql(args.statement), args)
@@ -127,7 +127,7 @@ def _expire(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Merge many small appends into few files, and print the folders that are no longer needed."""
-    for table in _warehouse(args).standard_tables.values():
+    for table in _warehouse(args).all_tables().values():
         table.compact()
         for folder in table.superseded():
             print(folder)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wickline.functions.binding import evaluated_once
+from wickline.session import shuffle_partitions
 
 SLICES_PER_TASK = 4
 MOST_SLICES = 20_000
@@ -34,8 +35,7 @@ def estimate_cuts(rows: DataFrame, total: int, slices: int, *order: Column) -> l
 
 def find_cuts(rows: DataFrame, *order: Column) -> list[list[int]]:
     """Cuts that give each shuffle task a few slices."""
-    total = rows.count()
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    total, tasks = rows.count(), shuffle_partitions(rows.sparkSession)
     slices = min(SLICES_PER_TASK * tasks, MOST_SLICES, 2 + total // SMALLEST_SLICE_ROWS)
     return estimate_cuts(rows, total, slices, *order)
 

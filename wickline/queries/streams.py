@@ -5,12 +5,14 @@ from its saved progress, works off what has landed, and stops; the result is wha
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wickline.plans.bar_tables import read_bar_tables
 from wickline.queries.inputs import landed_polls, warehouse_at
 from wickline.schemas import BARS, TRACED_TICKS
+from wickline.session import shuffle_partitions
 from wickline.sources.datasets import read_dataset
 from wickline.sources.landing import replay
 from wickline.sources.warehouse import Warehouse
@@ -32,6 +34,14 @@ def _run(warehouse: Warehouse) -> Run:
     return Run(f"{warehouse.root}/_progress")
 
 
+def _stateful_run(warehouse: Warehouse, data_dir: str) -> Run:
+    """A run with no more state partitions than the cores or the recording's size call for."""
+    spark = warehouse.spark
+    splits = read_dataset(spark, data_dir, "tick_batches").rdd.getNumPartitions()
+    useful = max(splits, spark.sparkContext.defaultParallelism)
+    return replace(_run(warehouse), state_partitions=min(useful, shuffle_partitions(spark)))
+
+
 def _final_state(warehouse: Warehouse, data_dir: str, live: upserts.LiveTable) -> DataFrame:
     for deliveries in _deliveries(warehouse, data_dir):
         wait_for(live.start(deliveries, _run(warehouse)))
@@ -82,8 +92,9 @@ def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each five-minute bar once, when it is final, after waiting ten minutes for late ticks."""
     warehouse = warehouse_at(spark)
     bars, set_aside = warehouse.table("closed_bars", BARS), warehouse.table("set_aside")
+    run = _stateful_run(warehouse, data_dir)
     for deliveries in _deliveries(warehouse, data_dir):
-        wait_for(*watermarked.start_closed_bars(deliveries, bars, set_aside, _run(warehouse)))
+        wait_for(*watermarked.start_closed_bars(deliveries, bars, set_aside, run))
     return bars.read()
 
 
@@ -91,6 +102,7 @@ def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live feed without re-sent ticks, remembering only the last hour."""
     warehouse = warehouse_at(spark)
     set_aside = warehouse.table("set_aside")
+    run = _stateful_run(warehouse, data_dir)
     for deliveries in _deliveries(warehouse, data_dir):
-        wait_for(*watermarked.start_dedupe(deliveries, warehouse.ticks, set_aside, _run(warehouse)))
+        wait_for(*watermarked.start_dedupe(deliveries, warehouse.ticks, set_aside, run))
     return warehouse.ticks.read()

@@ -1,12 +1,15 @@
 """The Spark session, and helpers for running work on it."""
 
 import sys
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # Settings that make the jobs faster. No result depends on them.
 TUNING = {
     # The default INT96 has no min/max statistics, so time filters could skip no row group.
@@ -36,6 +39,22 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """Into how many partitions the session shuffles."""
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
+
+
+@contextmanager
+def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
+    """Use another number of shuffle partitions within the block; ``None`` keeps the session's."""
+    before = shuffle_partitions(spark)
+    spark.conf.set(SHUFFLE_PARTITIONS, partitions or before)
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_PARTITIONS, before)
+
+
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Submit independent Spark actions at once, wait for all, and raise the first failure."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:

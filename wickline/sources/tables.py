@@ -60,6 +60,7 @@ class Table:
     """A table in a folder.
 
     ``schema`` is the shape of a table that holds nothing yet; after that the stored files decide.
+    ``partitioning`` is needed to write a partitioned table, but not to read it whole.
     ``history`` names existing Parquet data that the table starts with. It is read in place and
     never changed; the first replace copies what is left of it into the table's own folder.
     """
@@ -101,6 +102,11 @@ class Table:
         """The number of the newest finished write; 0 before the first."""
         return next((write.number for write in self._writes()), 0)
 
+    @property
+    def has_files(self) -> bool:
+        """Whether the table's own folder holds any current data file."""
+        return next(self._pieces(), None) is not None
+
     def has(self, tag: str) -> bool:
         """Whether a write with this tag has finished."""
         return any(write.tag == tag for write in self._writes(tag))
@@ -170,7 +176,7 @@ class Table:
         scattered = [partition for partition, count in writes.items() if count > 1]
         if self._history_paths() or scattered == [None]:
             self.replace(self.read())
-        elif scattered:
+        elif scattered and self.partitioning:
             self.replace_partitions(self.read(scattered), scattered)
 
     def superseded(self) -> list[str]:
@@ -178,15 +184,14 @@ class Table:
 
         The newest write of each job is never among them, since the job goes on from its tag.
         """
-        writes = list(self._writes())
-        needed = {piece.write for piece in self._pieces()}
-        needed |= set({write.tag.partition(".")[0]: write for write in reversed(writes)}.values())
-        # A patch that goes would bring back the older rows it hides, unless a newer one hides them.
-        hidden = set()
-        for write in takewhile(lambda write: write.mode != REPLACE, writes):
-            if self._replaced_by(write) - hidden:
-                needed.add(write)
-            hidden |= self._replaced_by(write)
+        newest_of_job = {write.tag.partition(".")[0]: write for write in sorted(self._writes())}
+        needed = {piece.write for piece in self._pieces()} | set(newest_of_job.values())
+        # A write without current rows may still be all that hides older ones.
+        needed |= {
+            write
+            for write, hidden in self._current_writes()
+            if write.mode == REPLACE or self._replaced_by(write) - hidden
+        }
         newest = self.version
         return [w.folder for w in self._attempts() if w.number < newest and w not in needed]
 
@@ -204,27 +209,32 @@ class Table:
             if write.tag.startswith(tag_prefix):
                 names = self._finished.get(write) or list_names(self.spark, write.folder)
                 if "_SUCCESS" in names:
-                    self._finished[write] = [name for name in names if not name.startswith("part-")]
+                    self._finished[write] = names
                     yield write
 
     def _pieces_of(self, write: _Write) -> list[_Piece]:
-        if self.partitioning is None:
+        names = self._finished[write]
+        if any(name.startswith("part-") for name in names):
             return [_Piece(write, None, write.folder)]
-        level = f"{self.partitioning.name}="
-        values = _after(level, self._finished[write])
-        return [_Piece(write, value, f"{write.folder}/{level}{value}") for value in values]
+        levels = sorted(name for name in names if "=" in name)
+        return [_Piece(write, name.partition("=")[2], f"{write.folder}/{name}") for name in levels]
 
     def _replaced_by(self, write: _Write) -> set[str]:
         return set(_after("_replaces-", self._finished[write]))
 
-    def _pieces(self) -> Iterator[_Piece]:
-        """Where the current rows are, newest first: back to the last replace, unless patched."""
+    def _current_writes(self) -> Iterator[tuple[_Write, set[str]]]:
+        """The writes back to the last replace, each with the partitions that newer patches hide."""
         hidden = set()
         for write in self._writes():
-            yield from (piece for piece in self._pieces_of(write) if piece.partition not in hidden)
+            yield write, hidden
             if write.mode == REPLACE:
                 return
-            hidden |= self._replaced_by(write)
+            hidden = hidden | self._replaced_by(write)
+
+    def _pieces(self) -> Iterator[_Piece]:
+        """Where the current rows are, newest first."""
+        for write, hidden in self._current_writes():
+            yield from (piece for piece in self._pieces_of(write) if piece.partition not in hidden)
 
     def _history_paths(self) -> list[str]:
         is_current = self._history and not any(write.mode == REPLACE for write in self._writes())
@@ -235,11 +245,10 @@ class Table:
         schema = StructType(list(self.schema))
         if self.partitioning:
             schema.add(self.partitioning.name, "string")
-        reader = self.spark.read.schema(schema)
         if not paths:
-            # Known to be empty, so that the optimizer drops unions and joins with it.
-            return reader.parquet().where("false")
-        return reader.option("basePath", self.path).parquet(*paths)
+            # The filter shows the optimizer that it can drop unions and joins with this.
+            return self.spark.createDataFrame([], schema).where("false")
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _write(
         self, rows: DataFrame, mode: str, tag: str | None, replaced: Collection[str] = ()

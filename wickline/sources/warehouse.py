@@ -1,11 +1,13 @@
 """The tables of one installation, under one root folder."""
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline import schemas
+from wickline.folders import list_names
 from wickline.functions.clock import bar_day, utc_date
 from wickline.sources.keyed_tables import KeyedTable
 from wickline.sources.tables import Partitioning, Table
@@ -104,8 +106,19 @@ class Warehouse:
             "failed_polls": self.failed_polls,
         }
 
-    def create_views(self, *others: str) -> None:
-        """Show ``spark.sql`` the standard tables as they are now, and the ``others`` that exist."""
-        written = {name: self.table(name) for name in others if self.table(name).version}
-        for name, table in (written | self.standard_tables).items():
-            table.read().createOrReplaceTempView(name)
+    def all_tables(self) -> dict[str, Table]:
+        """The standard tables and all others under the root, where they lie at most two deep."""
+
+        def folders_in(path: str) -> list[str]:
+            return [name for name in list_names(self.spark, path) if re.fullmatch(r"\w+", name)]
+
+        outer = folders_in(self.root)
+        inner = [f"{name}/{part}" for name in outer for part in folders_in(f"{self.root}/{name}")]
+        found = {name: self.table(name) for name in outer + inner}
+        return {name: t for name, t in found.items() if t.has_files} | self.standard_tables
+
+    def create_views(self) -> None:
+        """Show ``spark.sql`` the tables right under the root, by name and as they are now."""
+        for name, table in self.all_tables().items():
+            if "/" not in name:
+                table.read().createOrReplaceTempView(name)

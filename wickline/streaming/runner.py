@@ -6,6 +6,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.session import shuffling_into
 from wickline.sources.tables import Table
 
 
@@ -13,11 +14,14 @@ from wickline.sources.tables import Table
 class Run:
     """Where a job saves its progress, and how often it looks for new files.
 
-    Without ``every_s`` it works off what has landed and then ends.
+    Without ``every_s`` it works off what has landed and then ends. Each partition of streaming
+    state costs a commit per batch, and their number is fixed at the first start: by
+    ``state_partitions``, or else by the session's shuffle partitions.
     """
 
     checkpoint: str
     every_s: int | None = None
+    state_partitions: int | None = None
 
     def branch(self, name: str) -> "Run":
         """The settings for one of a job's several queries."""
@@ -41,7 +45,8 @@ class Run:
             writer = writer.trigger(availableNow=True)
         else:
             writer = writer.trigger(processingTime=f"{self.every_s} seconds")
-        return writer.option("checkpointLocation", self.checkpoint).start()
+        with shuffling_into(stream.sparkSession, self.state_partitions):
+            return writer.option("checkpointLocation", self.checkpoint).start()
 
     def append_to(self, stream: DataFrame, table: Table, mode: str = "append") -> StreamingQuery:
         """Append each row that the stream puts out in output ``mode`` to a table, exactly once."""
