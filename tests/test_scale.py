@@ -108,3 +108,14 @@ def test_a_hot_key_is_split_even_if_an_aggregate_on_it_follows(spark, settings):
     totals = joined.groupBy("key").agg(F.sum(number * F.col("count")))
     assert len(totals.collect()) == 2500
     assert "skew=true" in plan_of(totals)
+
+
+def test_a_crowded_day_is_written_by_many_tasks(spark, settings, warehouse):
+    settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
+    ticks = spark.range(50_000, numPartitions=8).select(
+        F.lit("BTC").alias("symbol"),
+        F.col("id").cast("double").alias("price"),
+        F.timestamp_micros("id").alias("created_at"),
+    )
+    warehouse.ticks.append(ticks)
+    assert len(warehouse.ticks.read(["1970-01-01"]).inputFiles()) == 8

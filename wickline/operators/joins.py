@@ -20,7 +20,12 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Measure rows of plain columns. File sizes won't do: repeated text compresses to nothing."""
+    """Whether rows of plain columns are small enough, in a session that allows broadcasts at all.
+
+    They are measured, since file sizes won't do: repeated text compresses to nothing.
+    """
+    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
     texts = (name for name, kind in rows.dtypes if kind == "string")
     fixed = F.count("*") * (ROW_BYTES + CELL_BYTES * len(rows.columns))
     sizes = rows.select(fixed, *(F.sum(F.octet_length(name)) for name in texts)).first()
