@@ -242,6 +242,41 @@ def test_expiry_loses_and_doubles_nothing_across_a_stop(spark, warehouse, table)
         assert_rows(archive.read().select(*BAR_COLUMNS), [(at("23:55"), "A", 3.0, 9.0, 1.0, 1.0)])
 
 
+@pytest.mark.parametrize(
+    ("build", "symbol"),
+    [
+        (bar_tables.rebuild_bar_tables, None),
+        (bar_tables.rebuild_bar_tables, "BTC"),
+        (bar_tables.refresh_bar_tables, "BTC"),
+    ],
+)
+def test_bars_built_after_an_expiry_still_cover_every_tick(rough, warehouse, build, symbol):
+    history, late = rough("ticks"), rough("tick_batches").select(*TICK_COLUMNS)
+    warehouse.ticks.append(history)
+    upkeep.expire_ticks(warehouse, date(2024, 3, 4))
+    warehouse.ticks.append(late)
+    build(warehouse, symbol)
+    ticks = of_symbol(history.unionByName(late), symbol)
+    for width_s, table in warehouse.bars.items():
+        assert_same(table.read().select(*BAR_COLUMNS), ohlc(ticks, width_s).select(*BAR_COLUMNS))
+
+
+def test_a_tick_that_expires_between_two_refreshes_still_reaches_its_bar(spark, warehouse):
+    bar_tables.refresh_bar_tables(warehouse, "BTC")
+    warehouse.ticks.append(frame(spark, "ticks", GOOD_TICKS))
+    upkeep.expire_ticks(warehouse, date(2024, 1, 2))
+    bar_tables.refresh_bar_tables(warehouse, "BTC")
+    assert_rows(warehouse.bars[86400].read(), [(at("00:00"), "BTC", 10.0, 12.0, 10.0, 12.0)])
+
+
+def test_the_figures_of_an_expired_day_are_final(spark, warehouse):
+    warehouse.ticks.append(frame(spark, "ticks", GOOD_TICKS))
+    before = hourly.calculate_days(warehouse).read()
+    upkeep.expire_ticks(warehouse, date(2024, 1, 2))
+    warehouse.ticks.append(frame(spark, "ticks", [("BTC", 5.0, at("12:00"))]))
+    assert_same(hourly.calculate_days(warehouse).read(), before)
+
+
 def test_cleaning_stores_uniform_ticks_and_unchanged_rejects(spark, warehouse):
     now = at("00:00")
     ticks = frame(spark, "ticks", [(" straße ", 1.0, now), (" eth", NAN, now), (" ", 1.0, now)])

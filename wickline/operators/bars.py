@@ -71,8 +71,11 @@ def live_bars(ticks: DataFrame, width_s: int) -> DataFrame:
     return ohlc(ticks, width_s).select(*LIVE_BAR_COLUMNS)
 
 
-def merge_live_bars(parts: DataFrame) -> DataFrame:
-    """Combine partial bars into the bars of all their ticks. A part given twice does no harm."""
+def merge_live_bars(parts: DataFrame, sums: Sequence[str] = ()) -> DataFrame:
+    """Combine partial bars into the bars of all their ticks; the ``sums`` columns are added up.
+
+    A part given twice changes no price.
+    """
     return parts.groupBy(*BAR_KEY).agg(
         F.min(F.struct("opened_at", "open"))["open"].alias("open"),
         F.max("high").alias("high"),
@@ -80,6 +83,7 @@ def merge_live_bars(parts: DataFrame) -> DataFrame:
         F.max(F.struct("closed_at", "close"))["close"].alias("close"),
         F.min("opened_at").alias("opened_at"),
         F.max("closed_at").alias("closed_at"),
+        *(F.sum(name).alias(name) for name in sums),
     )
 
 

@@ -30,11 +30,17 @@ from wickline.sources.warehouse import Warehouse, by_day
 
 
 def rebuild_bar_table(warehouse: Warehouse, width_s: int, symbol: str | None) -> Table:
-    """Replace one bar table from the whole tick history.
+    """Replace one bar table from the whole tick history, and the bars of what has expired of it.
 
-    With ``None`` for the symbol it holds every symbol, and counts each bar's ``ticks``.
+    With ``None`` for the symbol it holds every symbol, and counts each bar's stored ``ticks``.
     """
-    bars = ohlc(of_symbol(warehouse.ticks.read(), symbol), width_s)
+    ticks = of_symbol(warehouse.ticks.read(), symbol)
+    if warehouse.archive.has_files:
+        archived = of_symbol(warehouse.archive.read(), symbol).withColumn("ticks", F.lit(0))
+        finest = merge_live_bars(archived.unionByName(ohlc(ticks, FINEST_WIDTH_S)), ["ticks"])
+        bars = widen(finest, width_s, ["ticks"])
+    else:
+        bars = ohlc(ticks, width_s)
     table = warehouse.bars[width_s]
     table.replace(bars.select(*(COUNTED_BAR_COLUMNS if symbol is None else BAR_COLUMNS)))
     return table
@@ -50,18 +56,24 @@ def rebuild_bar_tables(warehouse: Warehouse, symbol: str | None) -> None:
 
 
 def refresh_bar_tables(warehouse: Warehouse, symbol: str) -> None:
-    """Replace the six bar tables of one symbol, reading only the ticks that are new to them.
+    """Replace the six bar tables of one symbol, reading only the rows that are new to them.
 
-    The symbol's live five-minute bars are kept beside the tables, tagged with the version of the
-    tick table that they have absorbed. The first call reads the whole history.
+    The symbol's live five-minute bars are kept beside the tables, tagged with the versions of the
+    tick table and of the archive that they have absorbed. The first call reads both in full.
     """
-    ticks = warehouse.ticks
-    name = sha256(symbol.encode()).hexdigest()[:16]
-    live = warehouse.table(f"live_bars/{name}", LIVE_BARS)
-    absorbed, version = live.last_step("ticks"), ticks.version
-    fresh = ticks.read() if absorbed is None else ticks.read_since(absorbed)
-    bars = live_bars(of_symbol(fresh, symbol), FINEST_WIDTH_S)
-    live.replace(merge_live_bars(live.read().unionByName(bars)), f"ticks.{version}")
+    live = warehouse.table(f"live_bars/{sha256(symbol.encode()).hexdigest()[:16]}", LIVE_BARS)
+
+    def news(name: str, source: Table) -> DataFrame:
+        absorbed = live.last_step(name)
+        return of_symbol(source.read() if absorbed is None else source.read_since(absorbed), symbol)
+
+    def absorb(bars: DataFrame, tag: str) -> None:
+        live.replace(merge_live_bars(live.read().unionByName(bars)), tag)
+
+    ticks, archive = warehouse.ticks, warehouse.archive
+    if archive.has_files:
+        absorb(news("archive", archive), f"archive.{archive.version}")
+    absorb(live_bars(news("ticks", ticks), FINEST_WIDTH_S), f"ticks.{ticks.version}")
     _widen_together(warehouse, live.read(), BAR_TABLES)
 
 

@@ -45,14 +45,18 @@ def load_deliveries(deliveries: DataFrame, ticks: Table, until_s: int) -> None:
 
 
 def calculate_days(warehouse: Warehouse) -> Table:
-    """Bring ``daily_figures`` up to date, computing only the days that have new ticks."""
-    ticks = warehouse.ticks
+    """Bring ``daily_figures`` up to date, computing only the days that have new ticks.
+
+    The figures of an expired day are final, since the ticks behind them are gone.
+    """
+    ticks, archive = warehouse.ticks, warehouse.archive
     figures = warehouse.table("daily_figures", DAILY_FIGURES, partitioning=by_date("day"))
     absorbed, tag = figures.last_step("ticks"), f"ticks.{ticks.version}"
     if absorbed is None:
         figures.replace(daily_figures(usable(ticks.read())), tag)
     else:
-        days = ticks.partitions_of(usable(ticks.read_since(absorbed)))
+        days = set(ticks.partitions_of(usable(ticks.read_since(absorbed))))
+        days -= set(archive.partitions_of(archive.read(days)))
         figures.replace_partitions(daily_figures(usable(ticks.read(days))), days, tag)
     return figures
 
