@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTE_S = 60
 HOUR_S = 3600
 DAY_S = 86400
 
