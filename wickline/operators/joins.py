@@ -20,15 +20,17 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 
 def is_broadcastable(rows: DataFrame) -> bool:
-    """Whether rows of plain columns are small enough, in a session that allows broadcasts at all.
+    """Whether the rows are small enough, in a session that allows broadcasts at all.
 
-    They are measured, since file sizes won't do: repeated text compresses to nothing.
+    They are measured, since file sizes won't do: repeated text compresses to nothing. Columns may
+    hold plain values or arrays of numbers.
     """
     if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
         return False
-    texts = (name for name, kind in rows.dtypes if kind == "string")
+    texts = [F.octet_length(name) for name, kind in rows.dtypes if kind == "string"]
+    lists = [F.size(name) * CELL_BYTES for name, kind in rows.dtypes if kind.startswith("array")]
     fixed = F.count("*") * (ROW_BYTES + CELL_BYTES * len(rows.columns))
-    sizes = rows.select(fixed, *(F.sum(F.octet_length(name)) for name in texts)).first()
+    sizes = rows.select(fixed, *map(F.sum, texts + lists)).first()
     return sum(size or 0 for size in sizes) <= BROADCAST_BYTES
 
 

@@ -3,7 +3,7 @@
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -45,14 +45,19 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def shuffling_into(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Use another number of shuffle partitions within the block; ``None`` keeps the session's."""
-    before = shuffle_partitions(spark)
-    spark.conf.set(SHUFFLE_PARTITIONS, partitions or before)
+def configured(spark: SparkSession, key: str, value: str | int) -> Iterator[None]:
+    """Change one session setting within the block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_PARTITIONS, before)
+        spark.conf.set(key, before)
+
+
+def shuffling_into(spark: SparkSession, partitions: int | None) -> AbstractContextManager[None]:
+    """Use another number of shuffle partitions within the block; ``None`` keeps the session's."""
+    return configured(spark, SHUFFLE_PARTITIONS, partitions or shuffle_partitions(spark))
 
 
 def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
