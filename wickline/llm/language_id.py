@@ -7,7 +7,7 @@ held-out snippets, so that a text is rejected when its language is really in dou
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +27,8 @@ SNIPPET_CHARS = (12, 30, 80, 200)
 # Calibration never saw more subwords than this, so more do not add to the confidence.
 _MOST_EVIDENCE = 3 * max(SNIPPET_CHARS)
 _CALIBRATION_SHARE = 0.2
+# The log-likelihood ratio that bounds a 95 percent confidence region of two parameters.
+_PLAUSIBLE_LOSS = 3
 _BATCH_SNIPPETS = 32
 _LEAST_STEPS = 300
 _LEARNING_RATE = 2.0
@@ -182,9 +184,10 @@ def _descend(
 
 
 def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray) -> LanguageModel:
-    """Choose the temperature, as a power of the length, that fits the held-out labels best.
+    """Choose the temperature, as a power of the length, that fits the held-out labels.
 
-    The targets are softened as in Platt scaling, so few and easy snippets cannot imply certainty.
+    The targets are softened as in Platt scaling, and of the fits that the labels cannot tell from
+    the best, the most cautious is taken. So few or lucky snippets cannot imply certainty.
     """
     logits, counts = model.raw_logits(texts)
     classes = len(model.languages)
@@ -194,7 +197,10 @@ def _calibrate(model: LanguageModel, texts: pa.Array, labels: np.ndarray) -> Lan
         return -np.sum(targets * np.log(candidate.probabilities(logits, counts) + 1e-300))
 
     grid = product(np.geomspace(0.01, 4, 27), np.linspace(0, 1, 6))
-    return min((replace(model, sharpness=s, growth=g) for s, g in grid), key=cross_entropy)
+    fits = [replace(model, sharpness=sharpness, growth=growth) for sharpness, growth in grid]
+    losses = np.array(list(map(cross_entropy, fits)))
+    plausible = compress(fits, losses <= losses.min() + _PLAUSIBLE_LOSS)
+    return min(plausible, key=lambda fit: fit.sharpness * _MOST_EVIDENCE**fit.growth)
 
 
 def _softmax(logits: np.ndarray) -> np.ndarray:

@@ -189,10 +189,15 @@ def _best_cut(rows: np.ndarray, ratio: str, is_above: bool) -> tuple[float, Cond
 
 
 def _prune(rule: Rule, rows: np.ndarray) -> Rule:
-    """The shortest leading part of the rule that does best on rows it was not grown on."""
+    """Drop conditions, latest first, while the rule does no worse on rows it was not grown on."""
 
     def worth(part: Rule) -> float:
         bad, good = _tally(rows[_covers(part, rows)])
         return (bad - good) / (bad + good + 2)
 
-    return max((rule[: length + 1] for length in range(len(rule))), key=worth)
+    while len(rule) > 1:
+        shorter = max((rule[:n] + rule[n + 1 :] for n in reversed(range(len(rule)))), key=worth)
+        if worth(shorter) < worth(rule):
+            break
+        rule = shorter
+    return rule

@@ -21,6 +21,8 @@ from wickline.operators.joins import broadcast_if_small
 
 # The lengths in bytes of the word beginnings that count as features, to cover inflections.
 STEM_BYTES = (4, 5, 6, 7)
+MAX_FEATURES = 1000
+SPARSITY = 0.3
 # A feature is considered if its texts' mean grade lies this many standard errors off.
 _LEAST_ASSOCIATION = 2
 _STEPS = 500
@@ -40,8 +42,8 @@ def fit_severity_model(
     docs: DataFrame,
     grades: DataFrame,
     max_rows: int = 20_000,
-    max_features: int = 1000,
-    sparsity: float = 0.3,
+    max_features: int = MAX_FEATURES,
+    sparsity: float = SPARSITY,
 ) -> SeverityModel:
     """Learn from ``grades``, with ``doc_id`` and an integer ``grade`` that is 0 for harmless text.
 
@@ -63,7 +65,7 @@ def grades_from_flags(
     """
     binary = flags.select("doc_id", (F.col("toxic").cast("int") > 0).cast("int").alias("grade"))
     sample = _graded_sample(docs, binary, max_rows)
-    model = fit_severity_model(sample, sample, max_rows)
+    model = _fit(sample, MAX_FEATURES, SPARSITY)
     scores = store(score_severity(sample.where("grade = 1"), model))
     cuts = scores.approxQuantile("evidence", [level / levels for level in range(1, levels)], 0)
     grade = sum(((F.col("evidence") > cut).cast("int") for cut in cuts), F.lit(1))
@@ -107,7 +109,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 def fit_cumulative_logit(
     design: tuple[np.ndarray, np.ndarray, np.ndarray], ranks: np.ndarray, width: int, sparsity: float
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Weights and rising thresholds for ``ranks`` 0, 1, ..., by proximal AdaGrad.
+    """Weights and rising thresholds for ``ranks`` 0, 1, ..., by proximal RMSProp.
 
     ``design`` lists the row, column and value of each non-zero feature. The thresholds are the
     first one and the logarithms of the gaps, so no step can put them out of order.
@@ -118,7 +120,7 @@ def fit_cumulative_logit(
     parameters = np.concatenate([np.zeros(width), start[:1], np.log(np.diff(start))])
     weights, cuts = parameters[:width], parameters[width:]
     squares = np.full(len(parameters), 1.0)
-    for _ in range(_STEPS):
+    for step in range(_STEPS):
         gaps = np.exp(cuts[1:])
         edges = np.concatenate([[-np.inf], np.cumsum([cuts[0], *gaps]), [np.inf]])
         evidence = np.bincount(rows, values * weights[columns], len(ranks))
@@ -132,7 +134,7 @@ def fit_cumulative_logit(
 
         gradient = np.concatenate([by_weight, by_cut])
         squares = 0.98 * squares + gradient**2
-        rate = 0.5 / np.sqrt(squares + 1)
+        rate = (1 - step / _STEPS) / np.sqrt(squares + 1)
         parameters -= rate * gradient
         weights -= np.clip(weights, -sparsity * rate[:width], sparsity * rate[:width])
     return weights, np.cumsum([cuts[0], *np.exp(cuts[1:])])
