@@ -22,7 +22,7 @@ from wickline.llm.arrays import bounds_of, columns_of, lists_of, mix, owners_of,
 from wickline.llm.compact_windows import compact_windows, covered, sliding_jaccard
 from wickline.llm.frames import estimated_words, one_row_per_id, store, texts_of
 from wickline.llm.words import SHINGLE_WORDS, run_hashes, shingles
-from wickline.operators.joins import broadcast_if_small, skew_join
+from wickline.operators.joins import attach, broadcast_if_small, skew_join
 
 # Texts are compared in tiles of this many starts, so no long text travels once per match.
 TILE_TOKENS = 512
@@ -52,9 +52,13 @@ def repeated_passages(
         raise ValueError(f"Passages need 1 to {TILE_TOKENS} shingles and 1 to {hashes} hashes.")
     docs = one_row_per_id(texts_of(docs))
     windows = store(_shared_windows(docs, shingle_words, width, hashes))
-    tiles = store(_matching_tiles(docs, windows, shingle_words, width, min_hashes))
-    verified = store(_verify(_candidates(windows, min_hashes), tiles, width, threshold))
-    found = verified.unionByName(_exact_leftovers(tiles, verified, width))
+    candidates = store(_candidates(windows, min_hashes))
+    suspects = store(_suspects(windows, hashes))
+    wanted = candidates.select("doc_id", "tile").union(candidates.select("source_id", "source_tile"))
+    tiles = store(_tiles(docs, wanted.union(suspects), shingle_words, width))
+    verified = store(_verify(candidates, tiles, width, threshold))
+    leftovers = _exact_leftovers(attach(tiles, suspects, ["doc_id", "tile"]), verified, width)
+    found = verified.unionByName(leftovers)
     return _merge(found.withColumn("end_word", F.col("end_word") + shingle_words - 1))
 
 
@@ -137,10 +141,15 @@ def _tile_of(start: Column) -> Column:
     return F.floor(start / TILE_TOKENS)
 
 
-def _matching_tiles(
-    docs: DataFrame, windows: DataFrame, shingle_words: int, width: int, min_hashes: int
-) -> DataFrame:
-    """The ``tokens``, from ``offset`` on, of the tiles where enough windows match any others.
+def _suspects(windows: DataFrame, hashes: int) -> DataFrame:
+    """The tiles with a start whose every min-hash is shared, as that of an exact repeat must be."""
+    touched = F.transform(F.concat("overlaps.first", "overlaps.last"), _tile_of)
+    tile = F.explode(F.array_distinct(touched)).alias("tile")
+    return _overlaps(windows, ["doc_id"], hashes).select("doc_id", tile)
+
+
+def _tiles(docs: DataFrame, wanted: DataFrame, shingle_words: int, width: int) -> DataFrame:
+    """The ``tokens`` of the wanted tiles from ``offset`` on. Side by side, 32 bits tell them apart.
 
     A tile has a margin of one passage before its starts and of two after them.
     """
@@ -153,15 +162,13 @@ def _matching_tiles(
             row = owners_of(bounds_of(block["tiles"].value_lengths().to_numpy()))
             offset = np.maximum(tile * tile_tokens - width, 0)
             stops = np.minimum(bounds[row] + (tile + 1) * tile_tokens + 2 * width, bounds[row + 1])
-            parts = [tokens[a:b].view(np.int64) for a, b in zip(bounds[row] + offset, stops)]
-            columns = [block["doc_id"].take(row), tile, offset, pa.array(parts, pa.list_(pa.int64()))]
+            parts = [tokens[a:b].astype(np.int32) for a, b in zip(bounds[row] + offset, stops)]
+            columns = [block["doc_id"].take(row), tile, offset, pa.array(parts)]
             yield pa.record_batch(columns, ["doc_id", "tile", "offset", "tokens"])
 
-    touched = F.transform(F.concat("overlaps.first", "overlaps.last"), _tile_of)
-    wanted = _overlaps(windows, ["doc_id"], min_hashes).where(F.size("overlaps") > 0)
-    wanted = store(wanted.select("doc_id", F.array_distinct(touched).alias("tiles")))
+    wanted = store(wanted.groupBy("doc_id").agg(F.collect_set("tile").alias("tiles")))
     return docs.join(broadcast_if_small(wanted), "doc_id").mapInArrow(
-        cut, "doc_id long, tile long, offset long, tokens array<long>"
+        cut, "doc_id long, tile long, offset long, tokens array<int>"
     )
 
 
@@ -207,8 +214,10 @@ def _verify(candidates: DataFrame, tiles: DataFrame, width: int, threshold: floa
                 names = ["doc_id", "start_word", "end_word", "source_id", "similarity"]
                 yield pa.record_batch(list(map(np.array, zip(*found))), names)
 
-    sources = tiles.toDF("source_id", "source_tile", "source_offset", "source_tokens")
-    pairs = skew_join(candidates, sources, ["source_id", "source_tile"])
+    source_key = ["source_id", "source_tile"]
+    sources = tiles.toDF(*source_key, "source_offset", "source_tokens")
+    sources = attach(sources, candidates.select(*source_key).distinct(), source_key)
+    pairs = skew_join(candidates, sources, source_key)
     pairs = pairs.withColumn("source_offset", F.col("source_offset") - F.col("shift"))
     return pairs.join(tiles, ["doc_id", "tile"]).mapInArrow(compare, _PASSAGES)
 
@@ -238,7 +247,8 @@ def _exact_leftovers(tiles: DataFrame, verified: DataFrame, width: int) -> DataF
             for part in (batch.slice(start, 1000) for start in range(0, len(batch), 1000)):
                 doc_ids, tile, offset = columns_of(part, "doc_id", "tile", "offset")
                 bounds = bounds_of(part["tokens"].value_lengths().to_numpy())
-                keys = run_hashes(part["tokens"].flatten().to_numpy(), width).view(np.int64)
+                tokens = part["tokens"].flatten().to_numpy().astype(np.int64)
+                keys = run_hashes(tokens, width).view(np.int64)
                 places, row = np.arange(len(keys)), owners_of(bounds)[: len(keys)]
                 starts = places - bounds[row] + offset[row]
                 is_open = (places + width <= bounds[row + 1]) & (starts // tile_tokens == tile[row])
