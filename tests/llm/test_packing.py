@@ -17,6 +17,7 @@ from wickline.llm.queries import PACKING_TOKENIZER_FILE, tokenizer_file
 
 HISTOGRAMS = st.dictionaries(st.integers(1, 40), st.integers(0, 5), max_size=4)
 AWKWARD = ["It's  İstanbuĺ ́a ΟΔΟΣ 12,5\x1c\x85\xa0語", "a<|endoftext|> <|endoftext|>'s"]
+AWKWARD += [" ".join(f"{sign} a{sign} {sign}A!" for sign in map(chr, range(0x250)))]
 
 
 @settings(database=None, deadline=None)

@@ -6,29 +6,26 @@ lengths matters for that, and it has at most one row per length. The plan is mad
 Spark then deals the pieces of each length into the places that the plan has for that length.
 """
 
-import os
 import zlib
 from collections import Counter
-from collections.abc import Iterator, Mapping
-from itertools import pairwise
+from collections.abc import Mapping
+from itertools import chain, pairwise
 from math import ceil
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
-from wickline.llm.arrays import bounds_of, owners_of, spans_within, text_blocks
+from wickline.llm.arrays import bounds_of, owners_of
 from wickline.llm.frames import store, texts_of
+from wickline.llm.tokenizing import BulkTokenizer
 from wickline.operators.joins import attach
 from wickline.session import shuffle_partitions
 
 CAPACITY = 2048
-_ENCODED_AT_ONCE = 2**16
 
 
 class Pattern(NamedTuple):
@@ -50,15 +47,11 @@ def cut_pieces(
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
     def cut(batches):
-        # Spark gives a task one core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        for batch in batches:
-            for block, ids, bounds in _tokenise(tokenizer, batch):
-                ids = np.insert(ids, bounds[1:], end_id).astype("<i4")
-                yield _pieces(block["doc_id"], ids, np.diff(bounds) + 1, capacity)
+        tokenizer = BulkTokenizer(definition)
+        for block, lists in chain.from_iterable(map(tokenizer.blocks, batches)):
+            bounds = lists.offsets.to_numpy()
+            ids = np.insert(lists.values.to_numpy(), bounds[1:], end_id).astype("<i4", copy=False)
+            yield _pieces(block["doc_id"], ids, np.diff(bounds) + 1, capacity)
 
     return texts_of(docs).mapInArrow(
         cut, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids array<int>"
@@ -176,37 +169,6 @@ def _places(patterns: list[Pattern]) -> np.ndarray:
     return np.array(places, np.int64).reshape(-1, 4).T
 
 
-def _tokenise(
-    tokenizer: Tokenizer, batch: pa.RecordBatch
-) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
-    """Blocks of the batch, each with its ids end to end and the bounds of each text in them.
-
-    A tokenizer that drops white space treats each word alone, and gets each distinct word once.
-    """
-    probe = " It's  one\tword,\n\ntwo 3 . "
-    spaced, *alone = _encode(tokenizer, pa.array([probe, *probe.split()])).to_pylist()
-    texts = batch["text"].fill_null("")
-    if spaced == sum(alone, []):
-        units = pc.ascii_split_whitespace(texts)
-    else:
-        units = pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
-    unit_bounds, units = units.offsets.to_numpy(), units.values.dictionary_encode()
-    encoded, done = _encode(tokenizer, units.dictionary), 0
-    for block in text_blocks([batch]):
-        bounds = unit_bounds[done : done + len(block) + 1]
-        ids = encoded.take(units.indices[bounds[0] : bounds[-1]])
-        yield block, ids.values.to_numpy(), ids.offsets.to_numpy()[bounds - bounds[0]]
-        done += len(block)
-
-
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    parts = [pa.array([], pa.list_(pa.int32()))]
-    for start, stop in spans_within(pc.binary_length(texts).to_numpy(), _ENCODED_AT_ONCE):
-        found = tokenizer.encode_batch_fast(texts[start:stop].to_pylist(), add_special_tokens=False)
-        parts.append(pa.array([encoding.ids for encoding in found], parts[0].type))
-    return pa.concat_arrays(parts)
-
-
 def _pieces(doc_ids: pa.Array, ids: np.ndarray, sizes: np.ndarray, capacity: int) -> pa.RecordBatch:
     firsts = bounds_of(-(-sizes // capacity))
     owners = owners_of(firsts)
