@@ -3,18 +3,24 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wickline.llm.arrays import BLOCK_BYTES
 from wickline.operators.joins import broadcast_if_small
 from wickline.scratch import materialize
 from wickline.session import configured
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
 # A usual word with its space. It only sizes tasks; no result depends on it.
 _WORD_BYTES = 6
 
 
-def store(rows: DataFrame) -> DataFrame:
-    """Write a step to shared scratch space, and give back the disk that its shuffles took."""
-    with configured(rows.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+def store(rows: DataFrame, batch_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """Write a step to shared scratch space, and give back the disk that its shuffles took.
+
+    Python gets its rows in batches of ``batch_bytes``, of which both sides hold several copies.
+    """
+    spark = rows.sparkSession
+    with configured(spark, _FREE_SHUFFLE_FILES, "true"), configured(spark, _BATCH, batch_bytes):
         return materialize(rows)
 
 

@@ -26,6 +26,8 @@ from wickline.operators.joins import attach
 from wickline.session import shuffle_partitions
 
 CAPACITY = 2048
+# The distinct words of a batch are tokenised once, so large batches save work.
+_BATCH_BYTES = 32 * 2**20
 
 
 class Pattern(NamedTuple):
@@ -64,7 +66,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Pieces of equal length are dealt in the order of a hash, so the result does not depend on how
     the input is ordered or split. The column ``ids`` may be dropped beforehand.
     """
-    columns, pieces = pieces.columns, store(pieces)
+    columns, pieces = pieces.columns, store(pieces, _BATCH_BYTES)
     histogram = dict(pieces.groupBy("length").count().collect())
     places = _places(plan_sequences(histogram, capacity))
 
