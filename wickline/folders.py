@@ -1,5 +1,7 @@
 """Folders on any file system that Spark can reach, through the session's Hadoop client."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -28,3 +30,34 @@ def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a name that nothing has yet, on the same file system."""
+    (file_system, source), (_, location) = _locate(spark, path), _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(source, location):
+        raise OSError(f"Could not move {path} to {target}.")
+
+
+def stamp_of(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file does, or the list of a folder's files."""
+    file_system, location = _locate(spark, path)
+    found = file_system.globStatus(location) or []
+    return " ".join([path, *(f"{one.getModificationTime()}:{one.getLen()}" for one in found)])
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file; ``None`` if it is missing."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())

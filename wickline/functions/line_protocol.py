@@ -25,6 +25,18 @@ def _pairs(entries: Column, write_value: Callable[[Column], Column]) -> Column:
     )
 
 
+def unwritable_because(measurement: Column, tags: Column, fields: Column) -> Column:
+    """Why the format has no line for a point; null if it has one."""
+    values = F.map_filter(fields, lambda _, number: number.isNotNull())
+    labels = F.map_filter(tags, lambda _, text: text != "")
+    return (
+        F.when(F.coalesce(F.size(values), F.lit(0)) < 1, "no value")
+        .when(F.coalesce(measurement, F.lit("")) == "", "no measurement")
+        .when(measurement.startswith("#"), "reads as a comment")
+        .when(F.map_contains_key(values, "") | F.map_contains_key(labels, ""), "empty name")
+    )
+
+
 def point_line(measurement: Column, tags: Column, fields: Column, time: Column) -> Column:
     """The line of a point that has a value. The format has no null field and no empty tag."""
     tag_pairs = _pairs(tags, lambda text: F.when(text != "", _escaped(text)))

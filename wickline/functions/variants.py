@@ -13,7 +13,17 @@ _END_MARK = "wickline:end-of-document"
 
 
 def document_member(text: Column, name: str, data_type: str) -> Column:
-    """A top-level member of a JSON document; null if the text is not JSON or the type differs.
+    """A top-level member of a JSON document; null if the text is not JSON or the type differs."""
+    return _document_part(text, f".{name}", data_type)
+
+
+def whole_document(text: Column) -> Column:
+    """A JSON document as a variant; null if the text is not JSON."""
+    return _document_part(text, "", "variant")
+
+
+def _document_part(text: Column, path: str, data_type: str) -> Column:
+    """The value at a path of a JSON document.
 
     Spark's parser stops after the first value and would accept junk behind it. The text is
     therefore parsed as the first of two array items, and the second must come out intact.
@@ -22,7 +32,7 @@ def document_member(text: Column, name: str, data_type: str) -> Column:
 
     def member(parsed: Column) -> Column:
         is_whole = F.try_variant_get(parsed, "$[1]", "string") == _END_MARK
-        return F.when(is_whole, F.try_variant_get(parsed, f"$[0].{name}", data_type))
+        return F.when(is_whole, F.try_variant_get(parsed, f"$[0]{path}", data_type))
 
     return evaluated_once(pair, member)
 
@@ -37,6 +47,11 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
 
 
+def json_integer(value: Column) -> Column:
+    """A JSON number that is written as a 64-bit integer; null for any other value."""
+    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("long"))
+
+
 def json_number(value: Column) -> Column:
     """A JSON number or decimal text as a double; null for any other value."""
     is_number = ~F.schema_of_variant(value).isin("STRING", "BOOLEAN")

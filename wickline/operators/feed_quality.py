@@ -18,8 +18,8 @@ from wickline.operators.joins import attach
 from wickline.operators.ranks import exact_percentiles
 from wickline.operators.sequences import value_runs
 from wickline.operators.slices import even_slices
-from wickline.operators.ticks import distinct_ticks, price_per_instant
-from wickline.schemas import BAR_KEY
+from wickline.operators.ticks import distinct_ticks, keyed, price_per_instant
+from wickline.schemas import BAR_KEY, TICK_COLUMNS
 from wickline.scratch import materialize
 
 
@@ -107,6 +107,15 @@ def spikes(
     )
 
 
+def false_ticks(ticks: DataFrame) -> DataFrame:
+    """The ticks, repeats too, that distort a bar: the ``reason`` is a bad price or a spike."""
+    ticks, is_priced = keyed(ticks).select(*TICK_COLUMNS), is_usable_price(F.col("price"))
+    priced = ticks.where(is_priced)
+    spiking = attach(priced, spikes(priced), TICK_COLUMNS, "left_semi")
+    unpriced = ticks.where(~is_priced).withColumn("reason", F.lit("bad price"))
+    return unpriced.unionByName(spiking.withColumn("reason", F.lit("spike")))
+
+
 def arrival_lags(
     deliveries: DataFrame, late_s: int = 600, percents: Sequence[int] = (50, 95)
 ) -> DataFrame:

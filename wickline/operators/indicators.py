@@ -106,7 +106,44 @@ def drawdowns(bar_closes: DataFrame) -> DataFrame:
     )
 
 
+def breakout_trades(bars: DataFrame, entry_bars: int = 20, exit_bars: int = 10) -> DataFrame:
+    """The trades of a rule that buys at a new highest close and sells at a new lowest one.
+
+    A close above all of the last ``entry_bars`` asks to hold, and one below all of the last
+    ``exit_bars`` asks not to. The latest such wish is the position, so no loop is needed. It is
+    filled at the next bar's open, and lapses without one. A trade that is still open has no sale.
+    """
+    if not 0 < exit_bars <= entry_bars:
+        raise ValueError("The exit must look back at least one bar, and no further than the entry.")
+    timeline, close = symbol_timeline(), F.col("close")
+    is_high = close > F.max(close).over(timeline.rowsBetween(-entry_bars, -1))
+    is_low = close < F.min(close).over(timeline.rowsBetween(-exit_bars, -1))
+    wish = F.when(is_high & (F.row_number().over(timeline) > entry_bars), True).when(is_low, False)
+    fill = F.lead(F.struct("timestamp", "open")).over(timeline)
+    return (
+        bars.select("symbol", "timestamp", wish.alias("holds"), fill.alias("fill"))
+        .where("holds is not null and fill is not null")
+        .withColumn("held", F.lag("holds", default=False).over(timeline))
+        .where("holds != held")
+        .withColumn("sale", F.lead("fill").over(timeline))
+        .where("holds")
+        .selectExpr(
+            "symbol",
+            "fill.timestamp as bought_at",
+            "fill.open as buy_price",
+            "sale.timestamp as sold_at",
+            "sale.open as sell_price",
+            "sale.open / fill.open as ratio",
+        )
+    )
+
+
 def daily_figures(ticks: DataFrame) -> DataFrame:
+    """The ``figures_of_bars`` of some ticks."""
+    return figures_of_bars(ohlc(ticks, FINEST_WIDTH_S))
+
+
+def figures_of_bars(finest: DataFrame) -> DataFrame:
     """Per symbol and bar day: the daily bar, its ticks, and its realized volatility.
 
     The volatility is the root of the summed squared ``returns`` between the day's five-minute
@@ -115,8 +152,7 @@ def daily_figures(ticks: DataFrame) -> DataFrame:
     in_day = Window.partitionBy("symbol", "day").orderBy("timestamp")
     log_return = F.col("log_return")
     return (
-        ohlc(ticks, FINEST_WIDTH_S)
-        .withColumn("day", utc_date("timestamp"))
+        finest.withColumn("day", utc_date("timestamp"))
         .withColumn("log_return", F.log(F.col("close") / F.lag("close").over(in_day)))
         .groupBy("symbol", "day")
         .agg(

@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from wickline.functions.binding import with_costly_column
 from wickline.functions.clock import floor_time
-from wickline.functions.variants import document_member, json_as, json_number, json_string
+from wickline.functions.variants import (
+    document_member,
+    json_integer,
+    json_number,
+    json_string,
+    whole_document,
+)
 
 # The outcomes of a poll: all records valid, some record invalid, no readable data object.
 GOOD, SPOILED, NO_DATA = "good", "spoiled", "no data"
@@ -25,11 +31,14 @@ def _one_price(currency: str) -> str:
     return f"struct<symbol: variant, quote: struct<`{currency}`: struct<price: variant>>>"
 
 
+def _let_last_key_win(rows: DataFrame) -> None:
+    """Spark offers this only as a session setting; without it, repeated keys count as malformed."""
+    rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def read_documents(polls: DataFrame, record_type: str) -> DataFrame:
     """Add ``data``: the body's records by asset id, or null if it has no readable data object."""
-    # Of repeated keys the last wins. Spark offers this only as a session setting; without it
-    # such a document would count as malformed.
-    polls.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    _let_last_key_win(polls)
     data = document_member(F.col("body"), "data", f"map<string, {record_type}>")
     return with_costly_column(polls, "data", data)
 
@@ -60,7 +69,8 @@ def is_valid_record(record: Column) -> Column:
 def parse_polls(polls: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """One row per row of ``polls``, with its ``outcome`` and its ``records``.
 
-    A poll is judged as a whole while it is still one row, which takes no shuffle.
+    A poll is judged as a whole while it is still one row, which takes no shuffle. Only one that
+    fails keeps its ``body``.
     """
 
     def parsed(entry: Column) -> Column:
@@ -75,7 +85,11 @@ def parse_polls(polls: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame
     documents = read_documents(polls, _one_price(currency))
     records = F.transform(F.map_entries("data"), parsed)
     return with_costly_column(documents, "records", records).select(
-        "poll_id", "fetched_at", outcome.alias("outcome"), "records"
+        "poll_id",
+        "fetched_at",
+        outcome.alias("outcome"),
+        "records",
+        F.when(outcome != GOOD, F.col("body")).alias("body"),
     )
 
 
@@ -96,39 +110,57 @@ def poll_sizes(parsed: DataFrame) -> DataFrame:
 
 
 def failed_polls(parsed: DataFrame) -> DataFrame:
-    """The polls that give no tick, with the ids of the records that spoiled them."""
+    """The polls that give no tick: why, what the service said, and which records spoiled them."""
+    _let_last_key_win(parsed)
+    reply = F.col("reply")
+    text = F.ltrim("body", F.lit(" \t\n\r"))
+    cause = (
+        F.when(F.coalesce(text, F.lit("")) == "", "no reply")
+        .when(reply.isNull() & text.startswith("{"), "broken json")
+        .when(reply.isNull(), "not json")
+        .when(F.col("error_code") != 0, "refused")
+        .when(F.col("outcome") == NO_DATA, NO_DATA)
+        .otherwise("bad record")
+    )
+
+    def status(name: str) -> Column:
+        return F.try_variant_get(reply, f"$.status.{name}", "variant")
+
+    failed = parsed.where(F.col("outcome") != GOOD)
     invalid = F.filter("records", lambda record: ~is_valid_record(record))
-    return parsed.where(F.col("outcome") != GOOD).select(
-        "poll_id", "fetched_at", "outcome", invalid["asset_id"].alias("invalid_ids")
+    return (
+        with_costly_column(failed, "reply", whole_document(F.col("body")))
+        .withColumn("error_code", json_integer(status("error_code")))
+        .select(
+            "poll_id",
+            "fetched_at",
+            cause.alias("cause"),
+            "error_code",
+            json_string(status("error_message")).alias("error_message"),
+            "body",
+            "outcome",
+            invalid["asset_id"].alias("invalid_ids"),
+        )
     )
 
 
 def judge_records(polls: DataFrame, currency: str = DEFAULT_CURRENCY) -> DataFrame:
     """Each record of each distinct poll on its own; an unreadable poll is one row without an id.
 
-    Rejected rows have a ``reason`` and keep the ``raw`` text of their record or body.
+    Rejected rows have a ``reason``.
     """
-    record, whole = F.col("record"), F.col("whole")
-    is_unreadable = F.col("asset_id").isNull()
+    record = F.col("record")
     reason = (
-        F.when(is_unreadable, NO_DATA)
+        F.when(F.col("asset_id").isNull(), NO_DATA)
         .when(F.col("symbol").isNull(), "no symbol")
         .when(F.col("price").isNull(), "bad price")
     )
-    raw = F.when(is_unreadable, F.col("body")).when(F.col("reason").isNotNull(), F.to_json(whole))
     return (
-        read_documents(polls, WHOLE_RECORD)
+        read_documents(polls, _one_price(currency))
         .where(F.col("data").isNull() | (F.size("data") > 0))
-        .select(
-            "poll_id",
-            _created_at(),
-            F.when(F.col("data").isNull(), F.col("body")).alias("body"),
-            F.explode_outer("data").alias("asset_id", "whole"),
-        )
-        .withColumn("record", json_as(whole, _one_price(currency)))
-        .select("*", _symbol(record), _price(record, currency))
+        .select("poll_id", _created_at(), F.explode_outer("data").alias("asset_id", "record"))
+        .select("poll_id", "asset_id", _symbol(record), _price(record, currency), "created_at")
         .withColumn("reason", reason)
-        .select("poll_id", "asset_id", "symbol", "price", "created_at", "reason", raw.alias("raw"))
         .distinct()
     )
 

@@ -1,6 +1,6 @@
 """Keeping bar tables current: by full rebuild, by upsert, or for a range of days."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Mapping
 from datetime import date, timedelta
 from functools import partial
 from hashlib import sha256
@@ -20,28 +20,36 @@ from wickline.schemas import (
     COARSE_WIDTHS_S,
     COUNTED_BAR_COLUMNS,
     FINEST_WIDTH_S,
+    LIVE_BAR_COLUMNS,
     LIVE_BARS,
 )
+from wickline.scratch import materialize
 from wickline.session import run_together
+from wickline.sources.journals import not_yet_in
 from wickline.sources.keyed_tables import KeyedTable
 from wickline.sources.landing import installments
 from wickline.sources.tables import Table
 from wickline.sources.warehouse import Warehouse, by_day
 
 
+def bars_with_archive(
+    warehouse: Warehouse, width_s: int, symbol: str | None, days: Collection[str] | None = None
+) -> DataFrame:
+    """The counted bars of the stored and the expired ticks together, of all or of some bar days."""
+    ticks = of_symbol(warehouse.ticks.read(days), symbol)
+    if not warehouse.archive.has_files:
+        return ohlc(ticks, width_s)
+    archived = of_symbol(warehouse.archive.read(days), symbol)
+    finest = merge_live_bars(archived.unionByName(ohlc(ticks, FINEST_WIDTH_S)), ["ticks"])
+    return finest if width_s == FINEST_WIDTH_S else widen(finest, width_s, ["ticks"])
+
+
 def rebuild_bar_table(warehouse: Warehouse, width_s: int, symbol: str | None) -> Table:
     """Replace one bar table from the whole tick history, and the bars of what has expired of it.
 
-    With ``None`` for the symbol it holds every symbol, and counts each bar's stored ``ticks``.
+    With ``None`` for the symbol it is the table of every symbol, which counts each bar's ``ticks``.
     """
-    ticks = of_symbol(warehouse.ticks.read(), symbol)
-    if warehouse.archive.has_files:
-        archived = of_symbol(warehouse.archive.read(), symbol).withColumn("ticks", F.lit(0))
-        finest = merge_live_bars(archived.unionByName(ohlc(ticks, FINEST_WIDTH_S)), ["ticks"])
-        bars = widen(finest, width_s, ["ticks"])
-    else:
-        bars = ohlc(ticks, width_s)
-    table = warehouse.bars[width_s]
+    table, bars = warehouse.bars_of(symbol)[width_s], bars_with_archive(warehouse, width_s, symbol)
     table.replace(bars.select(*(COUNTED_BAR_COLUMNS if symbol is None else BAR_COLUMNS)))
     return table
 
@@ -50,45 +58,51 @@ def rebuild_bar_tables(warehouse: Warehouse, symbol: str | None) -> None:
     """Replace all six bar tables with one scan of the ticks; wider bars come from narrower ones."""
     finest = rebuild_bar_table(warehouse, FINEST_WIDTH_S, symbol).read()
     if symbol is None:
-        _widen_in_turn(warehouse, finest, "ticks")
+        _widen_in_turn(warehouse.market_bars, finest, "ticks")
     else:
         _widen_together(warehouse, finest, COARSE_WIDTHS_S)
 
 
+def repair_market_bars(warehouse: Warehouse, days: Collection[str], tag: str | None = None) -> None:
+    """Rebuild some bar days in the six tables of every symbol. Bars without ticks go."""
+    bars = bars_with_archive(warehouse, FINEST_WIDTH_S, None, days)
+    for width_s, table in warehouse.market_bars.items():
+        wider = bars if width_s == FINEST_WIDTH_S else widen(bars, width_s, ["ticks"])
+        table.replace_partitions(wider, days, tag)
+        bars = table.read(days)
+
+
 def refresh_bar_tables(warehouse: Warehouse, symbol: str) -> None:
-    """Replace the six bar tables of one symbol, reading only the rows that are new to them.
+    """Replace the six bar tables of one symbol as a rebuild would, reading only what changed.
 
-    The symbol's live five-minute bars are kept beside the tables, tagged with the versions of the
-    tick table and of the archive that they have absorbed. The first call reads both in full.
+    The symbol's live five-minute bars are kept beside the tables, tagged with the version of the
+    tick table that they have absorbed. New ticks are merged into them. Days whose ticks were
+    replaced since, as by a correction or an expiry, are built anew.
     """
     live = warehouse.table(f"live_bars/{sha256(symbol.encode()).hexdigest()[:16]}", LIVE_BARS)
-
-    def news(name: str, source: Table) -> DataFrame:
-        absorbed = live.last_step(name)
-        return of_symbol(source.read() if absorbed is None else source.read_since(absorbed), symbol)
-
-    def absorb(bars: DataFrame, tag: str) -> None:
-        live.replace(merge_live_bars(live.read().unionByName(bars)), tag)
-
-    ticks, archive = warehouse.ticks, warehouse.archive
-    if archive.has_files:
-        absorb(news("archive", archive), f"archive.{archive.version}")
-    absorb(live_bars(news("ticks", ticks), FINEST_WIDTH_S), f"ticks.{ticks.version}")
+    ticks, absorbed = warehouse.ticks, live.last_step("ticks")
+    replaced = ticks.replaced_since(absorbed)
+    bars = bars_with_archive(warehouse, FINEST_WIDTH_S, symbol, replaced).select(*LIVE_BAR_COLUMNS)
+    if replaced is not None:
+        unchanged = live.read().where(~warehouse.archive.partitioning.is_in(replaced))
+        added = live_bars(of_symbol(ticks.read_since(absorbed), symbol), FINEST_WIDTH_S)
+        bars = merge_live_bars(union_all([bars, unchanged, added]))
+    live.replace(bars, f"ticks.{ticks.version}")
     _widen_together(warehouse, live.read(), BAR_TABLES)
 
 
 def roll_up_archive(archive: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the five wider tables from five-minute bars; ``bars`` counts the labels in each."""
-    _widen_in_turn(warehouse, one_bar_per_key(archive).withColumn("bars", F.lit(1)), "bars")
+    """Replace the five wider roll-ups of five-minute bars; ``bars`` counts the labels in each."""
+    finest = one_bar_per_key(archive).withColumn("bars", F.lit(1))
+    _widen_in_turn(warehouse.rolled_up_bars, finest, "bars")
 
 
-def _widen_in_turn(warehouse: Warehouse, finest: DataFrame, count: str) -> None:
+def _widen_in_turn(tables: Mapping[int, Table], finest: DataFrame, count: str) -> None:
     """For many symbols: each table is made from the one before it, which reads the fewest rows."""
     narrower = finest
     for width_s in COARSE_WIDTHS_S:
-        table = warehouse.bars[width_s]
-        table.replace(widen(narrower, width_s, [count]))
-        narrower = table.read()
+        tables[width_s].replace(widen(narrower, width_s, [count]))
+        narrower = tables[width_s].read()
 
 
 def _widen_together(warehouse: Warehouse, finest: DataFrame, widths_s: Iterable[int]) -> None:
@@ -100,11 +114,11 @@ def _widen_together(warehouse: Warehouse, finest: DataFrame, widths_s: Iterable[
     run_together(warehouse.spark, *(partial(replace, width_s) for width_s in widths_s))
 
 
-def read_bar_tables(warehouse: Warehouse, widths_s: Iterable[int] = BAR_TABLES) -> DataFrame:
-    """Several stored bar tables as one, told apart by ``width_s``."""
+def read_bar_tables(tables: Mapping[int, Table]) -> DataFrame:
+    """The stored bar tables of several widths as one, told apart by ``width_s``."""
     return union_all(
-        warehouse.bars[width_s].read().select(F.lit(width_s).alias("width_s"), "*")
-        for width_s in widths_s
+        table.read().select(F.lit(width_s).alias("width_s"), "*")
+        for width_s, table in tables.items()
     )
 
 
@@ -114,20 +128,27 @@ def live_bar_table(warehouse: Warehouse, name: str) -> KeyedTable:
 
 
 def upsert_deliveries(
-    bars: KeyedTable, history: DataFrame, deliveries: DataFrame, width_s: int, steps: int = 1
+    bars: KeyedTable,
+    journal: Table,
+    history: DataFrame,
+    deliveries: DataFrame,
+    width_s: int,
+    steps: int = 1,
 ) -> None:
     """Bring bars up to date with the deliveries, with the result of a full rebuild.
 
     The first run stores the bars of the ``history``; no later one reads it again. The deliveries
-    follow in at least ``steps`` upserts, each tagged with its last arrival, so a run after a stop
-    goes on with the first unfinished one. Applying a tick twice changes nothing.
+    that the ``journal`` lacks, whenever they were received, follow in at least ``steps`` upserts.
+    Each enters the journal once it is applied, so a run after a stop goes on with the first
+    unfinished one. Applying a tick twice changes nothing.
     """
-    if not bars.settled.version:
-        bars.settled.replace(live_bars(keyed(history), width_s))
-    if (done := bars.recent.last_step("through")) is not None:
-        deliveries = deliveries.where(F.col("received_at") > F.timestamp_micros(F.lit(done)))
+    if not bars.parts.version:
+        bars.upsert(live_bars(keyed(history), width_s))
+    if journal.version:
+        deliveries = materialize(not_yet_in(journal, deliveries))
     for part in installments(deliveries, "received_at", steps):
-        bars.upsert(live_bars(keyed(part.rows), width_s), f"through.{part.through}")
+        bars.upsert(live_bars(keyed(part), width_s))
+        journal.append(part)
 
 
 def backfill_days(bars: Table, ticks: DataFrame, width_s: int, first: date, stop: date) -> None:

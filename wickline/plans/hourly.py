@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import epoch_second
-from wickline.operators.indicators import daily_figures
+from wickline.operators.bars import merge_live_bars, ohlc
+from wickline.operators.indicators import figures_of_bars
 from wickline.operators.ticks import usable
 from wickline.plans.bar_tables import refresh_bar_tables
 from wickline.plans.monitor import inventory, timed
-from wickline.schemas import BASE_SYMBOL, DAILY_FIGURES, TICK_COLUMNS
-from wickline.sources.tables import Table
+from wickline.schemas import BASE_SYMBOL, DAILY_FIGURES, FINEST_WIDTH_S, TICK_COLUMNS
+from wickline.sources.journals import not_yet_in
+from wickline.sources.tables import Table, new_tag
 from wickline.sources.warehouse import Warehouse, by_date
 
 
@@ -30,39 +31,44 @@ def initialize(warehouse: Warehouse, symbol: str = BASE_SYMBOL) -> DataFrame:
     return inventory(warehouse).withColumn("created", F.col("table_name").isin(missing))
 
 
-def load_deliveries(deliveries: DataFrame, ticks: Table, until_s: int) -> None:
-    """Append what was received since the last load and before the epoch second ``until_s``.
+def load_deliveries(deliveries: DataFrame, warehouse: Warehouse) -> None:
+    """Append the delivered rows that no earlier load took, whenever they were received.
 
-    The bound is the write's tag, so it is recorded exactly when the rows are. Skipped hours are
-    caught up and a repeated hour loads nothing.
+    They go to a journal first, and from there to the ticks under the same tag. A load that stopped
+    between the two is finished by the next one.
     """
-    due = deliveries.where(F.col("received_at") < epoch_second(until_s))
-    if (since_s := ticks.last_step("until")) is not None:
-        if since_s >= until_s:
-            return
-        due = due.where(F.col("received_at") >= epoch_second(since_s))
-    ticks.append(due.select(*TICK_COLUMNS), f"until.{until_s}")
+    journal = warehouse.delivery_journal("loaded")
+
+    def hand_on(tag: str) -> None:
+        warehouse.ticks.append(journal.read_tagged(tag).select(*TICK_COLUMNS), tag)
+
+    if previous := journal.last_append():
+        hand_on(previous)
+    journal.append(not_yet_in(journal, deliveries), tag := new_tag("load"))
+    hand_on(tag)
 
 
 def calculate_days(warehouse: Warehouse) -> Table:
-    """Bring ``daily_figures`` up to date, computing only the days that have new ticks.
+    """Bring ``daily_figures`` up to date, computing only the days whose ticks changed.
 
-    The figures of an expired day are final, since the ticks behind them are gone.
+    Expired ticks count through their archived bars, so a late tick corrects an expired day too.
     """
-    ticks, archive = warehouse.ticks, warehouse.archive
+    ticks = warehouse.ticks
     figures = warehouse.table("daily_figures", DAILY_FIGURES, partitioning=by_date("day"))
     absorbed, tag = figures.last_step("ticks"), f"ticks.{ticks.version}"
-    if absorbed is None:
-        figures.replace(daily_figures(usable(ticks.read())), tag)
+    if (days := ticks.replaced_since(absorbed)) is not None:
+        days.update(ticks.partitions_of(usable(ticks.read_since(absorbed))))
+    stored = ohlc(usable(ticks.read(days)), FINEST_WIDTH_S)
+    bars = merge_live_bars(stored.unionByName(warehouse.usable_archive.read(days)), ["ticks"])
+    if days is None:
+        figures.replace(figures_of_bars(bars), tag)
     else:
-        days = set(ticks.partitions_of(usable(ticks.read_since(absorbed))))
-        days -= set(archive.partitions_of(archive.read(days)))
-        figures.replace_partitions(daily_figures(usable(ticks.read(days))), days, tag)
+        figures.replace_partitions(figures_of_bars(bars), days, tag)
     return figures
 
 
-def load_then_calculate(deliveries: DataFrame, warehouse: Warehouse, until_s: int) -> Table:
+def load_then_calculate(deliveries: DataFrame, warehouse: Warehouse) -> Table:
     """One hourly run: ``load_deliveries``, then ``calculate_days``, with its run time published."""
     with timed(warehouse):
-        load_deliveries(deliveries, warehouse.ticks, until_s)
+        load_deliveries(deliveries, warehouse)
         return calculate_days(warehouse)

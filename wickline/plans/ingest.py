@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.operators import quotes
-from wickline.operators.joins import skew_join
+from wickline.operators.joins import attach, skew_join
 from wickline.operators.metrics import as_points
 from wickline.plans.inserts import insert_by_position
-from wickline.schemas import INGEST_MEASUREMENT
+from wickline.schemas import INGEST_MEASUREMENT, POLL_FAILURES
 from wickline.scratch import materialize
 from wickline.session import run_together
 from wickline.sources.tables import Table, new_tag
-from wickline.sources.warehouse import Warehouse
+from wickline.sources.warehouse import Warehouse, by_day
 
 
 def ingest_polls(
@@ -77,18 +77,30 @@ def publish_poll_sizes(sizes: DataFrame, warehouse: Warehouse, tag: str | None =
 def ingest_records(polls: DataFrame, warehouse: Warehouse, tag: str | None = None) -> DataFrame:
     """Append every valid record on its own, and put all others in ``quote_quarantine``.
 
-    Returns all records with their verdicts.
+    Rejects keep, as ``raw``, the text of their poll exactly as it came. Returns all records with
+    their verdicts.
     """
     judged = materialize(quotes.judge_records(polls))
     is_accepted = F.col("reason").isNull()
+    rejects = judged.where(~is_accepted)
+    spoiled = attach(polls, rejects.select("poll_id").distinct(), ["poll_id"], "left_semi")
+    bodies = spoiled.select("poll_id", F.col("body").alias("raw")).distinct()
     run_together(
         warehouse.spark,
         lambda: append_ticks(judged.where(is_accepted), warehouse, tag),
-        lambda: warehouse.table("quote_quarantine").append(judged.where(~is_accepted), tag),
+        lambda: warehouse.table("quote_quarantine").append(rejects.join(bodies, "poll_id"), tag),
     )
     return judged
 
 
+def record_failures(polls: DataFrame, warehouse: Warehouse) -> Table:
+    """Add the failed polls to ``poll_failures``, each once, with its cause and its whole reply."""
+    table = warehouse.table("poll_failures", POLL_FAILURES, partitioning=by_day("fetched_at"))
+    failures = quotes.failed_polls(quotes.parse_polls(_unseen_polls(polls, table)))
+    table.append(failures.select(*table.schema.names).distinct())
+    return table
+
+
 def ingest_followed(
     polls: DataFrame, watchlist: DataFrame, warehouse: Warehouse, tag: str | None = None
 ) -> DataFrame:

@@ -3,17 +3,20 @@
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.line_protocol import point_line
+from wickline.functions.line_protocol import point_line, unwritable_because
 from wickline.operators.joins import union_all
 from wickline.operators.metrics import as_points, has_value
 from wickline.schemas import COUNTS_MEASUREMENT, POINTS, RUN_TIME_MEASUREMENT
+from wickline.scratch import materialize
 from wickline.session import run_together
+from wickline.sources.journals import not_yet_in
 from wickline.sources.tables import new_tag
-from wickline.sources.warehouse import Warehouse
+from wickline.sources.warehouse import Warehouse, by_day
 
 
 def inventory(warehouse: Warehouse) -> DataFrame:
@@ -31,13 +34,12 @@ def inventory(warehouse: Warehouse) -> DataFrame:
 def publish_row_counts(warehouse: Warehouse, tag: str | None = None) -> DataFrame:
     """Append one point with the seven row counts; returns it as stored, a column per table.
 
-    The tables are counted side by side, without reading any column.
+    Only files that are new since the last count are opened, so the history costs nothing.
     """
     tag = f"counts-{tag}" if tag else new_tag("counts")
-    counts = {
-        name: table.read().select(F.count("*")).scalar()
-        for name, table in warehouse.monitored.items()
-    }
+    tables = warehouse.monitored
+    sizes = run_together(warehouse.spark, *(table.count for table in tables.values()))
+    counts = {name: F.lit(size).cast("long") for name, size in zip(tables, sizes)}
     _publish_now(warehouse, COUNTS_MEASUREMENT, counts, tag)
     fields = (F.col("fields")[name].alias(name) for name in counts)
     return warehouse.points.read_tagged(tag).select("measurement", *fields)
@@ -69,7 +71,22 @@ def append_points(points: DataFrame, warehouse: Warehouse, tag: str | None = Non
     )
 
 
-def export_points(points: DataFrame, folder: str) -> None:
-    """Write the points that have a value to a new folder, as text files in line protocol."""
-    line = point_line(F.col("measurement"), F.col("tags"), F.col("fields"), F.col("time"))
-    points.where(has_value()).select(line).write.text(folder)
+def export_points(points: DataFrame, warehouse: Warehouse, folder: str) -> DataFrame:
+    """Write the points that no earlier export took as line protocol, and return those lines.
+
+    Each export makes a new folder of text files in ``folder``. Points that the format cannot hold
+    are reported in ``unexported_points``. A stop can export a line twice, which a time-series
+    store takes as the same point.
+    """
+    parts = (F.col("measurement"), F.col("tags"), F.col("fields"))
+    reason = unwritable_because(*parts)
+    line = F.when(reason.isNull(), point_line(*parts, F.col("time")))
+    text = F.coalesce(line, F.to_json(F.struct(*parts)))
+    judged = points.withColumns({"reason": reason, "text": text})
+    schema = "time timestamp, reason string, text string"
+    journal = warehouse.table("export_journal", schema, partitioning=by_day("time"))
+    new, target = materialize(not_yet_in(journal, judged)), f"{folder}/lines-{uuid4().hex}"
+    new.where("reason is null").select("text").write.text(target)
+    journal.append(new)
+    warehouse.table("unexported_points", schema).replace(journal.read().where("reason is not null"))
+    return warehouse.spark.read.text(target).toDF("line")

@@ -1,5 +1,6 @@
-"""Housekeeping: retiring old ticks and quarantining bad rows."""
+"""Housekeeping: retiring old ticks, retracting false ones and quarantining bad rows."""
 
+import re
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,30 +8,63 @@ from pyspark.sql import functions as F
 
 from wickline.functions.clock import bar_day, midnight
 from wickline.operators.archive import broken_rules
-from wickline.operators.bars import live_bars, merge_live_bars
-from wickline.operators.ticks import KEPT, judge_ticks, keyed
-from wickline.schemas import FINEST_WIDTH_S, TICK_COLUMNS
+from wickline.operators.bars import merge_live_bars, ohlc
+from wickline.operators.feed_quality import false_ticks
+from wickline.operators.joins import broadcast_if_small
+from wickline.operators.ticks import KEPT, distinct_ticks, judge_ticks, keyed, usable
+from wickline.plans.bar_tables import repair_market_bars
+from wickline.schemas import FINEST_WIDTH_S, TICK_COLUMNS, TICKS
+from wickline.scratch import materialize
 from wickline.session import run_together
-from wickline.sources.tables import Table
+from wickline.sources.tables import Table, joint_tag
 from wickline.sources.warehouse import Warehouse
 
 
-def expire_ticks(warehouse: Warehouse, before: date) -> DataFrame:
-    """Replace the ticks of the bar days ``before`` a date by five-minute bars; returns those ticks.
+def expire_ticks(warehouse: Warehouse, before: date) -> None:
+    """Replace the ticks of the bar days ``before`` a date by five-minute bars that count them.
 
-    The bars are stored first, by a merge that takes the same tick twice without harm, so a stop at
-    any point loses and doubles nothing. Ticks that no bar can hold, for want of a symbol or a time,
-    stay.
+    The bars are stored first, and take effect with the write that removes their ticks, so a stop
+    at any point loses and doubles nothing. Ticks that no bar can hold, for want of a symbol or a
+    time, stay.
     """
-    ticks, archive = warehouse.ticks, warehouse.archive
+    ticks, tag = warehouse.ticks, joint_tag()
     # The plain bound lets Parquet skip newer files; the bar day then draws the exact edge.
     is_old = (F.col("created_at") < midnight(before)) & (bar_day("created_at") < F.lit(before))
     days = ticks.partitions_of(keyed(ticks.read()).where(is_old))
     old = ticks.read(days).where(is_old)
-    bars = archive.read(days).unionByName(live_bars(keyed(old), FINEST_WIDTH_S))
-    archive.replace_partitions(merge_live_bars(bars), days)
-    ticks.replace_partitions(old.where(F.col("symbol").isNull()), days)
-    return keyed(old)
+
+    def store(archive: Table, expiring: DataFrame) -> None:
+        bars = archive.read(days).unionByName(ohlc(expiring, FINEST_WIDTH_S))
+        archive.replace_partitions(merge_live_bars(bars, ["ticks"]), days, tag)
+
+    run_together(
+        warehouse.spark,
+        lambda: store(warehouse.archive, keyed(old)),
+        lambda: store(warehouse.usable_archive, usable(old)),
+    )
+    ticks.replace_partitions(old.where(F.col("symbol").isNull()), days, tag)
+
+
+def retract_false_ticks(warehouse: Warehouse, correction: str) -> DataFrame:
+    """Move false ticks to ``retracted_ticks``, repair the market bars, and return those ticks.
+
+    Removing ticks shifts the medians that they were judged by, so a ``correction`` judges once.
+    Running it again under the same name only finishes what a stop left undone.
+    """
+    if not re.fullmatch(r"\w+", correction):
+        raise ValueError("The name of a correction may hold letters, digits and underscores.")
+    ticks, tag = warehouse.ticks, f"retract_{correction}"
+    quarantine = warehouse.table("retracted_ticks", f"{TICKS}, reason string")
+    if not quarantine.has(tag):
+        quarantine.append(false_ticks(ticks.read()), tag)
+    retracted = quarantine.read_tagged(tag)
+    days = ticks.partitions_of(retracted)
+    tick = F.struct(*TICK_COLUMNS)
+    unwanted = broadcast_if_small(materialize(distinct_ticks(retracted))).select(tick.alias("tick"))
+    remaining = ticks.read(days).join(unwanted, tick == F.col("tick"), "left_anti")
+    ticks.replace_partitions(remaining, days, tag)
+    repair_market_bars(warehouse, days, tag)
+    return retracted
 
 
 def split_ticks(ticks: DataFrame, clean: Table, quarantine: Table) -> DataFrame:

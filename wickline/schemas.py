@@ -6,14 +6,19 @@ DELIVERIES = f"batch_id bigint, received_at timestamp, {TICKS}"
 POLLS = "poll_id bigint, fetched_at timestamp, requested_ids string, body string"
 POLL_JOURNAL = (
     "poll_id bigint, fetched_at timestamp, outcome string,"
-    " records array<struct<asset_id: string, symbol: string, price: double>>"
+    " records array<struct<asset_id: string, symbol: string, price: double>>, body string"
 )
-FAILED_POLLS = "poll_id bigint, fetched_at timestamp, outcome string, invalid_ids array<string>"
+POLL_FAILURES = (
+    "poll_id bigint, fetched_at timestamp, cause string, error_code bigint, error_message string,"
+    " body string"
+)
+FAILED_POLLS = f"{POLL_FAILURES}, outcome string, invalid_ids array<string>"
 PENDING_ROWS = "request_id bigint, row_no bigint, cells array<string>"
 BARS = "timestamp timestamp, symbol string, open double, high double, low double, close double"
 COUNTED_BARS = f"{BARS}, ticks bigint"
 # A bar that knows when it opened and closed can absorb late ticks without its earlier ones.
 LIVE_BARS = f"{BARS}, opened_at timestamp, closed_at timestamp"
+ARCHIVED_BARS = f"{LIVE_BARS}, ticks bigint"
 DAILY_FIGURES = (
     "symbol string, day date, open double, high double, low double, close double,"
     " ticks bigint, returns bigint, volatility double"

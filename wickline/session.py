@@ -60,12 +60,11 @@ def shuffling_into(spark: SparkSession, partitions: int | None) -> AbstractConte
     return configured(spark, SHUFFLE_PARTITIONS, partitions or shuffle_partitions(spark))
 
 
-def run_together(spark: SparkSession, *steps: Callable[[], object]) -> None:
-    """Submit independent Spark actions at once, wait for all, and raise the first failure."""
+def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
+    """Submit independent Spark actions at once; give all results, or raise the first failure."""
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
-    for future in futures:
-        future.result()
+    return [future.result() for future in futures]
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -1,64 +1,51 @@
 """Tables that are upserted by key.
 
 Late ticks fall into nearly every day of the history, so rewriting the days that a batch touches
-would rewrite the whole table, batch after batch. Upserts are therefore merged by key into a small
-``recent`` table, and meet the rows of the large ``settled`` one when they are read. They are moved
-over once there are enough of them to be worth a rewrite.
+would rewrite the whole table, batch after batch. An upsert therefore only appends its own rows.
+Partitions that have such additions are merged when they are read, until ``compact`` folds them in.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from wickline.operators.joins import broadcast_if_small
+from wickline.operators.joins import narrow_to
 from wickline.sources.tables import Table
 
-# Recent rows are settled when they exceed both this number and this share of the settled rows.
-SETTLE_ROWS = 1_000_000
-SETTLE_SHARE = 0.1
-
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose ``merge`` reduces the rows of each ``key`` to those to keep.
 
-    Merging in steps must give the same rows as merging at once. No key may be null.
+    Merging in steps must give the same rows as merging at once. Each write to ``parts`` is merged
+    in itself, so a partition that comes from a single write is read as it is.
     """
 
-    settled: Table
-    recent: Table
+    parts: Table
     key: Sequence[str]
     merge: Callable[[DataFrame], DataFrame]
 
     def read(self) -> DataFrame:
-        """The current rows."""
-        if not self.settled.version:
-            return self._unsettled()
-        return self._apply(self._unsettled(), self.settled.read())
+        """The current rows. Only partitions with additions are shuffled."""
+        scattered = self._scattered()
+        whole = self.parts.read(self.parts.writes_per_partition().keys() - scattered)
+        return whole.unionByName(self.merge(self.parts.read(scattered)))
 
-    def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
-        """Merge ``changes`` into the rows of their keys, in one all-or-nothing write."""
-        self.recent.replace(self.merge(self._unsettled().unionByName(changes)), tag)
-        waiting = self._unsettled().count()
-        if waiting > SETTLE_ROWS and waiting > SETTLE_SHARE * self.settled.read().count():
-            self.settle()
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The current rows with the keys of ``rows``, from their partitions alone."""
+        key = list(self.key)
+        nearby = narrow_to(self.parts.read(self.parts.partitions_of(rows)), rows, key)
+        return self.merge(nearby).join(rows.select(*key), key, "left_semi").select(nearby.columns)
 
-    def settle(self) -> None:
-        """Move the recent rows into their partitions, in one write whose tag retires them."""
-        changes = self._unsettled()
-        partitions = self.settled.partitions_of(changes)
-        rows = self._apply(changes, self.settled.read(partitions))
-        self.settled.replace_partitions(rows, partitions, f"recent.{self.recent.version}")
+    def upsert(self, changes: DataFrame, tag: str | None = None) -> None:
+        """Merge ``changes`` into the rows of their keys, in one write of those changes alone."""
+        self.parts.append(self.merge(changes), tag)
 
-    def _unsettled(self) -> DataFrame:
-        is_waiting = self.settled.last_step("recent") != self.recent.version
-        return self.recent.read().where(F.lit(is_waiting))
+    def compact(self) -> None:
+        """Fold the additions into their partitions. The rows stay the same."""
+        if scattered := self._scattered():
+            self.parts.replace_partitions(self.merge(self.parts.read(scattered)), scattered)
 
-    def _apply(self, changes: DataFrame, stored: DataFrame) -> DataFrame:
-        """Only the stored rows of changed keys go through ``merge``; all others pass by."""
-        key = list(self.key)
-        changed = broadcast_if_small(changes.select(*key))
-        merged = self.merge(changes.unionByName(stored.join(changed, key, "left_semi")))
-        return merged.unionByName(stored.join(changed, key, "left_anti"))
+    def _scattered(self) -> set[str]:
+        return {name for name, count in self.parts.writes_per_partition().items() if count > 1}

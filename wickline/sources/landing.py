@@ -2,16 +2,16 @@
 
 from collections.abc import Iterator
 from math import ceil
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from wickline.folders import make_folder
+from wickline.folders import list_names, make_folder
 from wickline.operators.slices import estimate_cuts
 from wickline.schemas import POLLS
+from wickline.scratch import materialize
 
 POLL_FORMATS = ("parquet", "json")
 INSTALLMENT_ROWS = 200_000_000
@@ -59,14 +59,7 @@ def _polls(reader: DataFrameReader | DataStreamReader, landing: str, file_format
     )
 
 
-class Installment(NamedTuple):
-    """Some recorded rows, the last of which arrived at ``through`` epoch microseconds."""
-
-    rows: DataFrame
-    through: int
-
-
-def installments(rows: DataFrame, arrived_at: str, at_least: int = 2) -> list[Installment]:
+def installments(rows: DataFrame, arrived_at: str, at_least: int = 2) -> list[DataFrame]:
     """Cut recorded rows into similarly large parts, in order of arrival; more rows, more parts.
 
     Every row is in exactly one part, and rows that arrived together stay together. ``arrived_at``
@@ -80,15 +73,23 @@ def installments(rows: DataFrame, arrived_at: str, at_least: int = 2) -> list[In
     cuts = sorted({cut for (cut,) in estimate_cuts(rows, total, count, micros)} | {last})
     starts = [first, *(cut + 1 for cut in cuts)]
 
-    def between(start: int, through: int) -> Installment:
+    def between(start: int, through: int) -> DataFrame:
         span = (F.timestamp_micros(F.lit(edge)) for edge in (start, through))
-        return Installment(rows.where(F.col(arrived_at).between(*span)), through)
+        return rows.where(F.col(arrived_at).between(*span))
 
     return list(map(between, starts, cuts))
 
 
 def replay(rows: DataFrame, arrived_at: str, landing: str) -> Iterator[DataFrame]:
-    """Land recorded rows unchanged, in order of arrival, yielding the stream after each part."""
+    """Land recorded rows unchanged, in order of arrival, yielding the stream after each part.
+
+    Rows that an earlier replay landed are not landed again, but the stream is yielded once for
+    them, in case their job was stopped.
+    """
+    spark, schema = rows.sparkSession, rows.schema
+    if any(name.startswith("part-") for name in list_names(spark, landing)):
+        yield read_landing(spark, landing, schema)
+        rows = materialize(rows.exceptAll(spark.read.schema(schema).parquet(landing)))
     for part in installments(rows, arrived_at):
-        part.rows.write.mode("append").parquet(landing)
-        yield read_landing(rows.sparkSession, landing, rows.schema)
+        part.write.mode("append").parquet(landing)
+        yield read_landing(spark, landing, schema)

@@ -9,6 +9,7 @@ a time.
 
 from collections import Counter
 from collections.abc import Collection, Iterable, Iterator, Sequence
+from functools import cached_property
 from itertools import chain, takewhile
 from typing import NamedTuple
 from uuid import uuid4
@@ -17,11 +18,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.folders import list_names, make_folder
+from wickline.folders import list_names, make_folder, stamp_of
+from wickline.sources.manifests import Manifest
 
 APPEND, REPLACE, PATCH = "append", "replace", "patch"
 # How Spark spells a null in a folder name.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_JOINT = "joint_"
 
 
 def new_tag(job: str) -> str:
@@ -29,6 +32,11 @@ def new_tag(job: str) -> str:
     return f"{job}.{uuid4().hex[:16]}"
 
 
+def joint_tag(name: str | None = None) -> str:
+    """The tag of writes that take effect together: see ``confirmed_by`` of ``Table``."""
+    return f"{_JOINT}{name or uuid4().hex[:16]}"
+
+
 class Partitioning(NamedTuple):
     """A folder level derived from the rows, such as a day or a hash bucket."""
 
@@ -47,6 +55,10 @@ class _Write(NamedTuple):
     tag: str
     folder: str
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/write=")[2]
+
 
 class _Piece(NamedTuple):
     """The rows that one write put into one partition, or into a table without partitions."""
@@ -63,6 +75,8 @@ class Table:
     ``partitioning`` is needed to write a partitioned table, but not to read it whole.
     ``history`` names existing Parquet data that the table starts with. It is read in place and
     never changed; the first replace copies what is left of it into the table's own folder.
+    A write with a ``joint_tag`` counts only once the table ``confirmed_by`` has one too, so rows
+    can move from that table to this one without ever being in both or in neither.
     """
 
     def __init__(
@@ -74,6 +88,7 @@ class Table:
         partitioning: Partitioning | None = None,
         sort_by: Sequence[str] = (),
         history: str | None = None,
+        confirmed_by: "Table | None" = None,
     ):
         self.spark = spark
         self.path = path
@@ -81,8 +96,8 @@ class Table:
         self._initial_schema = schema
         self._sort_by = sort_by
         self._history = history
+        self._confirmed_by = confirmed_by
         self._schema: StructType | None = None
-        self._finished: dict[_Write, list[str]] = {}
 
     @property
     def schema(self) -> StructType:
@@ -119,11 +134,42 @@ class Table:
         """How far a job with numbered steps has come: the number in its newest tag."""
         return next((int(write.tag.partition(".")[2]) for write in self._writes(f"{job}.")), None)
 
+    def replaced_since(self, version: int | None) -> set[str] | None:
+        """The partitions that may have lost rows after ``version``; ``None`` if any may have."""
+        if version is None:
+            return None
+        writes = list(takewhile(lambda write: write.number > version, self._writes()))
+        if any(write.mode == REPLACE for write in writes):
+            return None
+        return set().union(*map(self._replaced_by, writes))
+
+    def writes_per_partition(self) -> Counter:
+        """Over how many writes the current rows of each partition lie scattered."""
+        return Counter(piece.partition for piece in self._pieces())
+
+    def count(self) -> int:
+        """The number of current rows. Only files that no earlier count has seen are opened."""
+        known, pieces = self._manifest.rows, list(self._pieces())
+        wanted = [(piece.write.name, piece.partition or "") for piece in pieces]
+        if new := [p for p, (name, part) in zip(pieces, wanted) if part not in known.get(name, {})]:
+            part = F.col(self.partitioning.name) if self.partitioning else F.lit("")
+            counts = self._scan(new, "write").groupBy("write", part).count().collect()
+            counts = {(name, part): count for name, part, count in counts}
+            for name, part in wanted:
+                known.setdefault(name, {}).setdefault(part, counts.get((name, part), 0))
+        for path in self._history_paths():
+            wanted.append((stamp := stamp_of(self.spark, path), ""))
+            if stamp not in known:
+                known[stamp] = {"": self.spark.read.schema(self.schema).parquet(path).count()}
+        self._manifest.rows = {name: known[name] for name, _ in wanted}
+        self._manifest.save(self.spark, self.path)
+        return sum(known[name][part] for name, part in wanted)
+
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The current rows, or only those of some partitions. Later writes don't change them."""
         pieces = (p for p in self._pieces() if partitions is None or p.partition in partitions)
         rows = self._scan(pieces).select(*self.schema.names)
-        for path in self._history_paths():
+        for path in self._history_paths() if partitions is None or partitions else []:
             history = self.spark.read.schema(self.schema).parquet(path)
             if partitions is not None:
                 history = history.where(self.partitioning.is_in(partitions))
@@ -172,8 +218,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the partitions that lie scattered over several writes. The rows stay the same."""
-        writes = Counter(piece.partition for piece in self._pieces())
-        scattered = [partition for partition, count in writes.items() if count > 1]
+        scattered = [name for name, count in self.writes_per_partition().items() if count > 1]
         if self._history_paths() or scattered == [None]:
             self.replace(self.read())
         elif scattered and self.partitioning:
@@ -195,6 +240,10 @@ class Table:
         newest = self.version
         return [w.folder for w in self._attempts() if w.number < newest and w not in needed]
 
+    @cached_property
+    def _manifest(self) -> Manifest:
+        return Manifest.load(self.spark, self.path)
+
     def _attempts(self) -> list[_Write]:
         """All writes, finished or not, newest first."""
         writes = []
@@ -206,21 +255,28 @@ class Table:
     def _writes(self, tag_prefix: str = "") -> Iterator[_Write]:
         """The finished writes, newest first. They never change, so each is listed only once."""
         for write in self._attempts():
-            if write.tag.startswith(tag_prefix):
-                names = self._finished.get(write) or list_names(self.spark, write.folder)
-                if "_SUCCESS" in names:
-                    self._finished[write] = names
-                    yield write
+            if write.tag.startswith(tag_prefix) and self._is_finished(write):
+                yield write
+
+    def _is_finished(self, write: _Write) -> bool:
+        finished = self._manifest.names
+        if write.name not in finished:
+            names = list_names(self.spark, write.folder)
+            is_joint = self._confirmed_by and write.tag.startswith(_JOINT)
+            if "_SUCCESS" in names and (not is_joint or self._confirmed_by.has(write.tag)):
+                shortened = {"part-" if name.startswith("part-") else name for name in names}
+                finished[write.name] = sorted(shortened - {"_SUCCESS"})
+        return write.name in finished
 
     def _pieces_of(self, write: _Write) -> list[_Piece]:
-        names = self._finished[write]
+        names = self._manifest.names[write.name]
         if any(name.startswith("part-") for name in names):
             return [_Piece(write, None, write.folder)]
         levels = sorted(name for name in names if "=" in name)
         return [_Piece(write, name.partition("=")[2], f"{write.folder}/{name}") for name in levels]
 
     def _replaced_by(self, write: _Write) -> set[str]:
-        return set(_after("_replaces-", self._finished[write]))
+        return set(_after("_replaces-", self._manifest.names[write.name]))
 
     def _current_writes(self) -> Iterator[tuple[_Write, set[str]]]:
         """The writes back to the last replace, each with the partitions that newer patches hide."""
@@ -240,11 +296,11 @@ class Table:
         is_current = self._history and not any(write.mode == REPLACE for write in self._writes())
         return [self._history] if is_current else []
 
-    def _scan(self, pieces: Iterable[_Piece]) -> DataFrame:
+    def _scan(self, pieces: Iterable[_Piece], *levels: str) -> DataFrame:
         paths = [piece.folder for piece in pieces]
         schema = StructType(list(self.schema))
-        if self.partitioning:
-            schema.add(self.partitioning.name, "string")
+        for level in (*levels, self.partitioning.name) if self.partitioning else levels:
+            schema.add(level, "string")
         if not paths:
             # The filter shows the optimizer that it can drop unions and joins with this.
             return self.spark.createDataFrame([], schema).where("false")
@@ -255,7 +311,8 @@ class Table:
     ) -> None:
         if tag and self.has(tag):
             return
-        number = max((write.number for write in self._attempts()), default=0) + 1
+        attempts = self._attempts()
+        number = max((write.number for write in attempts), default=0) + 1
         folder = f"{self.path}/write={number:08d}-{mode}-{tag or new_tag('untagged')}"
         for partition in replaced:
             make_folder(self.spark, f"{folder}/_replaces-{partition}")
@@ -269,6 +326,8 @@ class Table:
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.mode("append").parquet(folder)
         self._schema = rows.schema
+        self._manifest.forget_all_but({write.name for write in attempts})
+        self._manifest.save(self.spark, self.path)
 
 
 def _after(prefix: str, names: Iterable[str]) -> list[str]:

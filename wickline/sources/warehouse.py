@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wickline import schemas
 from wickline.folders import list_names
-from wickline.functions.clock import bar_day, utc_date
+from wickline.functions.clock import DAY_S, bar_day, bar_label, utc_date
 from wickline.sources.keyed_tables import KeyedTable
 from wickline.sources.tables import Partitioning, Table
 
@@ -30,6 +30,11 @@ def by_bar_day(time: str) -> Partitioning:
     return Partitioning("day", bar_day(time))
 
 
+def by_daily_bar() -> Partitioning:
+    """One folder per daily bar for the bars inside it, which match the folders of their ticks."""
+    return Partitioning("day", utc_date(bar_label("timestamp", DAY_S, offset_s=0)))
+
+
 def by_symbol(buckets: int) -> Partitioning:
     """A fixed number of folders, each with all rows of some symbols."""
     return Partitioning("bucket", F.pmod(F.xxhash64("symbol"), F.lit(buckets)))
@@ -61,12 +66,15 @@ class Warehouse:
             sort_by=["symbol"],
             history=history,
         )
-        self.archive = self.table(
-            "archive_bars", schemas.LIVE_BARS, partitioning=by_bar_day("opened_at")
-        )
-        self.bars = {
-            width_s: self.table(name, schemas.BARS) for width_s, name in schemas.BAR_TABLES.items()
-        }
+        # What stays of expired ticks: the bars of all of them, and those of the usable ones.
+        expired = {"partitioning": by_bar_day("opened_at"), "confirmed_by": self.ticks}
+        self.archive = self.table("archive_bars", schemas.ARCHIVED_BARS, **expired)
+        self.usable_archive = self.table("archive_usable_bars", schemas.ARCHIVED_BARS, **expired)
+        # The bars of the followed symbol, of every symbol, and of another installation's archive.
+        self.bars = self._bar_tables("", schemas.BARS)
+        daily = {"partitioning": by_daily_bar(), "sort_by": ["symbol", "timestamp"]}
+        self.market_bars = self._bar_tables("market_", schemas.COUNTED_BARS, **daily)
+        self.rolled_up_bars = self._bar_tables("rollup_", f"{schemas.BARS}, bars bigint", **daily)
         self.points = self.table("metric_points", schemas.POINTS)
         self.journal = self.table(
             "poll_journal", schemas.POLL_JOURNAL, partitioning=by_day("fetched_at")
@@ -74,6 +82,19 @@ class Warehouse:
         self.failed_polls = self.table("failed_polls", schemas.FAILED_POLLS)
         self.refused_ticks = self.table("refused_ticks")
 
+    def _bar_tables(self, prefix: str, schema: str, **layout) -> dict[int, Table]:
+        names = schemas.BAR_TABLES.items()
+        return {width_s: self.table(prefix + name, schema, **layout) for width_s, name in names}
+
+    def bars_of(self, symbol: str | None) -> dict[int, Table]:
+        """The bar tables for one symbol, or with ``None`` those for every symbol."""
+        return self.market_bars if symbol is None else self.bars
+
+    def delivery_journal(self, job: str) -> Table:
+        """The deliveries that a job has taken."""
+        layout = by_day("received_at")
+        return self.table(f"{job}_deliveries", schemas.DELIVERIES, partitioning=layout)
+
     def table(self, name: str, schema: str | None = None, **layout) -> Table:
         """Any table under the root; ``layout`` takes the keyword options of ``Table``."""
         return Table(self.spark, f"{self.root}/{name}", schema, **layout)
@@ -87,8 +108,8 @@ class Warehouse:
         partitioning: Partitioning,
     ) -> KeyedTable:
         """A table that is upserted by ``key``. A row's partition must follow from its key."""
-        settled = self.table(f"{name}/settled", schema, partitioning=partitioning)
-        return KeyedTable(settled, self.table(f"{name}/recent", schema), key, merge)
+        parts = self.table(f"{name}/parts", schema, partitioning=partitioning, sort_by=key)
+        return KeyedTable(parts, key, merge)
 
     @property
     def monitored(self) -> dict[str, Table]:
@@ -101,6 +122,7 @@ class Warehouse:
         """The tables that every warehouse has, by name."""
         return self.monitored | {
             "archive_bars": self.archive,
+            "archive_usable_bars": self.usable_archive,
             "metric_points": self.points,
             "poll_journal": self.journal,
             "failed_polls": self.failed_polls,
@@ -114,7 +136,7 @@ class Warehouse:
 
         outer = folders_in(self.root)
         inner = [f"{name}/{part}" for name in outer for part in folders_in(f"{self.root}/{name}")]
-        found = {name: self.table(name) for name in outer + inner}
+        found = {name: self.table(name, confirmed_by=self.ticks) for name in outer + inner}
         return {name: t for name, t in found.items() if t.has_files} | self.standard_tables
 
     def create_views(self) -> None:

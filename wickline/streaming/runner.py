@@ -1,13 +1,14 @@
 """Starting streaming queries that survive restarts."""
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from wickline.folders import read_text
 from wickline.session import shuffling_into
-from wickline.sources.tables import Table
 
 
 @dataclass(frozen=True)
@@ -48,17 +49,16 @@ class Run:
         with shuffling_into(stream.sparkSession, self.state_partitions):
             return writer.option("checkpointLocation", self.checkpoint).start()
 
-    def append_to(self, stream: DataFrame, table: Table, mode: str = "append") -> StreamingQuery:
-        """Append each row that the stream puts out in output ``mode`` to a table, exactly once."""
+    def dropping_watermark_ms(self, batch: DataFrame, tag: str) -> int:
+        """The event time, in epoch milliseconds, up to which the tagged batch's state ignores rows.
 
-        def append(batch: DataFrame, tag: str) -> None:
-            if table.has(tag):
-                # Its rows are stored, but only running the batch in full commits its state.
-                batch.write.format("noop").mode("append").save()
-            else:
-                table.append(batch, tag)
-
-        return self.each_batch(stream, append, mode)
+        That is the watermark of the batch before, which Spark logs with the saved progress.
+        """
+        previous = int(tag.rpartition(".")[2]) - 1
+        if previous < 0:
+            return 0
+        logged = read_text(batch.sparkSession, f"{self.checkpoint}/offsets/{previous}")
+        return json.loads(logged.splitlines()[1])["batchWatermarkMs"]
 
 
 def wait_for(*queries: StreamingQuery) -> None:

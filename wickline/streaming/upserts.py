@@ -16,6 +16,7 @@ from wickline.operators.bars import live_bars
 from wickline.operators.ticks import keyed, usable
 from wickline.plans.bar_tables import live_bar_table
 from wickline.schemas import BAR_COLUMNS
+from wickline.scratch import materialize
 from wickline.sources.keyed_tables import KeyedTable
 from wickline.sources.warehouse import Warehouse, by_date, by_day, by_symbol
 from wickline.streaming.runner import Run
@@ -45,6 +46,32 @@ class LiveTable:
         """The table as its users see it."""
         return self.present(self.table.read())
 
+    def compact(self) -> None:
+        """Fold the batches so far into the table, so that reads need not merge them."""
+        self.table.compact()
+
+
+@dataclass(frozen=True, kw_only=True)
+class AlertTable(LiveTable):
+    """A live table whose presented rows are stored too, as ``alerts``. None is ever withdrawn."""
+
+    alerts: KeyedTable
+
+    def absorb(self, deliveries: DataFrame, tag: str | None = None) -> None:
+        """Merge one batch into the table, then store the alerts among the rows that it touched."""
+        changes = materialize(self.summarize(deliveries))
+        self.table.upsert(changes, tag)
+        self.alerts.upsert(self.present(self.table.read_keys(changes)), tag)
+
+    def read(self) -> DataFrame:
+        """The stored alerts."""
+        return self.alerts.read()
+
+    def compact(self) -> None:
+        """Fold the batches so far into both tables."""
+        self.table.compact()
+        self.alerts.compact()
+
 
 def bars(warehouse: Warehouse, width_s: int = 900) -> LiveTable:
     """Bars of all symbols, unfinished ones too."""
@@ -92,17 +119,21 @@ def move_alerts(
 ) -> LiveTable:
     """The sliding windows in which a symbol's high over its low exceeds ``max_ratio``.
 
-    Quiet windows are stored too, since a late tick may still turn one into an alert.
+    The ranges of quiet windows are kept beside them, since a late tick may still raise an alert.
     """
-    table = warehouse.keyed_table(
-        f"price_ranges_{length_s}s_{slide_s}s",
-        live.PRICE_RANGES,
-        key=["symbol", "window_start"],
-        merge=live.merge_price_ranges,
-        partitioning=by_day("window_start"),
-    )
-    return LiveTable(
-        table,
+
+    def ranges(name: str) -> KeyedTable:
+        return warehouse.keyed_table(
+            f"{name}_{length_s}s_{slide_s}s",
+            live.PRICE_RANGES,
+            key=["symbol", "window_start"],
+            merge=live.merge_price_ranges,
+            partitioning=by_day("window_start"),
+        )
+
+    return AlertTable(
+        ranges("price_ranges"),
         summarize=lambda batch: live.price_ranges(usable(batch), length_s, slide_s),
         present=lambda stored: stored.where(F.col("high") / F.col("low") > max_ratio),
+        alerts=ranges(f"move_alerts_{max_ratio}".replace(".", "_")),
     )

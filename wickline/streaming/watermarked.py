@@ -2,16 +2,21 @@
 
 Whether a tick is on time is decided by its own ``received_at``, not by the watermark, so results
 don't depend on how batches are cut. As long as deliveries land in order of arrival, a tick that is
-on time is never behind the watermark. All other rows go to a side table instead of vanishing.
+on time is never behind the watermark. If a file lands out of order it can be. Such rows, and all
+that are not on time, go to a side table instead of vanishing.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wickline.functions.clock import BAR_OFFSET_S, add_seconds, epoch_second
+from wickline.functions.clock import BAR_OFFSET_S, add_seconds, bar_label, epoch_second
 from wickline.operators.bars import tick_prices
+from wickline.operators.joins import union_all
 from wickline.schemas import FINEST_WIDTH_S, PRICE_COLUMNS, TICK_COLUMNS
+from wickline.scratch import materialize
 from wickline.sources.tables import Table
 from wickline.streaming.runner import Run
 
@@ -26,10 +31,33 @@ def _refusal(wait_s: int) -> Column:
     )
 
 
-def _split(deliveries: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
-    """The accepted deliveries, and the others with their ``reason``."""
-    refused = deliveries.where(reason.isNotNull()).withColumn("reason", reason)
-    return deliveries.where(reason.isNull()), refused
+def _start(
+    judged: DataFrame,
+    summarize: Callable[[DataFrame], DataFrame],
+    event_time: Column,
+    tables: tuple[Table, Table],
+    run: Run,
+    mode: str,
+) -> StreamingQuery:
+    """Store the summary of the rows without a ``reason``, and set aside all that it does not take.
+
+    The deliveries pass through the same query as their summary, so that each batch can tell which
+    of them had an ``event_time`` behind its watermark.
+    """
+    results, set_aside = tables
+    sides = {"result": summarize(judged.where("reason is null")), "delivery": judged}
+
+    def store(batch: DataFrame, tag: str) -> None:
+        watermark = F.timestamp_millis(F.lit(run.dropping_watermark_ms(batch, tag)))
+        reason = F.coalesce("reason", F.when(event_time <= watermark, "out of order"))
+        # Even if its rows are stored already, only running a batch in full commits its state.
+        batch = materialize(batch)
+        result, deliveries = (batch.where(f"{s} is not null").select(f"{s}.*") for s in sides)
+        set_aside.append(deliveries.withColumn("reason", reason).where("reason is not null"), tag)
+        results.append(result, tag)
+
+    both = union_all(rows.select(F.struct("*").alias(side)) for side, rows in sides.items())
+    return run.each_batch(both, store, mode)
 
 
 def start_closed_bars(
@@ -39,46 +67,45 @@ def start_closed_bars(
     run: Run,
     width_s: int = FINEST_WIDTH_S,
     wait_s: int = 600,
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each bar once, when the feed has moved ``wait_s`` past its end, and drop its state."""
+
+    def closed_bars(accepted: DataFrame) -> DataFrame:
+        start = f"{-BAR_OFFSET_S % width_s} seconds"
+        label = add_seconds("window.start", BAR_OFFSET_S).alias("timestamp")
+        return (
+            accepted.withWatermark("created_at", f"{wait_s} seconds")
+            .groupBy(F.window("created_at", f"{width_s} seconds", startTime=start), "symbol")
+            .agg(*tick_prices(F.struct("created_at", "price"), F.col("price")))
+            .select(label, "symbol", *PRICE_COLUMNS)
+        )
+
     reason = _refusal(wait_s).when(F.col("created_at") < epoch_second(0), "before 1970")
-    accepted, refused = _split(deliveries, reason)
-    window = F.window(
-        "created_at", f"{width_s} seconds", startTime=f"{-BAR_OFFSET_S % width_s} seconds"
-    )
-    label = add_seconds("window.start", BAR_OFFSET_S).alias("timestamp")
-    closed = (
-        accepted.withWatermark("created_at", f"{wait_s} seconds")
-        .groupBy(window, "symbol")
-        .agg(*tick_prices(F.struct("created_at", "price"), F.col("price")))
-        .select(label, "symbol", *PRICE_COLUMNS)
-    )
-    return [
-        run.branch("bars").append_to(closed, bars),
-        run.branch("set_aside").append_to(refused, set_aside),
-    ]
+    bar_end = add_seconds(bar_label("created_at", width_s), width_s - BAR_OFFSET_S)
+    judged = deliveries.withColumn("reason", reason)
+    return _start(judged, closed_bars, bar_end, (bars, set_aside), run, "append")
 
 
 def start_dedupe(
     deliveries: DataFrame, ticks: Table, set_aside: Table, run: Run, memory_s: int = 3600
-) -> list[StreamingQuery]:
+) -> StreamingQuery:
     """Append each tick when it is first seen, remembering it while a copy could be accepted.
 
     ``dropDuplicates`` would shuffle every copy of a tick to one task; an aggregate folds them
     beforehand. It puts a tick out in each batch that holds it, and the first of those counts.
     """
-    accepted, refused = _split(deliveries, _refusal(memory_s))
     # Spark drops rows at or behind the watermark, which starts at the epoch: keep a second clear.
     event_time = F.greatest("created_at", epoch_second(1))
-    first_seen = (
-        accepted.withColumns({"event_time": event_time, "batch_time": F.current_timestamp()})
-        .withWatermark("event_time", f"{memory_s + 1} seconds")
-        .groupBy(*TICK_COLUMNS, "event_time")
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .select(*TICK_COLUMNS)
-    )
-    return [
-        run.branch("ticks").append_to(first_seen, ticks, mode="update"),
-        run.branch("set_aside").append_to(refused, set_aside),
-    ]
+
+    def first_seen(accepted: DataFrame) -> DataFrame:
+        return (
+            accepted.withColumns({"event_time": event_time, "batch_time": F.current_timestamp()})
+            .withWatermark("event_time", f"{memory_s + 1} seconds")
+            .groupBy(*TICK_COLUMNS, "event_time")
+            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+            .where("is_new")
+            .select(*TICK_COLUMNS)
+        )
+
+    judged = deliveries.withColumn("reason", _refusal(memory_s))
+    return _start(judged, first_seen, event_time, (ticks, set_aside), run, "update")
