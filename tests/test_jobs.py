@@ -1,6 +1,8 @@
 """What the batch jobs store, and what is left after reruns and stops. All input is made up."""
 
 from datetime import date
+from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -23,7 +25,8 @@ from wickline.operators.indicators import daily_figures
 from wickline.operators.ticks import keyed, of_symbol, usable
 from wickline.plans import bar_tables, hourly, ingest, inserts, monitor, upkeep
 from wickline.plans.cycle import run_cycle
-from wickline.schemas import BAR_COLUMNS, TICK_COLUMNS
+from wickline.schemas import BAR_COLUMNS, COUNTED_BAR_COLUMNS, TICK_COLUMNS
+from wickline.sources import tables
 from wickline.sources.datasets import dataset_path, read_dataset
 from wickline.sources.warehouse import Warehouse, by_day
 
@@ -140,6 +143,13 @@ def test_record_wise_ingest_fills_ticks_and_quarantine(polls, warehouse):
     assert_rows(rejects.select("poll_id", "reason"), [(2, "bad price"), (3, "no data")])
 
 
+def test_the_quarantine_keeps_the_text_as_it_came(spark, warehouse):
+    texts = ['{"data": {"1": {"z": 1.50, "a": 1, "a": 1e999}}}', "<html>", None]
+    polls = [(poll_id, at("00:00"), None, text) for poll_id, text in enumerate(texts)]
+    ingest.ingest_records(frame(spark, "quote_polls", polls * 2), warehouse)
+    assert_rows(warehouse.table("quote_quarantine").read().select("raw"), list(zip(texts)))
+
+
 def test_only_followed_assets_are_appended(spark, polls, warehouse):
     ingest.ingest_followed(polls, frame(spark, "watchlist", [("ETH", None)] * 2), warehouse)
     assert_rows(warehouse.ticks.read(), [GOOD_TICKS[1]])
@@ -177,14 +187,15 @@ def test_upserts_in_any_order_and_twice_equal_a_rebuild(rough, warehouse):
 def test_upserting_goes_on_after_the_last_finished_step(rough, warehouse):
     history, deliveries = rough("ticks"), rough("tick_batches")
     table = bar_tables.live_bar_table(warehouse, "bars")
+    journal = warehouse.delivery_journal("bars")
     early = deliveries.where(F.col("received_at") < at("2024-03-04"))
-    bar_tables.upsert_deliveries(table, history, early, 300)
-    with stop_at("recent"), pytest.raises(Stopped):
-        bar_tables.upsert_deliveries(table, history, deliveries, 300, steps=5)
+    bar_tables.upsert_deliveries(table, journal, history, early, 300)
+    with stop_at("bars"), pytest.raises(Stopped):
+        bar_tables.upsert_deliveries(table, journal, history, deliveries, 300, steps=5)
     for _ in range(2):
         table = bar_tables.live_bar_table(reopened(warehouse), "bars")
-        bar_tables.upsert_deliveries(table, history, deliveries, 300, steps=2)
-    assert (table.settled.version, table.recent.version) == (1, 3)
+        bar_tables.upsert_deliveries(table, journal, history, deliveries, 300, steps=2)
+    assert (table.parts.version, journal.version) == (4, 3)
     everything = history.unionByName(deliveries.select(*TICK_COLUMNS))
     assert_same(table.read(), live_bars(keyed(everything), 300))
 
@@ -235,11 +246,13 @@ def test_expiry_loses_and_doubles_nothing_across_a_stop(spark, warehouse, table)
     with stop_at(table), pytest.raises(Stopped):
         upkeep.expire_ticks(warehouse, date(2024, 1, 2))
     assert_rows(warehouse.ticks.read(), old + staying)
+    assert_rows(archive.read(), [])
     warehouse.ticks.append(frame(spark, "ticks", [("A", 9.0, at("23:52:10"))]))
     for _ in range(2):
         upkeep.expire_ticks(warehouse, date(2024, 1, 2))
         assert_rows(warehouse.ticks.read(), staying)
-        assert_rows(archive.read().select(*BAR_COLUMNS), [(at("23:55"), "A", 3.0, 9.0, 1.0, 1.0)])
+        stored = reopened(warehouse).archive.read().select(*COUNTED_BAR_COLUMNS)
+        assert_rows(stored, [(at("23:55"), "A", 3.0, 9.0, 1.0, 1.0, 3)])
 
 
 @pytest.mark.parametrize(
@@ -257,8 +270,8 @@ def test_bars_built_after_an_expiry_still_cover_every_tick(rough, warehouse, bui
     warehouse.ticks.append(late)
     build(warehouse, symbol)
     ticks = of_symbol(history.unionByName(late), symbol)
-    for width_s, table in warehouse.bars.items():
-        assert_same(table.read().select(*BAR_COLUMNS), ohlc(ticks, width_s).select(*BAR_COLUMNS))
+    for width_s, table in warehouse.bars_of(symbol).items():
+        assert_same(table.read(), ohlc(ticks, width_s).select(*table.schema.names))
 
 
 def test_a_tick_that_expires_between_two_refreshes_still_reaches_its_bar(spark, warehouse):
@@ -269,12 +282,75 @@ def test_a_tick_that_expires_between_two_refreshes_still_reaches_its_bar(spark,
     assert_rows(warehouse.bars[86400].read(), [(at("00:00"), "BTC", 10.0, 12.0, 10.0, 12.0)])
 
 
-def test_the_figures_of_an_expired_day_are_final(spark, warehouse):
-    warehouse.ticks.append(frame(spark, "ticks", GOOD_TICKS))
-    before = hourly.calculate_days(warehouse).read()
+@pytest.mark.parametrize("is_calculated_first", [True, False])
+def test_a_late_tick_corrects_the_figures_of_an_expired_day(spark, warehouse, is_calculated_first):
+    early, late = [*GOOD_TICKS, ("BTC", NAN, at("00:30:01"))], [("BTC", 5.0, at("12:00"))]
+    warehouse.ticks.append(frame(spark, "ticks", early))
+    if is_calculated_first:
+        hourly.calculate_days(warehouse)
     upkeep.expire_ticks(warehouse, date(2024, 1, 2))
-    warehouse.ticks.append(frame(spark, "ticks", [("BTC", 5.0, at("12:00"))]))
-    assert_same(hourly.calculate_days(warehouse).read(), before)
+    warehouse.ticks.append(frame(spark, "ticks", late))
+    wanted = daily_figures(usable(frame(spark, "ticks", early + late)))
+    assert_same(hourly.calculate_days(warehouse).read(), wanted)
+
+
+@pytest.mark.parametrize("is_whole_table", [True, False])
+def test_a_cycle_heals_its_bars_after_a_correction(spark, polls, warehouse, is_whole_table):
+    false = [("BTC", 999.0, at("00:31")), ("BTC", 999.0, at("2024-01-02"))]
+    warehouse.ticks.append(frame(spark, "ticks", [*false, ("BTC", 7.0, at("2024-01-03"))]))
+    run_cycle(polls, warehouse, once=True)
+    days = ["2024-01-01", "2024-01-02"]
+    if is_whole_table:
+        warehouse.ticks.replace(warehouse.ticks.read().where("price < 999"))
+    else:
+        warehouse.ticks.replace_partitions(warehouse.ticks.read(days).where("price < 999"), days)
+    run_cycle(polls, warehouse, once=True)
+    assert_bars_are_current(warehouse)
+
+
+def test_the_bars_of_all_symbols_and_the_roll_ups_survive_a_cycle(spark, polls, warehouse):
+    warehouse.ticks.append(frame(spark, "ticks", GOOD_TICKS))
+    bar_tables.rebuild_bar_tables(warehouse, symbol=None)
+    archive = frame(spark, "archive_bars", [(at("00:05"), "OLD", 1.0, 1.0, 1.0, 1.0)])
+    bar_tables.roll_up_archive(archive, warehouse)
+    run_cycle(polls, warehouse)
+    assert_rows(warehouse.market_bars[86400].read().select("symbol"), [("BTC",), ("ETH",)])
+    assert_rows(warehouse.rolled_up_bars[86400].read().select("symbol"), [("OLD",)])
+
+
+def test_a_cycle_neither_opens_nor_lists_earlier_tick_writes(spark, polls, warehouse, monkeypatch):
+    for tick in GOOD_TICKS:
+        warehouse.ticks.append(frame(spark, "ticks", [tick]))
+    old_files = list(Path(warehouse.ticks.path).rglob("*.parquet"))
+    run_cycle(polls, warehouse)
+    # Made-up damage: any attempt to read these files would fail.
+    for file in old_files:
+        file.write_bytes(b"unreadable")
+    listing = mock.Mock(wraps=tables.list_names)
+    monkeypatch.setattr(tables, "list_names", listing)
+    assert run_cycle(polls, reopened(warehouse)).first()["ticks"] == 3 + 5 + 5
+    listed = {call.args[1] for call in listing.call_args_list}
+    assert not listed & {str(file.parents[1]) for file in old_files}
+
+
+@pytest.mark.parametrize("table", ["ticks", "market_ohlc1h"])
+def test_a_retraction_judges_once_across_a_stop(spark, warehouse, table):
+    # Judged again, 14 would be a spike too: without 30 and 31 the median falls from 14 to 9.
+    sound = [("A", price, at("00:00", n)) for n, price in enumerate([8.0, 9.0, 14.0])]
+    sound += [(None, NAN, at("00:00")), ("A", -1.0, None)]
+    false = [("A", 30.0, at("00:01"))] * 2 + [("A", 31.0, at("00:30"))]
+    unpriced = [("B", price, at("1969-12-30 12:00")) for price in (None, NAN, 0.0)]
+    warehouse.ticks.append(frame(spark, "ticks", sound + false + unpriced))
+    bar_tables.rebuild_bar_tables(warehouse, symbol=None)
+    with stop_at(table), pytest.raises(Stopped):
+        upkeep.retract_false_ticks(warehouse, "march")
+    retracted = upkeep.retract_false_ticks(reopened(warehouse), "march")
+    reasons = [(*tick, "spike") for tick in false] + [(*tick, "bad price") for tick in unpriced]
+    assert_rows(retracted, reasons)
+    assert_rows(warehouse.ticks.read(), sound)
+    for width_s, bars in warehouse.market_bars.items():
+        rebuilt = ohlc(of_symbol(warehouse.ticks.read(), None), width_s)
+        assert_same(bars.read(), rebuilt.select(*COUNTED_BAR_COLUMNS))
 
 
 def test_cleaning_stores_uniform_ticks_and_unchanged_rejects(spark, warehouse):
@@ -315,12 +391,11 @@ def test_initializing_builds_once_and_publishes_each_run_time(spark, warehouse):
 
 def test_hourly_loads_catch_up_and_never_load_twice(rough, warehouse):
     deliveries = rough("tick_batches")
-    days = ("2024-03-01", "2024-03-04", "2025-01-01")
-    early, middle, end = (int(at(day).timestamp()) for day in days)
-    hourly.load_then_calculate(deliveries, warehouse, early)
-    with stop_at("daily_figures"), pytest.raises(Stopped):
-        hourly.load_then_calculate(deliveries, warehouse, middle)
-    for until_s in (end, end, middle):
-        figures = hourly.load_then_calculate(deliveries, reopened(warehouse), until_s)
+    hourly.load_then_calculate(deliveries.where("batch_id % 3 = 2"), warehouse)
+    for remainder, table in enumerate(["ticks", "daily_figures"]):
+        with stop_at(table), pytest.raises(Stopped):
+            hourly.load_then_calculate(deliveries.where(f"batch_id % 4 = {remainder}"), warehouse)
+    for _ in range(2):
+        figures = hourly.load_then_calculate(deliveries, reopened(warehouse))
     assert_same(reopened(warehouse).ticks.read(), deliveries.select(*TICK_COLUMNS))
     assert_same(figures.read(), daily_figures(usable(deliveries)), tolerance=1e-12)

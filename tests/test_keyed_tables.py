@@ -1,4 +1,6 @@
-"""Upserts write what changed, and settling them changes no row."""
+"""Upserts write what changed, and folding them in changes no row."""
+
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,7 +8,6 @@ from pyspark.sql import functions as F
 from tests.support import Stopped, assert_rows, at, frame, stop_at
 from wickline.operators import joins
 from wickline.schemas import TICKS
-from wickline.sources import keyed_tables
 from wickline.sources.warehouse import by_day
 
 MONDAY, TUESDAY = at("2024-01-01"), at("2024-01-02")
@@ -25,7 +26,7 @@ def add_up(rows):
 def table(spark, warehouse):
     key = ["symbol", "created_at"]
     table = warehouse.keyed_table("sums", TICKS, key, add_up, by_day("created_at"))
-    table.settled.replace(frame(spark, "ticks", START))
+    table.upsert(frame(spark, "ticks", START))
     return table
 
 
@@ -34,35 +35,41 @@ def changes(spark):
     return frame(spark, "ticks", CHANGES)
 
 
-@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
-def test_an_upsert_writes_only_the_touched_keys(table, changes, monkeypatch, broadcast_bytes):
-    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+def test_an_upsert_writes_only_its_own_keys(spark, table, changes):
     for _ in range(2):
         table.upsert(changes, "feed.1")
     assert_rows(table.read(), UPSERTED)
-    assert_rows(table.recent.read(), CHANGES)
-    table.upsert(changes, "feed.2")
-    assert_rows(table.read(), UPSERTED_TWICE)
-    assert table.settled.version == 1
+    for tick in START:
+        version = table.parts.version
+        table.upsert(frame(spark, "ticks", [tick]))
+        assert_rows(table.parts.read_since(version), [tick])
 
 
-def test_enough_recent_rows_are_settled_into_their_partitions(table, changes, monkeypatch):
-    monkeypatch.setattr(keyed_tables, "SETTLE_ROWS", 1)
-    untouched = table.settled.read(["2024-01-02"]).inputFiles()
+def test_a_read_merges_only_the_days_with_additions(table, changes):
     table.upsert(changes)
-    assert_rows(table.read(), UPSERTED)
-    assert_rows(table.settled.read(), UPSERTED)
-    assert table.settled.read(["2024-01-02"]).inputFiles() == untouched
+    marking = replace(table, merge=lambda rows: add_up(rows).withColumn("price", F.lit(0.0)))
+    assert_rows(marking.read().where("price > 0"), [START[2]])
+    table.compact()
+    assert_rows(marking.read(), UPSERTED)
+
+
+@pytest.mark.parametrize("broadcast_bytes", [0, joins.BROADCAST_BYTES])
+def test_some_keys_can_be_read_alone(table, changes, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
+    table.upsert(changes)
+    assert_rows(table.read_keys(changes), UPSERTED[:2])
 
 
-def test_settling_and_a_stop_in_it_neither_lose_nor_double_a_change(table, changes):
+def test_compacting_and_a_stop_in_it_neither_lose_nor_double_a_change(table, changes):
+    untouched = table.parts.read(["2024-01-02"]).inputFiles()
     table.upsert(changes, "feed.1")
-    with stop_at("settled"), pytest.raises(Stopped):
-        table.settle()
+    with stop_at("sums"), pytest.raises(Stopped):
+        table.compact()
     assert_rows(table.read(), UPSERTED)
     for _ in range(2):
-        table.settle()
+        table.compact()
         table.upsert(changes, "feed.1")
-        assert_rows(table.read(), UPSERTED)
+        assert_rows(table.parts.read(), UPSERTED)
     table.upsert(changes, "feed.2")
     assert_rows(table.read(), UPSERTED_TWICE)
+    assert table.parts.read(["2024-01-02"]).inputFiles() == untouched

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from tests.support import EPOCH, at, rows_of, write_dataset
+from tests.support import EPOCH, assert_rows, at, rows_of, write_dataset
 from wickline.queries.monitoring import export_metric_lines
 
 
@@ -55,3 +55,20 @@ def test_round_trip_of_separators_and_far_times(spark, tmp_path):
     times = [at("0001-01-02"), at("9999-12-30")]
     points = [(text, {text: text}, {text: 2**63 - 1}, time) for text in texts for time in times]
     assert_round_trip(spark, write_dataset(tmp_path, metric_points=points))
+
+
+def test_a_later_export_has_only_new_points_and_reports_unwritable_ones(spark, warehouse, tmp_path):
+    odd = {
+        "reads as a comment": ("#m", None, {"x": 1}),
+        "no measurement": ("", None, {"x": 1}),
+        "empty name": ("m", {"": "a"}, {"x": 1}),
+        "no value": ("m", None, {"x": None}),
+    }
+    points, folder = [(*point, EPOCH) for point in odd.values()], str(tmp_path / "lines")
+    for number in (1, 2):
+        points.append(("m", None, {"x": number}, EPOCH))
+        data_dir = write_dataset(tmp_path / "data", metric_points=points)
+        lines = export_metric_lines(spark, data_dir, folder, warehouse.root)
+        assert rows_of(lines) == [(f"m x={number}i 0",)]
+    assert spark.read.text(f"{folder}/*").count() == 2
+    assert_rows(warehouse.table("unexported_points").read().select("reason"), list(zip(odd)))

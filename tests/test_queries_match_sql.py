@@ -4,7 +4,7 @@ from importlib import import_module
 
 import pytest
 
-from tests.support import assert_same, run_sql
+from tests.support import assert_same, at, run_sql, write_dataset
 from wickline.queries.catalog import all_queries
 
 
@@ -27,13 +27,17 @@ def test_query_matches_its_sql(spark, datasets, name, dataset):
     [
         "backfill_bar_range",
         "dedupe_ticks",
+        "expire_old_ticks",
         "hourly_load_then_calculate",
         "merge_archive_bars",
         "metric_rollup_hourly",
         "ohlc_5m",
         "ohlc_all_widths",
         "partition_ticks_by_day",
+        "poll_failure_reasons",
+        "publish_tables",
         "refresh_bars_incremental",
+        "retract_false_ticks",
         "rollup_archive_bars",
         "run_cycle_resume",
         "symbol_history",
@@ -45,3 +49,19 @@ def test_a_rerun_in_the_same_warehouse_leaves_the_same_rows(spark, datasets, tmp
     query(spark, data_dir, root=str(tmp_path))
     again = query(spark, data_dir, root=str(tmp_path))
     assert_same(again, run_sql(data_dir, stated_sql(query)), tolerance=1e-9)
+
+
+@pytest.mark.parametrize(
+    "name", ["hourly_load_then_calculate", "refresh_bars_incremental", "stream_feed_sessions"]
+)
+def test_a_later_run_takes_deliveries_whenever_they_were_received(spark, tmp_path, name):
+    def delivery(batch_id, symbol, received):
+        return batch_id, at(received), symbol, 1.0, at("08:00")
+
+    first = [delivery(1, "A", "10:05"), delivery(0, "Z", "2023-12-01")]
+    earlier, equal = delivery(2, "B", "09:00"), delivery(1, "C", "10:05")
+    more = [first[0], earlier, equal, delivery(3, "D", "10:40"), delivery(4, "E", "2024-01-02")]
+    query, root = STATED[name], str(tmp_path / "warehouse")
+    for deliveries in (first, first + more):
+        data_dir = write_dataset(tmp_path / "data", tick_batches=deliveries)
+        assert_same(query(spark, data_dir, root=root), run_sql(data_dir, stated_sql(query)))

@@ -1,7 +1,5 @@
 """Reading quote documents. The documents, the broken ones too, are made up for these tests."""
 
-import json
-
 import pytest
 
 from tests.support import assert_rows, at, body, frame, rows_of
@@ -47,7 +45,7 @@ def test_one_bad_record_spoils_its_poll_and_is_named(spark):
     parsed = quotes.parse_polls(polls(spark, body(A=1, B="n/a"), body(), "<html>", body(C=2)))
     assert_rows(quotes.good_ticks(parsed).select("symbol"), [("C",)])
     assert_rows(quotes.poll_sizes(parsed).select("poll_id", "rows"), [(1, 0), (3, 1)])
-    failures = quotes.failed_polls(parsed).drop("fetched_at")
+    failures = quotes.failed_polls(parsed).select("poll_id", "outcome", "invalid_ids")
     assert_rows(failures, [(0, "spoiled", ["B"]), (2, "no data", None)])
 
 
@@ -57,11 +55,26 @@ def test_another_currency_can_be_chosen(spark):
     assert rows_of(ticks.select("price")) == [(1.5,)]
 
 
-def test_rejects_keep_their_raw_text(spark):
-    judged = quotes.judge_records(polls(spark, body(A=1, B="n/a"), "<html>"))
-    raw = dict(rows_of(judged.select("reason", "raw")))
-    assert json.loads(raw.pop("bad price")) == json.loads(body(B="n/a"))["data"]["B"]
-    assert raw == {None: None, "no data": "<html>"}
+def test_a_failed_poll_keeps_its_cause_its_error_and_its_reply(spark):
+    def status(code, message='"Slow down"'):
+        return f'{{"status":{{"error_code":{code},"error_message":{message}}}}}'
+
+    replies = {
+        None: ("no reply", None, None),
+        " \r\n\t": ("no reply", None, None),
+        "\n" + status(7)[:-1]: ("broken json", None, None),
+        "<html>": ("not json", None, None),
+        status(1008): ("refused", 1008, "Slow down"),
+        status(0, "5"): ("no data", 0, None),
+        status("1.0"): ("no data", None, "Slow down"),
+        status('"7"'): ("no data", None, "Slow down"),
+        status(2**63): ("no data", None, "Slow down"),
+        "null": ("no data", None, None),
+        body(A="n/a"): ("bad record", None, None),
+    }
+    failures = quotes.failed_polls(quotes.parse_polls(polls(spark, body(A=1), *replies)))
+    found = failures.select("body", "cause", "error_code", "error_message")
+    assert_rows(found, [(reply, *verdict) for reply, verdict in replies.items()])
 
 
 def test_a_large_document_is_read_whole(spark):

@@ -11,7 +11,6 @@ from wickline import schemas
 from wickline.operators.joins import union_all
 from wickline.plans.ingest import ingest_polls
 from wickline.session import shuffle_partitions
-from wickline.sources import keyed_tables
 from wickline.sources.datasets import read_dataset
 from wickline.sources.landing import installments, read_landing, read_polls, stream_polls
 from wickline.streaming import quotes, upserts, watermarked
@@ -56,7 +55,7 @@ def state_rows(query):
 
 def test_installments_hold_every_row_once_and_in_order(spark, datasets):
     recording = read_dataset(spark, datasets["rough"], "tick_batches")
-    parts = [part.rows for part in installments(recording, "received_at", 5)]
+    parts = installments(recording, "received_at", 5)
     assert len(parts) == 5
     assert_same(union_all(parts), recording)
     span = F.min("received_at"), F.max("received_at")
@@ -107,19 +106,18 @@ def test_a_lost_checkpoint_neither_doubles_nor_skips_polls(polls, warehouse, run
     assert_rows(warehouse.ticks.read().select("price"), [(1.0,), (2.0,)])
 
 
-@pytest.mark.parametrize("settle_rows", [0, keyed_tables.SETTLE_ROWS])
 @pytest.mark.parametrize(
     "define", [upserts.bars, upserts.latest_prices, upserts.feed_sessions, upserts.move_alerts]
 )
-def test_live_tables_do_not_depend_on_arrival(
-    spark, datasets, deliveries, warehouse, run, monkeypatch, define, settle_rows
-):
-    monkeypatch.setattr(keyed_tables, "SETTLE_ROWS", settle_rows)
+def test_live_tables_do_not_depend_on_arrival(spark, datasets, deliveries, warehouse, run, define):
     recording = read_dataset(spark, datasets["rough"], "tick_batches")
     recording.repartition(4).write.parquet(deliveries.folder)
     live = define(warehouse)
     wait_for(live.start(deliveries.stream(), run))
-    assert_same(live.read(), live.present(live.table.merge(live.summarize(recording))))
+    wanted = live.present(live.table.merge(live.summarize(recording)))
+    assert_same(live.read(), wanted)
+    live.compact()
+    assert_same(live.read(), wanted)
 
 
 def test_a_late_tick_joins_sessions_and_a_replayed_batch_counts_once(spark, warehouse):
@@ -136,9 +134,9 @@ def test_a_bar_is_emitted_once_it_is_final_and_then_forgotten(deliveries, wareho
 
     def work_off(*rows):
         deliveries.land(*rows)
-        queries = watermarked.start_closed_bars(deliveries.stream(), bars, aside, run)
-        wait_for(*queries)
-        return queries[0]
+        query = watermarked.start_closed_bars(deliveries.stream(), bars, aside, run)
+        wait_for(query)
+        return query
 
     work_off(delivery("00:00", 1.0), delivery("00:12:29", symbol="B"))
     assert_rows(bars.read(), [])
@@ -162,11 +160,32 @@ def test_copies_are_dropped_for_an_hour_and_then_forgotten(deliveries, warehouse
     ]
     for batch in batches:
         deliveries.land(*batch)
-        queries = watermarked.start_dedupe(deliveries.stream(), warehouse.ticks, aside, run)
-        wait_for(*queries)
+        query = watermarked.start_dedupe(deliveries.stream(), warehouse.ticks, aside, run)
+        wait_for(query)
     assert_rows(warehouse.ticks.read().select("price"), [(NAN,), (None,), (5.0,), (1.0,), (1.0,)])
     assert_rows(aside.read().select("reason"), [("late",)])
-    assert state_rows(queries[0]) == 1
+    assert state_rows(query) == 1
+
+
+@pytest.mark.parametrize(
+    ("start", "last_dropped"),
+    [(watermarked.start_dedupe, "03:59:59"), (watermarked.start_closed_bars, "04:47:29")],
+)
+def test_a_file_out_of_order_is_used_or_set_aside(deliveries, warehouse, run, start, last_dropped):
+    result, aside = warehouse.table("result"), warehouse.table("aside")
+    in_time = (1, at(last_dropped, 1), "just in time", 1.0, at(last_dropped, 1))
+    deliveries.land(delivery("05:00"))
+    # Spark applies a watermark one batch late, so the file right after this one still counts.
+    files = [
+        [delivery("00:00", symbol="tolerated")],
+        [delivery(last_dropped, symbol="behind"), in_time, delivery("09:00")],
+    ]
+    for rows in files:
+        deliveries.land(*rows)
+        wait_for(start(deliveries.stream(), result, aside, run))
+    used = result.read().where("symbol != 'A'").select("symbol")
+    assert_rows(used, [("tolerated",), ("just in time",)])
+    assert_rows(aside.read().select("symbol", "reason"), [("behind", "out of order")])
 
 
 @pytest.mark.parametrize(
@@ -185,9 +204,9 @@ def test_a_stop_between_storing_a_batch_and_saving_the_progress(
     deliveries.land(delivery("00:00"), delivery("00:20"))
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Stopped"):
         patch.setattr(result, "append", store_then_stop)
-        wait_for(*start(deliveries.stream(), result, aside, run))
+        wait_for(start(deliveries.stream(), result, aside, run))
     deliveries.land(delivery("00:20"), delivery("00:40"))
-    wait_for(*start(deliveries.stream(), result, aside, run))
+    wait_for(start(deliveries.stream(), result, aside, run))
     assert result.read().count() == result.read().distinct().count() == stored_rows
 
 
@@ -195,7 +214,7 @@ def test_state_partitions_are_chosen_per_job_not_per_session(spark, deliveries,
     before = shuffle_partitions(spark)
     deliveries.land(delivery("00:00"))
     narrow, aside = Run(run.checkpoint, state_partitions=3), warehouse.table("aside")
-    queries = watermarked.start_dedupe(deliveries.stream(), warehouse.ticks, aside, narrow)
-    wait_for(*queries)
-    assert queries[0].lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
+    query = watermarked.start_dedupe(deliveries.stream(), warehouse.ticks, aside, narrow)
+    wait_for(query)
+    assert query.lastProgress["stateOperators"][0]["numShufflePartitions"] == 3
     assert shuffle_partitions(spark) == before

@@ -173,6 +173,16 @@ def test_any_sequence_of_writes_and_clean_ups_matches_a_plain_list(spark, ticks,
         cleaned = copy_without(table.path, tmp_path / f"copy{step}", table.superseded())
         table = Table(spark, cleaned, TICKS, **layout)
         assert_rows(table.read(), wanted)
+        assert table.count() == len(wanted)
+
+
+def test_a_damaged_manifest_is_ignored(open_table, ticks):
+    table = open_table()
+    table.append(ticks(MONDAY, TIMELESS))
+    assert table.count() == 2
+    # Made-up damage, as a stop in the middle of writing would leave it.
+    Path(table.path, "_manifest.json").write_text('{"names": {')
+    assert open_table().count() == 2
 
 
 def test_a_warehouse_finds_tables_whose_layout_it_does_not_know(spark, warehouse, ticks):

@@ -2,7 +2,6 @@
 
 import argparse
 import json
-import time
 from collections.abc import Callable, Sequence
 from datetime import date
 from pathlib import Path
@@ -10,8 +9,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from wickline import schemas
-from wickline.functions.clock import HOUR_S, POLL_INTERVAL_S
-from wickline.plans import bar_tables, cycle, hourly, monitor, upkeep
+from wickline.functions.clock import POLL_INTERVAL_S
+from wickline.plans import bar_tables, cycle, hourly, monitor, publishing, upkeep
 from wickline.queries.catalog import all_queries, defaults_of, purpose_of
 from wickline.session import build_session
 from wickline.sources.landing import POLL_FORMATS, read_landing, read_polls, stream_polls
@@ -100,7 +99,7 @@ def _follow(args: argparse.Namespace) -> None:
         wait_for(LIVE_TABLES[args.job](warehouse).start(deliveries, run))
     else:
         result, set_aside = warehouse.table(args.job), warehouse.table(f"{args.job}_set_aside")
-        wait_for(*APPENDED_TABLES[args.job](deliveries, result, set_aside, run))
+        wait_for(APPENDED_TABLES[args.job](deliveries, result, set_aside, run))
 
 
 def _rebuild(args: argparse.Namespace) -> None:
@@ -109,15 +108,21 @@ def _rebuild(args: argparse.Namespace) -> None:
 
 
 def _load(args: argparse.Namespace) -> None:
-    """Load the deliveries of all finished hours, then update the daily figures."""
+    """Load the deliveries that were not taken yet, then update the daily figures."""
     warehouse = _warehouse(args)
     deliveries = warehouse.spark.read.schema(schemas.DELIVERIES).parquet(args.deliveries)
-    hourly.load_then_calculate(deliveries, warehouse, int(time.time()) // HOUR_S * HOUR_S)
+    hourly.load_then_calculate(deliveries, warehouse)
 
 
 def _export(args: argparse.Namespace) -> None:
-    """Write the metric points as line protocol, for a time-series store to load."""
-    monitor.export_points(_warehouse(args).points.read(), args.out)
+    """Write the new metric points as line protocol, for a time-series store to load."""
+    warehouse = _warehouse(args)
+    monitor.export_points(warehouse.points.read(), warehouse, args.out)
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """Publish the ticks and the six bar tables as plain Parquet folders, for other tools."""
+    publishing.publish_tables(_warehouse(args), args.location)
 
 
 def _expire(args: argparse.Namespace) -> None:
@@ -127,7 +132,11 @@ def _expire(args: argparse.Namespace) -> None:
 
 def _compact(args: argparse.Namespace) -> None:
     """Merge many small appends into few files, and print the folders that are no longer needed."""
-    for table in _warehouse(args).all_tables().values():
+    warehouse = _warehouse(args)
+    bar_tables.live_bar_table(warehouse, "bars_5m").compact()
+    for define in LIVE_TABLES.values():
+        define(warehouse).compact()
+    for table in warehouse.all_tables().values():
         table.compact()
         for folder in table.superseded():
             print(folder)
@@ -189,7 +198,8 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_rebuild).add_argument("--symbol", help="symbol of the bars; without it, all symbols")
     command(_load).add_argument("--deliveries", required=True, help="folder of delivered ticks")
-    command(_export).add_argument("--out", required=True, help="new folder for the text files")
+    command(_export).add_argument("--out", required=True, help="folder for the text files")
+    command(_publish).add_argument("--location", required=True, help="folder for the tables")
     command(_expire).add_argument("--before", required=True, type=date.fromisoformat)
     command(_compact)
     return parser

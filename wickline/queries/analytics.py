@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wickline.functions.clock import HOUR_S, midnight
 from wickline.operators import clusters, forecast, indicators, market, sizing
+from wickline.operators.bars import ohlc
 from wickline.operators.move_bars import move_bars
 from wickline.queries.inputs import usable_ticks
 from wickline.schemas import BASE_SYMBOL
@@ -36,6 +37,11 @@ def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return indicators.drawdowns(_hourly_closes(spark, data_dir))
 
 
+def backtest_breakout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trades of a rule that buys at a 20-bar high and sells at a 10-bar low, on hourly bars."""
+    return indicators.breakout_trades(ohlc(usable_ticks(spark, data_dir), HOUR_S))
+
+
 def daily_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Realized volatility per symbol and day, from five-minute closes."""
     figures = indicators.daily_figures(usable_ticks(spark, data_dir))

@@ -12,7 +12,6 @@ from wickline.queries.inputs import keyed_ticks, usable_ticks, warehouse_at, war
 from wickline.schemas import (
     BAR_COLUMNS,
     BASE_SYMBOL,
-    COARSE_WIDTHS_S,
     COUNTED_BARS,
     COUNTED_BAR_COLUMNS,
     FINEST_WIDTH_S,
@@ -81,14 +80,14 @@ def ohlc_all_widths(spark: SparkSession, data_dir: str, root: str | None = None)
     """Replace all six bar tables, for every symbol, from a single scan of the ticks."""
     warehouse = warehouse_with_history(spark, data_dir, root)
     bar_tables.rebuild_bar_tables(warehouse, symbol=None)
-    return bar_tables.read_bar_tables(warehouse)
+    return bar_tables.read_bar_tables(warehouse.market_bars)
 
 
 def rollup_archive_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Build the five wider bar tables from archived five-minute bars whose ticks are gone."""
     warehouse = warehouse_at(spark, root)
     bar_tables.roll_up_archive(read_dataset(spark, data_dir, "archive_bars"), warehouse)
-    return bar_tables.read_bar_tables(warehouse, COARSE_WIDTHS_S)
+    return bar_tables.read_bar_tables(warehouse.rolled_up_bars)
 
 
 def ohlc_offset_choices(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,10 +122,12 @@ def refresh_bars_incremental(
     spark: SparkSession, data_dir: str, steps: int = 3, root: str | None = None
 ) -> DataFrame:
     """Store five-minute bars, then upsert the deliveries in steps; equal to a full rebuild."""
-    table = bar_tables.live_bar_table(warehouse_at(spark, root), "bars_5m")
+    warehouse = warehouse_at(spark, root)
+    table = bar_tables.live_bar_table(warehouse, "bars_5m")
+    journal = warehouse.delivery_journal("bars_5m")
     history = read_dataset(spark, data_dir, "ticks")
     deliveries = read_dataset(spark, data_dir, "tick_batches")
-    bar_tables.upsert_deliveries(table, history, deliveries, FINEST_WIDTH_S, steps)
+    bar_tables.upsert_deliveries(table, journal, history, deliveries, FINEST_WIDTH_S, steps)
     return table.read().select(*BAR_COLUMNS)
 
 

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import HOUR_S, floor_time
-from wickline.plans import cycle, hourly
+from wickline.operators.joins import union_all
+from wickline.plans import cycle, hourly, publishing
+from wickline.plans.bar_tables import refresh_bar_tables
 from wickline.plans.ingest import ingest_polls
 from wickline.plans.monitor import inventory
 from wickline.queries.inputs import landed_polls, warehouse_with_history
-from wickline.schemas import BASE_SYMBOL
+from wickline.schemas import BAR_TABLES, BASE_SYMBOL
 from wickline.sources.datasets import read_dataset
 
 
@@ -42,7 +43,32 @@ def hourly_load_then_calculate(
 ) -> DataFrame:
     """Load the deliveries into the tick table, then compute each symbol's daily figures."""
     deliveries = read_dataset(spark, data_dir, "tick_batches")
-    last_hour = F.unix_seconds(floor_time(F.max("received_at"), HOUR_S))
-    until_s = (deliveries.select(last_hour).first()[0] or 0) + HOUR_S
     warehouse = warehouse_with_history(spark, data_dir, root)
-    return hourly.load_then_calculate(deliveries, warehouse, until_s).read()
+    return hourly.load_then_calculate(deliveries, warehouse).read()
+
+
+def publish_tables(
+    spark: SparkSession,
+    data_dir: str,
+    symbol: str = BASE_SYMBOL,
+    location: str | None = None,
+    root: str | None = None,
+) -> DataFrame:
+    """Publish ticks and bars as plain Parquet before and after a load, and read the bars back.
+
+    Without a ``location`` they go to the folder ``published`` of the warehouse.
+    """
+    warehouse = warehouse_with_history(spark, data_dir, root)
+    location = location or f"{warehouse.root}/published"
+
+    def publish() -> None:
+        refresh_bar_tables(warehouse, symbol)
+        publishing.publish_tables(warehouse, location)
+
+    publish()
+    hourly.load_deliveries(read_dataset(spark, data_dir, "tick_batches"), warehouse)
+    publish()
+    return union_all(
+        spark.read.parquet(f"{location}/{name}").select(F.lit(name).alias("table_name"), "*")
+        for name in BAR_TABLES.values()
+    )

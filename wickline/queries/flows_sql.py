@@ -6,9 +6,11 @@ from wickline.queries.shared_sql import (
     EVERY_POLL,
     TICKS_AND_DELIVERIES,
     bars,
+    bars_of_all_widths,
     inventory,
     usable,
 )
+from wickline.schemas import BAR_TABLES
 
 _STORED = "stored AS (FROM ticks UNION ALL SELECT symbol, price, created_at FROM good_records)"
 
@@ -30,3 +32,7 @@ HOURLY_LOAD_THEN_CALCULATE = f"""
                ln(close / lag(close) OVER (PARTITION BY symbol, day ORDER BY timestamp)) AS r
         FROM {bars(usable(TICKS_AND_DELIVERIES), 300)})
     GROUP BY 1, 2"""
+
+PUBLISH_TABLES = f"""
+    SELECT MAP {BAR_TABLES}[width_s] AS table_name, * EXCLUDE (width_s, ticks)
+    FROM {bars_of_all_widths(TICKS_AND_DELIVERIES)} WHERE symbol = 'BTC'"""

@@ -21,7 +21,12 @@ def ingest_with_quarantine(
 ) -> DataFrame:
     """Append every valid record, and quarantine bad records and unreadable polls with a reason."""
     polls = landed_polls(spark, data_dir)
-    return ingest.ingest_records(polls, warehouse_at(spark, root)).drop("raw")
+    return ingest.ingest_records(polls, warehouse_at(spark, root))
+
+
+def poll_failure_reasons(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Store why each failed poll failed, with the service's error and the reply as it came."""
+    return ingest.record_failures(landed_polls(spark, data_dir), warehouse_at(spark, root)).read()
 
 
 def ingest_watchlist(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:

@@ -19,6 +19,31 @@ INGEST_WITH_QUARANTINE = f"""
     UNION ALL
     SELECT poll_id, NULL, NULL, NULL, created_at, 'no data' FROM documents WHERE data IS NULL"""
 
+POLL_FAILURE_REASONS = f"""
+    WITH {DISTINCT_POLLS},
+    failed AS (
+        SELECT DISTINCT poll_id, fetched_at, body, readable,
+               trim(body, ' ' || chr(9) || chr(10) || chr(13)) AS text,
+               CASE WHEN json_valid(body) THEN body END::JSON -> '$.status' AS status
+        FROM quote_polls JOIN verdicts USING (poll_id, fetched_at)
+        WHERE NOT readable OR valid < size),
+    reported AS (
+        SELECT *,
+               CASE WHEN json_type(status -> '$.error_code') IN ('BIGINT', 'UBIGINT')
+                    THEN try_cast(status ->> '$.error_code' AS BIGINT) END AS error_code,
+               CASE WHEN json_type(status -> '$.error_message') = 'VARCHAR'
+                    THEN status ->> '$.error_message' END AS error_message
+        FROM failed)
+    SELECT poll_id, fetched_at,
+           CASE WHEN coalesce(text, '') = '' THEN 'no reply'
+                WHEN NOT json_valid(body) AND text[1] = '{{' THEN 'broken json'
+                WHEN NOT json_valid(body) THEN 'not json'
+                WHEN error_code <> 0 THEN 'refused'
+                WHEN NOT readable THEN 'no data'
+                ELSE 'bad record' END AS cause,
+           error_code, error_message, body
+    FROM reported"""
+
 INGEST_WATCHLIST = f"""
     WITH {DISTINCT_POLLS}
     SELECT poll_id, asset_id, symbol, price, created_at FROM records

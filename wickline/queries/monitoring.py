@@ -7,7 +7,6 @@ from wickline.plans import monitor
 from wickline.plans.bar_tables import rebuild_bar_tables
 from wickline.queries.inputs import keyed_ticks, warehouse_at, warehouse_with_history
 from wickline.schemas import BASE_SYMBOL
-from wickline.scratch import scratch_folder
 from wickline.sources.datasets import read_dataset
 
 
@@ -72,8 +71,12 @@ def run_times_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.daily_run_times(read_dataset(spark, data_dir, "metric_points"))
 
 
-def export_metric_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the metric points as line protocol for a time-series store, and return the lines."""
-    folder = scratch_folder(spark, "metric-lines")
-    monitor.export_points(read_dataset(spark, data_dir, "metric_points"), folder)
-    return spark.read.text(folder).toDF("line")
+def export_metric_lines(
+    spark: SparkSession, data_dir: str, folder: str | None = None, root: str | None = None
+) -> DataFrame:
+    """Write new metric points as line protocol for a time-series store, and return the lines.
+
+    The warehouse remembers what it has exported. Without a ``folder`` it also takes the files.
+    """
+    warehouse, points = warehouse_at(spark, root), read_dataset(spark, data_dir, "metric_points")
+    return monitor.export_points(points, warehouse, folder or f"{warehouse.root}/exports")

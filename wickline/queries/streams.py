@@ -2,9 +2,10 @@
 
 The recording is landed part by part in its order of arrival. After each part the job is started
 from its saved progress, works off what has landed, and stops; the result is what it has stored.
+A later run in the same ``root`` lands only the rows that the recording has gained, and goes on.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,89 +21,88 @@ from wickline.streaming import quotes, upserts, watermarked
 from wickline.streaming.runner import Run, wait_for
 
 
-def _polls(warehouse: Warehouse, data_dir: str) -> Iterator[DataFrame]:
+def _polls(warehouse: Warehouse, job: str, data_dir: str) -> Iterator[DataFrame]:
     recording = landed_polls(warehouse.spark, data_dir)
-    return replay(recording, "fetched_at", f"{warehouse.root}/landing")
+    return replay(recording, "fetched_at", f"{warehouse.root}/landing/{job}")
 
 
-def _deliveries(warehouse: Warehouse, data_dir: str) -> Iterator[DataFrame]:
+def _deliveries(warehouse: Warehouse, job: str, data_dir: str) -> Iterator[DataFrame]:
     recording = read_dataset(warehouse.spark, data_dir, "tick_batches")
-    return replay(recording, "received_at", f"{warehouse.root}/landing")
+    return replay(recording, "received_at", f"{warehouse.root}/landing/{job}")
 
 
-def _run(warehouse: Warehouse) -> Run:
-    return Run(f"{warehouse.root}/_progress")
+def _run(warehouse: Warehouse, job: str) -> Run:
+    return Run(f"{warehouse.root}/_progress/{job}")
 
 
-def _stateful_run(warehouse: Warehouse, data_dir: str) -> Run:
+def _stateful_run(warehouse: Warehouse, job: str, data_dir: str) -> Run:
     """A run with no more state partitions than the cores or the recording's size call for."""
     spark = warehouse.spark
     splits = read_dataset(spark, data_dir, "tick_batches").rdd.getNumPartitions()
     useful = max(splits, spark.sparkContext.defaultParallelism)
-    return replace(_run(warehouse), state_partitions=min(useful, shuffle_partitions(spark)))
+    return replace(_run(warehouse, job), state_partitions=min(useful, shuffle_partitions(spark)))
 
 
-def _final_state(warehouse: Warehouse, data_dir: str, live: upserts.LiveTable) -> DataFrame:
-    for deliveries in _deliveries(warehouse, data_dir):
-        wait_for(live.start(deliveries, _run(warehouse)))
+def _final_state(
+    warehouse: Warehouse, data_dir: str, define: Callable[[Warehouse], upserts.LiveTable]
+) -> DataFrame:
+    live, job = define(warehouse), define.__name__
+    for deliveries in _deliveries(warehouse, job, data_dir):
+        wait_for(live.start(deliveries, _run(warehouse, job)))
     return live.read()
 
 
-def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_quotes(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Ingest polls as they land, each exactly once across restarts."""
-    warehouse = warehouse_at(spark, tick_schema=TRACED_TICKS)
-    for polls in _polls(warehouse, data_dir):
-        wait_for(quotes.start_ingest(polls, warehouse, _run(warehouse)))
+    warehouse = warehouse_at(spark, root, tick_schema=TRACED_TICKS)
+    for polls in _polls(warehouse, "ingest", data_dir):
+        wait_for(quotes.start_ingest(polls, warehouse, _run(warehouse, "ingest")))
     return warehouse.ticks.read().select("poll_id", "asset_id", "symbol", "price", "created_at")
 
 
-def stream_run_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_run_cycle(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The whole cycle as a stream: after each batch, ticks, bar tables and counts are current."""
-    warehouse = warehouse_at(spark)
-    for polls in _polls(warehouse, data_dir):
-        wait_for(quotes.start_cycle(polls, warehouse, _run(warehouse)))
-    return read_bar_tables(warehouse)
+    warehouse = warehouse_at(spark, root)
+    for polls in _polls(warehouse, "cycle", data_dir):
+        wait_for(quotes.start_cycle(polls, warehouse, _run(warehouse, "cycle")))
+    return read_bar_tables(warehouse.bars)
 
 
-def stream_bars_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bars_upsert(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Live fifteen-minute bars of all symbols, where a late tick always corrects its bar."""
-    warehouse = warehouse_at(spark)
-    return _final_state(warehouse, data_dir, upserts.bars(warehouse))
+    return _final_state(warehouse_at(spark, root), data_dir, upserts.bars)
 
 
-def stream_latest_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_prices(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """A live table of each symbol's newest price, which late ticks cannot set back."""
-    warehouse = warehouse_at(spark)
-    return _final_state(warehouse, data_dir, upserts.latest_prices(warehouse))
+    return _final_state(warehouse_at(spark, root), data_dir, upserts.latest_prices)
 
 
-def stream_feed_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_feed_sessions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The spells in which each symbol's feed was alive; late ticks can join two of them."""
-    warehouse = warehouse_at(spark)
-    return _final_state(warehouse, data_dir, upserts.feed_sessions(warehouse))
+    return _final_state(warehouse_at(spark, root), data_dir, upserts.feed_sessions)
 
 
-def stream_move_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_move_alerts(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Alerts on symbols whose price spans over two percent within a sliding half hour."""
-    warehouse = warehouse_at(spark)
-    return _final_state(warehouse, data_dir, upserts.move_alerts(warehouse))
+    return _final_state(warehouse_at(spark, root), data_dir, upserts.move_alerts)
 
 
-def stream_closed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_closed_bars(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Each five-minute bar once, when it is final, after waiting ten minutes for late ticks."""
-    warehouse = warehouse_at(spark)
+    warehouse = warehouse_at(spark, root)
     bars, set_aside = warehouse.table("closed_bars", BARS), warehouse.table("set_aside")
-    run = _stateful_run(warehouse, data_dir)
-    for deliveries in _deliveries(warehouse, data_dir):
-        wait_for(*watermarked.start_closed_bars(deliveries, bars, set_aside, run))
+    run = _stateful_run(warehouse, "closed_bars", data_dir)
+    for deliveries in _deliveries(warehouse, "closed_bars", data_dir):
+        wait_for(watermarked.start_closed_bars(deliveries, bars, set_aside, run))
     return bars.read()
 
 
-def stream_dedupe_ticks(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_dedupe_ticks(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The live feed without re-sent ticks, remembering only the last hour."""
-    warehouse = warehouse_at(spark)
+    warehouse = warehouse_at(spark, root)
     set_aside = warehouse.table("set_aside")
-    run = _stateful_run(warehouse, data_dir)
-    for deliveries in _deliveries(warehouse, data_dir):
-        wait_for(*watermarked.start_dedupe(deliveries, warehouse.ticks, set_aside, run))
+    run = _stateful_run(warehouse, "dedupe", data_dir)
+    for deliveries in _deliveries(warehouse, "dedupe", data_dir):
+        wait_for(watermarked.start_dedupe(deliveries, warehouse.ticks, set_aside, run))
     return warehouse.ticks.read()

@@ -5,13 +5,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wickline.functions.clock import bar_label
 from wickline.operators.archive import disagreements
 from wickline.operators.bars import ohlc
 from wickline.operators.joins import union_all
 from wickline.operators.ticks import collapse_repeats
-from wickline.plans import upkeep
+from wickline.plans import bar_tables, upkeep
 from wickline.queries.inputs import keyed_ticks, warehouse_at, warehouse_with_history
-from wickline.schemas import BAR_COLUMNS, FINEST_WIDTH_S
+from wickline.schemas import BAR_COLUMNS, BAR_KEY, BAR_TABLES, COUNTED_BAR_COLUMNS, FINEST_WIDTH_S
 from wickline.sources.datasets import read_dataset
 
 
@@ -61,16 +62,38 @@ def expire_old_ticks(
 ) -> DataFrame:
     """Replace old ticks by their five-minute bars, and account for every tick of every symbol."""
     warehouse = warehouse_with_history(spark, data_dir, root)
-    expired = upkeep.expire_ticks(warehouse, before)
-    parts = {
-        "kept": warehouse.ticks.read(),
-        "expired": expired,
-        "archived_bars": warehouse.archive.read(),
-    }
+    upkeep.expire_ticks(warehouse, before)
+    stored = warehouse.ticks.read().select("symbol")
+    archived = warehouse.archive.read().select("symbol", "ticks")
     return (
-        union_all(rows.select("symbol", F.lit(name).alias("part")) for name, rows in parts.items())
+        union_all([stored, archived])
         .groupBy("symbol")
-        .agg(*(F.count_if(F.col("part") == name).alias(name) for name in parts))
+        .agg(
+            F.count_if(F.col("ticks").isNull()).alias("kept"),
+            F.coalesce(F.sum("ticks"), F.lit(0)).alias("expired"),
+            F.count("ticks").alias("archived_bars"),
+        )
+    )
+
+
+def retract_false_ticks(
+    spark: SparkSession, data_dir: str, correction: str = "first", root: str | None = None
+) -> DataFrame:
+    """Quarantine false ticks, repair the bars of all widths, and report each bar that lost one."""
+    warehouse = warehouse_with_history(spark, data_dir, root)
+    if not warehouse.ticks.version:
+        warehouse.ticks.compact()
+    if not all(table.version for table in warehouse.market_bars.values()):
+        bar_tables.rebuild_bar_tables(warehouse, symbol=None)
+    label = bar_label("created_at", F.col("width_s")).alias("timestamp")
+    return (
+        upkeep.retract_false_ticks(warehouse, correction)
+        .withColumn("width_s", F.explode(F.lit(list(BAR_TABLES))))
+        .groupBy("width_s", label, "symbol")
+        .agg(F.count("*").alias("removed"))
+        .join(bar_tables.read_bar_tables(warehouse.market_bars), ["width_s", *BAR_KEY], "left")
+        .select("width_s", *COUNTED_BAR_COLUMNS, "removed")
+        .fillna({"ticks": 0})
     )
 
 

@@ -2,7 +2,7 @@
 
 from string import ascii_lowercase, ascii_uppercase
 
-from wickline.queries.shared_sql import bars, keyed, label
+from wickline.queries.shared_sql import bars, bars_of_all_widths, keyed, label
 
 DEDUPE_TICKS = f"""
     SELECT symbol, created_at, max(price) AS price, count(*) AS copies,
@@ -37,6 +37,20 @@ EXPIRE_OLD_TICKS = f"""
         FROM ticks)
     GROUP BY 1"""
 
+RETRACT_FALSE_TICKS = f"""
+    WITH priced AS (FROM {keyed()} WHERE isfinite(price) AND price > 0),
+    sound AS (
+        FROM (SELECT DISTINCT * FROM priced)
+        WINDOW bar AS (PARTITION BY symbol, {label(3600)})
+        QUALIFY count(*) OVER bar < 3
+             OR price / quantile_disc(price, 0.5) OVER bar BETWEEN 0.5 AND 1.5),
+    remaining AS (FROM priced SEMI JOIN sound USING (symbol, price, created_at))
+    SELECT width_s, timestamp, symbol, new.open, new.high, new.low, new.close,
+           coalesce(new.ticks, 0) AS ticks, old.ticks - coalesce(new.ticks, 0) AS removed
+    FROM {bars_of_all_widths(keyed())} old
+    LEFT JOIN {bars_of_all_widths("remaining")} new USING (width_s, timestamp, symbol)
+    WHERE removed > 0"""
+
 VALIDATE_ARCHIVE_BARS = """
     WITH checked AS (
         SELECT *, symbol IS NOT NULL AND timestamp IS NOT NULL AS has_key,
