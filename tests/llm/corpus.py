@@ -7,7 +7,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-SYLLABLES = {"aa": "ka lo mi ne tu ra so pe".split(), "bb": "zhö vrü gly dwä fyx qub jöb öst".split()}
+SYLLABLES = {"aa": "ka lo mi ne tu ra so pe", "bb": "zhö vrü gly dwä fyx qub jöb öst"}
 SCHEMAS = {
     "documents": {"doc_id": pa.int64(), "text": pa.string(), "lang": pa.string()},
     "labels": {"doc_id": pa.int64(), "quality": pa.int32(), "toxic": pa.int32()},
@@ -22,7 +22,8 @@ CLASHING = (
 
 def prose(seed, length, lang="aa"):
     """So many words, drawn by Zipf's law; the same for the same seed."""
-    words = ["".join(parts) for size in (1, 2, 3) for parts in product(SYLLABLES[lang], repeat=size)]
+    syllables = SYLLABLES[lang].split()
+    words = ["".join(parts) for size in (1, 2, 3) for parts in product(syllables, repeat=size)]
     weights = list(accumulate(1 / (rank + 5) for rank in range(len(words))))
     return " ".join(random.Random(seed).choices(words, cum_weights=weights, k=length))
 

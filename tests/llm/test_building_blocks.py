@@ -55,7 +55,7 @@ def test_sums_and_shared_entries_in_one_hop_or_several(spark, monkeypatch, fan_o
 
 
 def test_a_hot_key_is_spread_over_all_shards(spark):
-    source = spark.range(6000).select(F.lit(7).cast("long").alias("key"), F.col("id").alias("doc_id"))
+    source = spark.range(6000).selectExpr("7L as key", "id as doc_id")
     shared = parcels.shared_entries(source, as_tables(), 6, "key long, doc_id long")
     sizes = [size for _, size in shared.groupBy(F.spark_partition_id()).count().collect()]
     assert sum(sizes) == 6000 and max(sizes) < 1200

@@ -12,7 +12,8 @@ from tests.support import assert_rows
 from wickline.llm.byte_bpe import SPLIT_PATTERN, decode, encode, load_vocabulary
 from wickline.llm.queries import BYTE_RANKS_FILE, token_round_trip, tokenizer_file
 
-AWKWARD = [*"ab's 1\n\t!é語😀\0\x1c\x85", "'ll", "'re", "  ", " the", "<|endoftext|>", "1" * 40, " " * 40]
+AWKWARD = [*"ab's 1\n\t!é語😀\0\x1c\x85", "'ll", "'re", "  ", " the", "<|endoftext|>"]
+AWKWARD += ["1" * 40, " " * 40]
 # Scans that start inside a long number never fall into step under this pattern.
 GROUPED_DIGITS = r"\p{N}{1,3}| ?\p{L}+|\s*\n+|\s+(?!\S)|\s+|[^\s\p{L}\p{N}]+"
 
@@ -38,7 +39,8 @@ def test_odd_rows(spark, rows):
 def test_seams_anywhere_change_no_id(spark, pattern, chunk, overlap):
     dice, weights = random.Random(chunk), [5] * (len(AWKWARD) - 2) + [1, 1]
     texts = ["".join(dice.choices(AWKWARD, weights, k=dice.randrange(70))) for _ in range(1500)]
-    assert_round_trip(spark, list(enumerate(texts)), pattern, chunk_chars=chunk, overlap_chars=overlap)
+    rows = list(enumerate(texts))
+    assert_round_trip(spark, rows, pattern, chunk_chars=chunk, overlap_chars=overlap)
 
 
 def test_decoding_gives_raw_bytes_even_of_half_a_character(spark):
@@ -49,5 +51,6 @@ def test_decoding_gives_raw_bytes_even_of_half_a_character(spark):
 
 def test_the_report_gives_digests(spark, tmp_path):
     report = token_round_trip(spark, write_dataset(tmp_path, documents=[(1, "Hello"), (2, None)]))
-    ids, text, nothing = (sha256(b).hexdigest() for b in ((15496).to_bytes(4, "little"), b"Hello", b""))
+    contents = ((15496).to_bytes(4, "little"), b"Hello", b"")
+    ids, text, nothing = (sha256(content).hexdigest() for content in contents)
     assert_rows(report, [(1, 1, ids, text), (2, 0, nothing, nothing)])

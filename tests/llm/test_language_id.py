@@ -66,5 +66,6 @@ def test_scores_do_not_depend_on_where_texts_are_cut(model, monkeypatch):
 
 def test_with_nothing_to_learn_from_or_to_predict(spark, model):
     ignorant = fit_language_model(documents(spark, []))
-    assert_rows(verdicts(spark, ignorant, [(1, "ka"), (2, "")]), [(1, "und", True), (2, "und", False)])
+    found = verdicts(spark, ignorant, [(1, "ka"), (2, "")])
+    assert_rows(found, [(1, "und", True), (2, "und", False)])
     assert_rows(verdicts(spark, model, []), [])

@@ -58,7 +58,8 @@ def test_pieces_hold_the_ids_of_the_whole_text(spark, name):
 
 
 def pieces_of(spark, rows):
-    return packing.cut_pieces(documents(spark, rows), tokenizer_file(PACKING_TOKENIZER_FILE), 1, 128)
+    path = tokenizer_file(PACKING_TOKENIZER_FILE)
+    return packing.cut_pieces(documents(spark, rows), path, end_id=1, capacity=128)
 
 
 def test_sequences_are_full_gapless_and_independent_of_the_layout(spark):
@@ -72,7 +73,8 @@ def test_sequences_are_full_gapless_and_independent_of_the_layout(spark):
     assert sorted(sequences) == list(range(len(sequences)))
     for piece in found:
         assert sequences[piece.sequence_id].ids[piece.offset :][: piece.length] == piece.ids
-    assert all(len(s.ids) == sum(s.piece_lengths) + s.ids.count(-1) == 128 for s in sequences.values())
+    for _, ids, piece_lengths in sequences.values():
+        assert len(ids) == sum(piece_lengths) + ids.count(-1) == 128
     assert sum(piece.length for piece in found) > 0.99 * 128 * len(sequences)
 
 

@@ -4,8 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from tests.llm.corpus import BLANK, EMPTY, NULL, ODD_ROWS, by_id, documents, edited, prose
-from tests.llm.corpus import write_dataset
+from tests.llm.corpus import (
+    BLANK,
+    EMPTY,
+    NULL,
+    ODD_ROWS,
+    by_id,
+    documents,
+    edited,
+    prose,
+    write_dataset,
+)
 from wickline.llm.frames import store
 
 PASSAGE = prose("passage", 70)

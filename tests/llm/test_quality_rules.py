@@ -17,7 +17,8 @@ def plain_statistics(text):
     words, lines = word.findall(text), list(filter(word.search, text.split("\n")))
     windows = list(zip(words, words[1:], words[2:]))
     counts = Counter(windows)
-    repeated = len({n + k for n, window in enumerate(windows) if counts[window] > 1 for k in range(3)})
+    starts = [start for start, window in enumerate(windows) if counts[window] > 1]
+    repeated = len({start + offset for start in starts for offset in range(3)})
     return (
         len(words),
         sum(map(len, words)),

@@ -36,18 +36,12 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 
 
 def sliding_jaccard(tokens: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
-    """For each start, the Jaccard similarity of the next ``width`` of two equally long sequences."""
+    """For each start, the Jaccard similarity of the next ``width`` of two aligned sequences."""
     both = np.stack([tokens, others], axis=1).ravel()
     either = _sliding_distinct(both, 2 * width)[::2]
     return (_sliding_distinct(tokens, width) + _sliding_distinct(others, width) - either) / either
 
 
-def covered(starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
-    """For each of ``length`` positions, how many of the spans ``starts:stops`` hold it."""
-    opened, closed = (np.bincount(at.clip(0, length), minlength=length + 1) for at in (starts, stops))
-    return np.cumsum(opened - closed)[:length]
-
-
 def _sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
     """A token counts for the starts that reach it but not the equal token before it."""
     order = np.argsort(tokens, kind="stable")
@@ -55,5 +49,5 @@ def _sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
     is_repeat = tokens[order[1:]] == tokens[order[:-1]]
     previous[order[1:][is_repeat]] = order[:-1][is_repeat]
     positions = np.arange(len(tokens))
-    firsts = np.maximum(previous, positions - width) + 1
-    return covered(firsts, positions + 1, len(tokens) - width + 1)
+    entering = np.bincount(np.maximum(previous, positions - width) + 1, minlength=len(tokens))
+    return (np.cumsum(entering) - positions)[: len(tokens) - width + 1]

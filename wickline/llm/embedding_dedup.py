@@ -46,8 +46,8 @@ def embedding_components(
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1.")
     vector = F.col("embedding").cast("array<double>")
-    is_usable = F.forall(vector, lambda x: F.abs(x) < float("inf")) & F.exists(vector, lambda x: x != 0)
-    usable = F.when(is_usable, vector).alias("embedding")
+    is_finite = F.forall(vector, lambda x: F.abs(x) < float("inf"))
+    usable = F.when(is_finite & F.exists(vector, lambda x: x != 0), vector).alias("embedding")
     rows = one_row_per_id(embeddings.select(F.col("vec_id").cast("long"), usable), "vec_id")
     distinct = rows.dropna().groupBy("embedding")
     distinct = store(distinct.agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))

@@ -72,7 +72,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``word_chars`` counts the code points in words, ``n_lines`` the lines with a word, and
     ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words`` counts the words in
     three-word windows that occur twice or more. The base rules fail a text with under 50 words or
-    with over half of them repeated. A null text counts as empty; null and repeated ids pass through.
+    with over half of them repeated. A null text counts as empty. Null and repeated ids pass
+    through, and an empty table gives no row.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     rows = texts_of(docs).fillna({"text": ""})

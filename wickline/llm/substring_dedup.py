@@ -19,13 +19,14 @@ from pyspark.sql import functions as F
 from wickline.functions.binding import evaluated_once
 from wickline.llm import parcels
 from wickline.llm.arrays import bounds_of, columns_of, lists_of, mix, owners_of, text_blocks
-from wickline.llm.compact_windows import compact_windows, covered, sliding_jaccard
+from wickline.llm.compact_windows import compact_windows, sliding_jaccard
 from wickline.llm.frames import estimated_words, one_row_per_id, store, texts_of
 from wickline.llm.words import SHINGLE_WORDS, run_hashes, shingles
 from wickline.operators.joins import attach, broadcast_if_small, skew_join
 
 # Texts are compared in tiles of this many starts, so no long text travels once per match.
 TILE_TOKENS = 512
+_TILE, _SOURCE_TILE = ["doc_id", "tile"], ["source_id", "source_tile"]
 _PASSAGES = "doc_id long, start_word long, end_word long, source_id long, similarity double"
 
 
@@ -54,10 +55,10 @@ def repeated_passages(
     windows = store(_shared_windows(docs, shingle_words, width, hashes))
     candidates = store(_candidates(windows, min_hashes))
     suspects = store(_suspects(windows, hashes))
-    wanted = candidates.select("doc_id", "tile").union(candidates.select("source_id", "source_tile"))
+    wanted = candidates.select(_TILE).union(candidates.select(_SOURCE_TILE))
     tiles = store(_tiles(docs, wanted.union(suspects), shingle_words, width))
     verified = store(_verify(candidates, tiles, width, threshold))
-    leftovers = _exact_leftovers(attach(tiles, suspects, ["doc_id", "tile"]), verified, width)
+    leftovers = _exact_leftovers(attach(tiles, suspects, _TILE), verified, width)
     found = verified.unionByName(leftovers)
     return _merge(found.withColumn("end_word", F.col("end_word") + shingle_words - 1))
 
@@ -73,7 +74,7 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
     cuts = passages.groupBy(F.col("doc_id").alias(cut_id)).agg(edges.alias(cut_edges))
 
     def remaining(words: Column) -> Column:
-        kept = F.concat(F.array(F.lit(0)), F.col(cut_edges).cast("array<int>"), F.array(F.size(words)))
+        kept = F.array_append(F.array_prepend(cut_edges, 0), F.size(words)).cast("array<int>")
         parts = F.transform(
             F.sequence(F.lit(0), F.size(cut_edges), F.lit(2)),
             lambda n: F.slice(words, kept[n] + 1, kept[n + 1] - kept[n]),
@@ -207,19 +208,19 @@ def _verify(candidates: DataFrame, tiles: DataFrame, width: int, threshold: floa
             tokens = (lists_of(batch[name]) for name in ("tokens", "source_tokens"))
             for doc_id, source_id, at, source_at, own, other in zip(*places, *tokens):
                 start, stop = max(at, source_at), min(at + len(own), source_at + len(other))
-                own, other = own[start - at : stop - at], other[start - source_at : stop - source_at]
+                own = own[start - at : stop - at]
+                other = other[start - source_at : stop - source_at]
                 for first, end, similarity in _similar_stretches(own, other, width, threshold):
                     found.append((doc_id, start + first, start + end, source_id, similarity))
             if found:
                 names = ["doc_id", "start_word", "end_word", "source_id", "similarity"]
                 yield pa.record_batch(list(map(np.array, zip(*found))), names)
 
-    source_key = ["source_id", "source_tile"]
-    sources = tiles.toDF(*source_key, "source_offset", "source_tokens")
-    sources = attach(sources, candidates.select(*source_key).distinct(), source_key)
-    pairs = skew_join(candidates, sources, source_key)
+    sources = tiles.toDF(*_SOURCE_TILE, "source_offset", "source_tokens")
+    sources = attach(sources, candidates.select(_SOURCE_TILE).distinct(), _SOURCE_TILE)
+    pairs = skew_join(candidates, sources, _SOURCE_TILE)
     pairs = pairs.withColumn("source_offset", F.col("source_offset") - F.col("shift"))
-    return pairs.join(tiles, ["doc_id", "tile"]).mapInArrow(compare, _PASSAGES)
+    return pairs.join(tiles, _TILE).mapInArrow(compare, _PASSAGES)
 
 
 def _similar_stretches(
@@ -260,13 +261,14 @@ def _exact_leftovers(tiles: DataFrame, verified: DataFrame, width: int) -> DataF
                 yield entries.filter(is_open)
 
     last = F.col("end_word") - width
+    touched = F.sequence(_tile_of(F.col("start_word")), _tile_of(last))
     settled = (
-        verified.withColumn("tile", F.explode(F.sequence(*map(_tile_of, (F.col("start_word"), last)))))
-        .groupBy("doc_id", "tile")
+        verified.withColumn("tile", F.explode(touched))
+        .groupBy(_TILE)
         .agg(F.flatten(F.collect_list(F.array("start_word", last))).alias("edges"))
     )
     shards = parcels.shard_count(tiles.sparkSession, tiles.count() * TILE_TOKENS / 2)
-    source = tiles.join(settled, ["doc_id", "tile"], "left").sortWithinPartitions("doc_id", "tile")
+    source = tiles.join(settled, _TILE, "left").sortWithinPartitions(_TILE)
     schema = "key long, doc_id long, start_word long"
     runs = store(parcels.shared_entries(source, fingerprints, shards, schema))
     earliest = runs.groupBy("key").agg(F.min("doc_id").alias("source_id"))

@@ -27,6 +27,9 @@ SPARSITY = 0.3
 _LEAST_ASSOCIATION = 2
 _STEPS = 500
 
+# The rows, columns and values of the non-zero cells of a feature matrix.
+Design = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class SeverityModel:
@@ -107,12 +110,12 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
 
 
 def fit_cumulative_logit(
-    design: tuple[np.ndarray, np.ndarray, np.ndarray], ranks: np.ndarray, width: int, sparsity: float
+    design: Design, ranks: np.ndarray, width: int, sparsity: float
 ) -> tuple[np.ndarray, np.ndarray]:
     """Weights and rising thresholds for ``ranks`` 0, 1, ..., by proximal RMSProp.
 
-    ``design`` lists the row, column and value of each non-zero feature. The thresholds are the
-    first one and the logarithms of the gaps, so no step can put them out of order.
+    The thresholds are fitted as the first one and the logarithms of the gaps, so no step can put
+    them out of order.
     """
     rows, columns, values = design
     share_below = np.cumsum(np.bincount(ranks))[:-1] / len(ranks)
@@ -205,7 +208,7 @@ def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.concatenate(owners), np.concatenate(keys).view(np.int64), np.diff(words.bounds)
 
 
-def _design(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _design(texts: pa.Array, features: np.ndarray) -> Design:
     """Row, column and value of the features that occur, in row order.
 
     Counts are divided by the root of the length, so that one use in 80 words is worth 1.

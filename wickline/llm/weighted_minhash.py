@@ -79,7 +79,7 @@ def near_duplicate_classes(
 
 
 def consistent_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
-    """Hashes, each of which two vectors share with a chance of their weighted Jaccard similarity."""
+    """Hashes that two vectors share, each with a chance of their weighted Jaccard similarity."""
     seeds, every = mix(np.arange(3 * count)), np.arange(count)
     least, samples = np.full(count, np.inf), np.zeros(count, np.uint64)
     for start in range(0, len(keys), _SAMPLED_AT_ONCE):
@@ -174,7 +174,8 @@ def _with_buckets(vectors: DataFrame, bands: int, band_rows: int) -> DataFrame:
 def _seats_behind_leaders(vectors: DataFrame) -> DataFrame:
     """Each bucket's members other than its ``leader``, the text with the least that is its own."""
     rank = F.struct((F.col("private") / F.col("shared")).alias("oddness"), "doc_id")
-    seats = vectors.select("doc_id", "shared", "private", "size", F.explode("buckets").alias("bucket"))
+    bucket = F.explode("buckets").alias("bucket")
+    seats = vectors.select("doc_id", "shared", "private", "size", bucket)
     leaders = seats.groupBy("bucket").agg(F.min(rank).alias("leader"))
     return skew_join(seats, leaders, ["bucket"]).where("doc_id != leader.doc_id")
 
@@ -188,9 +189,8 @@ def _links_to_leaders(seats: DataFrame, vectors: DataFrame, threshold: float) ->
         for batch in batches:
             names = ("node_keys", "node_weights", "parent_keys", "parent_weights")
             pairs = zip(*(lists_of(batch[name]) for name in names))
-            common = np.array(
-                [np.minimum(look_up(*other, keys), weights).sum() for keys, weights, *other in pairs]
-            )
+            lesser = (np.minimum(look_up(*other, keys), own) for keys, own, *other in pairs)
+            common = np.array([weights.sum() for weights in lesser])
             either = sum(columns_of(batch, "node_total", "parent_total")) - common
             yield batch.select(["node", "parent"]).filter(common / either >= threshold)
 
@@ -202,8 +202,8 @@ def _links_to_leaders(seats: DataFrame, vectors: DataFrame, threshold: float) ->
 def _unsettled_seats(seats: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
     """The seats in buckets that still hold several groups, of texts that could match one there."""
     seats = with_component(seats, groups, "doc_id", "group")
-    is_mixed = F.min("group") != F.max("group")
-    buckets = seats.groupBy("bucket").agg(is_mixed.alias("is_mixed"), F.min("private").alias("least"))
+    is_mixed = (F.min("group") != F.max("group")).alias("is_mixed")
+    buckets = seats.groupBy("bucket").agg(is_mixed, F.min("private").alias("least"))
     at_best = F.col("shared") / (F.col("shared") + F.col("private") + F.col("least"))
     return (
         skew_join(seats, buckets.where("is_mixed"), ["bucket"])
