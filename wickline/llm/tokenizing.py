@@ -44,17 +44,24 @@ class BulkTokenizer:
 
     def blocks(self, batch: pa.RecordBatch) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
         """Blocks of the batch, each with the ids of its texts."""
-        texts = batch["text"].fill_null("")
+        blocks, bounds, units = list(text_blocks([batch])), [], []
+        for block in blocks:
+            lists = self._split(block["text"].fill_null(""))
+            bounds.append(lists.offsets.to_numpy())
+            units.append(lists.values.dictionary_encode())
+        if not blocks:
+            return
+        units = pa.chunked_array(units).unify_dictionaries().chunks
+        pa.default_memory_pool().release_unused()
+        encoded = (self._words if self._is_wordwise else self._texts)(units[0].dictionary)
+        for block, own_bounds, own_units in zip(blocks, bounds, units):
+            yield block, _regrouped(encoded.take(own_units.indices), own_bounds)
+        pa.default_memory_pool().release_unused()
+
+    def _split(self, texts: pa.Array) -> pa.ListArray:
         if self._is_wordwise:
-            words = pc.ascii_split_whitespace(texts)
-            bounds, units = words.offsets.to_numpy(), words.values.dictionary_encode()
-            encoded = self._words(units.dictionary)
-        else:
-            bounds, units = np.arange(len(texts) + 1), texts.dictionary_encode()
-            encoded = self._texts(units.dictionary)
-        for block in text_blocks([batch]):
-            own, bounds = bounds[: len(block) + 1], bounds[len(block) :]
-            yield block, _regrouped(encoded.take(units.indices[own[0] : own[-1]]), own - own[0])
+            return pc.ascii_split_whitespace(texts)
+        return pa.ListArray.from_arrays(np.arange(len(texts) + 1), texts)
 
     def _words(self, words: pa.Array) -> pa.ListArray:
         stems, rests = pc.extract_regex(words, _PLAIN_WORD).flatten()
