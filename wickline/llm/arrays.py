@@ -58,6 +58,12 @@ def owners_of(bounds: np.ndarray) -> np.ndarray:
     return np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
 
 
+def positions_in(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """All positions of the ranges with these starts and sizes, one range after the other."""
+    bounds = bounds_of(sizes)
+    return np.repeat(starts - bounds[:-1], sizes) + np.arange(bounds[-1])
+
+
 def run_bounds(*columns: np.ndarray) -> np.ndarray:
     """The bounds of the runs in which all columns keep their values."""
     is_edge = np.ones(len(columns[0]) + 1, bool)

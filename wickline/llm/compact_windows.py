@@ -36,7 +36,7 @@ def compact_windows(hashes: np.ndarray, bounds: np.ndarray, width: int) -> np.nd
 
 
 def sliding_jaccard(tokens: np.ndarray, others: np.ndarray, width: int) -> np.ndarray:
-    """For each start, the Jaccard similarity of the next ``width`` of two aligned sequences."""
+    """For each start, the Jaccard similarity of the next ``width`` 32-bit tokens of each side."""
     both = np.stack([tokens, others], axis=1).ravel()
     either = _sliding_distinct(both, 2 * width)[::2]
     return (_sliding_distinct(tokens, width) + _sliding_distinct(others, width) - either) / either
@@ -44,10 +44,9 @@ def sliding_jaccard(tokens: np.ndarray, others: np.ndarray, width: int) -> np.nd
 
 def _sliding_distinct(tokens: np.ndarray, width: int) -> np.ndarray:
     """A token counts for the starts that reach it but not the equal token before it."""
-    order = np.argsort(tokens, kind="stable")
-    previous = np.full(len(tokens), -1)
-    is_repeat = tokens[order[1:]] == tokens[order[:-1]]
-    previous[order[1:][is_repeat]] = order[:-1][is_repeat]
-    positions = np.arange(len(tokens))
+    positions, previous = np.arange(len(tokens)), np.full(len(tokens), -1)
+    in_order = np.sort(tokens.astype(np.int64) << 32 | positions)
+    repeats = np.flatnonzero(np.diff(in_order >> 32) == 0)
+    previous[in_order[repeats + 1] & _LOW_HALF] = in_order[repeats] & _LOW_HALF
     entering = np.bincount(np.maximum(previous, positions - width) + 1, minlength=len(tokens))
     return (np.cumsum(entering) - positions)[: len(tokens) - width + 1]

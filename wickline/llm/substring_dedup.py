@@ -12,13 +12,23 @@ from collections.abc import Iterator
 from uuid import uuid4
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.binding import evaluated_once
 from wickline.llm import parcels
-from wickline.llm.arrays import bounds_of, columns_of, lists_of, mix, owners_of, text_blocks
+from wickline.llm.arrays import (
+    bounds_of,
+    columns_of,
+    lists_of,
+    mix,
+    owners_of,
+    positions_in,
+    run_bounds,
+    text_blocks,
+)
 from wickline.llm.compact_windows import compact_windows, sliding_jaccard
 from wickline.llm.frames import estimated_words, one_row_per_id, store, texts_of
 from wickline.llm.words import SHINGLE_WORDS, run_hashes, shingles
@@ -26,6 +36,7 @@ from wickline.operators.joins import attach, broadcast_if_small, skew_join
 
 # Texts are compared in tiles of this many starts, so no long text travels once per match.
 TILE_TOKENS = 512
+_TILES_AT_ONCE = 100
 _TILE, _SOURCE_TILE = ["doc_id", "tile"], ["source_id", "source_tile"]
 _PASSAGES = "doc_id long, start_word long, end_word long, source_id long, similarity double"
 
@@ -49,8 +60,10 @@ def repeated_passages(
     length are read whole. Rows without an id are left out, and rows that share an id count once.
     """
     width = min_words - shingle_words + 1
-    if not (0 < width <= TILE_TOKENS and 0 < min_hashes <= hashes):
-        raise ValueError(f"Passages need 1 to {TILE_TOKENS} shingles and 1 to {hashes} hashes.")
+    if not 1 < width <= TILE_TOKENS:
+        raise ValueError(f"The shortest passage must have from 2 to {TILE_TOKENS} shingles.")
+    if not (0 < threshold <= 1 and 0 < min_hashes <= hashes):
+        raise ValueError("The threshold and the share of agreeing hashes must lie in (0, 1].")
     docs = one_row_per_id(texts_of(docs))
     windows = store(_shared_windows(docs, shingle_words, width, hashes))
     candidates = store(_candidates(windows, min_hashes))
@@ -154,15 +167,14 @@ def _tiles(docs: DataFrame, wanted: DataFrame, shingle_words: int, width: int) -
 
     A tile has a margin of one passage before its starts and of two after them.
     """
-    tile_tokens = TILE_TOKENS
 
     def cut(batches):
         for block in text_blocks(batches):
             tokens, bounds = shingles(block["text"], shingle_words)
             tile = block["tiles"].flatten().to_numpy()
             row = owners_of(bounds_of(block["tiles"].value_lengths().to_numpy()))
-            offset = np.maximum(tile * tile_tokens - width, 0)
-            stops = np.minimum(bounds[row] + (tile + 1) * tile_tokens + 2 * width, bounds[row + 1])
+            offset = np.maximum(tile * TILE_TOKENS - width, 0)
+            stops = np.minimum(bounds[row] + (tile + 1) * TILE_TOKENS + 2 * width, bounds[row + 1])
             parts = [tokens[a:b].astype(np.int32) for a, b in zip(bounds[row] + offset, stops)]
             columns = [block["doc_id"].take(row), tile, offset, pa.array(parts)]
             yield pa.record_batch(columns, ["doc_id", "tile", "offset", "tokens"])
@@ -202,19 +214,27 @@ def _verify(candidates: DataFrame, tiles: DataFrame, width: int, threshold: floa
     """The similar stretches of each candidate. They still end at a shingle, not at a word."""
 
     def compare(batches):
-        for batch in batches:
-            found = []
-            places = columns_of(batch, "doc_id", "source_id", "offset", "source_offset")
-            tokens = (lists_of(batch[name]) for name in ("tokens", "source_tokens"))
-            for doc_id, source_id, at, source_at, own, other in zip(*places, *tokens):
-                start, stop = max(at, source_at), min(at + len(own), source_at + len(other))
-                own = own[start - at : stop - at]
-                other = other[start - source_at : stop - source_at]
-                for first, end, similarity in _similar_stretches(own, other, width, threshold):
-                    found.append((doc_id, start + first, start + end, source_id, similarity))
-            if found:
-                names = ["doc_id", "start_word", "end_word", "source_id", "similarity"]
-                yield pa.record_batch(list(map(np.array, zip(*found))), names)
+        for part in _few_rows(batches, _TILES_AT_ONCE):
+            sides = [part["tokens"], part["source_tokens"]]
+            offsets = np.array(columns_of(part, "offset", "source_offset"))
+            lengths = np.array([side.value_lengths().to_numpy() for side in sides])
+            starts = offsets.max(axis=0)
+            sizes = (offsets + lengths).min(axis=0) - starts
+            aligned = [
+                side.flatten().to_numpy()[positions_in(bounds_of(length)[:-1] + starts - at, sizes)]
+                for side, length, at in zip(sides, lengths, offsets)
+            ]
+            rows, places = owners_of(bounds_of(sizes)), positions_in(starts, sizes)
+            firsts, lasts, similarity = _similar_stretches(*aligned, rows, width, threshold)
+            yield pa.record_batch(
+                {
+                    "doc_id": part["doc_id"].take(rows[firsts]),
+                    "start_word": places[firsts],
+                    "end_word": places[lasts] + 1,
+                    "source_id": part["source_id"].take(rows[firsts]),
+                    "similarity": similarity,
+                }
+            )
 
     sources = tiles.toDF(*_SOURCE_TILE, "source_offset", "source_tokens")
     sources = attach(sources, candidates.select(_SOURCE_TILE).distinct(), _SOURCE_TILE)
@@ -223,42 +243,48 @@ def _verify(candidates: DataFrame, tiles: DataFrame, width: int, threshold: floa
     return pairs.join(tiles, _TILE).mapInArrow(compare, _PASSAGES)
 
 
+def _few_rows(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(start, count) for start in range(0, len(batch), count))
+
+
 def _similar_stretches(
-    tokens: np.ndarray, others: np.ndarray, width: int, threshold: float
-) -> Iterator[tuple[int, int, float]]:
-    """Runs of similar windows, trimmed to tokens that both sides have, if ``width`` are left."""
-    if np.array_equal(tokens, others):
-        yield 0, len(tokens), 1.0
-        return
-    similarity = sliding_jaccard(tokens, others, width)
+    tokens: np.ndarray, others: np.ndarray, rows: np.ndarray, width: int, threshold: float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The first and last position, and the best similarity, of each run of similar windows.
+
+    A run is trimmed to tokens that both sides have, and counts if ``width`` are left.
+    """
+    similarity = sliding_jaccard(tokens, others, width) * (rows[: 1 - width] == rows[width - 1 :])
     edges = np.flatnonzero(np.diff(similarity >= threshold, prepend=False, append=False))
-    for first, stop in edges.reshape(-1, 2):
-        span = slice(first, stop + width - 1)
-        common = first + np.flatnonzero(np.isin(tokens[span], others[span]))
-        if len(common) and common[-1] + 1 - common[0] >= width:
-            yield common[0], common[-1] + 1, similarity[first:stop].max()
+    starts, sizes = edges[0::2], edges[1::2] - edges[0::2] + width - 1
+    runs, places = owners_of(bounds_of(sizes)), positions_in(starts, sizes)
+    own, other = (pd.Index((runs << 32) + side[places]) for side in (tokens, others))
+    is_common = own.isin(other)
+    places, bounds = places[is_common], run_bounds(runs[is_common])
+    firsts, lasts = places[bounds[:-1]], places[bounds[1:] - 1]
+    is_long = lasts - firsts + 1 >= width
+    return firsts[is_long], lasts[is_long], np.maximum.reduceat(similarity, starts)[is_long]
 
 
 def _exact_leftovers(tiles: DataFrame, verified: DataFrame, width: int) -> DataFrame:
     """Runs of ``width`` tokens, not wholly in a verified stretch, that an earlier text has too."""
-    tile_tokens = TILE_TOKENS
 
     def fingerprints(batches):
-        for batch in batches:
-            for part in (batch.slice(start, 1000) for start in range(0, len(batch), 1000)):
-                doc_ids, tile, offset = columns_of(part, "doc_id", "tile", "offset")
-                bounds = bounds_of(part["tokens"].value_lengths().to_numpy())
-                tokens = part["tokens"].flatten().to_numpy().astype(np.int64)
-                keys = run_hashes(tokens, width).view(np.int64)
-                places, row = np.arange(len(keys)), owners_of(bounds)[: len(keys)]
-                starts = places - bounds[row] + offset[row]
-                is_open = (places + width <= bounds[row + 1]) & (starts // tile_tokens == tile[row])
-                for n, edges in enumerate(lists_of(part["edges"])):
-                    own = is_open[bounds[n] : bounds[n + 1]]
-                    for first, last in edges.reshape(-1, 2) - offset[n]:
-                        own[max(first, 0) : last + 1] = False
-                entries = pa.table({"key": keys, "doc_id": doc_ids[row], "start_word": starts})
-                yield entries.filter(is_open)
+        for part in _few_rows(batches, 10 * _TILES_AT_ONCE):
+            doc_ids, tile, offset = columns_of(part, "doc_id", "tile", "offset")
+            bounds = bounds_of(part["tokens"].value_lengths().to_numpy())
+            tokens = part["tokens"].flatten().to_numpy().astype(np.int64)
+            keys = run_hashes(tokens, width).view(np.int64)
+            places, row = np.arange(len(keys)), owners_of(bounds)[: len(keys)]
+            starts = places - bounds[row] + offset[row]
+            is_open = (places + width <= bounds[row + 1]) & (starts // TILE_TOKENS == tile[row])
+            for n, edges in enumerate(lists_of(part["edges"])):
+                own = is_open[bounds[n] : bounds[n + 1]]
+                for first, last in edges.reshape(-1, 2) - offset[n]:
+                    own[max(first, 0) : last + 1] = False
+            entries = pa.table({"key": keys, "doc_id": doc_ids[row], "start_word": starts})
+            yield entries.filter(is_open)
 
     last = F.col("end_word") - width
     touched = F.sequence(_tile_of(F.col("start_word")), _tile_of(last))
