@@ -36,6 +36,11 @@ _OWN_BLOCKS_FROM = 32
 # Every text counts all its shingles under this key, so the total arrives with the shared ones.
 _ALL_SHINGLES = 0
 _SAMPLED_AT_ONCE = 256
+# The Gamma(2, 1) value for each 16 random bits, from its distribution function on a fine grid.
+_GRID = np.linspace(0, 16, 2**16)
+_GAMMA_QUANTILES = np.interp(
+    (np.arange(2**16) + 0.5) / 2**16, 1 - (1 + _GRID) * np.exp(-_GRID), _GRID
+).astype(np.float32)
 
 
 def near_duplicate_classes(
@@ -80,22 +85,22 @@ def near_duplicate_classes(
 
 def consistent_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.ndarray:
     """Hashes that two vectors share, each with a chance of their weighted Jaccard similarity."""
-    seeds, every = mix(np.arange(3 * count)), np.arange(count)
+    seeds, every = mix(np.arange(count)), np.arange(count)
     least, samples = np.full(count, np.inf), np.zeros(count, np.uint64)
     for start in range(0, len(keys), _SAMPLED_AT_ONCE):
         part = slice(start, start + _SAMPLED_AT_ONCE)
         hashes = mix(keys[part])
-        bits = mix(hashes[:, None] ^ seeds).view(np.uint32).reshape(-1, 6, count)
-        uniform = (((bits >> 9).astype(np.float32) + 0.5) / 2**23).transpose(1, 0, 2)
         # In the paper's letters: r and c are Gamma(2, 1), and beta is uniform.
-        r, c, beta = -np.log(uniform[0] * uniform[1]), -np.log(uniform[2] * uniform[3]), uniform[4]
-        t = np.floor(np.log(weights[part]).astype(np.float32)[:, None] / r + beta)
+        bits = mix(seeds[:, None] ^ hashes).view(np.uint16)
+        beta, *halves = ((bits[:, n::4] + np.float32(0.5)) / 2**16 for n in range(3))
+        r, c = _GAMMA_QUANTILES.take(bits[:, 3::4]), -np.log(halves[0] * halves[1])
+        t = np.floor(np.log(weights[part]).astype(np.float32) / r + beta)
         log_a = np.log(c) - r * (t - beta + 1)
-        winners = log_a.argmin(axis=0)
-        found = hashes[winners] + t[winners, every].astype(np.int64).view(np.uint64)
-        samples = np.where(log_a[winners, every] < least, found, samples)
-        least = np.minimum(log_a[winners, every], least)
-    return mix(samples ^ seeds[:count])
+        winners = log_a.argmin(axis=1)
+        found = hashes[winners] + t[every, winners].astype(np.int64).view(np.uint64)
+        samples = np.where(log_a[every, winners] < least, found, samples)
+        least = np.minimum(log_a[every, winners], least)
+    return mix(samples ^ seeds)
 
 
 def _tf_idf_vectors(docs: DataFrame, text_count: int, width: int, threshold: float) -> DataFrame:
