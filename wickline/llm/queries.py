@@ -104,12 +104,13 @@ def token_round_trip(
 ) -> DataFrame:
     """Encode every document by byte-level BPE and decode it again, with digests of both results."""
     vocabulary = byte_bpe.load_vocabulary(tokenizer_file(BYTE_RANKS_FILE, tokenizer_dir))
-    return byte_bpe.encode(read_documents(spark, data_dir), vocabulary).select(
+    digests = byte_bpe.encode(read_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         _ids_sha256(F.col("ids")).alias("ids_sha256"),
         F.sha2(byte_bpe.decode(F.col("ids"), vocabulary), 256).alias("decoded_sha256"),
     )
+    return store(digests)
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
