@@ -5,7 +5,7 @@ The rules form a decision list, found by sequential covering with reduced-error
 no Python runs on the executors, and no text is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
@@ -134,24 +134,35 @@ def _ratio(name: str) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together; the words of equal neighbours are counted once."""
-    count = F.size(words) - 2
-
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(text.alias("text"), start.alias("start"))
-
-    def covered(windows: Column) -> Column:
-        later = F.sequence(F.lit(1), count - 1)
-        twins = F.filter(later, lambda n: windows[n]["text"] == windows[n - 1]["text"])
-        places = F.transform(
-            twins,
-            lambda n: F.array(*(windows[n - i]["start"] + j for i in (0, 1) for j in (0, 1, 2))),
-        )
-        return F.size(F.array_distinct(F.flatten(places)))
-
-    ordered = F.sort_array(F.transform(F.sequence(F.lit(0), count - 1), window))
-    return F.when(count >= 2, evaluated_once(ordered, covered)).otherwise(0)
+    """Cheap hashes single out the few windows that may repeat; their words then decide."""
+
+    def window(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window(start)), 32) + start
+
+    def spelled(entry: Column) -> Column:
+        start = entry.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
+
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    suspects = _repeats(F.transform(starts, hashed), lambda entry: F.shiftright(entry, 32))
+    repeats = _repeats(F.transform(suspects, spelled), lambda entry: entry["text"])
+    places = F.transform(repeats["start"], lambda start: F.sequence(start, start + 2))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
+
+
+def _repeats(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries that share their key, by which they sort first, with another."""
+
+    def beside_a_twin(in_order: Column) -> Column:
+        def has_twin(entry: Column, place: Column) -> Column:
+            return key(entry).isin(key(F.get(in_order, place - 1)), key(F.get(in_order, place + 1)))
+
+        return F.filter(in_order, has_twin)
+
+    return evaluated_once(F.sort_array(entries), beside_a_twin)
 
 
 def _covers(rule: Rule, rows: np.ndarray) -> np.ndarray:
