@@ -20,6 +20,7 @@ from wickline.llm.frames import store, texts_of
 from wickline.llm.language_id import fit_language_model, identify_languages
 from wickline.llm.substring_dedup import remove_passages, repeated_passages
 from wickline.llm.weighted_minhash import near_duplicate_classes
+from wickline.operators.joins import attach
 from wickline.sources.datasets import read_dataset
 
 BYTE_RANKS_FILE = "byte_bpe_50k.tiktoken"
@@ -56,13 +57,12 @@ def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's text without the passages that an earlier document has, and what was cut."""
     docs = texts_of(read_documents(spark, data_dir))
     passages = store(repeated_passages(docs))
-    details = F.struct("start_word", "end_word", "source_id", "similarity")
     cuts = passages.groupBy("doc_id").agg(
         F.count("*").alias("n_passages"),
         F.sum(F.col("end_word") - F.col("start_word")).alias("removed_words"),
-        F.sort_array(F.collect_list(details)).alias("passages"),
+        F.sort_array(F.collect_set("source_id")).alias("source_ids"),
     )
-    report = remove_passages(docs, passages).join(cuts, "doc_id", "left")
+    report = attach(remove_passages(docs, passages), cuts, ["doc_id"], "left")
     return report.fillna(0, ["n_passages", "removed_words"])
 
 
