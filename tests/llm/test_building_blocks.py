@@ -37,8 +37,9 @@ def as_tables():
     return lambda batches: (pa.Table.from_batches([batch]) for batch in batches)
 
 
-@pytest.mark.parametrize("fan_out", [2, parcels.FAN_OUT])
-def test_sums_and_shared_entries_in_one_hop_or_several(spark, monkeypatch, fan_out):
+@pytest.mark.parametrize(("fan_out", "tasks"), [(2, 1), (2, 8), (parcels.FAN_OUT, 8)])
+def test_sums_and_shared_entries_in_one_hop_or_several(spark, monkeypatch, fan_out, tasks):
+    monkeypatch.setattr(parcels, "TASKS_PER_PARTITION", tasks)
     monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
     monkeypatch.setattr(parcels, "SHARD_ENTRIES", 20)
     dice, schema = random.Random(0), "key long, doc_id long"

@@ -3,12 +3,15 @@
 from collections import Counter, defaultdict
 from math import exp, log
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import BLANK, EMPTY, LONG, NULL, ODD_ROWS, REPEATED, by_id, documents, prose
-from wickline.llm import parcels
+from wickline.llm import kneser_ney, parcels
 from wickline.llm.fluency import classify_by_perplexity
 from wickline.llm.kneser_ney import fit_trigram_model, perplexities
+from wickline.llm.words import split_words
 
 
 class Textbook:
@@ -68,6 +71,14 @@ def test_perplexities_equal_the_recursion(spark, monkeypatch, texts, vocabulary_
         assert found[doc_id].perplexity == pytest.approx(textbook.perplexity(text or ""), rel=1e-4)
 
 
+def test_the_shard_of_a_hot_word_pair_gets_more_tasks(spark):
+    docs = documents(spark, [(n, prose(n, 40) + " hot" * 20) for n in range(2000)])
+    words = split_words(pa.array([prose(0, 5000)])).hashes().view(np.int64)
+    model = kneser_ney.TrigramModel(np.unique(words), None, None, shards=30)
+    *usual, hot = sorted(kneser_ney._copies_per_shard(docs.select("doc_id", "text"), model))
+    assert hot >= 8 and max(usual) <= 2
+
+
 def test_junk_goes_and_each_language_has_its_own_threshold(spark):
     clean = [(n, prose(n, 80, lang), lang) for n, lang in enumerate(["aa"] * 250 + ["bb"] * 100)]
     # Made-up junk: every word is spoiled.

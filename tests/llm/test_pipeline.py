@@ -7,8 +7,10 @@ import corpus_pipeline
 from tests.llm.corpus import (
     BLANK,
     EMPTY,
+    LONG,
     NULL,
     ODD_ROWS,
+    REPEATED,
     by_id,
     documents,
     edited,
@@ -52,6 +54,20 @@ def test_each_stage_removes_its_own_case(spark, tmp_path):
     assert {piece.doc_id for piece in pieces if piece.ids[-1] == 1} == before
 
 
+@pytest.mark.parametrize(
+    ("stage", "kept"),
+    [
+        (corpus_pipeline.keep_fluent, {LONG, REPEATED}),
+        (corpus_pipeline.drop_near_duplicates, {NULL, EMPTY, BLANK, LONG, REPEATED}),
+        (corpus_pipeline.cut_repeated_passages, {NULL, EMPTY, BLANK, LONG, REPEATED}),
+    ],
+)
+def test_later_stages_take_odd_rows_too(spark, tmp_path, stage, kept):
+    docs = documents(spark, ODD_ROWS)
+    wanted = {row.doc_id: row for row in docs.collect() if row.doc_id in kept}
+    assert by_id(stage(spark, docs, write_dataset(tmp_path, labels=[(NULL, 1)]))) == wanted
+
+
 @pytest.mark.parametrize("rows", [[], [(1, "ka lo mi", None)]])
 def test_a_dataset_with_next_to_nothing(spark, tmp_path, rows):
     assert corpus_pipeline.run(spark, write_dataset(tmp_path, documents=rows)).count() == len(rows)

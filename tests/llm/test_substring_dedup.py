@@ -6,8 +6,9 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import LONG, ODD_ROWS, documents, edited, prose
+from tests.llm.corpus import LONG, ODD_ROWS, documents, edited, prose, write_dataset
 from tests.support import assert_rows
+from wickline.llm.__main__ import main
 from wickline.llm.arrays import bounds_of, mix
 from wickline.llm.compact_windows import compact_windows, sliding_jaccard
 from wickline.llm.substring_dedup import remove_passages, repeated_passages
@@ -108,3 +109,11 @@ def test_removal_keeps_all_other_text_rows_and_columns(spark):
 
 def test_an_empty_table_has_no_passage(spark):
     assert_rows(spans(spark, []), [])
+
+
+def test_the_job_writes_every_text_with_what_was_cut(spark, tmp_path):
+    passage, out = prose("passage", 60), str(tmp_path / "out")
+    data_dir = write_dataset(tmp_path, documents=[(1, passage), (2, f"own {passage}"), (3, None)])
+    main(["deduplicated_passages", "--data", data_dir, "--out", out])
+    wanted = [(1, passage, 0, 0, None), (2, "own ", 1, 60, [1]), (3, None, 0, 0, None)]
+    assert_rows(spark.read.parquet(out), wanted)

@@ -47,7 +47,7 @@ class Vocabulary:
 
 
 def load_vocabulary(path: str, pattern: str = SPLIT_PATTERN) -> Vocabulary:
-    """Read a rank file, with a token in base64 and its rank on each line, on the driver."""
+    """Read a rank file, with a token in base64 and its rank on each line."""
     lines = map(bytes.split, filter(None, Path(path).read_bytes().splitlines()))
     return Vocabulary({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
 
@@ -60,6 +60,7 @@ def encode(
     The ids do not depend on the chunks. Where a pre-token outlasts an overlap, the seam fails, and
     the text is scanned in one go from the last good seam. Texts of a single chunk are not
     shuffled. Null and empty texts have no ids; null and repeated ids pass through.
+    Other columns are ignored, and an empty table gives no row.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and no longer than a chunk.")

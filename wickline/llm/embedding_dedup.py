@@ -42,6 +42,7 @@ def embedding_components(
     Equal vectors are compared once, however many there are. Vectors that are null, empty or zero,
     or hold a null or non-finite component, link with nothing, nor do vectors of different lengths.
     Rows without an id are left out, and rows that share an id count once.
+    Other columns are ignored, and an empty table gives no row.
     """
     if not (0 < threshold < 1 and 0 < recall < 1):
         raise ValueError("The threshold and the recall must lie between 0 and 1.")

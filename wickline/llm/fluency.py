@@ -16,17 +16,19 @@ def classify_by_perplexity(
     trusted_percent: int = 99,
     held_out_share: float = 0.2,
 ) -> DataFrame:
-    """Per document: ``doc_id``, ``lang``, ``n_words``, ``perplexity``, ``threshold``, ``kept``.
+    """Per ``doc_id``: ``lang``, ``n_words``, ``perplexity``, ``threshold`` and ``kept``.
 
     A trigram model is trained on the documents whose ``doc_id`` is in ``trusted_ids``, except for
     a ``held_out_share`` of their texts. Perplexities differ by language, so each ``lang``, null
     being one, has its own threshold. It is the higher of two exact percentiles: ``corpus_percent``
     of all its documents, which limits how much can go, and ``trusted_percent`` of its held-out
-    trusted ones, which spares a language that has little junk.
+    trusted ones, which spares a language that has little junk. Texts that the model was
+    ``trained_on`` score far lower than others.
 
     Documents at the threshold are kept; those without a word are not. Texts of any length are
     scored whole. Without trusted text all words are equally likely, and nothing else is rejected.
-    Rows without an id are left out, and rows that share an id count once.
+    Rows without an id are left out, and rows that share an id count once. Other columns are
+    ignored, and an empty table gives no row.
     """
     docs = one_row_per_id(texts_of(docs, F.col("lang").cast("string")))
     trusted = broadcast_if_small(
@@ -54,6 +56,9 @@ def classify_by_perplexity(
         .agg(F.max(limit).alias("threshold"))
     )
     kept = (F.col("n_words") > 0) & (F.col("perplexity") <= F.col("threshold"))
-    return attach(scores, thresholds, ["group"], "left").select(
-        "doc_id", "lang", "n_words", "perplexity", "threshold", kept.alias("kept")
+    trained_on = F.col("is_trusted").isNotNull() & ~F.col("is_drawn")
+    return (
+        attach(scores, thresholds, ["group"], "left")
+        .withColumns({"kept": kept, "trained_on": trained_on})
+        .select("doc_id", "lang", "n_words", "perplexity", "threshold", "kept", "trained_on")
     )

@@ -1,5 +1,8 @@
 """DataFrame steps that several operators share."""
 
+import json
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -58,6 +61,11 @@ def estimated_words(docs: DataFrame) -> int:
     return (size or 0) // _WORD_BYTES + 2 * rows
 
 
+def picked_from(values: Iterable[int | None], index: Column) -> Column:
+    """The value at an index of a list of integers, or null. The list is one literal of the plan."""
+    return F.get(F.from_json(F.lit(json.dumps(list(values))), "array<long>"), index.cast("int"))
+
+
 def lottery(*columns: Column | str) -> Column:
     """A number from 0 up to 1 that looks random but depends only on the columns."""
     return F.shiftrightunsigned(F.xxhash64(*columns), 11) / float(2**53)

@@ -11,10 +11,8 @@ word pair. So each trigram of a document visits one shard, that of ``u v``, wher
 ``lift(u v)`` for the word before it, and only sums per document travel back.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
-from itertools import chain, groupby
-from math import ceil
 
 import numpy as np
 import pandas as pd
@@ -23,15 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm import parcels
-from wickline.llm.arrays import (
-    bounds_of,
-    columns_of,
-    look_up,
-    owners_of,
-    run_bounds,
-    text_blocks,
-)
-from wickline.llm.frames import estimated_words, store, texts_of, valid_text
+from wickline.llm.arrays import bounds_of, columns_of, look_up, owners_of, run_bounds, text_blocks
+from wickline.llm.frames import estimated_words, lottery, picked_from, store, texts_of, valid_text
 from wickline.llm.words import split_words
 from wickline.operators.joins import union_all
 
@@ -43,6 +34,8 @@ _LAST_WORD = 2**WORD_BITS - 1
 FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 # Log probabilities are added up as multiples of this, so the order of the terms cannot matter.
 _LOG_UNIT = 2.0**-16
+# The share of the documents from which the load of each shard is estimated, to plan the tasks.
+_LOAD_SAMPLE = 0.02
 
 
 @dataclass(frozen=True)
@@ -96,9 +89,9 @@ def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataF
     out, and rows that share an id are scored together.
     """
     texts = texts_of(docs).where("doc_id is not null")
-    tasks = parcels.shard_count(texts.sparkSession, estimated_words(texts) / passes / 4)
+    copies = _copies_per_shard(texts, model)
     shares = [range(model.shards)[first::passes] for first in range(min(passes, model.shards))]
-    partial = union_all(store(_score_share(texts, model, share, tasks)) for share in shares)
+    partial = union_all(store(_score_share(texts, model, share, copies)) for share in shares)
     return partial.groupBy(F.col("key").alias("doc_id")).agg(
         (F.sum("predictions") - 1).alias("n_words"),
         F.exp(-F.sum("log_p") * _LOG_UNIT / F.sum("predictions")).alias("perplexity"),
@@ -170,7 +163,7 @@ def _count_ngrams(texts: DataFrame, vocabulary: np.ndarray, shards: int) -> Data
                 yield parcels.addressed(entries, shards, WORD_BITS)
 
     counted = parcels.deliver(parcels.pack(texts, by_suffix, shards), shards)
-    return parcels.pack(counted, by_context, shards)
+    return parcels.pack(counted, parcels.each_shard(by_context), shards)
 
 
 def _fit_smoothing(counts: DataFrame, size: int, unknown_words: int) -> Smoothing:
@@ -260,11 +253,36 @@ class _ShardScorer:
         )
 
 
-def _score_share(texts: DataFrame, model: TrigramModel, share: range, tasks: int) -> DataFrame:
+def _copies_per_shard(texts: DataFrame, model: TrigramModel) -> np.ndarray:
+    """Into how many tasks each shard is copied, so that all tasks get about as many trigrams.
+
+    That takes more copies for a corpus larger than the model, and for a frequent word pair.
+    """
+    vocabulary, shards = model.vocabulary, model.shards
+
+    def loads(batches):
+        known, load = pd.Index(vocabulary), np.zeros(shards, np.int64)
+        for block in text_blocks(batches):
+            pairs = _trigrams(block["text"], known)[0] >> WORD_BITS
+            load += np.bincount(parcels.shard_of(pairs, shards), minlength=shards)
+        yield pa.record_batch({"shard": np.arange(shards), "load": load})
+
+    sample = texts.where(lottery(F.lit("load"), "doc_id") < _LOAD_SAMPLE)
+    sampled = sample.mapInArrow(loads, "shard long, load long").groupBy("shard").sum("load")
+    expected = np.ones(shards)
+    for shard, load in sampled.collect():
+        expected[shard] += load / _LOAD_SAMPLE
+    # Trigrams stream through a task, so it can take more of them than it could hold.
+    tasks = max(parcels.shard_count(texts.sparkSession, expected.sum() / 4), shards)
+    return np.maximum(np.rint(expected / expected.sum() * tasks), 1).astype(np.int64)
+
+
+def _score_share(
+    texts: DataFrame, model: TrigramModel, share: range, copies_per_shard: np.ndarray
+) -> DataFrame:
     """Per document, the terms of the trigrams that belong to a share of the shards.
 
-    When the corpus is larger than the model, each shard is copied to several tasks, and these
-    divide its trigrams by where they come from. That also splits frequent word pairs.
+    The copies of a shard divide its trigrams by the partition that they come from.
     """
     vocabulary, smoothing, shards = model.vocabulary, model.smoothing, model.shards
 
@@ -279,31 +297,25 @@ def _score_share(texts: DataFrame, model: TrigramModel, share: range, tasks: int
 
     def answer(batches):
         scorer = _ShardScorer([], smoothing)
-        parts = chain.from_iterable(map(_counts_then_questions, batches))
-        for is_question, group in groupby(parts, lambda part: part["is_question"][0].as_py()):
+        for is_question, group in parcels.runs_of(batches, "is_question"):
             if is_question:
                 yield from (_answers(scorer, asked) for asked in parcels.unpack_in_bulk(group))
             else:
                 scorer = _ShardScorer(parcels.unpack(group), smoothing)
 
-    copies = ceil(tasks / len(share))
-    counts = model.counts.where(F.col("shard") % share.step == share.start).select(
-        "*",
-        F.lit(False).alias("is_question"),
-        F.explode(F.sequence(F.lit(0), F.lit(copies - 1))).alias("copy"),
+    place, own_copies = F.floor(F.col("shard") / share.step), copies_per_shard[share]
+    *first_tasks, tasks = bounds_of(own_copies).tolist()
+    copies = picked_from(own_copies.tolist(), place)
+    counts = model.counts.where(F.col("shard") % share.step == share.start).withColumns(
+        {"is_question": F.lit(False), "copy": F.explode(F.sequence(F.lit(0), copies - 1))}
     )
     questions = parcels.pack(texts, ask, shards).withColumns(
         {"is_question": F.lit(True), "copy": F.spark_partition_id() % copies}
     )
-    task = (F.col("shard") / share.step).cast("int") * copies + F.col("copy")
-    joined = counts.unionByName(questions).repartitionById(len(share) * copies, task)
+    task = (picked_from(first_tasks, place) + F.col("copy")).cast("int")
+    joined = counts.unionByName(questions).repartitionById(tasks, task)
     schema = "key long, log_p long, predictions long"
-    return parcels.sums(joined.sortWithinPartitions("is_question"), answer, tasks, schema)
-
-
-def _counts_then_questions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    split = batch["is_question"].false_count
-    return filter(len, (batch[:split], batch[split:]))
+    return parcels.sums(joined.sortWithinPartitions("is_question"), answer, tasks // 4 + 1, schema)
 
 
 def _answers(scorer: _ShardScorer, asked: pa.Table) -> pa.Table:

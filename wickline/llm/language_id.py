@@ -86,7 +86,7 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the ``max_languages`` most frequent values of ``lang`` from ``text``.
 
-    Snippets of at most ``max_rows`` texts, an equal number per language, reach the driver. Rows
+    Snippets of at most ``max_rows`` texts, an equal number per language, are collected. Rows
     without a language or a letter teach nothing, and copies of a text count once.
     """
     snippets = _sample_snippets(docs, max_rows, max_languages)
@@ -108,7 +108,8 @@ def identify_languages(
     A text is rejected if its score is below ``min_confidence``. One that is null or has no letter
     is ``und`` with score 0, and rejected. A model that knows no language gives ``und`` throughout
     and rejects only those. Ties go to the first language in alphabetical order. Texts of any
-    length are read whole; null and repeated ids pass through.
+    length are read whole; null and repeated ids pass through. Other columns are ignored, and an
+    empty table gives no row.
     """
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

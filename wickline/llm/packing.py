@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import bounds_of, owners_of
-from wickline.llm.frames import store, texts_of
+from wickline.llm.frames import picked_from, store, texts_of
 from wickline.llm.tokenizing import BulkTokenizer
 from wickline.operators.joins import attach
 from wickline.session import shuffle_partitions
@@ -44,7 +44,8 @@ def cut_pieces(
 
     A piece has ``doc_id``, ``start``, ``length``, ``ids_crc32`` (of little-endian 32-bit ids),
     ``doc_tokens`` and ``ids``. A null or empty text is the end id alone. Every row is a document,
-    also one whose id is null or repeated. The tokenizer file is read on the driver.
+    also one whose id is null or repeated. Other columns are ignored, and an empty table has no
+    piece. Executors need no copy of the tokenizer file.
     """
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
 
@@ -72,9 +73,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
     # A length, such as that of full pieces, is numbered by as many tasks as its share deserves.
     task_rows = ceil(sum(histogram.values()) / shuffle_partitions(pieces.sparkSession)) or 1
-    lanes = F.lit(",".join(str(ceil(histogram.get(n, 0) / task_rows)) for n in range(capacity + 1)))
+    lanes = (ceil(histogram.get(length, 0) / task_rows) for length in range(capacity + 1))
     ticket = F.xxhash64("doc_id", "start", "ids_crc32")
-    lane = F.pmod(ticket, F.split(lanes, ",").cast("array<long>")[F.col("length").cast("int")])
+    lane = F.pmod(ticket, picked_from(lanes, F.col("length")))
     pieces = pieces.withColumn("lane", lane)
     earlier = F.sum("count").over(Window.partitionBy("length").orderBy("lane")) - F.col("count")
     firsts = pieces.groupBy("length", "lane").count().withColumn("first", earlier).drop("count")

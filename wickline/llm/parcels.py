@@ -7,21 +7,24 @@ boolean columns, among them ``key`` and ``shard``.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import pairwise
+from itertools import groupby, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import columns_of, mix, run_bounds
+from wickline.session import shuffle_partitions
 
 # How many entries one task holds in memory.
 SHARD_ENTRIES = 1_000_000
 # Into how many parcels a block is split at most. More shards are reached in several hops.
 FAN_OUT = 256
+# Beyond this many tasks per shuffle partition of the session, a task opens several shards in turn.
+TASKS_PER_PARTITION = 8
 PARCELS = "shard int, parcel binary"
 
 Producer = Callable[[Iterator[pa.RecordBatch]], Iterable[pa.Table]]
@@ -51,14 +54,37 @@ def pack(source: DataFrame, produce: Producer, shards: int) -> DataFrame:
         width = F.least(F.lit(stride), shards - F.col("shard"))
         stop = F.col("shard") + F.pmod(F.hash(F.spark_partition_id()), width)
         stride //= FAN_OUT
-        parcels = parcels.repartitionById(shards, stop)
-        parcels = parcels.mapInArrow(_packer(unpack_in_bulk, stride), PARCELS)
+        repack = _packer(each_shard(unpack_in_bulk), stride)
+        parcels = deliver(parcels, shards, stop).mapInArrow(repack, PARCELS)
     return parcels
 
 
-def deliver(parcels: DataFrame, shards: int) -> DataFrame:
-    """Bring the parcels of each shard into a partition of their own."""
-    return parcels.repartitionById(shards, "shard")
+def deliver(parcels: DataFrame, shards: int, to: Column | None = None) -> DataFrame:
+    """Bring the parcels of each shard together, in its own task or in that of the shard ``to``."""
+    tasks = min(shards, TASKS_PER_PARTITION * shuffle_partitions(parcels.sparkSession))
+    to = F.col("shard") if to is None else to
+    delivered = parcels.repartitionById(tasks, (to.cast("long") * tasks / shards).cast("int"))
+    return delivered if tasks == shards else delivered.sortWithinPartitions("shard")
+
+
+def each_shard(handle: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> Callable:
+    """A task that hands delivered parcels to ``handle``, one shard after the other."""
+
+    def in_turn(batches):
+        for _, own in runs_of(batches, "shard"):
+            yield from handle(own)
+
+    return in_turn
+
+
+def runs_of(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[object, Iterator]]:
+    """Each run of rows with one value in a column, as that value and a stream of batches."""
+    parts = (
+        batch[start:stop]
+        for batch in batches
+        for start, stop in pairwise(run_bounds(*columns_of(batch, column)))
+    )
+    return groupby(parts, lambda part: part[column][0].as_py())
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -121,7 +147,8 @@ def sums(source: DataFrame, produce: Producer, shards: int, schema: str) -> Data
         for total in unpack_summed(batches):
             yield from total.to_batches()
 
-    return deliver(pack(source, partial_sums, shards), shards).mapInArrow(final_sums, schema)
+    delivered = deliver(pack(source, partial_sums, shards), shards)
+    return delivered.mapInArrow(each_shard(final_sums), schema)
 
 
 def shared_entries(source: DataFrame, produce: Producer, shards: int, schema: str) -> DataFrame:
@@ -153,7 +180,7 @@ def shared_entries(source: DataFrame, produce: Producer, shards: int, schema: st
             is_shared = _sharing(entries, witnessed)[0]
             yield from entries.filter(is_shared).combine_chunks().to_batches()
 
-    return deliver(pack(source, send, shards), shards).mapInArrow(sift, schema)
+    return deliver(pack(source, send, shards), shards).mapInArrow(each_shard(sift), schema)
 
 
 def _sharing(

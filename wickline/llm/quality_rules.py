@@ -73,7 +73,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
     ``n_dup_lines`` those of them that equal an earlier line. ``n_repeat_words`` counts the words in
     three-word windows that occur twice or more. The base rules fail a text with under 50 words or
     with over half of them repeated. A null text counts as empty. Null and repeated ids pass
-    through, and an empty table gives no row.
+    through. Other columns are ignored, and an empty table gives no row.
     """
     lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(WORD))
     rows = texts_of(docs).fillna({"text": ""})
@@ -98,7 +98,7 @@ def fit_decision_list(
 ) -> DecisionList:
     """Learn which documents that pass the base rules have ``quality`` 0 in ``labels``.
 
-    The ratios of at most ``max_rows`` labelled documents reach the driver. A rule is grown on two
+    The ratios of at most ``max_rows`` labelled documents are collected. A rule is grown on two
     thirds of the rows that no earlier rule covers, and pruned on the rest. Learning ends when a
     rule rejects fewer than ``min_support`` bad rows, or under twice as many bad as good ones. Null
     labels are ignored and repeated ones count once. Without both kinds of label there is no rule.

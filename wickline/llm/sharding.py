@@ -2,7 +2,7 @@
 
 As in sample sort, keys are drawn with a chance in proportion to their records' sizes, and their
 quantiles bound the ranges. The ranges are then measured exactly, and each overfull one is divided
-by a sample of its own. A shard is a run of ranges. Only samples and range totals reach the driver;
+by a sample of its own. A shard is a run of ranges. Only samples and range totals are collected;
 their number follows the number of shards and tasks, not of records.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from wickline.llm.frames import lottery, store
+from wickline.llm.frames import lottery, picked_from, store
 
 # What a record takes beside its text.
 RECORD_OVERHEAD = 8
@@ -47,7 +47,8 @@ def assign_shards(
     of one key stay together unless that would break this bound; then ``doc_id`` divides them.
 
     Null keys and ids sort first. Repeated rows each get a slot, in the same shard. Shards can be
-    empty when there are too few records. Columns named ``shard`` or ``slot`` are replaced.
+    empty when there are too few records, or none. Columns named ``shard`` or ``slot`` are replaced,
+    and all others are kept.
     """
     if shards < 1:
         raise ValueError("There must be at least one shard.")
@@ -93,9 +94,8 @@ def _range_of(position: Column, splitters: Sequence[str]) -> Column:
 
 
 def _per_range(column: str, values: dict[int, int]) -> Column:
-    """The value of the range that ``column`` names, or null, from one array literal."""
-    listed = ",".join(str(values.get(n, "null")) for n in range(max(values, default=0) + 1))
-    return F.get(F.from_json(F.lit(f"[{listed}]"), "array<long>"), F.col(column).cast("int"))
+    """The value of the range that ``column`` names, or null."""
+    return picked_from(map(values.get, range(max(values, default=0) + 1)), F.col(column))
 
 
 def _measure(sized: DataFrame, splitters: Sequence[str]) -> list[Row]:

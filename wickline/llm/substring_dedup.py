@@ -58,6 +58,7 @@ def repeated_passages(
 
     Repeats within one document are left alone. Null and short texts have no passage; texts of any
     length are read whole. Rows without an id are left out, and rows that share an id count once.
+    Other columns are ignored, and an empty table gives no row.
     """
     width = min_words - shingle_words + 1
     if not 1 < width <= TILE_TOKENS:

@@ -51,7 +51,7 @@ def fit_severity_model(
     """Learn from ``grades``, with ``doc_id`` and an integer ``grade`` that is 0 for harmless text.
 
     At most ``max_rows`` graded documents are used. Spark picks the ``max_features`` features that
-    go most clearly with the grade, and only their values reach the driver. ``sparsity`` is the L1
+    go most clearly with the grade, and only their values are collected. ``sparsity`` is the L1
     penalty. Null grades are ignored, and copies of a graded text count once. With one grade the
     model always predicts it; with none, it predicts 0.
     """
@@ -82,6 +82,7 @@ def score_severity(docs: DataFrame, model: SeverityModel) -> DataFrame:
     ``expected_severity`` is the mean grade and ``grade`` the median. ``toxic_probability`` is the
     chance of a grade above 0, and ``toxic`` whether that is over a half. ``evidence`` is the shared
     linear score, which is 0 for a null or empty text. Null and repeated ids pass through.
+    Other columns are ignored, and an empty table gives no row.
     """
 
     def score(batches):

@@ -58,7 +58,8 @@ def near_duplicate_classes(
 
     A text shorter than a shingle is one shingle. Texts without a word link only with equal texts,
     and a null text with nothing. Texts of any length are read whole. Rows without an id are left
-    out, and rows that share an id count once.
+    out, and rows that share an id count once. Other columns are ignored, and an empty table gives
+    no row.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
