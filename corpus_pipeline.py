@@ -6,6 +6,8 @@ the last return the columns of ``docs``, whatever they are called. Verdicts are
 input gives empty output. The operators in ``wickline.llm`` say what becomes of odd texts.
 """
 
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +38,17 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each repeated passage only in its first document, and drop documents without words."""
-    docs = one_row_per_id(docs)
-    docs = remove_passages(docs, repeated_passages(docs)).where(F.col("text").rlike(r"\S"))
-    if "n_chars" not in docs.columns:
-        return docs
-    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    """Leave each repeated passage only in its first document, and drop documents that end up blank.
+
+    A column ``n_chars`` follows the texts that were cut.
+    """
+    docs, before = one_row_per_id(docs), f"length_{uuid4().hex}"
+    cut = remove_passages(docs.withColumn(before, F.length("text")), repeated_passages(docs))
+    is_whole = F.length("text").eqNullSafe(F.col(before))
+    if "n_chars" in docs.columns:
+        n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))
+        cut = cut.withColumn("n_chars", n_chars)
+    return cut.where(is_whole | F.col("text").rlike(r"\S")).drop(before)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
