@@ -7,4 +7,4 @@ ready-made jobs over a dataset folder. Nothing else in the library depends on th
 
 from wickline.session import ship_with_tasks
 
-ship_with_tasks(__name__)
+ship_with_tasks("wickline")
