@@ -41,7 +41,7 @@ def as_tables():
 def test_sums_and_shared_entries_in_one_hop_or_several(spark, monkeypatch, fan_out, tasks):
     monkeypatch.setattr(parcels, "TASKS_PER_PARTITION", tasks)
     monkeypatch.setattr(parcels, "FAN_OUT", fan_out)
-    monkeypatch.setattr(parcels, "SHARD_ENTRIES", 20)
+    monkeypatch.setattr(parcels, "BULK_BYTES", 500)
     dice, schema = random.Random(0), "key long, doc_id long"
     keys = [dice.randint(-(2**63), 2**63 - 1) for _ in range(300)]
     entries = [(dice.choice(keys), dice.randint(-1, 2)) for _ in range(500)]

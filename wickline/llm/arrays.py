@@ -19,6 +19,13 @@ def text_blocks(
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, stop in spans_within(sizes, limit):
             yield batch.slice(start, stop - start)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back. A reused worker would keep the peaks of Arrow and of NumPy both."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def spans_within(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:

@@ -167,35 +167,29 @@ def _count_ngrams(texts: DataFrame, vocabulary: np.ndarray, shards: int) -> Data
 
 
 def _fit_smoothing(counts: DataFrame, size: int, unknown_words: int) -> Smoothing:
-    """Add up, per word, what the lower orders need. Counts above 4 fall into one class, 5."""
+    """Add up what the lower orders need, in a table with one column per word number.
+
+    Rows 0 to 4 count the bigrams that start with the word and have 1, 2, 3, 4 or more words before
+    them, and row 5 adds those words up. Row 6 counts the bigrams that end in the word. Row 7
+    counts, in column ``n``, the trigrams that occur ``n`` times.
+    """
+    width = max(size, 6)
 
     def tally(batches):
-        preceding, total = np.zeros((2, size), np.int64)
-        bigrams, trigrams = np.zeros((2, 6, size), np.int64)
         for entries in parcels.unpack_in_bulk(batches):
             keys, count, before = columns_of(entries, "key", "count", "continuations")
-            first, is_bigram = keys >> 2 * WORD_BITS, count == 0
-            np.add.at(trigrams.ravel(), np.minimum(count, 5) * size + first, 1)
-            keys, first, before = keys[is_bigram], first[is_bigram], before[is_bigram]
-            np.add.at(bigrams.ravel(), np.minimum(before, 5) * size + first, 1)
-            np.add.at(total, first, before)
-            np.add.at(preceding, keys >> WORD_BITS & _LAST_WORD, 1)
-        columns = [np.arange(size), preceding, total, *bigrams[1:], *trigrams[1:5]]
-        yield pa.table(columns, ["key", *names])
-
-    bigram_names = [f"bigrams_{count}" for count in range(1, 6)]
-    trigram_names = [f"trigrams_{count}" for count in range(1, 5)]
-    names = ["preceding", "total", *bigram_names, *trigram_names]
-    shards = parcels.shard_count(counts.sparkSession, size * len(names))
-    schema = ", ".join(f"{name} long" for name in ["key", *names])
-    tallies = parcels.sums(counts, tally, shards, schema).toArrow()
-
-    def per_word(*wanted: str) -> np.ndarray:
-        values = np.zeros((len(wanted), size), np.int64)
-        values[:, tallies["key"].to_numpy()] = columns_of(tallies, *wanted)
-        return values
-
-    (preceding, total), bigrams = per_word("preceding", "total"), per_word(*bigram_names)
+            first, second = np.divmod(keys[count == 0] >> WORD_BITS, 2**WORD_BITS)
+            before, times = before[count == 0], np.bincount(np.minimum(count, 5))
+            cells = [(np.minimum(before, 5) - 1) * width + first, 5 * width + first]
+            cells += [6 * width + second, 7 * width + np.arange(len(times))]
+            amounts = [np.ones_like(before), before, np.ones_like(before), times]
+            yield pa.table({"key": np.concatenate(cells), "amount": np.concatenate(amounts)})
+
+    table = np.zeros((8, width), np.int64)
+    shards = parcels.shard_count(counts.sparkSession, table.size)
+    tallies = store(parcels.sums(counts, tally, shards, "key long, amount long")).toArrow()
+    table.put(*columns_of(tallies, "key", "amount"))
+    bigrams, (total, preceding) = table[:5, :size], table[5:7, :size]
     bigram_discounts = discounts(bigrams[:4].sum(axis=1))
     frequencies = np.bincount(np.minimum(preceding, 5), minlength=6)[1:5]
     taken = _discount(discounts(frequencies), preceding)
@@ -204,7 +198,7 @@ def _fit_smoothing(counts: DataFrame, size: int, unknown_words: int) -> Smoothin
     unigram[START] = 1
     return Smoothing(
         bigram_discounts,
-        discounts(per_word(*trigram_names).sum(axis=1)),
+        discounts(table[7, 1:5]),
         unigram,
         np.maximum(total, 1),
         np.where(total > 0, _discount(bigram_discounts, np.arange(1, 6)) @ bigrams, 1),

@@ -27,7 +27,7 @@ from wickline.session import shuffle_partitions
 
 CAPACITY = 2048
 # The distinct words of a batch are tokenised once, so large batches save work.
-_BATCH_BYTES = 32 * 2**20
+_BATCH_BYTES = 16 * 2**20
 
 
 class Pattern(NamedTuple):

@@ -16,11 +16,12 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import columns_of, mix, run_bounds
+from wickline.llm.arrays import columns_of, mix, release_memory, run_bounds
 from wickline.session import shuffle_partitions
 
 # How many entries one task holds in memory.
 SHARD_ENTRIES = 1_000_000
+BULK_BYTES = 8 * 2**20
 # Into how many parcels a block is split at most. More shards are reached in several hops.
 FAN_OUT = 256
 # Beyond this many tasks per shuffle partition of the session, a task opens several shards in turn.
@@ -73,6 +74,7 @@ def each_shard(handle: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> Callab
     def in_turn(batches):
         for _, own in runs_of(batches, "shard"):
             yield from handle(own)
+        release_memory()
 
     return in_turn
 
@@ -95,16 +97,18 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def unpack_in_bulk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The entries of the parcels, in tables of about half a shard."""
-    waiting, count = [], 0
+    """The entries of the parcels, in tables of a few megabytes."""
+    waiting, size = [], 0
+    release_memory()
     for entries in unpack(batches):
         waiting.append(entries)
-        count += len(entries)
-        if 2 * count >= SHARD_ENTRIES:
+        size += entries.get_total_buffer_size()
+        if size >= BULK_BYTES:
             yield pa.concat_tables(waiting)
-            waiting, count = [], 0
+            waiting, size = [], 0
     if waiting:
         yield pa.concat_tables(waiting)
+    release_memory()
 
 
 def sum_by_key(entries: pa.Table) -> pa.Table:

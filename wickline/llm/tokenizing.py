@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import WhitespaceSplit
 
-from wickline.llm.arrays import bounds_of, spans_within, text_blocks
+from wickline.llm.arrays import bounds_of, release_memory, spans_within, text_blocks
 
 _PROBE = " It's  One\tWORD, unsplittability?!\n\ntwo; three: 34 é.x Àíß, "
 _PLAIN_WORD = r"^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<rest>[[:punct:]]*)$"
@@ -52,11 +52,11 @@ class BulkTokenizer:
         if not blocks:
             return
         units = pa.chunked_array(units).unify_dictionaries().chunks
-        pa.default_memory_pool().release_unused()
+        release_memory()
         encoded = (self._words if self._is_wordwise else self._texts)(units[0].dictionary)
         for block, own_bounds, own_units in zip(blocks, bounds, units):
             yield block, _regrouped(encoded.take(own_units.indices), own_bounds)
-        pa.default_memory_pool().release_unused()
+        release_memory()
 
     def _split(self, texts: pa.Array) -> pa.ListArray:
         if self._is_wordwise:
