@@ -70,5 +70,5 @@ def test_a_later_export_has_only_new_points_and_reports_unwritable_ones(spark, w
         data_dir = write_dataset(tmp_path / "data", metric_points=points)
         lines = export_metric_lines(spark, data_dir, folder, warehouse.root)
         assert rows_of(lines) == [(f"m x={number}i 0",)]
-    assert spark.read.text(f"{folder}/*").count() == 2
+    assert_rows(spark.read.text(folder), [("m x=1i 0",), ("m x=2i 0",)])
     assert_rows(warehouse.table("unexported_points").read().select("reason"), list(zip(odd)))

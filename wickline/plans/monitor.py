@@ -3,7 +3,6 @@
 import time
 from collections.abc import Iterator
 from contextlib import contextmanager
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -74,9 +73,9 @@ def append_points(points: DataFrame, warehouse: Warehouse, tag: str | None = Non
 def export_points(points: DataFrame, warehouse: Warehouse, folder: str) -> DataFrame:
     """Write the points that no earlier export took as line protocol, and return those lines.
 
-    Each export makes a new folder of text files in ``folder``. Points that the format cannot hold
-    are reported in ``unexported_points``. A stop can export a line twice, which a time-series
-    store takes as the same point.
+    Each export adds text files to ``folder``. Points that the format cannot hold are reported in
+    ``unexported_points``. A stop can export a line twice, which a time-series store takes
+    as the same point.
     """
     parts = (F.col("measurement"), F.col("tags"), F.col("fields"))
     reason = unwritable_because(*parts)
@@ -85,8 +84,9 @@ def export_points(points: DataFrame, warehouse: Warehouse, folder: str) -> DataF
     judged = points.withColumns({"reason": reason, "text": text})
     schema = "time timestamp, reason string, text string"
     journal = warehouse.table("export_journal", schema, partitioning=by_day("time"))
-    new, target = materialize(not_yet_in(journal, judged)), f"{folder}/lines-{uuid4().hex}"
-    new.where("reason is null").select("text").write.text(target)
+    new = materialize(not_yet_in(journal, judged))
+    lines = new.where("reason is null").select(F.col("text").alias("line"))
+    lines.write.mode("append").text(folder)
     journal.append(new)
     warehouse.table("unexported_points", schema).replace(journal.read().where("reason is not null"))
-    return warehouse.spark.read.text(target).toDF("line")
+    return lines

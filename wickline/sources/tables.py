@@ -153,8 +153,8 @@ class Table:
         wanted = [(piece.write.name, piece.partition or "") for piece in pieces]
         if new := [p for p, (name, part) in zip(pieces, wanted) if part not in known.get(name, {})]:
             part = F.col(self.partitioning.name) if self.partitioning else F.lit("")
-            counts = self._scan(new, "write").groupBy("write", part).count().collect()
-            counts = {(name, part): count for name, part, count in counts}
+            rows = self._scan(new, "write").groupBy("write", F.ifnull(part, F.lit(NULL_PARTITION)))
+            counts = {(name, part): count for name, part, count in rows.count().collect()}
             for name, part in wanted:
                 known.setdefault(name, {}).setdefault(part, counts.get((name, part), 0))
         for path in self._history_paths():
