@@ -1,6 +1,7 @@
 """Estimates from binary codes, and components of made-up vectors against brute force."""
 
 from math import sqrt
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -45,7 +46,8 @@ def test_the_bounds_rule_out_nearly_all_unrelated_pairs():
 def test_links_and_components_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "BUCKET_ROWS", 64)
     random = np.random.default_rng(1)
-    crowd = random.normal(size=32) + 0.33 * random.normal(size=(250, 32))
+    spread = np.repeat([0.33, 0.08], 250)[:, None]
+    crowd = random.normal(size=32) + spread * random.normal(size=(500, 32))
     angles = np.arange(6) * 0.4
     chain = np.pad(np.stack([np.cos(angles), np.sin(angles)], axis=1), [(0, 0), (0, 30)])
     close, apart = pairs_at(0.900001, 50), pairs_at(0.899999, 50, seed=2)
@@ -58,6 +60,16 @@ def test_links_and_components_equal_brute_force(spark, monkeypatch):
     assert_rows(found_for(spark, enumerate(vectors.tolist())), wanted)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_comparing_its_pairs(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BUCKET_ROWS", 64)
+    cells = mock.Mock(wraps=embedding_dedup._cells)
+    monkeypatch.setattr(embedding_dedup, "_cells", cells)
+    crowd = 1 + 0.02 * np.random.default_rng(0).normal(size=(3000, 16))
+    wanted = [(n, 2999, 0, n == 0) for n in range(3000)]
+    assert_rows(found_for(spark, enumerate(crowd.tolist())), wanted)
+    assert cells(*cells.call_args.args).count() < len(crowd)
+
+
 def test_odd_vectors_link_with_nothing_and_extreme_ones_as_usual(spark):
     useless = [None, [], [0.0, -0.0], [1.0, None], [1.0, NAN], [1.0, INF]] * 2 + [[1.0, 1.0, 0.0]]
     alike = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), *[(22, [1.0, 1.0])] * 2]

@@ -4,17 +4,20 @@ Random hyperplanes put the vectors into buckets of bounded size, in as many tabl
 recall takes. Only the codes go to the buckets. There, a pair is ruled out if even the upper
 confidence bound of its estimated cosine is below the threshold. Only vectors with a pair left are
 fetched, and only those pairs are recomputed. Tasks hand on counts and spanning links, never pairs.
+
+A crowd of near copies would still cost the square of its size. But vectors within half the linking
+angle of one leader are all linked with each other, so such a clique is counted, not compared.
 """
 
 from dataclasses import dataclass, field
-from math import acos, ceil, log, log2, pi
+from math import acos, ceil, cos, log, log2, pi
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import columns_of
+from wickline.llm.arrays import columns_of, lists_of
 from wickline.llm.binary_codes import Quantizer, estimated_products
 from wickline.llm.components import components, spanning_stars, with_component
 from wickline.llm.frames import one_row_per_id, store
@@ -22,6 +25,8 @@ from wickline.operators.joins import attach, skew_join
 
 # The rows that a bucket should hold. One with more than twice as many is compared in blocks.
 BUCKET_ROWS = 1024
+# More than rounding can change a cosine.
+_ROUNDING = 1e-9
 _BUCKET = ["dimensions", "table", "bucket"]
 _CELL = [*_BUCKET, "low_block", "high_block"]
 
@@ -62,12 +67,14 @@ def embedding_components(
             " factors array<float>, buckets array<long>",
         )
     )
-    seats = _seats(index)
+    cliques = store(_cliques(index, threshold))
+    seats = _cells(attach(index, cliques.drop("copies"), ["node"], "left"))
     suspects = seats.groupBy(*_CELL).applyInArrow(lambda cell: search.screen(cell), seats.schema)
     found = store(
         suspects.join(index.select("node", "copies", "embedding", "buckets"), "node")
         .groupBy(*_CELL)
         .applyInArrow(lambda cell: search.link(cell), "node long, parent long, links long")
+        .union(_links_within(cliques))
     )
 
     originals = distinct.select("embedding", "node", "copies")
@@ -90,19 +97,71 @@ def table_shape(vectors: int, threshold: float, recall: float) -> tuple[int, int
     return bits, ceil(log(1 - recall) / log(1 - together))
 
 
-def _seats(index: DataFrame) -> DataFrame:
-    """Each code in each cell: a bucket, or a pair of the blocks of a crowded bucket."""
+def _seats(index: DataFrame, *columns: str) -> DataFrame:
     tables = F.posexplode("buckets").alias("table", "bucket")
-    seats = index.select("node", "dimensions", "code", "factors", tables)
-    sizes = seats.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / (2 * BUCKET_ROWS)).alias("blocks"))
+    return index.select("node", "dimensions", *columns, tables)
+
+
+def _cliques(index: DataFrame, threshold: float) -> DataFrame:
+    """The vectors within half the linking angle of ``clique``, which leads a crowded bucket."""
+
+    @F.arrow_udf("double")
+    def cosine(vectors: pa.Array, centres: pa.Array) -> pa.Array:
+        pairs = map(np.stack, zip(lists_of(vectors), lists_of(centres)))
+        return pa.array([_cosines(pair, [0], [1])[0] for pair in pairs], pa.float64())
+
+    def leader(of: str) -> Column:
+        return F.min_by(of, F.xxhash64(of)).alias("clique")
+
+    crowds = _seats(index).groupBy(*_BUCKET).agg(leader("node"), F.count("*").alias("rows"))
+    followers = attach(_seats(index), crowds.where(F.col("rows") > 2 * BUCKET_ROWS), _BUCKET)
+    followers = followers.groupBy("node").agg(leader("clique"))
+    members = store(attach(index.select("node", "copies", "embedding"), followers, ["node"]))
+    centres = members.selectExpr("node as clique", "embedding as centre")
+    return (
+        skew_join(members, centres, ["clique"])
+        .where(cosine("embedding", "centre") > cos(acos(threshold) / 2) + _ROUNDING)
+        .select("node", "clique", "copies")
+    )
+
+
+def _links_within(cliques: DataFrame) -> DataFrame:
+    sizes = cliques.groupBy("clique").agg(F.sum("copies").alias("size"))
+    return skew_join(cliques, sizes, ["clique"]).selectExpr("node", "clique", "size - copies")
+
+
+def _cells(index: DataFrame) -> DataFrame:
+    """Each code in each cell: a bucket, or a pair of the blocks of a crowded bucket.
+
+    The largest clique of a crowded bucket fills the last blocks, and these do not meet each other.
+    """
+    seats = _seats(index, "clique", "code", "factors")
+    in_clique = F.when(F.col("clique").isNull(), 0).otherwise(F.col("count")).alias("rows")
+    crowds = (
+        seats.groupBy(*_BUCKET, "clique")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(F.sum("count").alias("rows"), F.max(F.struct(in_clique, "clique")).alias("main"))
+        .where(F.col("rows") > 2 * BUCKET_ROWS)
+        .select(
+            *_BUCKET,
+            F.col("main.clique").alias("main"),
+            F.ceil(F.col("main.rows") / (2 * BUCKET_ROWS)).alias("main_blocks"),
+            F.ceil((F.col("rows") - F.col("main.rows")) / (2 * BUCKET_ROWS)).alias("blocks"),
+        )
+    )
+    is_main, ticket = F.col("clique") == F.col("main"), F.xxhash64("node")
+    main_block = F.col("blocks") + F.pmod(ticket, "main_blocks")
+    visits = F.col("blocks") + F.when(is_main, 0).otherwise(F.col("main_blocks"))
     return (
-        attach(seats, sizes.where("blocks > 1"), _BUCKET, "left")
-        .fillna({"blocks": 1})
-        .withColumn("block", F.pmod(F.xxhash64("node"), "blocks") + 1)
-        .withColumn("other", F.explode(F.sequence(F.lit(1), "blocks")))
+        attach(seats, crowds, _BUCKET, "left")
+        .fillna({"blocks": 1, "main_blocks": 0})
+        .where("blocks > 0")
+        .withColumn("block", F.when(is_main, main_block).otherwise(F.pmod(ticket, "blocks")))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), visits - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .drop("blocks", "other")
+        .drop("main", "main_blocks", "blocks", "other")
     )
 
 
@@ -174,7 +233,7 @@ class _Search:
         return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
 
     def _open_pairs(self, cell: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of rows whose estimate is within the confidence bound of the threshold."""
+        """The pairs of rows, not of one clique, whose confidence bound reaches the threshold."""
         quantizer = self._quantizer(cell["dimensions"][0].as_py())
         codes = np.frombuffer(b"".join(cell["code"].to_pylist()), np.uint8).reshape(len(cell), -1)
         factors = _matrix(cell["factors"])
@@ -185,6 +244,8 @@ class _Search:
         block, low, high = columns_of(cell, "block", "low_block", "high_block")
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         is_open = estimated_products(decoded[left], decoded[right]) >= least[left, None]
+        clique = cell["clique"].combine_chunks().dictionary_encode().indices
+        is_open &= clique.fill_null(-1).to_numpy()[left, None] != clique.fill_null(-2).take(right)
         rows, columns = np.nonzero(np.triu(is_open, 1) if low[0] == high[0] else is_open)
         return left[rows], right[columns]
 
