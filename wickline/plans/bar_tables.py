@@ -1,6 +1,6 @@
 """Keeping bar tables current: by full rebuild, by upsert, or for a range of days."""
 
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from datetime import date, timedelta
 from functools import partial
 from hashlib import sha256
@@ -60,7 +60,7 @@ def rebuild_bar_tables(warehouse: Warehouse, symbol: str | None) -> None:
     if symbol is None:
         _widen_in_turn(warehouse.market_bars, finest, "ticks")
     else:
-        _widen_together(warehouse, finest, COARSE_WIDTHS_S)
+        _widen_together(warehouse.bars, finest, COARSE_WIDTHS_S)
 
 
 def repair_market_bars(warehouse: Warehouse, days: Collection[str], tag: str | None = None) -> None:
@@ -88,7 +88,7 @@ def refresh_bar_tables(warehouse: Warehouse, symbol: str) -> None:
         added = live_bars(of_symbol(ticks.read_since(absorbed), symbol), FINEST_WIDTH_S)
         bars = merge_live_bars(union_all([bars, unchanged, added]))
     live.replace(bars, f"ticks.{ticks.version}")
-    _widen_together(warehouse, live.read(), BAR_TABLES)
+    _widen_together(warehouse.bars, live.read(), BAR_TABLES)
 
 
 def roll_up_archive(archive: DataFrame, warehouse: Warehouse) -> None:
@@ -98,20 +98,21 @@ def roll_up_archive(archive: DataFrame, warehouse: Warehouse) -> None:
 
 
 def _widen_in_turn(tables: Mapping[int, Table], finest: DataFrame, count: str) -> None:
-    """For many symbols: each table is made from the one before it, which reads the fewest rows."""
-    narrower = finest
-    for width_s in COARSE_WIDTHS_S:
-        tables[width_s].replace(widen(narrower, width_s, [count]))
-        narrower = tables[width_s].read()
+    """For many symbols: the finest bars are read once, and the next table feeds the others."""
+    first_s, *others_s = COARSE_WIDTHS_S
+    tables[first_s].replace(widen(finest, first_s, [count]))
+    _widen_together(tables, tables[first_s].read(), others_s, [count])
 
 
-def _widen_together(warehouse: Warehouse, finest: DataFrame, widths_s: Iterable[int]) -> None:
-    """For one symbol: the tables are small, so writing them at once takes the least time."""
+def _widen_together(
+    tables: Mapping[int, Table], bars: DataFrame, widths_s: Iterable[int], sums: Sequence[str] = ()
+) -> None:
+    """Smaller tables take the least time when they are written at once."""
 
     def replace(width_s: int) -> None:
-        warehouse.bars[width_s].replace(widen(finest, width_s))
+        tables[width_s].replace(widen(bars, width_s, sums))
 
-    run_together(warehouse.spark, *(partial(replace, width_s) for width_s in widths_s))
+    run_together(bars.sparkSession, *(partial(replace, width_s) for width_s in widths_s))
 
 
 def read_bar_tables(tables: Mapping[int, Table]) -> DataFrame:

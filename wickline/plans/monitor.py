@@ -74,8 +74,8 @@ def export_points(points: DataFrame, warehouse: Warehouse, folder: str) -> DataF
     """Write the points that no earlier export took as line protocol, and return those lines.
 
     Each export adds text files to ``folder``. Points that the format cannot hold are reported in
-    ``unexported_points``. A stop can export a line twice, which a time-series store takes
-    as the same point.
+    ``unexported_points``. A stop can export a line twice, which a time-series store takes as the
+    same point.
     """
     parts = (F.col("measurement"), F.col("tags"), F.col("fields"))
     reason = unwritable_because(*parts)

@@ -18,6 +18,8 @@ TUNING = {
     "spark.sql.files.openCostInBytes": "1m",
     # A small batch can still touch many days; let several tasks write their files.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Listing the day folders of some months takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "200",
     # A cycle has more generated classes than the default keeps, and runs them again and again.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Streaming state grows with the symbols, so it is kept off the heap.
