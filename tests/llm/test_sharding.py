@@ -36,6 +36,12 @@ def test_a_hot_text_is_divided_and_small_groups_are_not(spark):
     assert [text for text, count in homes.items() if count > 1] == ["hot " * 25]
 
 
+def test_groups_no_larger_than_a_record_stay_whole_in_tiny_shards(spark):
+    rows = [(n, prose(n % 20, 30)) for n in range(60)] + [(-1, prose("long", 150))]
+    shards = shards_of(assign_shards(documents(spark, rows), 5), rows)
+    assert sum(len({text for _, text in records}) for records in shards.values()) == 21
+
+
 def test_shards_are_ranges_of_a_given_key_whatever_the_layout(spark, monkeypatch, tmp_path):
     monkeypatch.setattr(sharding, "RANGE_ROWS", 20)
     assigned = assign_shards(documents(spark, VARIED[::-1]), 3, key=F.col("text"))

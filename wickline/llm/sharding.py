@@ -101,7 +101,7 @@ def _per_range(column: str, values: dict[int, int]) -> Column:
 def _measure(sized: DataFrame, splitters: Sequence[str]) -> list[Row]:
     """The ranges that hold records, in order."""
     number = _range_of(F.col("position"), splitters) if splitters else F.lit(0)
-    totals = (F.sum("size").alias("size"), F.count("*").alias("rows"))
+    totals = (F.sum("size").alias("size"), F.max("size").alias("most"), F.count("*").alias("rows"))
     ends = (F.min("position").alias("least"), F.max("position").alias("greatest"))
     ranges = sized.withColumn("number", number).groupBy("number").agg(*totals, *ends)
     return sorted(ranges.collect())
@@ -110,10 +110,12 @@ def _measure(sized: DataFrame, splitters: Sequence[str]) -> list[Row]:
 def _overfull(ranges: Sequence[Row], shards: int, tolerance: float) -> list[Row]:
     """The divisible ranges that are too long for a task, or too large to lie across two shards."""
     ideal = sum(span.size for span in ranges) / shards
+    largest = max((span.most for span in ranges), default=0)
     found, before = [], 0
     for span in ranges:
         is_across = before // ideal != (before + span.size - 1) // ideal
-        is_overfull = span.rows > RANGE_ROWS or (is_across and span.size > tolerance * ideal)
+        allowed = max(tolerance * ideal, largest if _is_one_key(span) else 0)
+        is_overfull = span.rows > RANGE_ROWS or (is_across and span.size > allowed)
         if is_overfull and span.least != span.greatest:
             found.append(span)
         before += span.size
@@ -142,8 +144,7 @@ def _draw_splitters(
         reached = np.cumsum(weights)
         for place in np.searchsorted(reached, np.linspace(0, reached[-1], parts + 1)[1:]):
             key = _key_of(positions[place])
-            is_one_key = _key_of(span.least) == _key_of(span.greatest)
-            found |= {positions[place]} if is_one_key else {key, key + _AFTER_KEY}
+            found |= {positions[place]} if _is_one_key(span) else {key, key + _AFTER_KEY}
     return found
 
 
@@ -151,6 +152,10 @@ def _key_of(position: str) -> str:
     return position.partition(" ")[0]
 
 
+def _is_one_key(span: Row) -> bool:
+    return _key_of(span.least) == _key_of(span.greatest)
+
+
 def _lay_out(ranges: Sequence[Row], shards: int) -> tuple[dict[int, int], dict[int, int]]:
     """Per range, the shard in which its middle lies and its first slot there."""
     total = sum(span.size for span in ranges)
