@@ -7,7 +7,7 @@ boolean columns, among them ``key`` and ``shard``.
 """
 
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import count, groupby, pairwise
 from math import ceil
 
 import numpy as np
@@ -47,14 +47,14 @@ def pack(source: DataFrame, produce: Producer, shards: int) -> DataFrame:
     With very many shards a block would crumble into tiny parcels. Entries then first travel to a
     range of shards, where they are repacked with those of other blocks, as in a radix sort.
     """
-    stride = 1
-    while stride * FAN_OUT < shards:
-        stride *= FAN_OUT
+    hops = next(n for n in count(1) if FAN_OUT**n >= shards)
+    fan_out = next(n for n in count(1) if n**hops >= shards)
+    stride = fan_out ** (hops - 1)
     parcels = source.mapInArrow(_packer(produce, stride), PARCELS)
     while stride > 1:
         width = F.least(F.lit(stride), shards - F.col("shard"))
         stop = F.col("shard") + F.pmod(F.hash(F.spark_partition_id()), width)
-        stride //= FAN_OUT
+        stride //= fan_out
         repack = _packer(each_shard(unpack_in_bulk), stride)
         parcels = deliver(parcels, shards, stop).mapInArrow(repack, PARCELS)
     return parcels
