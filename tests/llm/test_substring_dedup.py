@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -81,6 +82,16 @@ def test_fragments_in_earlier_documents_do_not_hide_a_repeat(spark):
     assert_rows(spans(spark, decoys + repeats), [(n, 20, 75, 100) for n in range(101, 400)])
 
 
+@pytest.mark.parametrize("length", [5, 20])
+def test_fragments_in_earlier_documents_do_not_hide_a_near_repeat(spark, length):
+    passages = [[f"p{n}w{place}" for place in range(90)] for n in range(20)]
+    fragments = [words[n : n + length] for words in passages for n in range(91 - length)]
+    rows = [around(n, " ".join(words * (60 // length))) for n, words in enumerate(fragments)]
+    for n, passage in enumerate(map(" ".join, passages)):
+        rows += [around(5000 + n, passage), around(6000 + n, edited(passage, 45), before=7)]
+    assert_rows(spans(spark, rows), [(6000 + n, 7, 97, 5000 + n) for n in range(20)])
+
+
 def test_every_run_that_an_earlier_document_has_is_covered(spark):
     dice, stock = random.Random(0), [f"w{n}" for n in range(900)]
     texts = []

@@ -4,11 +4,14 @@ The tokens are word shingles. For each of several hash functions, the compact wi
 are matched by min-hash with the earliest text that has it. An interval join then finds the starts
 that lie in matching windows of enough hash functions, and the passages there are verified by their
 Jaccard similarity. Matching only the earliest text keeps a passage that millions of texts share
-linear. As that text may hold just a fragment, what is left of the matching regions is then checked
-exactly, so no word-for-word repeat can slip through.
+linear. But that text may hold just a fragment, the more often the larger the corpus. So wherever
+the windows at one start point to different places, they are also matched jointly, in bands. What is
+then left of the matching regions is checked exactly, so no word-for-word repeat can slip through.
 """
 
 from collections.abc import Iterator
+from functools import reduce
+from operator import or_
 from uuid import uuid4
 
 import numpy as np
@@ -67,7 +70,9 @@ def repeated_passages(
         raise ValueError("The threshold and the share of agreeing hashes must lie in (0, 1].")
     docs = one_row_per_id(texts_of(docs))
     windows = store(_shared_windows(docs, shingle_words, width, hashes))
-    candidates = store(_candidates(windows, min_hashes))
+    matches = store(_with_sources(windows))
+    bands = _with_sources(store(_disputed_bands(matches, hashes, min_hashes)))
+    candidates = store(_candidates(matches, min_hashes).union(_candidates(bands, 1)).distinct())
     suspects = store(_suspects(windows, hashes))
     wanted = candidates.select(_TILE).union(candidates.select(_SOURCE_TILE))
     tiles = store(_tiles(docs, wanted.union(suspects), shingle_words, width))
@@ -114,12 +119,13 @@ def _shared_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
         for block in text_blocks(batches):
             tokens, bounds = shingles(block["text"], shingle_words)
             owners, found = owners_of(bounds), []
-            for seed in mix(np.arange(hashes)):
+            for hash_no, seed in enumerate(mix(np.arange(hashes))):
                 hashed = mix(tokens ^ seed)
                 left, centre, right = compact_windows(hashed, bounds, width)
                 columns = {
                     "key": hashed[centre].view(np.int64),
                     "doc_id": block["doc_id"].to_numpy()[owners[centre]],
+                    "hash_no": np.full(len(centre), hash_no, np.int16),
                     "centre": centre - bounds[owners[centre]],
                     "to_first": np.minimum(centre - left, width - 1),
                     "to_last": np.maximum(centre + width - right, 0),
@@ -128,10 +134,10 @@ def _shared_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
             yield pa.concat_tables(found)
 
     shards = parcels.shard_count(docs.sparkSession, estimated_words(docs) * hashes * 2 / width)
-    schema = "key long, doc_id long, centre long, to_first long, to_last long"
+    schema = "key long, doc_id long, hash_no short, centre long, to_first long, to_last long"
     shared = parcels.shared_entries(docs.sortWithinPartitions("doc_id"), windows, shards, schema)
     ends = ("centre - to_first as first", "centre - to_last as last")
-    return shared.selectExpr("key", "doc_id", "centre", *ends)
+    return shared.selectExpr("key", "doc_id", "hash_no", "centre", *ends)
 
 
 def _overlaps(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
@@ -186,29 +192,64 @@ def _tiles(docs: DataFrame, wanted: DataFrame, shingle_words: int, width: int) -
     )
 
 
-def _candidates(windows: DataFrame, min_hashes: int) -> DataFrame:
-    """Pairs of tiles in which starts ``shift`` apart lie in matching windows of enough hashes."""
+def _with_sources(windows: DataFrame) -> DataFrame:
+    """Replace each window's ``key`` by its ``source``: the earliest window with that key."""
     earliest = F.min(F.struct("doc_id", "centre", "first", "last")).alias("source")
-    shift = F.col("source.centre") - F.col("centre")
-    matches = (
-        skew_join(windows, windows.groupBy("key").agg(earliest), ["key"])
-        .select(
-            "doc_id",
-            F.col("source.doc_id").alias("source_id"),
-            shift.alias("shift"),
-            F.greatest("first", F.col("source.first") - shift).alias("first"),
-            F.least("last", F.col("source.last") - shift).alias("last"),
-        )
-        .where("doc_id != source_id and first <= last")
+    return skew_join(windows, windows.groupBy("key").agg(earliest), ["key"]).drop("key")
+
+
+def _disputed_bands(matches: DataFrame, hashes: int, size: int) -> DataFrame:
+    """As windows, the starts where ``size`` neighbouring hashes point to different places.
+
+    Only a text with all those min-hashes, equally far apart, has the same ``key``. Whether they
+    point to one place depends on that key alone, so such bands can be left out on both sides.
+    """
+    origin = F.xxhash64("source.doc_id", F.col("source.centre") - F.col("centre"))
+    window = F.struct(F.xxhash64("source").alias("key"), origin.alias("origin"), "centre", "last")
+    so_far = Window.partitionBy("doc_id").orderBy("first", "hash_no")
+    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    latest = {
+        f"latest_{n}": F.last(F.when(F.col("hash_no") == n, window), ignorenulls=True).over(so_far)
+        for n in range(hashes)
+    }
+
+    def band(first_no: int) -> Column:
+        numbers = [(first_no + n) % hashes for n in range(size)]
+        lead, *others = members = [F.col(f"latest_{n}") for n in numbers]
+        last = F.array_min(F.array(*(F.coalesce(one["last"], F.lit(-1)) for one in members)))
+        begins = F.col("hash_no").isin(numbers) & (F.col("first") <= last)
+        differences = (one["origin"] != lead["origin"] for one in others)
+        gaps = (one["centre"] - lead["centre"] for one in others)
+        key = F.xxhash64(F.lit(first_no), *(one["key"] for one in members), *gaps)
+        joint = F.struct(key.alias("key"), lead["centre"].alias("centre"), last.alias("last"))
+        return F.when(begins & reduce(or_, differences, F.lit(False)), joint)
+
+    texts = matches.groupBy("doc_id").agg((F.min(origin) != F.max(origin)).alias("is_mixed"))
+    return (
+        attach(matches, texts.where("is_mixed").select("doc_id"), ["doc_id"])
+        .withColumns(latest)
+        .select("doc_id", "first", F.inline(F.array_compact(F.array(*map(band, range(hashes))))))
     )
 
+
+def _candidates(matches: DataFrame, depth: int) -> DataFrame:
+    """Pairs of tiles in which starts ``shift`` apart lie in at least ``depth`` matching windows."""
+    shift = F.col("source.centre") - F.col("centre")
+    aligned = matches.select(
+        "doc_id",
+        F.col("source.doc_id").alias("source_id"),
+        shift.alias("shift"),
+        F.greatest("first", F.col("source.first") - shift).alias("first"),
+        F.least("last", F.col("source.last") - shift).alias("last"),
+    ).where("doc_id != source_id and first <= last")
+
     def tiles_at(start: Column) -> Column:
         source_tile = _tile_of(start + F.col("shift"))
         return F.struct(_tile_of(start).alias("tile"), source_tile.alias("source_tile"))
 
     pair = ["doc_id", "source_id", "shift"]
     tiles = F.inline(F.array_distinct(F.transform("overlaps.first", tiles_at)))
-    return _overlaps(matches, pair, min_hashes).select(*pair, tiles)
+    return _overlaps(aligned, pair, depth).select(*pair, tiles)
 
 
 def _verify(candidates: DataFrame, tiles: DataFrame, width: int, threshold: float) -> DataFrame:
