@@ -43,6 +43,15 @@ def test_seams_anywhere_change_no_id(spark, pattern, chunk, overlap):
     assert_round_trip(spark, rows, pattern, chunk_chars=chunk, overlap_chars=overlap)
 
 
+def test_old_and_new_characters_of_unicode_split_as_tiktoken_splits_them(spark):
+    points = [*range(0xD800), *range(0xE000, 0x40000)]
+    texts = (
+        "".join(f"{chr(point)}'s 1{chr(point)}" for point in points[start : start + 2000])
+        for start in range(0, len(points), 2000)
+    )
+    assert_round_trip(spark, list(enumerate(texts)), chunk_chars=5000, overlap_chars=64)
+
+
 def test_decoding_gives_raw_bytes_even_of_half_a_character(spark):
     vocabulary = load_vocabulary(tokenizer_file(BYTE_RANKS_FILE))
     ids = spark.createDataFrame([([vocabulary.ranks[b"\xc3"]],), (None,)], "ids array<int>")

@@ -8,9 +8,12 @@ alone, so each encodes just its own pieces.
 """
 
 import base64
+import re
+import sys
 from array import array
 from collections.abc import Iterator, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import accumulate, chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -31,6 +34,26 @@ _SEAM_PIECES = 3
 _CACHED_PIECES = 400_000
 _DECODED_AT_ONCE = 2**20
 _CHUNK_KEY = ("doc_id", "text_hash")
+# A letter, a number and a character that is neither, in every version of Unicode.
+_LETTER, _NUMBER, _NEITHER = "語", "½", "\uffff"
+
+
+def unicode_stand_ins() -> dict[int, str]:
+    """For each code point that ``regex`` and tiktoken class differently, one of tiktoken's class.
+
+    The two are built on different versions of Unicode, so a new letter of one is a sign to the
+    other. tiktoken shows its tables by dropping all text that a pattern does not match.
+    """
+    everything = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    ranks = {bytes([byte]): byte for byte in range(256)}
+    unknown, known = {}, {}
+    for pattern, stand_in in ((r"\p{L}", _LETTER), (r"\p{N}", _NUMBER)):
+        sieve = tiktoken.Encoding("sift", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        theirs = set(sieve.decode(sieve.encode_ordinary(everything)))
+        ours = set(regex.findall(pattern, everything))
+        unknown |= dict.fromkeys(ours - theirs, _NEITHER)
+        known |= dict.fromkeys(theirs - ours, stand_in)
+    return str.maketrans(unknown | known)
 
 
 @dataclass(frozen=True)
@@ -39,6 +62,7 @@ class Vocabulary:
 
     ranks: Mapping[bytes, int]
     pattern: str = SPLIT_PATTERN
+    stand_ins: Mapping[int, str] = field(default_factory=unicode_stand_ins)
 
     def tokens(self) -> pa.Array:
         """The bytes of each id."""
@@ -100,7 +124,9 @@ class _Encoder(dict):
     """Maps pre-tokens to their ids as 32-bit integers, and remembers a bounded number of them."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self.split = regex.compile(vocabulary.pattern).findall
+        self._find_pieces = regex.compile(vocabulary.pattern).findall
+        self._stand_ins = vocabulary.stand_ins
+        self._find_disputed = _any_of(sorted(vocabulary.stand_ins)).search
         merges = tiktoken.Encoding(
             "pieces", pat_str="(?s).+", mergeable_ranks=vocabulary.ranks, special_tokens={}
         )
@@ -114,10 +140,25 @@ class _Encoder(dict):
             self[piece] = ids
         return ids
 
+    def split(self, text: str) -> list[str]:
+        if text.isascii() or not self._find_disputed(text):
+            return self._find_pieces(text)
+        lengths = map(len, self._find_pieces(text.translate(self._stand_ins)))
+        return [text[start:stop] for start, stop in pairwise(accumulate(lengths, initial=0))]
+
     def encode(self, pieces: list[str]) -> bytes:
         return b"".join(map(self.__getitem__, pieces))
 
 
+def _any_of(points: list[int]) -> re.Pattern:
+    """A search for sorted code points, which passes quickly over text below the first of them."""
+    if not points:
+        return re.compile("(?!)")
+    runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+    span, *ranges = (rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in (points, *runs))
+    return re.compile(f"[{span}](?<=[{''.join(ranges)}])")
+
+
 def _id_lists(encoded: list[bytes]) -> pa.Array:
     bounds = bounds_of([len(ids) // 4 for ids in encoded])
     return pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), np.int32))
