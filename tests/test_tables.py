@@ -5,13 +5,14 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import assert_rows, at, copy_without, frame, rows_of, write_dataset
 from wickline.schemas import TICKS
 from wickline.scratch import scratch_folder
 from wickline.sources.datasets import dataset_path
-from wickline.sources.tables import NULL_PARTITION, Table
+from wickline.sources.tables import NULL_PARTITION, ConcurrentWriteError, Table
 from wickline.sources.warehouse import by_day
 
 MONDAY = ("A", 1.0, at("2024-01-01"))
@@ -34,6 +35,23 @@ def open_table(spark, tmp_path):
     return opened
 
 
+def test_a_write_that_another_overtakes_fails_and_can_be_repeated(open_table, ticks):
+    slow, write_files = open_table(), DataFrameWriter.parquet
+
+    def overtaken(writer, folder):
+        write_files(writer, folder)
+        if folder.endswith("slow.1"):
+            open_table().append(ticks(TUESDAY), "quick.1")
+
+    with mock.patch.object(DataFrameWriter, "parquet", overtaken):
+        with pytest.raises(ConcurrentWriteError):
+            slow.append(ticks(MONDAY), "slow.1")
+    assert_rows(open_table().read(), [TUESDAY])
+    seen = open_table().version
+    slow.append(ticks(MONDAY), "slow.1")
+    assert_rows(open_table().read_since(seen), [MONDAY])
+
+
 @pytest.mark.parametrize("partitioned", [False, True])
 def test_appends_add_and_a_replace_starts_anew(open_table, ticks, partitioned):
     table = open_table(partitioned)

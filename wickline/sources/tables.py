@@ -1,10 +1,10 @@
 """Parquet tables whose writes are all-or-nothing and safe to repeat.
 
 Overwriting Parquet in place leaves a broken table when a job stops halfway. Here every write goes
-to a new folder, ``write=<number>-<mode>-<tag>``, and counts once Spark has put ``_SUCCESS`` there.
+to a new folder, ``write=<number>-<mode>-<tag>``, and counts once ``_SUCCESS`` has been put there.
 A write whose tag has succeeded before is skipped, so retried jobs and replayed micro-batches are
-harmless. Tags read ``<job>.<step>``. Nothing is renamed or deleted, and a table takes one writer at
-a time.
+harmless. Tags read ``<job>.<step>``. Nothing is renamed or deleted. A table takes one writer at a
+time: a write during which another one begins fails, so a stopped job leaves no lock behind.
 """
 
 from collections import Counter
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wickline.folders import list_names, make_folder, stamp_of
+from wickline.folders import list_names, make_folder, stamp_of, write_text
 from wickline.sources.manifests import Manifest
 
 APPEND, REPLACE, PATCH = "append", "replace", "patch"
@@ -27,6 +27,10 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _JOINT = "joint_"
 
 
+class ConcurrentWriteError(RuntimeError):
+    """Another writer began on the table meanwhile. The write that raised this does not count."""
+
+
 def new_tag(job: str) -> str:
     """A tag of ``job`` that no earlier write has."""
     return f"{job}.{uuid4().hex[:16]}"
@@ -314,6 +318,7 @@ class Table:
         attempts = self._attempts()
         number = max((write.number for write in attempts), default=0) + 1
         folder = f"{self.path}/write={number:08d}-{mode}-{tag or new_tag('untagged')}"
+        make_folder(self.spark, folder)
         for partition in replaced:
             make_folder(self.spark, f"{folder}/_replaces-{partition}")
         if self.partitioning is None:
@@ -323,8 +328,11 @@ class Table:
             # Rebalancing splits a crowded partition over many tasks and packs small ones together.
             laid_out = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
             writer = laid_out.sortWithinPartitions(name, *self._sort_by).write.partitionBy(name)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.mode("append").parquet(folder)
+        if any(write.number >= number and write.folder != folder for write in self._attempts()):
+            raise ConcurrentWriteError(f"Another job is writing to {self.path}.")
+        write_text(self.spark, f"{folder}/_SUCCESS", "")
         self._schema = rows.schema
         self._manifest.forget_all_but({write.name for write in attempts})
         self._manifest.save(self.spark, self.path)
