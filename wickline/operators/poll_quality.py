@@ -7,7 +7,7 @@ from wickline.functions.clock import HOUR_S, floor_time
 from wickline.functions.prices import rows_where
 from wickline.functions.variants import json_as, json_type
 from wickline.operators import quotes
-from wickline.operators.joins import union_all
+from wickline.operators.joins import attach, union_all
 from wickline.scratch import materialize
 
 
@@ -72,13 +72,16 @@ def field_profile(polls: DataFrame) -> DataFrame:
     """Every member path of the records with its JSON types, how often and when they occur.
 
     Records come in few shapes. They are counted by shape in one pass, and then a single record of
-    each shape is taken apart, level by level, on behalf of all its likes.
+    each shape is taken apart, level by level, on behalf of all its likes. Repeated polls are
+    found by their ids and divided out of the counts, so no body is shuffled to drop them.
     """
+    repeated = polls.groupBy("poll_id").agg(F.count("*").alias("copies")).where("copies > 1")
     level = (
-        quotes.read_records(polls.dropDuplicates(["poll_id"]), quotes.WHOLE_RECORD)
-        .groupBy(F.schema_of_variant("record").alias("shape"))
+        attach(quotes.read_records(polls, quotes.WHOLE_RECORD), repeated, ["poll_id"], "left")
+        .fillna({"copies": 1})
+        .groupBy(F.schema_of_variant("record").alias("shape"), "copies")
         .agg(
-            F.count("*").alias("occurrences"),
+            F.expr("count(*) div copies").alias("occurrences"),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
             F.any_value("record").alias("value"),
