@@ -1,6 +1,7 @@
 """Compact windows against brute force, and repeated passages in made-up documents."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -12,6 +13,7 @@ from tests.support import assert_rows
 from wickline.llm.__main__ import main
 from wickline.llm.arrays import bounds_of, mix
 from wickline.llm.compact_windows import compact_windows, sliding_jaccard
+from wickline.llm.interval_joins import overlaps
 from wickline.llm.substring_dedup import remove_passages, repeated_passages
 
 TOKENS = st.integers(0, 8)
@@ -48,6 +50,18 @@ def test_sliding_jaccard_equals_that_of_sets(pairs):
     assert sliding_jaccard(tokens, others, 4).tolist() == [len(a & b) / len(a | b) for a, b in sets]
 
 
+@settings(database=None, deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 2), TOKENS, TOKENS)), st.integers(1, 4))
+def test_overlaps_cover_the_places_in_enough_intervals(intervals, depth):
+    def places(*columns):
+        return [(group, n) for group, first, last in zip(*columns) for n in range(first, last + 1)]
+
+    groups, first, extent = np.array(intervals, np.int64).reshape(-1, 3).T
+    depths = Counter(places(groups, first, first + extent))
+    found = places(*overlaps(groups, first, first + extent, depth))
+    assert set(found) == {place for place, count in depths.items() if count >= depth}
+
+
 def around(doc_id, passage, before=20):
     """A document that has the passage between words of its own."""
     own = [f"d{doc_id}w{n}" for n in range(before + 20)]
@@ -58,7 +72,8 @@ def spans(spark, rows):
     return repeated_passages(documents(spark, rows)).drop("similarity")
 
 
-def test_exact_and_near_repeats_are_found_and_nothing_else(spark):
+def test_exact_and_near_repeats_are_found_and_nothing_else(spark, settings):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "50"})
     passage, least, short = prose("passage", 120), prose("least", 50), prose("short", 49)
     words, long_text = passage.split(), next(text for n, text, _ in ODD_ROWS if n == LONG)
     rows = [

@@ -34,11 +34,10 @@ from wickline.llm.arrays import (
 )
 from wickline.llm.compact_windows import compact_windows, sliding_jaccard
 from wickline.llm.frames import estimated_words, one_row_per_id, store, texts_of
+from wickline.llm.interval_joins import TILE_TOKENS, join_intervals
 from wickline.llm.words import SHINGLE_WORDS, run_hashes, shingles
 from wickline.operators.joins import attach, broadcast_if_small, skew_join
 
-# Texts are compared in tiles of this many starts, so no long text travels once per match.
-TILE_TOKENS = 512
 _TILES_AT_ONCE = 100
 _TILE, _SOURCE_TILE = ["doc_id", "tile"], ["source_id", "source_tile"]
 _PASSAGES = "doc_id long, start_word long, end_word long, source_id long, similarity double"
@@ -70,10 +69,8 @@ def repeated_passages(
         raise ValueError("The threshold and the share of agreeing hashes must lie in (0, 1].")
     docs = one_row_per_id(texts_of(docs))
     windows = store(_shared_windows(docs, shingle_words, width, hashes))
-    matches = store(_with_sources(windows))
-    bands = _with_sources(store(_disputed_bands(matches, hashes, min_hashes)))
-    candidates = store(_candidates(matches, min_hashes).union(_candidates(bands, 1)).distinct())
-    suspects = store(_suspects(windows, hashes))
+    candidates, bands, suspects = join_intervals(_matched(windows), hashes, min_hashes)
+    candidates = store(candidates.unionByName(_tile_pairs(_matched(bands))).distinct())
     wanted = candidates.select(_TILE).union(candidates.select(_SOURCE_TILE))
     tiles = store(_tiles(docs, wanted.union(suspects), shingle_words, width))
     verified = store(_verify(candidates, tiles, width, threshold))
@@ -140,35 +137,6 @@ def _shared_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
     return shared.selectExpr("key", "doc_id", "hash_no", "centre", *ends)
 
 
-def _overlaps(intervals: DataFrame, keys: list[str], depth: int) -> DataFrame:
-    """Per key, the ``overlaps`` in which at least ``depth`` intervals ``first`` to ``last`` meet.
-
-    With both ends sorted, these reach from each start to the end ``depth - 1`` places earlier. A
-    key never spans two documents, so its intervals are bounded by the length of one text.
-    """
-    count = F.size("first") - depth + 1
-    ends = F.arrays_zip(
-        F.slice("first", depth, count).alias("first"), F.slice("last", 1, count).alias("last")
-    )
-    return (
-        intervals.groupBy(*keys)
-        .agg(*(F.sort_array(F.collect_list(end)).alias(end) for end in ("first", "last")))
-        .where(count > 0)
-        .select(*keys, F.filter(ends, lambda end: end["first"] <= end["last"]).alias("overlaps"))
-    )
-
-
-def _tile_of(start: Column) -> Column:
-    return F.floor(start / TILE_TOKENS)
-
-
-def _suspects(windows: DataFrame, hashes: int) -> DataFrame:
-    """The tiles with a start whose every min-hash is shared, as that of an exact repeat must be."""
-    touched = F.transform(F.concat("overlaps.first", "overlaps.last"), _tile_of)
-    tile = F.explode(F.array_distinct(touched)).alias("tile")
-    return _overlaps(windows, ["doc_id"], hashes).select("doc_id", tile)
-
-
 def _tiles(docs: DataFrame, wanted: DataFrame, shingle_words: int, width: int) -> DataFrame:
     """The ``tokens`` of the wanted tiles from ``offset`` on. Side by side, 32 bits tell them apart.
 
@@ -192,64 +160,33 @@ def _tiles(docs: DataFrame, wanted: DataFrame, shingle_words: int, width: int) -
     )
 
 
-def _with_sources(windows: DataFrame) -> DataFrame:
-    """Replace each window's ``key`` by its ``source``: the earliest window with that key."""
+def _matched(windows: DataFrame) -> DataFrame:
+    """Replace each window's ``key`` by where the earliest window with that key lies."""
     earliest = F.min(F.struct("doc_id", "centre", "first", "last")).alias("source")
-    return skew_join(windows, windows.groupBy("key").agg(earliest), ["key"]).drop("key")
-
-
-def _disputed_bands(matches: DataFrame, hashes: int, size: int) -> DataFrame:
-    """As windows, the starts where ``size`` neighbouring hashes point to different places.
-
-    Only a text with all those min-hashes, equally far apart, has the same ``key``. Whether they
-    point to one place depends on that key alone, so such bands can be left out on both sides.
-    """
-    origin = F.xxhash64("source.doc_id", F.col("source.centre") - F.col("centre"))
-    window = F.struct(F.xxhash64("source").alias("key"), origin.alias("origin"), "centre", "last")
-    so_far = Window.partitionBy("doc_id").orderBy("first", "hash_no")
-    so_far = so_far.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    latest = {
-        f"latest_{n}": F.last(F.when(F.col("hash_no") == n, window), ignorenulls=True).over(so_far)
-        for n in range(hashes)
+    shift = F.col("source.centre") - F.col("centre")
+    match = {
+        "source_id": F.col("source.doc_id"),
+        "shift": shift,
+        "common_first": F.greatest("first", F.col("source.first") - shift),
+        "common_last": F.least("last", F.col("source.last") - shift),
     }
+    joined = skew_join(windows, windows.groupBy("key").agg(earliest), ["key"])
+    return joined.withColumns(match).drop("key", "source")
 
-    def band(first_no: int) -> Column:
-        numbers = [(first_no + n) % hashes for n in range(size)]
-        lead, *others = members = [F.col(f"latest_{n}") for n in numbers]
-        last = F.array_min(F.array(*(F.coalesce(one["last"], F.lit(-1)) for one in members)))
-        begins = F.col("hash_no").isin(numbers) & (F.col("first") <= last)
-        differences = (one["origin"] != lead["origin"] for one in others)
-        gaps = (one["centre"] - lead["centre"] for one in others)
-        key = F.xxhash64(F.lit(first_no), *(one["key"] for one in members), *gaps)
-        joint = F.struct(key.alias("key"), lead["centre"].alias("centre"), last.alias("last"))
-        return F.when(begins & reduce(or_, differences, F.lit(False)), joint)
-
-    texts = matches.groupBy("doc_id").agg((F.min(origin) != F.max(origin)).alias("is_mixed"))
-    return (
-        attach(matches, texts.where("is_mixed").select("doc_id"), ["doc_id"])
-        .withColumns(latest)
-        .select("doc_id", "first", F.inline(F.array_compact(F.array(*map(band, range(hashes))))))
+
+def _tile_pairs(bands: DataFrame) -> DataFrame:
+    """The candidates that matched bands give. One band already stands for enough hashes."""
+    return bands.where("doc_id != source_id and common_first <= common_last").select(
+        "doc_id",
+        "source_id",
+        "shift",
+        _tile_of(F.col("common_first")).alias("tile"),
+        _tile_of(F.col("common_first") + F.col("shift")).alias("source_tile"),
     )
 
 
-def _candidates(matches: DataFrame, depth: int) -> DataFrame:
-    """Pairs of tiles in which starts ``shift`` apart lie in at least ``depth`` matching windows."""
-    shift = F.col("source.centre") - F.col("centre")
-    aligned = matches.select(
-        "doc_id",
-        F.col("source.doc_id").alias("source_id"),
-        shift.alias("shift"),
-        F.greatest("first", F.col("source.first") - shift).alias("first"),
-        F.least("last", F.col("source.last") - shift).alias("last"),
-    ).where("doc_id != source_id and first <= last")
-
-    def tiles_at(start: Column) -> Column:
-        source_tile = _tile_of(start + F.col("shift"))
-        return F.struct(_tile_of(start).alias("tile"), source_tile.alias("source_tile"))
-
-    pair = ["doc_id", "source_id", "shift"]
-    tiles = F.inline(F.array_distinct(F.transform("overlaps.first", tiles_at)))
-    return _overlaps(aligned, pair, depth).select(*pair, tiles)
+def _tile_of(start: Column) -> Column:
+    return F.floor(start / TILE_TOKENS)
 
 
 def _verify(candidates: DataFrame, tiles: DataFrame, width: int, threshold: float) -> DataFrame:
