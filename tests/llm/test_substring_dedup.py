@@ -107,6 +107,12 @@ def test_fragments_in_earlier_documents_do_not_hide_a_near_repeat(spark, length)
     assert_rows(spans(spark, rows), [(6000 + n, 7, 97, 5000 + n) for n in range(20)])
 
 
+def test_a_stray_phrase_does_not_stretch_a_match_that_is_too_short(spark):
+    words = [f"w{n}" for n in range(80)]
+    rows = [around(1, " ".join(words)), around(2, " ".join(words[10:58] + words[20:26]))]
+    assert_rows(spans(spark, rows), [])
+
+
 def test_every_run_that_an_earlier_document_has_is_covered(spark):
     dice, stock = random.Random(0), [f"w{n}" for n in range(900)]
     texts = []

@@ -232,14 +232,19 @@ def _similar_stretches(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The first and last position, and the best similarity, of each run of similar windows.
 
-    A run is trimmed to tokens that both sides have, and counts if ``width`` are left.
+    A run is trimmed to tokens that both sides have, and counts if ``width`` are left. A few stray
+    tokens that the other side has somewhere else do not lengthen it.
     """
     similarity = sliding_jaccard(tokens, others, width) * (rows[: 1 - width] == rows[width - 1 :])
     edges = np.flatnonzero(np.diff(similarity >= threshold, prepend=False, append=False))
     starts, sizes = edges[0::2], edges[1::2] - edges[0::2] + width - 1
     runs, places = owners_of(bounds_of(sizes)), positions_in(starts, sizes)
     own, other = (pd.Index((runs << 32) + side[places]) for side in (tokens, others))
-    is_common = own.isin(other)
+    is_common, slack = own.isin(other), round((1 - threshold) * width)
+    streaks = np.diff(run_bounds(2 * runs + is_common))
+    strays = np.flatnonzero(is_common & np.repeat(streaks < slack, streaks))
+    nearby = others.take(places[strays, None] + np.arange(-slack, slack + 1), mode="clip")
+    is_common[strays] = (nearby == tokens[places[strays, None]]).any(axis=1)
     places, bounds = places[is_common], run_bounds(runs[is_common])
     firsts, lasts = places[bounds[:-1]], places[bounds[1:] - 1]
     is_long = lasts - firsts + 1 >= width
