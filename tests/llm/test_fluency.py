@@ -17,10 +17,9 @@ from wickline.llm.words import split_words
 class Textbook:
     """Interpolated modified Kneser-Ney over dictionaries."""
 
-    def __init__(self, texts, vocabulary_size):
+    def __init__(self, texts):
         uses = Counter(word for text in texts for word in text.split())
-        too_rare = max([1, *sorted(uses.values(), reverse=True)[vocabulary_size:]])
-        self.known = {word for word, count in uses.items() if count > too_rare}
+        self.known = {word for word, count in uses.items() if count > 1}
         self.unknown = len(uses) - len(self.known)
         counts = Counter(gram for text in texts for gram in self.trigrams(text))
         self.followers, self.discounts = defaultdict(dict), {}
@@ -55,14 +54,14 @@ class Textbook:
         return exp((spelling - sum(log(self.p(gram)) for gram in grams)) / len(grams))
 
 
-@pytest.mark.parametrize(("texts", "vocabulary_size", "tasks"), [(150, 1000, 3), (4, 20, 5)])
-def test_perplexities_equal_the_recursion(spark, monkeypatch, texts, vocabulary_size, tasks):
+@pytest.mark.parametrize(("texts", "shipped_words", "tasks"), [(150, 1000, 3), (4, 20, 5)])
+def test_perplexities_equal_the_recursion(spark, monkeypatch, texts, shipped_words, tasks):
     trusted = [prose(n, 100) for n in range(texts)] + ["", "once"]
-    textbook = Textbook(trusted, vocabulary_size)
+    textbook = Textbook(trusted)
     outcomes = [*textbook.known, "<unk>", "</s>"]
     assert sum(textbook.p(("ka", "lo", word)) for word in outcomes) == pytest.approx(1)
 
-    model = fit_trigram_model(documents(spark, enumerate(trusted)), vocabulary_size)
+    model = fit_trigram_model(documents(spark, enumerate(trusted)), shipped_words)
     monkeypatch.setattr(parcels, "shard_count", lambda spark, entries: tasks)
     scored = [trusted[0], prose("new", 300), prose(0, 9, "bb"), "ka", "ka lo " * 200, "", None]
     found = by_id(perplexities(documents(spark, enumerate(scored)), model, passes=2))
@@ -71,6 +70,16 @@ def test_perplexities_equal_the_recursion(spark, monkeypatch, texts, vocabulary_
         assert found[doc_id].perplexity == pytest.approx(textbook.perplexity(text or ""), rel=1e-4)
 
 
+def test_the_vocabulary_grows_with_the_trusted_text(spark):
+    trusted = [" ".join(f"t{n}w{place}" for place in range(1000)) for n in range(260)] * 2
+    textbook, model = Textbook(trusted), fit_trigram_model(documents(spark, enumerate(trusted)))
+    scored = ["t7w0 t7w1 t7w2", "t9w5 t3w8 t3w9", "never seen before"]
+    found = by_id(perplexities(documents(spark, enumerate(scored)), model, passes=1))
+    assert 100 * found[0].perplexity < found[2].perplexity
+    for doc_id, text in enumerate(scored):
+        assert found[doc_id].perplexity == pytest.approx(textbook.perplexity(text), rel=1e-4)
+
+
 def test_the_shard_of_a_hot_word_pair_gets_more_tasks(spark):
     docs = documents(spark, [(n, prose(n, 40) + " hot" * 20) for n in range(2000)])
     words = split_words(pa.array([prose(0, 5000)])).hashes().view(np.int64)

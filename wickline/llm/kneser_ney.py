@@ -6,9 +6,13 @@ the backed-off one, a word's log probability is a sum of terms that can be looke
 
     log p(w | u v) = log p(w) + log backoff(v) + log lift(v w) + log backoff(u v) + log lift(u v w)
 
-The first two depend on one word, and the vocabulary is bounded. The others lie in the shard of a
-word pair. So each trigram of a document visits one shard, that of ``u v``, where it also picks up
-``lift(u v)`` for the word before it, and only sums per document travel back.
+The first two depend on one word. The others lie in the shard of a word pair. So each trigram of a
+document visits one shard, that of ``u v``, where it also picks up ``lift(u v)`` for the word before
+it, and only sums per document travel back.
+
+The vocabulary has no bound. Its most frequent words would be hot keys, so they are shipped with the
+tasks and numbered by rank. All others, the rare words, stay in a table that is joined with the
+texts and the shards that have them. Their numbers are their hashes, made negative.
 """
 
 from collections.abc import Iterable
@@ -21,15 +25,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wickline.llm import parcels
-from wickline.llm.arrays import bounds_of, columns_of, look_up, owners_of, run_bounds, text_blocks
+from wickline.llm.arrays import (
+    bounds_of,
+    columns_of,
+    look_up,
+    mix,
+    owners_of,
+    run_bounds,
+    text_blocks,
+)
 from wickline.llm.frames import estimated_words, lottery, picked_from, store, texts_of, valid_text
 from wickline.llm.words import split_words
-from wickline.operators.joins import union_all
+from wickline.operators.joins import broadcast_if_small, skew_join, union_all
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
-# A trigram is one integer: three word numbers of this many bits.
-WORD_BITS = 20
-_LAST_WORD = 2**WORD_BITS - 1
+_NEGATIVE = np.int64(-(2**63))
+# Per word: how many bigrams start with it and have 1, 2, 3, 4 or more words before them, the sum
+# of those words, and how many bigrams end in it.
+_TALLIES = ["after_1", "after_2", "after_3", "after_4", "after_more", "total", "preceding"]
+_COUNTS = ["key", "context", "word", "count", "continuations"]
 # The discounts of counts 0, 1, 2 and more, where too few n-grams allow no estimate.
 FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 # Log probabilities are added up as multiples of this, so the order of the terms cannot matter.
@@ -40,45 +54,74 @@ _LOAD_SAMPLE = 0.02
 
 @dataclass(frozen=True)
 class Smoothing:
-    """All that is not sharded: the discounts, and arrays with one value per word number."""
+    """All that is not sharded: discounts, totals, and the ``tallies`` of the shipped words."""
 
+    unigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
     trigram_discounts: np.ndarray
-    unigram: np.ndarray
-    context_total: np.ndarray
-    context_discount: np.ndarray
+    bigrams: int
+    freed_per_word: float
     unknown_words: int
+    tallies: np.ndarray
+
+    def lower_orders(self, words: np.ndarray, tallies: np.ndarray) -> list[np.ndarray]:
+        """Each word's unigram probability, and its total and its discount as a context."""
+        bigrams, (total, preceding) = tallies[:5], tallies[5:]
+        kept = preceding - _discount(self.unigram_discounts, preceding)
+        # START is never predicted, and costs nothing where it only pads the last bigram.
+        unigram = np.where(words == START, 1, (kept + self.freed_per_word) / max(self.bigrams, 1))
+        freed = (_discount(self.bigram_discounts, np.arange(1, 6))[:, None] * bigrams).sum(axis=0)
+        return [unigram, np.maximum(total, 1), np.where(total > 0, freed, 1)]
+
+    def word_terms(self, words: np.ndarray, tallies: np.ndarray) -> np.ndarray:
+        """``log p(w) + log backoff(w)`` in log units: each word is also the context of the next."""
+        unigram, total, freed = self.lower_orders(words, tallies)
+        spellings = np.where(words == UNKNOWN, self.unknown_words + 1, 1)
+        return _log_units(np.log(unigram / spellings * freed / total))
 
 
 @dataclass(frozen=True)
 class TrigramModel:
-    """``counts`` holds parcels of ``key``, ``count`` and ``continuations``, by leading word pair.
+    """``counts`` holds parcels of n-grams, by the ``key`` of their leading word pair.
 
-    A trigram has its count and the number of distinct words before its last two. A bigram is keyed
-    as if ``START`` followed it, with count 0 and the number of distinct words before it.
+    An n-gram ends in ``context`` and ``word``. A trigram has its ``count`` and, as
+    ``continuations``, the number of distinct words before its last two. A bigram has count 0 and
+    the number of distinct words before it. ``rare_words`` has the ``log_p`` of each known word that
+    is not ``shipped``, and ``rare_tallies`` has parcels of their tallies for the shards that need
+    them. Both are None if there is no such word.
     """
 
-    vocabulary: np.ndarray
+    shipped: np.ndarray
     smoothing: Smoothing
     counts: DataFrame
     shards: int
+    rare_words: DataFrame | None = None
+    rare_tallies: DataFrame | None = None
 
 
-def fit_trigram_model(trusted: DataFrame, vocabulary_size: int = 250_000) -> TrigramModel:
+def fit_trigram_model(trusted: DataFrame, shipped_words: int = 250_000) -> TrigramModel:
     """Count every trigram of every ``text``; none is pruned.
 
-    Words keep their case and punctuation. The vocabulary holds at most ``vocabulary_size`` of the
-    most frequent words that occur twice or more. All others count as one unknown word, whose
-    probability they share equally. A null text counts as empty, and a repeated row again.
+    Words keep their case and punctuation. The vocabulary holds every word that occurs twice or
+    more. Words seen once stand for those never seen: they count as one unknown word, whose
+    probability they share equally. At most ``shipped_words`` travel with the tasks and the rest
+    are joined; no result depends on it. A null text counts as empty, and a repeated row again.
     """
-    if vocabulary_size > 2**WORD_BITS - FIRST_WORD:
-        raise ValueError(f"The vocabulary can hold {2**WORD_BITS - FIRST_WORD} words at most.")
     texts = trusted.select(valid_text())
     shards = parcels.shard_count(texts.sparkSession, 1.5 * estimated_words(texts))
-    vocabulary, unknown_words = _choose_vocabulary(texts, vocabulary_size, shards)
-    counts = store(_count_ngrams(texts, vocabulary, shards))
-    smoothing = _fit_smoothing(counts, len(vocabulary) + FIRST_WORD, unknown_words)
-    return TrigramModel(vocabulary, smoothing, counts, shards)
+    shipped, rare, known_words, unknown_words = _split_vocabulary(texts, shipped_words, shards)
+    if rare is not None:
+        texts = texts.withColumn("doc_id", F.xxhash64("text"))
+        texts = _with_rare_words(texts, _rare_uses(texts, shipped, rare))
+    counts, size = store(_count_ngrams(texts, shipped, shards)), len(shipped) + FIRST_WORD
+    tallies = store(_tally_words(counts, size, known_words))
+    smoothing = _fit_smoothing(counts, tallies, size, known_words, unknown_words)
+    if rare is None:
+        return TrigramModel(shipped, smoothing, counts, shards)
+    tallies = tallies.where("key < 0")
+    rare_words = store(_rare_terms(tallies, smoothing))
+    rare_tallies = store(_tallies_by_shard(counts, tallies, shards))
+    return TrigramModel(shipped, smoothing, counts, shards, rare_words, rare_tallies)
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:
@@ -88,11 +131,16 @@ def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataF
     shuffle space that it needs at once. A null text counts as empty. Rows without an id are left
     out, and rows that share an id are scored together.
     """
-    texts = texts_of(docs).where("doc_id is not null")
+    texts, partial = texts_of(docs).where("doc_id is not null"), []
+    if model.rare_words is not None:
+        uses = store(_rare_uses(texts, model.shipped, model.rare_words))
+        texts = _with_rare_words(texts, uses)
+        partial.append(uses.selectExpr("doc_id as key", "uses * log_p as log_p"))
     copies = _copies_per_shard(texts, model)
     shares = [range(model.shards)[first::passes] for first in range(min(passes, model.shards))]
-    partial = union_all(store(_score_share(texts, model, share, copies)) for share in shares)
-    return partial.groupBy(F.col("key").alias("doc_id")).agg(
+    partial += [store(_score_share(texts, model, share, copies)) for share in shares]
+    terms = union_all(partial)
+    return terms.groupBy(F.col("key").alias("doc_id")).agg(
         (F.sum("predictions") - 1).alias("n_words"),
         F.exp(-F.sum("log_p") * _LOG_UNIT / F.sum("predictions")).alias("perplexity"),
     )
@@ -108,8 +156,10 @@ def discounts(frequencies: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], estimates]) if (estimates > 0).all() else FALLBACK_DISCOUNTS
 
 
-def _choose_vocabulary(texts: DataFrame, size: int, shards: int) -> tuple[np.ndarray, int]:
-    """The hashes of the known words, most frequent first, and how many other words there are."""
+def _split_vocabulary(
+    texts: DataFrame, size: int, shards: int
+) -> tuple[np.ndarray, DataFrame | None, int, int]:
+    """The shipped hashes by rank, the rare numbers, and how many words are known and unknown."""
 
     def occurrences(batches):
         for block in text_blocks(batches):
@@ -120,131 +170,245 @@ def _choose_vocabulary(texts: DataFrame, size: int, shards: int) -> tuple[np.nda
     # Distinct counts add up to the number of words, so there are fewer than its doubled root.
     histogram = sorted(words.groupBy("uses").count().collect(), reverse=True)
     reached = np.cumsum([count for _, count in histogram], dtype=np.int64)
-    too_rare = max((uses for (uses, _), n in zip(histogram, reached) if n > size), default=1)
-    keys, uses = columns_of(words.where(F.col("uses") > too_rare).toArrow(), "key", "uses")
-    return keys[np.lexsort([keys, -uses])], int(reached.max(initial=0)) - len(keys)
+    border = max((uses for (uses, _), n in zip(histogram, reached) if n > size), default=1)
+    keys, uses = columns_of(words.where(F.col("uses") > border).toArrow(), "key", "uses")
+    number = F.col("key").bitwiseOR(int(_NEGATIVE)).alias("key")
+    rare = words.where(F.col("uses").between(2, border)).select(number) if border > 1 else None
+    unknown = dict(histogram).get(1, 0)
+    return keys[np.lexsort([keys, -uses])], rare, int(reached.max(initial=0)) - unknown, unknown
+
+
+def _rare_uses(texts: DataFrame, shipped: np.ndarray, rare: DataFrame) -> DataFrame:
+    """The rows of ``rare`` with the ``doc_id`` and the ``uses`` of each text that has the word."""
+
+    def occurrences(batches):
+        known = pd.Index(shipped)
+        for block in text_blocks(batches):
+            words = split_words(block["text"])
+            hashes = words.hashes().view(np.int64)
+            others = np.flatnonzero(known.get_indexer(hashes) < 0)
+            doc_ids = block["doc_id"].to_numpy()[owners_of(words.bounds)[others]]
+            columns = [hashes[others] | _NEGATIVE, doc_ids, np.ones_like(others)]
+            entries = pa.table(columns, ["key", "doc_id", "uses"])
+            yield from _summed(entries, "doc_id", "uses").to_batches()
+
+    uses = texts.mapInArrow(occurrences, "key long, doc_id long, uses long")
+    return skew_join(uses, broadcast_if_small(rare), ["key"])
 
 
-def _trigrams(texts: pa.Array, vocabulary: pd.Index) -> tuple[np.ndarray, np.ndarray]:
-    """The trigrams of ``START START words END START`` of each text, and the text of each."""
-    words = split_words(texts)
+def _with_rare_words(texts: DataFrame, uses: DataFrame) -> DataFrame:
+    """The texts with the numbers of their ``rare`` words."""
+    lists = store(uses.groupBy("doc_id").agg(F.collect_set("key").alias("rare")))
+    return skew_join(texts, broadcast_if_small(lists), ["doc_id"], "left")
+
+
+def _summed(entries: pa.Table, by: str, amount: str) -> pa.Table:
+    """One entry per ``key`` and ``by``, with the sum of ``amount``. Equal keys lie together."""
+    keys, others = (pd.factorize(column)[0] for column in columns_of(entries, "key", by))
+    groups = keys << 32 | others
+    order = np.argsort(groups)
+    starts = run_bounds(groups[order])[:-1]
+    sums = np.add.reduceat(entries[amount].to_numpy()[order], starts)
+    return entries.drop_columns(amount).take(order[starts]).append_column(amount, pa.array(sums))
+
+
+def _trigrams(block: pa.RecordBatch, shipped: pd.Index) -> list[np.ndarray]:
+    """The three words and the text of each trigram of ``START START words END START``."""
+    words = split_words(block["text"])
     owners = owners_of(bounds_of(np.diff(words.bounds) + 4))
-    numbers = np.full(len(owners), START)
+    numbers, hashes = np.full(len(owners), START), words.hashes().view(np.int64)
     # A word that is not found has place -1, which makes it UNKNOWN.
-    found = vocabulary.get_indexer(words.hashes().view(np.int64)) + FIRST_WORD
+    found = shipped.get_indexer(hashes) + FIRST_WORD
+    if "rare" in block.schema.names:
+        others = np.flatnonzero(found == UNKNOWN)
+        rare = others[pd.Index(hashes[others] | _NEGATIVE).isin(block["rare"].flatten().to_numpy())]
+        found[rare] = hashes[rare] | _NEGATIVE
     numbers[np.arange(len(found)) + 4 * owners_of(words.bounds) + 2] = found
-    numbers[words.bounds[1:] + 4 * np.arange(len(texts)) + 2] = END
-    keys = (numbers[:-2] << WORD_BITS | numbers[1:-1]) << WORD_BITS | numbers[2:]
-    is_inside = owners[:-2] == owners[2:]
-    return keys[is_inside], owners[2:][is_inside]
+    numbers[words.bounds[1:] + 4 * np.arange(len(block)) + 2] = END
+    starts = np.flatnonzero(owners[:-2] == owners[2:])
+    return [numbers[starts], numbers[1:][starts], numbers[2:][starts], owners[starts]]
+
 
+def _pair_keys(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
+    """Two shipped words are the digits of their key in base ``size``; other keys are negative."""
+    keys, rare = first * size + second, np.flatnonzero((first | second) < 0)
+    keys[rare] = mix(mix(first[rare]).view(np.int64) ^ second[rare]).view(np.int64) | _NEGATIVE
+    return keys
 
-def _count_ngrams(texts: DataFrame, vocabulary: np.ndarray, shards: int) -> DataFrame:
+
+def _contexts(keys: np.ndarray, context: np.ndarray, count: np.ndarray, size: int) -> np.ndarray:
+    """The last word but one of each n-gram, which is only stored if the key does not tell it."""
+    return np.where(keys < 0, context, np.where(count == 0, *np.divmod(keys, size)))
+
+
+def _count_ngrams(texts: DataFrame, shipped: np.ndarray, shards: int) -> DataFrame:
     """Trigrams meet by their last two words to be counted, and move on by their first two."""
+    size, names = len(shipped) + FIRST_WORD, ["key", "first", "context", "word", "count"]
 
     def by_suffix(batches):
-        known = pd.Index(vocabulary)
+        known = pd.Index(shipped)
         for block in text_blocks(batches):
-            keys = _trigrams(block["text"], known)[0]
-            first, suffix = np.divmod(keys[keys & _LAST_WORD != START], 2 ** (2 * WORD_BITS))
-            keys, counts = np.unique(suffix << WORD_BITS | first, return_counts=True)
-            yield parcels.addressed(pa.table({"key": keys, "count": counts}), shards, WORD_BITS)
+            first, context, word = _trigrams(block, known)[:3]
+            keys = _pair_keys(context, word, size)
+            columns = [keys, first, context * (keys < 0), word * (keys < 0), np.ones_like(keys)]
+            entries = _summed(pa.table(columns, names).filter(word != START), "first", "count")
+            yield parcels.addressed(entries, shards)
 
     def by_context(batches):
-        for total in parcels.unpack_summed(batches):
-            keys, counts = columns_of(total, "key", "count")
-            suffixes, first = keys >> WORD_BITS, keys & _LAST_WORD
-            bounds = run_bounds(suffixes)
-            before = np.diff(bounds)
-            trigrams = [first << 2 * WORD_BITS | suffixes, counts, np.repeat(before, before)]
-            bigrams = [suffixes[bounds[:-1]] << WORD_BITS, np.zeros_like(before), before]
-            for columns in (trigrams, bigrams):
-                entries = pa.table(columns, ["key", "count", "continuations"])
-                yield parcels.addressed(entries, shards, WORD_BITS)
+        totals = []
+        for entries in parcels.unpack_in_bulk(batches):
+            totals = [_summed(pa.concat_tables([*totals, entries.select(names)]), "first", "count")]
+        for total in totals:
+            suffixes, first, *last_two, counts = columns_of(total, *names)
+            context, word = np.where(suffixes < 0, last_two, np.divmod(suffixes, size))
+            bounds, keys = run_bounds(suffixes), _pair_keys(first, context, size)
+            once, before = bounds[:-1], np.diff(bounds)
+            trigrams = [keys, context, word, counts, np.repeat(before, before)]
+            bigrams = [suffixes[once], context[once], word[once], np.zeros_like(before), before]
+            for keys, context, *rest in (trigrams, bigrams):
+                entries = pa.table([keys, context * (keys < 0), *rest], _COUNTS)
+                yield parcels.addressed(entries, shards)
 
     counted = parcels.deliver(parcels.pack(texts, by_suffix, shards), shards)
     return parcels.pack(counted, parcels.each_shard(by_context), shards)
 
 
-def _fit_smoothing(counts: DataFrame, size: int, unknown_words: int) -> Smoothing:
-    """Add up what the lower orders need, in a table with one column per word number.
-
-    Rows 0 to 4 count the bigrams that start with the word and have 1, 2, 3, 4 or more words before
-    them, and row 5 adds those words up. Row 6 counts the bigrams that end in the word. Row 7
-    counts, in column ``n``, the trigrams that occur ``n`` times.
-    """
-    width = max(size, 6)
+def _tally_words(counts: DataFrame, size: int, known_words: int) -> DataFrame:
+    """Add up what the lower orders need, in one row per word, whose number is the ``key``."""
 
     def tally(batches):
         for entries in parcels.unpack_in_bulk(batches):
-            keys, count, before = columns_of(entries, "key", "count", "continuations")
-            first, second = np.divmod(keys[count == 0] >> WORD_BITS, 2**WORD_BITS)
-            before, times = before[count == 0], np.bincount(np.minimum(count, 5))
-            cells = [(np.minimum(before, 5) - 1) * width + first, 5 * width + first]
-            cells += [6 * width + second, 7 * width + np.arange(len(times))]
-            amounts = [np.ones_like(before), before, np.ones_like(before), times]
-            yield pa.table({"key": np.concatenate(cells), "amount": np.concatenate(amounts)})
-
-    table = np.zeros((8, width), np.int64)
-    shards = parcels.shard_count(counts.sparkSession, table.size)
-    tallies = store(parcels.sums(counts, tally, shards, "key long, amount long")).toArrow()
-    table.put(*columns_of(tallies, "key", "amount"))
-    bigrams, (total, preceding) = table[:5, :size], table[5:7, :size]
-    bigram_discounts = discounts(bigrams[:4].sum(axis=1))
-    frequencies = np.bincount(np.minimum(preceding, 5), minlength=6)[1:5]
-    taken = _discount(discounts(frequencies), preceding)
-    unigram = (preceding - taken + (taken.sum() or 1) / (size - 1)) / max(preceding.sum(), 1)
-    # START is never predicted, and costs nothing where it only pads the last bigram.
-    unigram[START] = 1
+            bigrams = entries.filter(entries["count"].to_numpy() == 0)
+            keys, context, word, count, before = columns_of(bigrams, *_COUNTS)
+            places, words = pd.factorize(np.append(_contexts(keys, context, count, size), word))
+            (first, second), table = places.reshape(2, -1), np.zeros((7, len(words)), np.int64)
+            np.add.at(table, (np.minimum(before, 5) - 1, first), 1)
+            np.add.at(table[5], first, before)
+            np.add.at(table[6], second, 1)
+            yield pa.table([words, *table], ["key", *_TALLIES])
+
+    shards = parcels.shard_count(counts.sparkSession, len(_TALLIES) * known_words)
+    schema = ", ".join(f"{name} long" for name in ["key", *_TALLIES])
+    return parcels.sums(counts, tally, shards, schema)
+
+
+def _fit_smoothing(
+    counts: DataFrame, tallies: DataFrame, size: int, known_words: int, unknown_words: int
+) -> Smoothing:
+    """Estimate the discounts from all n-grams, and collect the tallies of the shipped words."""
+
+    def histogram(batches):
+        times = np.zeros(6, np.int64)
+        for entries in parcels.unpack_in_bulk(batches):
+            times += np.bincount(np.minimum(entries["count"].to_numpy(), 5), minlength=6)
+        yield pa.record_batch({f"times_{n}": times[n : n + 1] for n in range(1, 5)})
+
+    def totals(rows: DataFrame) -> np.ndarray:
+        return np.array([total or 0 for total in rows.groupBy().sum().first()])
+
+    trigrams = totals(counts.mapInArrow(histogram, ",".join(f"times_{n} long" for n in "1234")))
+    classes = [(F.least("preceding", F.lit(5)) == n).cast("long") for n in range(1, 6)]
+    sums = totals(tallies.select(*classes, *_TALLIES[:4], "preceding").toDF(*map(str, range(10))))
+    unigrams, bigrams, (distinct_bigrams,) = np.split(sums, [5, 9])
+    unigram_discounts = discounts(unigrams[:4])
+    freed = _discount(unigram_discounts, np.arange(1, 6)) @ unigrams
+    collected = tallies.where("key >= 0").toArrow()
+    table = np.zeros((len(_TALLIES), size), np.int64)
+    table[:, collected["key"].to_numpy()] = columns_of(collected, *_TALLIES)
     return Smoothing(
-        bigram_discounts,
-        discounts(table[7, 1:5]),
-        unigram,
-        np.maximum(total, 1),
-        np.where(total > 0, _discount(bigram_discounts, np.arange(1, 6)) @ bigrams, 1),
+        unigram_discounts,
+        discounts(bigrams),
+        discounts(trigrams),
+        distinct_bigrams,
+        (freed or 1) / (known_words + FIRST_WORD - 1),
         unknown_words,
+        table,
     )
 
 
+def _rare_terms(tallies: DataFrame, smoothing: Smoothing) -> DataFrame:
+    """The ``log_p`` that one use of each word adds to a text, whatever its neighbours are."""
+
+    def terms(batches):
+        for batch in batches:
+            keys, *columns = columns_of(batch, "key", *_TALLIES)
+            log_p = smoothing.word_terms(keys, np.stack(columns))
+            yield pa.record_batch({"key": keys, "log_p": log_p})
+
+    return tallies.mapInArrow(terms, "key long, log_p long")
+
+
+def _tallies_by_shard(counts: DataFrame, tallies: DataFrame, shards: int) -> DataFrame:
+    """Parcels that bring each shard the tallies of the rare words in which its n-grams end."""
+
+    def needs(batches):
+        for entries in parcels.unpack_in_bulk(batches):
+            for words in columns_of(entries, "context", "word"):
+                needed = pa.table({"key": words, "shard": entries["shard"]}).filter(words < 0)
+                yield from needed.combine_chunks().to_batches()
+
+    def as_entries(batches):
+        return (pa.Table.from_batches([batch]) for batch in batches)
+
+    needed = counts.mapInArrow(needs, "key long, shard int").distinct()
+    by_shard = skew_join(needed, tallies, ["key"]).repartitionById(shards, F.col("shard"))
+    return parcels.pack(by_shard, as_entries, shards)
+
+
 def _discount(amounts: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return amounts[np.minimum(counts, 3)]
 
 
+def _log_units(terms: np.ndarray) -> np.ndarray:
+    return np.rint(terms / _LOG_UNIT).astype(np.int64)
+
+
 class _ShardScorer:
-    """Turns the counts of one shard into the terms of the log probability."""
-
-    def __init__(self, counts: Iterable[pa.Table], smoothing: Smoothing):
-        columns = (columns_of(entries, "key", "count", "continuations") for entries in counts)
-        table = np.concatenate([np.empty((3, 0), np.int64), *map(np.stack, columns)], axis=1)
-        keys, count, before = table = table[:, np.argsort(table[0])]
-        is_bigram = count == 0
-        pair = np.where(is_bigram, keys >> WORD_BITS, keys)
-        context, word = pair >> WORD_BITS & _LAST_WORD, pair & _LAST_WORD
-        backed_off = smoothing.context_discount[context] * smoothing.unigram[word]
+    """Turns the counts and rare tallies of one shard into the terms of the log probability."""
+
+    def __init__(self, tables: Iterable[pa.Table], smoothing: Smoothing):
+        size = smoothing.tallies.shape[1]
+        counts = [np.empty((len(_COUNTS), 0), np.int64)]
+        tallies = [np.vstack([np.arange(size), smoothing.tallies])]
+        for entries in tables:
+            if "count" in entries.column_names:
+                counts.append(np.stack(columns_of(entries, *_COUNTS)))
+            else:
+                tallies.append(np.stack(columns_of(entries, "key", *_TALLIES)))
+        counts, tallies = np.concatenate(counts, axis=1), np.concatenate(tallies, axis=1)
+        self.words = pd.Index(tallies[0].copy())
+        unigram, context_total, context_discount = smoothing.lower_orders(tallies[0], tallies[1:])
+        # The last term is that of all rare words, whose own terms are joined with the texts.
+        self.word_terms = np.append(smoothing.word_terms(np.arange(size), smoothing.tallies), 0)
+
+        # Here pairs and words go by their places. A bigram is keyed as if START followed it.
+        keys, context, word, count, before = counts
+        context[:] = self.words.get_indexer(_contexts(keys, context, count, size))
+        word[:] = self.words.get_indexer(word)
+        self.pairs, keys[:] = np.unique(keys, return_inverse=True)
+        keys[:] = (keys + 1) << 32 | np.where(count == 0, START, word)
+        order = np.argsort(keys)
+        for column in counts:
+            column[:] = column[order]
+
+        backed_off = context_discount[context] * unigram[word]
         smoothed = before - _discount(smoothing.bigram_discounts, before) + backed_off
-        bigram_lift = np.log(smoothed / backed_off) * is_bigram
-        bigram_p = smoothed / smoothing.context_total[context]
-
-        bounds = run_bounds(keys >> WORD_BITS)
+        bigram_p = smoothed / context_total[context]
+        bounds = run_bounds(keys >> 32)
         starts = bounds[:-1]
+        bigram_lift = np.log(smoothed[starts] / backed_off[starts]) * (count[starts] == 0)
         taken = _discount(smoothing.trigram_discounts, count)
         total = np.add.reduceat(count, starts)
         freed = np.where(total > 0, np.add.reduceat(taken, starts), 1)
-        self.pairs = keys[starts] >> WORD_BITS
-        self.pair_terms = np.log(freed / np.maximum(total, 1)) + bigram_lift[starts]
+        self.pair_terms = np.append(0, np.log(freed / np.maximum(total, 1)) + bigram_lift)
         self.keys = keys.copy()
         self.trigram_lift = np.log1p((count - taken) / (freed[owners_of(bounds)] * bigram_p))
-        self.backoff = np.log(smoothing.context_discount / smoothing.context_total)
-        self.unigram = np.log(smoothing.unigram)
-        self.unigram[UNKNOWN] -= np.log(smoothing.unknown_words + 1)
 
-    def log_terms(self, keys: np.ndarray) -> np.ndarray:
-        return (
-            self.unigram[keys & _LAST_WORD]
-            + self.backoff[keys >> WORD_BITS & _LAST_WORD]
-            + look_up(self.pairs, self.pair_terms, keys >> WORD_BITS)
-            + look_up(self.keys, self.trigram_lift, keys)
-        )
+    def log_terms(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """In log units, what each word adds after its pair."""
+        places = look_up(self.pairs, np.arange(1, len(self.pairs) + 1), pairs)
+        lift = look_up(self.keys, self.trigram_lift, places << 32 | self.words.get_indexer(words))
+        return self.word_terms[np.maximum(words, -1)] + _log_units(self.pair_terms[places] + lift)
 
 
 def _copies_per_shard(texts: DataFrame, model: TrigramModel) -> np.ndarray:
@@ -252,12 +416,12 @@ def _copies_per_shard(texts: DataFrame, model: TrigramModel) -> np.ndarray:
 
     That takes more copies for a corpus larger than the model, and for a frequent word pair.
     """
-    vocabulary, shards = model.vocabulary, model.shards
+    shipped, shards = model.shipped, model.shards
 
     def loads(batches):
-        known, load = pd.Index(vocabulary), np.zeros(shards, np.int64)
+        known, load = pd.Index(shipped), np.zeros(shards, np.int64)
         for block in text_blocks(batches):
-            pairs = _trigrams(block["text"], known)[0] >> WORD_BITS
+            pairs = _pair_keys(*_trigrams(block, known)[:2], len(shipped) + FIRST_WORD)
             load += np.bincount(parcels.shard_of(pairs, shards), minlength=shards)
         yield pa.record_batch({"shard": np.arange(shards), "load": load})
 
@@ -278,16 +442,18 @@ def _score_share(
 
     The copies of a shard divide its trigrams by the partition that they come from.
     """
-    vocabulary, smoothing, shards = model.vocabulary, model.smoothing, model.shards
+    shipped, smoothing, shards = model.shipped, model.smoothing, model.shards
 
     def ask(batches):
-        known = pd.Index(vocabulary)
+        known = pd.Index(shipped)
         for block in text_blocks(batches):
-            keys, owners = _trigrams(block["text"], known)
-            shard = parcels.shard_of(keys >> WORD_BITS, shards)
+            first, context, word, owners = _trigrams(block, known)
+            keys = _pair_keys(first, context, len(shipped) + FIRST_WORD)
+            shard = parcels.shard_of(keys, shards)
             wanted = np.flatnonzero(shard % share.step == share.start)
             doc_ids = block["doc_id"].to_numpy()[owners[wanted]]
-            yield pa.table({"key": keys[wanted], "doc_id": doc_ids, "shard": shard[wanted]})
+            columns = [keys[wanted], word[wanted], doc_ids, shard[wanted]]
+            yield pa.table(columns, ["key", "word", "doc_id", "shard"])
 
     def answer(batches):
         scorer = _ShardScorer([], smoothing)
@@ -300,7 +466,8 @@ def _score_share(
     place, own_copies = F.floor(F.col("shard") / share.step), copies_per_shard[share]
     *first_tasks, tasks = bounds_of(own_copies).tolist()
     copies = picked_from(own_copies.tolist(), place)
-    counts = model.counts.where(F.col("shard") % share.step == share.start).withColumns(
+    held = union_all(part for part in (model.counts, model.rare_tallies) if part is not None)
+    counts = held.where(F.col("shard") % share.step == share.start).withColumns(
         {"is_question": F.lit(False), "copy": F.explode(F.sequence(F.lit(0), copies - 1))}
     )
     questions = parcels.pack(texts, ask, shards).withColumns(
@@ -313,11 +480,11 @@ def _score_share(
 
 
 def _answers(scorer: _ShardScorer, asked: pa.Table) -> pa.Table:
-    keys, doc_ids = columns_of(asked, "key", "doc_id")
+    keys, words, doc_ids = columns_of(asked, "key", "word", "doc_id")
     return pa.table(
         {
             "key": doc_ids,
-            "log_p": np.rint(scorer.log_terms(keys) / _LOG_UNIT).astype(np.int64),
-            "predictions": (keys & _LAST_WORD != START).astype(np.int64),
+            "log_p": scorer.log_terms(keys, words),
+            "predictions": (words != START).astype(np.int64),
         }
     )
