@@ -107,6 +107,20 @@ def test_fragments_in_earlier_documents_do_not_hide_a_near_repeat(spark, length)
     assert_rows(spans(spark, rows), [(6000 + n, 7, 97, 5000 + n) for n in range(20)])
 
 
+def test_a_long_span_counts_though_none_of_its_shortest_windows_does(spark):
+    changes = [(90, [44, 45]), (80, [39, 40, 41]), (136, [44, 45, 90, 91]), (1500, range(700, 720))]
+    changes.append((80, range(37, 43)))
+    rows = []
+    for n, (length, places) in enumerate(changes):
+        passage = " ".join(f"p{n}w{place}" for place in range(length))
+        rows += [around(n, passage), around(100 + n, edited(passage, *places), before=470)]
+    words = [f"w{n}" for n in range(90)]
+    longer = [*words[:44], "a", "somewhat", "longer", "phrase", *words[46:]]
+    rows += [(50, " ".join(words)), (150, " ".join(longer))]
+    wanted = [(100 + n, 470, 470 + length, n) for n, (length, _) in enumerate(changes[:-1])]
+    assert_rows(spans(spark, rows), [*wanted, (150, 0, 92, 50)])
+
+
 def test_a_stray_phrase_does_not_stretch_a_match_that_is_too_short(spark):
     words = [f"w{n}" for n in range(80)]
     rows = [around(1, " ".join(words)), around(2, " ".join(words[10:58] + words[20:26]))]

@@ -20,15 +20,16 @@ TILE_TOKENS = 512
 _CANDIDATE = ["doc_id", "source_id", "shift", "tile", "source_tile"]
 _BAND = ["doc_id", "key", "centre", "first", "last"]
 _SUSPECT = ["doc_id", "tile"]
-_KINDS = (_CANDIDATE, _BAND, _SUSPECT)
+_STRETCH = ["doc_id", "first", "last", "is_later"]
+_KINDS = (_CANDIDATE, _BAND, _SUSPECT, _STRETCH)
 
 
-def join_intervals(matches: DataFrame, hashes: int, min_hashes: int) -> list[DataFrame]:
-    """The candidates, disputed bands and suspects among the windows; see their own functions.
+def join_intervals(matches: DataFrame, hashes: int, min_hashes: int, width: int) -> list[DataFrame]:
+    """The candidates, disputed bands, suspects and stretches; see their own functions.
 
     A task holds the windows of one batch and of one text at most.
     """
-    columns = list(dict.fromkeys(["kind", *_CANDIDATE, *_BAND]))
+    columns = list(dict.fromkeys(["kind", *_CANDIDATE, *_BAND, *_STRETCH]))
 
     def sweep(batches):
         for windows in _whole_texts(batches):
@@ -36,6 +37,7 @@ def join_intervals(matches: DataFrame, hashes: int, min_hashes: int) -> list[Dat
                 _candidates(windows, min_hashes),
                 _disputed_bands(windows, hashes, min_hashes),
                 _suspects(windows, hashes),
+                _stretches(windows, min_hashes, width),
             )
             tables = [
                 pa.table([np.full(len(values[0]), kind), *values], ["kind", *_KINDS[kind]])
@@ -132,3 +134,20 @@ def _suspects(windows: pa.Table, hashes: int) -> list[np.ndarray]:
     texts, *ends = overlaps(texts, first, last, hashes)
     texts, tiles = np.divmod(np.unique(texts << 32 | np.stack(ends) // TILE_TOKENS), 2**32)
     return [distinct[texts], tiles]
+
+
+def _stretches(windows: pa.Table, min_hashes: int, width: int) -> list[np.ndarray]:
+    """The tokens, ``first`` to ``last``, of chains of subsequences with enough shared min-hashes.
+
+    They are given twice: for min-hashes that any other text has, and for those of earlier texts.
+    """
+    doc_ids, source_ids, first, last = columns_of(windows, "doc_id", "source_id", "first", "last")
+    (texts, distinct), found = pd.factorize(doc_ids), []
+    for is_later, rows in enumerate([slice(None), doc_ids != source_ids]):
+        owners, starts, ends = overlaps(texts[rows], first[rows], last[rows], min_hashes)
+        is_edge = np.ones(len(owners) + 1, bool)
+        is_edge[1:-1] = (owners[1:] != owners[:-1]) | (starts[1:] > ends[:-1] + width)
+        heads, tails = is_edge[:-1], is_edge[1:]
+        flags = np.full(heads.sum(), is_later)
+        found.append([distinct[owners[heads]], starts[heads], ends[tails] + width - 1, flags])
+    return list(np.concatenate(found, axis=1))

@@ -7,6 +7,9 @@ Jaccard similarity. Matching only the earliest text keeps a passage that million
 linear. But that text may hold just a fragment, the more often the larger the corpus. So wherever
 the windows at one start point to different places, they are also matched jointly, in bands. What is
 then left of the matching regions is checked exactly, so no word-for-word repeat can slip through.
+
+That settles most repeats cheaply, but only by subsequences of the least length. For the tokens that
+are still open, ``span_search`` verifies spans of any length.
 """
 
 from collections.abc import Iterator
@@ -35,12 +38,12 @@ from wickline.llm.arrays import (
 from wickline.llm.compact_windows import compact_windows, sliding_jaccard
 from wickline.llm.frames import estimated_words, one_row_per_id, store, texts_of
 from wickline.llm.interval_joins import TILE_TOKENS, join_intervals
+from wickline.llm.span_search import PASSAGES, similar_spans
 from wickline.llm.words import SHINGLE_WORDS, run_hashes, shingles
 from wickline.operators.joins import attach, broadcast_if_small, skew_join
 
 _TILES_AT_ONCE = 100
 _TILE, _SOURCE_TILE = ["doc_id", "tile"], ["source_id", "source_tile"]
-_PASSAGES = "doc_id long, start_word long, end_word long, source_id long, similarity double"
 
 
 def repeated_passages(
@@ -69,14 +72,19 @@ def repeated_passages(
         raise ValueError("The threshold and the share of agreeing hashes must lie in (0, 1].")
     docs = one_row_per_id(texts_of(docs))
     windows = store(_shared_windows(docs, shingle_words, width, hashes))
-    candidates, bands, suspects = join_intervals(_matched(windows), hashes, min_hashes)
+    matches = _matched(windows)
+    candidates, bands, suspects, stretches = join_intervals(matches, hashes, min_hashes, width)
     candidates = store(candidates.unionByName(_tile_pairs(_matched(bands))).distinct())
     wanted = candidates.select(_TILE).union(candidates.select(_SOURCE_TILE))
     tiles = store(_tiles(docs, wanted.union(suspects), shingle_words, width))
     verified = store(_verify(candidates, tiles, width, threshold))
     leftovers = _exact_leftovers(attach(tiles, suspects, _TILE), verified, width)
-    found = verified.unionByName(leftovers)
-    return _merge(found.withColumn("end_word", F.col("end_word") + shingle_words - 1))
+    word_end = F.col("end_word") + shingle_words - 1
+    found = store(_merge(verified.unionByName(leftovers).withColumn("end_word", word_end)))
+    last = F.col("end_word") - shingle_words
+    covered = found.withColumns({"first": F.col("start_word"), "last": last})
+    spans = similar_spans(docs, stretches, covered, shingle_words, width, threshold)
+    return _merge(found.unionByName(spans.withColumn("end_word", word_end)))
 
 
 def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
@@ -108,8 +116,8 @@ def remove_passages(docs: DataFrame, passages: DataFrame) -> DataFrame:
 def _shared_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int) -> DataFrame:
     """The compact windows whose min-hash ``key`` several documents have.
 
-    Longer passages are chains of the shortest ones, so a window is narrowed to the starts,
-    ``first`` to ``last``, of its subsequences of exactly ``width`` tokens.
+    A window is given by the starts, ``first`` to ``last``, of its subsequences of ``width`` tokens.
+    Chained, these make up the stretches in which longer spans are searched.
     """
 
     def windows(batches):
@@ -219,7 +227,7 @@ def _verify(candidates: DataFrame, tiles: DataFrame, width: int, threshold: floa
     sources = attach(sources, candidates.select(_SOURCE_TILE).distinct(), _SOURCE_TILE)
     pairs = skew_join(candidates, sources, _SOURCE_TILE)
     pairs = pairs.withColumn("source_offset", F.col("source_offset") - F.col("shift"))
-    return pairs.join(tiles, _TILE).mapInArrow(compare, _PASSAGES)
+    return pairs.join(tiles, _TILE).mapInArrow(compare, PASSAGES)
 
 
 def _few_rows(batches: Iterator[pa.RecordBatch], count: int) -> Iterator[pa.RecordBatch]:
