@@ -121,6 +121,28 @@ def test_a_long_span_counts_though_none_of_its_shortest_windows_does(spark):
     assert_rows(spans(spark, rows), [*wanted, (150, 0, 92, 50)])
 
 
+def test_a_family_of_variants_loses_what_brute_force_finds(spark, monkeypatch):
+    monkeypatch.setattr("wickline.llm.parcels.SHARD_ENTRIES", 70_000)
+    values = np.zeros((2000, 70), np.int8)
+    values[:, 6:69:7] = np.random.default_rng(0).integers(4, size=(2000, 9))
+    rows = [around(n, " ".join(map("w{}v{}".format, range(70), v))) for n, v in enumerate(values)]
+    tokens = np.lib.stride_tricks.sliding_window_view(values, 5, axis=1).sum(axis=2)
+    first, last = np.triu_indices(66, 45)
+    repeated = set()
+    for doc_id, own in enumerate(tokens):
+        is_equal = tokens[:doc_id] == own
+        is_equal = is_equal[is_equal.sum(axis=1) >= 0.8 * 46]
+        so_far = is_equal.cumsum(axis=1)
+        both = so_far[:, last] - so_far[:, first] + 1
+        is_near = both / (2 * (last - first + 1) - both) >= 0.8
+        hits = (is_near & is_equal[:, first] & is_equal[:, last]).any(axis=0)
+        is_cut = (first[hits, None] <= np.arange(70)) & (np.arange(70) < last[hits, None] + 5)
+        repeated |= {(doc_id, 20 + n) for n in np.flatnonzero(is_cut.any(axis=0)).tolist()}
+    found = spans(spark, rows).collect()
+    cut = {(doc_id, n) for doc_id, start, end, _ in found for n in range(start, end)}
+    assert repeated and (len(repeated - cut), len(cut - repeated)) == (0, 0)
+
+
 def test_a_stray_phrase_does_not_stretch_a_match_that_is_too_short(spark):
     words = [f"w{n}" for n in range(80)]
     rows = [around(1, " ".join(words)), around(2, " ".join(words[10:58] + words[20:26]))]

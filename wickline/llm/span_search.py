@@ -33,7 +33,8 @@ from wickline.operators.joins import attach, broadcast_if_small
 _REGION = ["doc_id", "offset"]
 _REGIONS = "doc_id long, offset long, tokens array<long>, open array<int>, probes array<int>"
 PASSAGES = "doc_id long, start_word long, end_word long, source_id long, similarity double"
-_TOKENS_AT_ONCE = 250_000
+# How many tokens are compared in one step. No recall depends on it.
+_TOKENS_AT_FIRST, _TOKENS_AT_ONCE = 4000, 250_000
 
 
 def similar_spans(
@@ -125,6 +126,17 @@ def _probes(is_open: np.ndarray) -> np.ndarray:
     return is_probe
 
 
+def _anchors(entries: np.ndarray, regions: np.ndarray, width: int) -> np.ndarray:
+    """Of sorted tokens with their places, those that begin or end a burst of equal tokens.
+
+    Where a text runs in a loop, a shift by one more turn brings the same tokens together.
+    Loops are therefore aligned by their ends, where the text around them lines up too.
+    """
+    is_edge = np.ones(len(entries) + 1, bool)
+    is_edge[1:-1] = (np.diff(entries).view(np.uint64) > width) | (np.diff(regions) != 0)
+    return entries[is_edge[:-1] | is_edge[1:]]
+
+
 def _regions(texts: DataFrame, width: int, threshold: float) -> DataFrame:
     """The ``tokens`` of each region from ``offset`` on, with its ``open`` places and ``probes``.
 
@@ -169,7 +181,7 @@ def _search(askers: DataFrame, holders: DataFrame, width: int, threshold: float)
             if not is_asker:
                 index = _Holders(pa.Table.from_batches(group), width, threshold)
             elif index is not None:
-                for batch in group:
+                for batch in map(index.answerable, group):
                     lists = lists_of(batch["tokens"]), lists_of(batch["open"])
                     rows = zip(*columns_of(batch, *_REGION), *lists)
                     found = [span for row in rows for span in index.spans_of(*row)]
@@ -189,7 +201,6 @@ def _search(askers: DataFrame, holders: DataFrame, width: int, threshold: float)
     task = (F.col("row") * columns + F.col("column")).cast("int")
     return (
         holders.unionByName(askers)
-        .drop("probes")
         .repartitionById(rows * columns, task)
         .sortWithinPartitions("is_asker", *_REGION)
         .mapInArrow(search, PASSAGES)
@@ -205,23 +216,41 @@ class _Holders:
         self.tokens, self.bounds = np.concatenate(parts), bounds_of(list(map(len, parts)))
         self.owners = owners_of(self.bounds)
         self.index = np.sort(self.tokens << 32 | np.arange(len(self.tokens)))
+        self.anchors = _anchors(self.index, self.owners[self.index % 2**32], width)
+
+    def answerable(self, askers: pa.RecordBatch) -> pa.RecordBatch:
+        """The askers with a probe that an earlier region holds."""
+        rows = owners_of(bounds_of(askers["probes"].value_lengths().to_numpy()))
+        starts = bounds_of(askers["tokens"].value_lengths().to_numpy())[rows]
+        tokens, probes = (askers[name].flatten().to_numpy() for name in ("tokens", "probes"))
+        at, stop = self._earlier(tokens[starts + probes], askers["doc_id"].to_numpy()[rows])
+        return askers.take(np.unique(rows[at < stop]))
+
+    def _earlier(self, tokens: np.ndarray, doc_ids: np.ndarray | int) -> list[np.ndarray]:
+        """Where the anchors of each token in earlier texts start and stop."""
+        earlier = self.bounds[np.searchsorted(self.doc_ids, doc_ids)]
+        return [np.searchsorted(self.anchors, tokens << 32 | place) for place in (0, earlier)]
 
     def spans_of(
         self, doc_id: int, offset: int, tokens: np.ndarray, open_places: np.ndarray
     ) -> Iterator[tuple]:
-        """Try the earliest holder of each open token."""
+        """Try ever more earlier holders, until no token is open or no holder is left."""
         is_open = np.bincount(open_places, minlength=len(tokens)) > 0
         probes, was_open = np.flatnonzero(_probes(is_open)), is_open.copy()
-        earlier = self.bounds[np.searchsorted(self.doc_ids, doc_id)]
-        at, stop = (np.searchsorted(self.index, tokens[probes] << 32 | n) for n in (0, earlier))
-        if (sizes := np.minimum(stop - at, 1)).any():
-            places = self.index[positions_in(at, sizes)] % 2**32
+        entries = np.sort(tokens[probes] << 32 | probes)
+        probes = _anchors(entries, np.zeros_like(entries), self.width) % 2**32
+        at, stop = self._earlier(tokens[probes], doc_id)
+        tried, step = np.empty(0, np.int64), _TOKENS_AT_FIRST // len(tokens) + 1
+        while (sizes := np.minimum(stop - at, step) * _probes(is_open)[probes]).any():
+            places = self.anchors[positions_in(at, sizes)] % 2**32
             pairs = self.owners[places] << 32 | places - np.repeat(probes, sizes) + len(tokens)
-            pairs = np.unique(pairs)
+            pairs = np.setdiff1d(pairs, tried)
             regions, shifts = pairs >> 32, pairs % 2**32 - len(tokens)
             for alignment in self._align(tokens, regions, shifts):
                 for first, end, *match in self._verify(tokens, is_open, was_open, *alignment):
                     yield doc_id, offset + first, offset + end, *match
+            at, tried = at + sizes, np.append(tried, pairs)
+            step = min(8 * step, _TOKENS_AT_ONCE // np.count_nonzero(sizes) + 1)
 
     def _align(
         self, tokens: np.ndarray, regions: np.ndarray, shifts: np.ndarray
@@ -271,6 +300,8 @@ class _Holders:
         source_firsts, source_ends = partners[starts], partners[stops - 1] + 1
         opened, reach = bounds_of(is_open), ends[farthest]
         runs = np.flatnonzero((reach - firsts >= self.width) & (opened[reach] > opened[firsts]))
+        if not len(runs):
+            return
         choices = farthest[runs] - runs + 1
         for start, stop in spans_within(choices, _TOKENS_AT_ONCE):
             head = np.repeat(runs[start:stop], choices[start:stop])
@@ -288,6 +319,12 @@ class _Holders:
                     is_open[first:end] = False
                     opened = bounds_of(is_open)
                     yield first, end, self.doc_ids[self.owners[source]], similarity
+                else:
+                    # Repeated tokens misled the estimate. Count each once, for all ends at a time.
+                    new = np.sort(np.unique(tokens[first:end], return_index=True)[1])
+                    share = np.cumsum(partners[starts[head] + new] >= 0) / (np.arange(len(new)) + 1)
+                    bound = share[np.searchsorted(new, ends[spans[1]] - first) - 1]
+                    spans = spans[:, (spans[0] != head) | (bound >= self.threshold)]
 
 
 def _jaccard(tokens: np.ndarray, others: np.ndarray) -> float:

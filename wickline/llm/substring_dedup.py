@@ -9,7 +9,7 @@ the windows at one start point to different places, they are also matched jointl
 then left of the matching regions is checked exactly, so no word-for-word repeat can slip through.
 
 That settles most repeats cheaply, but only by subsequences of the least length. For the tokens that
-are still open, ``span_search`` verifies spans of any length.
+are still open, ``span_search`` verifies spans of any length against all their earlier holders.
 """
 
 from collections.abc import Iterator
