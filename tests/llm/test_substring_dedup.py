@@ -2,6 +2,8 @@
 
 import random
 from collections import Counter
+from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -10,10 +12,12 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import LONG, ODD_ROWS, documents, edited, prose, write_dataset
 from tests.support import assert_rows
+from wickline.llm import span_search
 from wickline.llm.__main__ import main
 from wickline.llm.arrays import bounds_of, mix
 from wickline.llm.compact_windows import compact_windows, sliding_jaccard
 from wickline.llm.interval_joins import overlaps
+from wickline.llm.span_bounds import OpenRegion
 from wickline.llm.substring_dedup import remove_passages, repeated_passages
 
 TOKENS = st.integers(0, 8)
@@ -143,6 +147,39 @@ def test_a_family_of_variants_loses_what_brute_force_finds(spark, monkeypatch):
     assert repeated and (len(repeated - cut), len(cut - repeated)) == (0, 0)
 
 
+def test_a_common_line_does_not_send_a_region_to_every_block(spark, monkeypatch):
+    monkeypatch.setattr("wickline.llm.parcels.SHARD_ENTRIES", 1000)
+    search = mock.Mock(wraps=span_search._search_other_blocks)
+    monkeypatch.setattr(span_search, "_search_other_blocks", search)
+    line, rows = " ".join(f"line{n}" for n in range(10)), []
+    for n in range(60):
+        passage = " ".join([*(f"p{n}w{place}" for place in range(80)), line])
+        changed = [44, 45] if n % 2 else range(40, 49)
+        rows += [around(n, passage), around(100 + n, edited(passage, *changed, mark=f"e{n}x"))]
+    assert_rows(spans(spark, rows), [(100 + n, 20, 110, n) for n in range(1, 60, 2)])
+    assert search.call_args.args[1].count() == 0
+
+
+@settings(database=None, deadline=None, max_examples=300)
+@given(st.lists(TOKENS, min_size=4, max_size=12), st.data())
+def test_the_bounds_rule_out_no_source_of_a_similar_span(tokens, data):
+    cut, stop = sorted(data.draw(st.tuples(*[st.integers(0, len(tokens))] * 2)))
+    source = tokens[:cut] + data.draw(st.lists(TOKENS, max_size=3)) + tokens[stop:]
+    opened = data.draw(st.integers(0, len(tokens) - 1))
+    pairs = [(n, m) for n, a in enumerate(tokens) for m, b in enumerate(source) if a == b]
+    region, is_held = OpenRegion(np.array(tokens), [opened], 4, 0.7), np.isin(tokens, source)
+    for (first, start), (last, end) in combinations(pairs, 2):
+        own, other = tokens[first : last + 1], source[start : end + 1]
+        both = min(is_held[first : last + 1].sum(), len(other))
+        if min(len(own), len(other)) < 4 or not first <= opened <= last:
+            continue
+        jaccard = len({*own} & {*other}) / len({*own, *other})
+        if min(jaccard, both / (len(own) + len(other) - both)) >= 0.7:
+            assert len(region.promising(np.zeros(len(pairs), int), *np.array(pairs).T))
+            assert (region.rarest(np.array(tokens) + 1) & is_held).any()
+            break
+
+
 def test_a_stray_phrase_does_not_stretch_a_match_that_is_too_short(spark):
     words = [f"w{n}" for n in range(80)]
     rows = [around(1, " ".join(words)), around(2, " ".join(words[10:58] + words[20:26]))]

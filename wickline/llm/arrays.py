@@ -78,6 +78,18 @@ def run_bounds(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def true_runs(mask: np.ndarray) -> np.ndarray:
+    """One row with the start and the stop of each run of true values."""
+    padded = np.concatenate([[False], mask, [False]])
+    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
+
+
+def in_ranges(starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
+    """Whether each place lies in one of the ranges."""
+    opened, closed = (np.bincount(ends, minlength=length)[:length] for ends in (starts, stops))
+    return np.cumsum(opened - closed) > 0
+
+
 def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """The value of each wanted key among the sorted ``keys``, or zero."""
     if not len(keys):

@@ -3,38 +3,59 @@
 A span can only be similar to another if most of its tokens occur in other texts too. The regions
 of which that holds are cut out of the stretches in which enough min-hashes are shared, so a common
 line amid a text's own words drops out. A region with open tokens is then compared, as a whole,
-with the earlier regions that hold one of them. Regions meet in blocks of bounded size.
+with the earlier regions that hold one of them.
+
+Regions lie in blocks of bounded size, those of one family of variants together, so most find their
+sources in their own block. What is still open then visits only the blocks that hold one of its
+rarest tokens. ``span_bounds`` says which tokens those are, and which holders are worth aligning.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from math import ceil, floor
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from wickline.llm import parcels
 from wickline.llm.arrays import (
     bounds_of,
     columns_of,
+    in_ranges,
     lists_of,
     mix,
     owners_of,
     positions_in,
+    release_memory,
     run_bounds,
     spans_within,
     text_blocks,
+    true_runs,
 )
 from wickline.llm.frames import store
+from wickline.llm.span_bounds import OpenRegion
 from wickline.llm.words import shingles
-from wickline.operators.joins import attach, broadcast_if_small
+from wickline.operators.joins import attach, broadcast_if_small, skew_join
 
 _REGION = ["doc_id", "offset"]
-_REGIONS = "doc_id long, offset long, tokens array<long>, open array<int>, probes array<int>"
+_OPEN_REGIONS = "doc_id long, offset long, size long, tokens array<long>, open array<long>"
+_REGIONS = f"{_OPEN_REGIONS}, marks array<long>"
+_SEARCHED = (
+    f"{_OPEN_REGIONS}, block int, closed array<long>, keys array<long>,"
+    " spans array<struct<start_word long, end_word long, source_id long, similarity double>>"
+)
 PASSAGES = "doc_id long, start_word long, end_word long, source_id long, similarity double"
 # How many tokens are compared in one step. No recall depends on it.
 _TOKENS_AT_FIRST, _TOKENS_AT_ONCE = 4000, 250_000
+# A family of regions fills about this share of a block at most; more are dealt over several.
+_FAMILY_SHARE = 0.25
+# The sixteenth of all tokens that lie below this tell the family of a region.
+_MARKS_BELOW = -(2**63) + 2**60
 
 
 def similar_spans(
@@ -59,12 +80,12 @@ def similar_spans(
         .join(_ranges(stretches.where("is_later = 1"), "later"), "doc_id", "left")
         .join(_ranges(covered, "covered"), "doc_id", "left")
     )
-    regions = store(_regions(texts, width, threshold))
-    askers = regions.where(F.size("probes") > 0)
-    asked = askers.select(F.explode(F.transform("probes", lambda n: F.get("tokens", n))))
-    held = regions.select(*_REGION, F.explode("tokens").alias("key"))
-    wanted = attach(held, asked.toDF("key").distinct(), ["key"]).select(_REGION).distinct()
-    return _search(askers, store(attach(regions, wanted, _REGION)), width, threshold)
+    regions, blocks = _in_blocks(store(_regions(texts, width, threshold)))
+    holdings = store(_holdings(regions, blocks))
+    searched = store(_search_own_blocks(regions, holdings, width, threshold))
+    askers = searched.where(F.size("keys") > 0)
+    elsewhere = _search_other_blocks(askers, _visits(askers, holdings), regions, width, threshold)
+    return searched.select("doc_id", F.inline("spans")).unionByName(elsewhere)
 
 
 def _ranges(rows: DataFrame, name: str) -> DataFrame:
@@ -73,18 +94,6 @@ def _ranges(rows: DataFrame, name: str) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.flatten(F.collect_list(edges)).alias(name))
 
 
-def _inside(starts: np.ndarray, stops: np.ndarray, length: int) -> np.ndarray:
-    """Whether each place lies in one of the ranges."""
-    opened, closed = (np.bincount(ends, minlength=length)[:length] for ends in (starts, stops))
-    return np.cumsum(opened - closed) > 0
-
-
-def _runs(mask: np.ndarray) -> np.ndarray:
-    """One row with the start and the stop of each run of true values."""
-    padded = np.concatenate([[False], mask, [False]])
-    return np.flatnonzero(padded[1:] != padded[:-1]).reshape(-1, 2)
-
-
 def _shared_tokens(docs: DataFrame, stretches: DataFrame, shingle_words: int) -> DataFrame:
     """The ``key`` and ``place`` of the tokens that lie in the stretches of several texts."""
 
@@ -93,7 +102,7 @@ def _shared_tokens(docs: DataFrame, stretches: DataFrame, shingle_words: int) ->
             tokens, bounds = shingles(block["text"], shingle_words)
             rows = owners_of(bounds_of(block["edges"].value_lengths().to_numpy()))
             edges = block["edges"].flatten().to_numpy() + bounds[rows]
-            places = np.flatnonzero(_inside(edges[0::2], edges[1::2], len(tokens)))
+            places = np.flatnonzero(in_ranges(edges[0::2], edges[1::2], len(tokens)))
             rows, keys = owners_of(bounds)[places], tokens[places].view(np.int64)
             doc_ids = block["doc_id"].to_numpy()[rows]
             yield pa.table({"key": keys, "doc_id": doc_ids, "place": places - bounds[rows]})
@@ -121,7 +130,7 @@ def _farthest_runs(
 
 def _probes(is_open: np.ndarray) -> np.ndarray:
     """Whether to look for the holders of each token: it is open, or lies beside an inner gap."""
-    gaps, is_probe = _runs(is_open), is_open.copy()
+    gaps, is_probe = true_runs(is_open), is_open.copy()
     is_probe[gaps[(gaps[:, 0] > 0) & (gaps[:, 1] < len(is_open))] - [1, 0]] = True
     return is_probe
 
@@ -138,120 +147,258 @@ def _anchors(entries: np.ndarray, regions: np.ndarray, width: int) -> np.ndarray
 
 
 def _regions(texts: DataFrame, width: int, threshold: float) -> DataFrame:
-    """The ``tokens`` of each region from ``offset`` on, with its ``open`` places and ``probes``.
+    """The ``tokens`` of each region from ``offset`` on, with its ``open`` places and ``marks``.
 
     A token that no other text has is replaced by a hash of its place.
     """
 
     def regions_of(doc_id, shared, later, covered):
         places, length = shared[0::2], shared[0::2].max() + 1
-        starts, stops = _runs(np.bincount(places) > 0).T
+        is_shared = np.bincount(places) > 0
+        starts, stops = true_runs(is_shared).T
         stops = stops[_farthest_runs(starts, stops, 0, threshold)]
         if not (is_long := stops - starts >= width).any():
             return
         tokens = mix(mix(np.array([doc_id])) + np.arange(length, dtype=np.uint64)).view(np.int64)
         tokens[places] = shared[1::2]
-        is_open = _inside(later[0::2], later[1::2], length)
-        is_open &= ~_inside(covered[0::2], covered[1::2], length)
-        for start, stop in _runs(_inside(starts[is_long], stops[is_long], length)):
-            own = is_open[start:stop]
-            marked = (np.flatnonzero(mask).astype(np.int32) for mask in (own, _probes(own)))
-            yield doc_id, start, tokens[start:stop], *marked
+        is_open = in_ranges(later[0::2], later[1::2], length)
+        is_open &= ~in_ranges(covered[0::2], covered[1::2], length)
+        for start, stop in true_runs(in_ranges(starts[is_long], stops[is_long], length)):
+            own, open_places = tokens[start:stop], np.flatnonzero(is_open[start:stop])
+            known = own[is_shared[start:stop]]
+            marks = np.array(sorted(set(known[known <= max(known.min(), _MARKS_BELOW)].tolist())))
+            yield doc_id, start, len(own), own, open_places, marks
 
     def cut(batches):
         for batch in batches:
             lists = (lists_of(batch[name]) for name in ("shared", "later", "covered"))
             rows = zip(batch["doc_id"].to_numpy(), *lists)
-            yield from _batches([region for row in rows for region in regions_of(*row)], _REGIONS)
+            found = [region for row in rows for region in regions_of(*row)]
+            yield from _table(found, schema).to_batches()
 
+    schema = _arrow_schema(_REGIONS)
     return texts.mapInArrow(cut, _REGIONS)
 
 
-def _batches(rows: list[tuple], schema: str) -> list[pa.RecordBatch]:
-    names = [field.split()[0] for field in schema.split(",")]
-    return [pa.record_batch(list(map(pa.array, zip(*rows))), names)] if rows else []
+def _arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
 
+def _table(rows: list[tuple], schema: pa.Schema) -> pa.Table:
+    columns = [pa.array([row[n] for row in rows], kind) for n, kind in enumerate(schema.types)]
+    return pa.table(columns, schema=schema)
 
-def _search(askers: DataFrame, holders: DataFrame, width: int, threshold: float) -> DataFrame:
-    """Each task indexes one block of the holders, and one block of the askers streams past it."""
 
-    def search(batches):
-        index = None
-        for is_asker, group in parcels.runs_of(batches, "is_asker"):
-            if not is_asker:
-                index = _Holders(pa.Table.from_batches(group), width, threshold)
-            elif index is not None:
-                for batch in map(index.answerable, group):
-                    lists = lists_of(batch["tokens"]), lists_of(batch["open"])
-                    rows = zip(*columns_of(batch, *_REGION), *lists)
-                    found = [span for row in rows for span in index.spans_of(*row)]
-                    yield from _batches(found, PASSAGES)
+def _in_blocks(regions: DataFrame) -> tuple[DataFrame, int]:
+    """The regions with their ``block``, and the number of blocks.
 
-    def dealt(regions: DataFrame, own: str, blocks: int, other: str, copies: int) -> DataFrame:
-        block = F.pmod(F.xxhash64(*_REGION), F.lit(blocks))
-        return regions.withColumns(
-            {own: block, other: F.explode(F.sequence(F.lit(0), F.lit(copies - 1)))}
+    Each mark votes for the least min-hash among its holders, and a region joins the family with
+    the most votes. Fragments thus follow the whole text, and a common line is outvoted.
+    """
+    blocks = ceil((regions.select(F.sum("size")).first()[0] or 1) / parcels.SHARD_ENTRIES)
+    marks = regions.selectExpr(*_REGION, "size", "marks[0] as min_hash", "explode(marks) as mark")
+    votes = marks.groupBy("mark").agg(F.min("min_hash").alias("vote"))
+    members = store(
+        skew_join(marks.drop("min_hash"), votes.hint("merge"), ["mark"])
+        .groupBy(*_REGION, "size")
+        .agg(F.mode("vote", deterministic=True).alias("family"))
+    )
+    parts = F.ceil(F.sum("size") / (_FAMILY_SHARE * parcels.SHARD_ENTRIES)).alias("parts")
+    members = skew_join(members, members.groupBy("family").agg(parts), ["family"])
+    block = F.pmod(F.xxhash64("family", F.pmod(F.xxhash64(*_REGION), "parts")), F.lit(blocks))
+    places = members.select(*_REGION, block.cast("int").alias("block"))
+    return attach(regions.drop("marks"), places, _REGION), blocks
+
+
+def _holdings(regions: DataFrame, blocks: int) -> DataFrame:
+    """Per token ``key`` that several blocks hold: each ``block``, with its ``earliest`` text."""
+
+    def distinct_tokens(batches):
+        for block, group in parcels.runs_of(batches, "block"):
+            own = pa.Table.from_batches(group)
+            tokens = pd.Index(np.concatenate(lists_of(own["tokens"])))
+            is_first = ~tokens.duplicated()
+            earliest = np.repeat(*columns_of(own, "doc_id", "size"))[is_first]
+            columns = [tokens.to_numpy()[is_first], np.full(len(earliest), block), earliest]
+            yield pa.table(columns, ["key", "doc_id", "earliest"])
+
+    in_order = regions.drop("open").repartitionById(blocks, F.col("block"))
+    in_order = in_order.sortWithinPartitions("block", *_REGION)
+    schema = "key long, doc_id long, earliest long"
+    shared = parcels.shared_entries(in_order, distinct_tokens, blocks, schema)
+    return shared.select("key", F.col("doc_id").cast("int").alias("block"), "earliest")
+
+
+def _search_own_blocks(
+    regions: DataFrame, holdings: DataFrame, width: int, threshold: float
+) -> DataFrame:
+    """The ``spans`` that regions find in their own block, and the places that these ``closed``.
+
+    A source of a further span has one of the tokens ``keys``, or a token of the same blocks.
+    """
+
+    def search(own, shared):
+        if not len(askers := own.filter([len(places) > 0 for places in lists_of(own["open"])])):
+            return schema.empty_table()
+        holders, found = _Holders(own, width, threshold), []
+        known = pd.Index(shared["key"].to_numpy())
+        # A token that no other block holds is looked up at -1.
+        spread, earliest, circle = (
+            np.append(column, 0) for column in columns_of(shared, "spread", "earliest", "circle")
         )
+        lists = lists_of(askers["tokens"]), lists_of(askers["open"])
+        for block, doc_id, offset, tokens, opened in zip(
+            *columns_of(askers, "block", *_REGION), *lists
+        ):
+            asker, rows = OpenRegion(tokens, opened, width, threshold), known.get_indexer(tokens)
+            spans = list(holders.spans_of(doc_id, offset, asker))
+            keys = _keys_to_follow(asker, spread[rows] * (earliest[rows] < doc_id), circle[rows])
+            if len(keys):
+                closed = opened[~asker.is_open[opened]]
+                region = doc_id, offset, len(tokens), tokens, opened
+                found.append((*region, block, closed, keys, spans))
+            elif spans:
+                found.append((doc_id, offset, 0, [], [], block, [], [], spans))
+        return _table(found, schema)
+
+    schema, same_key = _arrow_schema(_SEARCHED), Window.partitionBy("key")
+    shared = holdings.select(
+        "block",
+        "key",
+        F.count("*").over(same_key).alias("spread"),
+        F.min("earliest").over(same_key).alias("earliest"),
+        F.bit_xor(F.xxhash64("block")).over(same_key).alias("circle"),
+    )
+    return regions.groupBy("block").cogroup(shared.groupBy("block")).applyInArrow(search, _SEARCHED)
 
-    asked, held = (side.select(F.sum(F.size("tokens"))).first()[0] for side in (askers, holders))
-    columns = ceil((held or 1) / parcels.SHARD_ENTRIES)
-    rows = parcels.shard_count(askers.sparkSession, asked or 0)
-    askers = dealt(askers, "row", rows, "column", columns).withColumn("is_asker", F.lit(True))
-    holders = dealt(holders, "column", columns, "row", rows).withColumn("is_asker", F.lit(False))
-    task = (F.col("row") * columns + F.col("column")).cast("int")
-    return (
-        holders.unionByName(askers)
-        .repartitionById(rows * columns, task)
-        .sortWithinPartitions("is_asker", *_REGION)
-        .mapInArrow(search, PASSAGES)
+
+def _keys_to_follow(asker: OpenRegion, spreads: np.ndarray, circles: np.ndarray) -> np.ndarray:
+    """Tokens that lead to every other block with a source: the rarest, or else the probes.
+
+    A token is held by ``spreads`` blocks, and by the same ones as all tokens of its circle.
+    """
+    choices = []
+    for is_chosen in (asker.rarest(spreads), _probes(asker.is_open) & (spreads > 0)):
+        places = np.flatnonzero(is_chosen)
+        choices.append(places[np.unique(circles[places], return_index=True)[1]])
+    return asker.tokens[min(choices, key=lambda places: spreads[places].sum())]
+
+
+def _visits(askers: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Each region, with its ``size``, once for every other ``block`` that holds one of its keys."""
+    asked = askers.selectExpr(*_REGION, "size", "block as own_block", "explode(keys) as key")
+    others = skew_join(asked, holdings.hint("merge"), ["key"]).where("block != own_block")
+    return store(others.select(*_REGION, "size", "block").distinct())
+
+
+def _search_other_blocks(
+    askers: DataFrame, visits: DataFrame, regions: DataFrame, width: int, threshold: float
+) -> DataFrame:
+    """The spans that the visits find. A block with many visitors is copied to share them out."""
+
+    def search(own, visitors):
+        if not len(visitors):
+            return schema.empty_table()
+        holders, found = _Holders(own, width, threshold), []
+        lists = (lists_of(visitors[name]) for name in ("tokens", "open", "closed"))
+        for doc_id, offset, tokens, opened, closed in zip(*columns_of(visitors, *_REGION), *lists):
+            asker = OpenRegion(tokens, opened, width, threshold)
+            asker.is_open[closed] = False
+            found += [(doc_id, *span) for span in holders.spans_of(doc_id, offset, asker)]
+        return _table(found, schema)
+
+    schema, meeting = _arrow_schema(PASSAGES), ["block", "copy"]
+    copies = F.ceil(F.sum("size") / parcels.SHARD_ENTRIES).alias("copies")
+    loads = visits.groupBy("block").agg(copies)
+    hosts = attach(regions, loads, ["block"]).selectExpr(
+        *_REGION, "tokens", "block", "explode(sequence(0L, copies - 1)) as copy"
+    )
+    visitors = (
+        attach(visits, loads, ["block"])
+        .withColumn("copy", F.pmod(F.xxhash64(*_REGION), "copies"))
+        .join(askers.select(*_REGION, "tokens", "open", "closed").hint("merge"), _REGION)
     )
+    return hosts.groupBy(meeting).cogroup(visitors.groupBy(meeting)).applyInArrow(search, PASSAGES)
 
 
 class _Holders:
     """Regions end to end in the order of their ids, indexed by 32 bits of each token."""
 
     def __init__(self, regions: pa.Table, width: int, threshold: float):
+        release_memory()
         self.width, self.threshold = width, threshold
+        regions = regions.sort_by([(name, "ascending") for name in _REGION])
         self.doc_ids, parts = regions["doc_id"].to_numpy(), lists_of(regions["tokens"])
         self.tokens, self.bounds = np.concatenate(parts), bounds_of(list(map(len, parts)))
         self.owners = owners_of(self.bounds)
         self.index = np.sort(self.tokens << 32 | np.arange(len(self.tokens)))
-        self.anchors = _anchors(self.index, self.owners[self.index % 2**32], width)
-
-    def answerable(self, askers: pa.RecordBatch) -> pa.RecordBatch:
-        """The askers with a probe that an earlier region holds."""
-        rows = owners_of(bounds_of(askers["probes"].value_lengths().to_numpy()))
-        starts = bounds_of(askers["tokens"].value_lengths().to_numpy())[rows]
-        tokens, probes = (askers[name].flatten().to_numpy() for name in ("tokens", "probes"))
-        at, stop = self._earlier(tokens[starts + probes], askers["doc_id"].to_numpy()[rows])
-        return askers.take(np.unique(rows[at < stop]))
+        places = self.index % 2**32
+        self.anchors = _anchors(self.index, owners := self.owners[places], width)
+        self.is_new = np.zeros(len(places), bool)
+        self.is_new[places[run_bounds(self.index >> 32, owners)[:-1]]] = True
+        self.has_repeats = ~np.logical_and.reduceat(self.is_new, self.bounds[:-1])
+        # Spares most searches of the index for a token that the region does not have.
+        self.may_hold = np.zeros(2 ** (len(self.tokens).bit_length() + 3), bool)
+        self.may_hold[self._slots(self.tokens, self.owners)] = True
+
+    def _slots(self, tokens: np.ndarray, regions: np.ndarray) -> np.ndarray:
+        return (tokens + regions) & len(self.may_hold) - 1
 
     def _earlier(self, tokens: np.ndarray, doc_ids: np.ndarray | int) -> list[np.ndarray]:
         """Where the anchors of each token in earlier texts start and stop."""
         earlier = self.bounds[np.searchsorted(self.doc_ids, doc_ids)]
         return [np.searchsorted(self.anchors, tokens << 32 | place) for place in (0, earlier)]
 
-    def spans_of(
-        self, doc_id: int, offset: int, tokens: np.ndarray, open_places: np.ndarray
-    ) -> Iterator[tuple]:
-        """Try ever more earlier holders, until no token is open or no holder is left."""
-        is_open = np.bincount(open_places, minlength=len(tokens)) > 0
-        probes, was_open = np.flatnonzero(_probes(is_open)), is_open.copy()
+    def spans_of(self, doc_id: int, offset: int, asker: OpenRegion) -> Iterator[tuple]:
+        """Try ever more earlier holders, until none is left that could close an open token."""
+        tokens, is_open, was_open = asker.tokens, asker.is_open, asker.was_open
+        probes = np.flatnonzero(_probes(was_open))
         entries = np.sort(tokens[probes] << 32 | probes)
         probes = _anchors(entries, np.zeros_like(entries), self.width) % 2**32
         at, stop = self._earlier(tokens[probes], doc_id)
         tried, step = np.empty(0, np.int64), _TOKENS_AT_FIRST // len(tokens) + 1
+        is_promising, judged_for = self.doc_ids < doc_id, None
         while (sizes := np.minimum(stop - at, step) * _probes(is_open)[probes]).any():
-            places = self.anchors[positions_in(at, sizes)] % 2**32
+            if judged_for != (still_open := np.count_nonzero(is_open)):
+                is_promising, judged_for = self._promising(asker, is_promising), still_open
+                if not is_promising.any():
+                    return
+            places = self.anchors[positions_in(at, sizes)] & 2**32 - 1
             pairs = self.owners[places] << 32 | places - np.repeat(probes, sizes) + len(tokens)
-            pairs = np.setdiff1d(pairs, tried)
+            pairs = np.setdiff1d(pairs[is_promising[pairs >> 32]], tried)
             regions, shifts = pairs >> 32, pairs % 2**32 - len(tokens)
             for alignment in self._align(tokens, regions, shifts):
-                for first, end, *match in self._verify(tokens, is_open, was_open, *alignment):
-                    yield doc_id, offset + first, offset + end, *match
+                for first, end, *match in self._verify(asker, *alignment):
+                    yield offset + first, offset + end, *match
             at, tried = at + sizes, np.append(tried, pairs)
             step = min(8 * step, _TOKENS_AT_ONCE // np.count_nonzero(sizes) + 1)
 
+    def _promising(self, asker: OpenRegion, among: np.ndarray) -> np.ndarray:
+        """Whether each region is ``among`` those given and has enough to close an open token."""
+
+        def anchors_in(tokens, low, high):
+            ends = self.bounds[[low, high]]
+            return [np.searchsorted(self.anchors, tokens << 32 | place) for place in ends]
+
+        is_promising, given = np.zeros_like(among), np.flatnonzero(among)
+        low, high = given[0], given[-1] + 1
+        at, stop = anchors_in(asker.tokens, low, high)
+        useful = np.flatnonzero(asker.useful(at < stop))
+        ranges = [(low, high, at[useful], stop[useful])]
+        while ranges and len(useful):
+            low, high, at, stop = ranges.pop()
+            if (stop - at).sum() <= _TOKENS_AT_ONCE:
+                others = self.anchors[positions_in(at, stop - at)] & 2**32 - 1
+                sources = self.owners[others].astype(np.min_scalar_type(high))
+                order, places = np.argsort(sources, kind="stable"), np.repeat(useful, stop - at)
+                is_promising[asker.promising(sources[order], places[order], others[order])] = True
+            elif high - low > 1:
+                halves = (low, (low + high) // 2), ((low + high) // 2, high)
+                ranges += [(*half, *anchors_in(asker.tokens[useful], *half)) for half in halves]
+            else:
+                is_promising[low] = True
+        return is_promising & among
+
     def _align(
         self, tokens: np.ndarray, regions: np.ndarray, shifts: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -260,6 +407,9 @@ class _Holders:
         inserted = np.ceil((right - left) * (1 / self.threshold - 1)).astype(np.int64)
         firsts = np.maximum(left - shifts - inserted, 0)
         sizes = np.minimum(right - shifts + inserted, len(tokens)) - firsts
+        # Where a region has each token once, all shifts find the same partners.
+        once = run_bounds(regions, firsts, sizes, shifts * self.has_repeats[regions])[:-1]
+        left, right, shifts, firsts, sizes = np.stack([left, right, shifts, firsts, sizes])[:, once]
         for start, stop in spans_within(sizes, _TOKENS_AT_ONCE):
             rows = start + owners_of(bounds_of(sizes[start:stop]))
             places = positions_in(firsts[start:stop], sizes[start:stop])
@@ -269,6 +419,9 @@ class _Holders:
     def _nearest(self, tokens: np.ndarray, aligned: np.ndarray) -> np.ndarray:
         """The place of each token nearest to the aligned one and in the same region, or -1."""
         partners, moved = aligned.copy(), np.flatnonzero(self.tokens[aligned] != tokens)
+        partners[moved] = -1
+        moved = moved[self.may_hold[self._slots(tokens[moved], self.owners[aligned[moved]])]]
+        moved = moved[np.argsort(tokens[moved] << 32 | aligned[moved])]
         tokens, aligned = tokens[moved], aligned[moved]
         at = np.searchsorted(self.index, tokens << 32 | aligned)
         near = self.index.take([at - 1, at], mode="clip") & 2**32 - 1
@@ -278,13 +431,7 @@ class _Holders:
         return partners
 
     def _verify(
-        self,
-        tokens: np.ndarray,
-        is_open: np.ndarray,
-        was_open: np.ndarray,
-        rows: np.ndarray,
-        places: np.ndarray,
-        partners: np.ndarray,
+        self, asker: OpenRegion, rows: np.ndarray, places: np.ndarray, partners: np.ndarray
     ) -> Iterator[tuple]:
         """From each run of common tokens, the longest span whose Jaccard similarity is enough.
 
@@ -292,6 +439,7 @@ class _Holders:
         no longer open afterwards. A passage that was known before is only lengthened in step with
         its source, not by a phrase that the source has somewhere else.
         """
+        tokens, is_open, was_open = asker.tokens, asker.is_open, asker.was_open
         bounds = run_bounds(rows, partners < 0, (partners - places) * (partners >= 0))
         is_common = partners[bounds[:-1]] >= 0
         starts, stops = bounds[:-1][is_common], bounds[1:][is_common]
@@ -303,6 +451,9 @@ class _Holders:
         if not len(runs):
             return
         choices = farthest[runs] - runs + 1
+        if has_repeats := not asker.is_new.all():
+            lacking = bounds_of(asker.is_new[places] & (partners < 0))
+            foreign_before, foreign_until = self._foreign(tokens, source_firsts, source_ends - 1)
         for start, stop in spans_within(choices, _TOKENS_AT_ONCE):
             head = np.repeat(runs[start:stop], choices[start:stop])
             tail = farthest[head] + head - positions_in(runs[start:stop], choices[start:stop])
@@ -310,24 +461,47 @@ class _Holders:
             both = np.minimum(common[tail + 1] - common[head], other)
             is_near = both / np.maximum(own + other - both, 1) >= self.threshold
             is_near &= (own == other) | (was_open[firsts[head]] == was_open[ends[tail] - 1])
-            spans = np.stack([head, tail])[:, is_near & (np.minimum(own, other) >= self.width)]
-            while (spans := spans[:, opened[ends[spans[1]]] > opened[firsts[spans[0]]]]).size:
-                (head, tail), spans = spans[:, 0], spans[:, 1:]
-                first, end, source = firsts[head], ends[tail], source_firsts[head]
-                similarity = _jaccard(tokens[first:end], self.tokens[source : source_ends[tail]])
-                if similarity >= self.threshold:
-                    is_open[first:end] = False
-                    opened = bounds_of(is_open)
-                    yield first, end, self.doc_ids[self.owners[source]], similarity
-                else:
-                    # Repeated tokens misled the estimate. Count each once, for all ends at a time.
-                    new = np.sort(np.unique(tokens[first:end], return_index=True)[1])
-                    share = np.cumsum(partners[starts[head] + new] >= 0) / (np.arange(len(new)) + 1)
-                    bound = share[np.searchsorted(new, ends[spans[1]] - first) - 1]
-                    spans = spans[:, (spans[0] != head) | (bound >= self.threshold)]
-
-
-def _jaccard(tokens: np.ndarray, others: np.ndarray) -> float:
-    own, other = set(tokens.tolist()), set(others.tolist())
-    both = len(own & other)
-    return both / (len(own) + len(other) - both)
+            is_near &= np.minimum(own, other) >= self.width
+            is_near &= opened[ends[tail]] > opened[firsts[head]]
+            head, tail = head[is_near], tail[is_near]
+            if has_repeats:
+                # Repeated tokens mislead that estimate. What only one side has counts in full.
+                distinct = asker.distinct_in(firsts[head], ends[tail])
+                both = distinct - (lacking[stops[tail]] - lacking[starts[head]])
+                either = distinct + foreign_until[tail] - foreign_before[head]
+                head, tail = np.stack([head, tail])[:, both / either >= self.threshold]
+            for at, until in pairwise(run_bounds(head).tolist()):
+                first, source, tails = firsts[head[at]], source_firsts[head[at]], tail[at:until]
+                if len(tails := tails[opened[ends[tails]] > opened[first]]):
+                    lengths = ends[tails] - first, source_ends[tails] - source
+                    similarities = _jaccards(tokens[first:], self.tokens[source:], *lengths)
+                    for longest in np.flatnonzero(similarities >= self.threshold)[:1]:
+                        end = ends[tails[longest]]
+                        is_open[first:end] = False
+                        opened = bounds_of(is_open)
+                        yield first, end, self.doc_ids[self.owners[source]], similarities[longest]
+
+    def _foreign(self, tokens: np.ndarray, *places: np.ndarray) -> list[np.ndarray]:
+        """At places of the same regions, a running count of their tokens that ``tokens`` lack."""
+        regions, rows = np.unique(self.owners[places[0]], return_inverse=True)
+        starts, sizes = self.bounds[regions], self.bounds[regions + 1] - self.bounds[regions]
+        inside = positions_in(starts, sizes)
+        counts = bounds_of(self.is_new[inside] & ~pd.Index(self.tokens[inside]).isin(tokens))
+        return [counts[own + (bounds_of(sizes)[:-1] - starts)[rows]] for own in places]
+
+
+def _jaccards(
+    tokens: np.ndarray, others: np.ndarray, lengths: np.ndarray, other_lengths: np.ndarray
+) -> np.ndarray:
+    """For each pair of lengths, the Jaccard similarity of the first so many tokens of each side."""
+    own, other = tokens[: lengths.max()], others[: other_lengths.max()]
+    codes, distinct = pd.factorize(np.concatenate([own, other]))
+    since = np.full((2, len(distinct)), len(codes))
+    for side, part in zip(since, (codes[: len(own)], codes[len(own) :])):
+        np.minimum.at(side, part, np.arange(len(part)))
+    found, step = [], _TOKENS_AT_ONCE // len(distinct) + 1
+    for at in range(0, len(lengths), step):
+        has = since[0] < lengths[at : at + step, None]
+        other_has = since[1] < other_lengths[at : at + step, None]
+        found.append((has & other_has).sum(axis=1) / (has | other_has).sum(axis=1))
+    return np.concatenate(found)
