@@ -30,7 +30,11 @@ def brute_force(rows):
             return a is not None and a == b
         both = counts[a].keys() & counts[b].keys()
         common = sum(min(counts[a][s], counts[b][s]) * idf[s] for s in both)
-        return common and common / (totals[a] + totals[b] - common) >= 0.8
+        uses = sum(min(counts[a][s], counts[b][s]) for s in both)
+        return common and (
+            common / (totals[a] + totals[b] - common) >= 0.8
+            or uses / (counts[a].total() + counts[b].total() - uses) >= 0.8
+        )
 
     links = [pair for pair in combinations(texts, 2) if is_link(*map(texts.get, pair))]
     return [(n, root, n == root) for n, root in least_reachable(texts, links).items()]
@@ -70,8 +74,17 @@ def test_a_crowd_that_its_leaders_do_not_settle_is_compared_in_blocks(spark, mon
         texts.append(edited(dice.choice(texts[:12]), *places, mark=f"v{n}x"))
     rows = list(enumerate(texts + [prose(n, 8) for n in range(300)]))
     wanted = brute_force(rows)
-    assert 20 < sum(not kept for *_, kept in wanted) < 180
+    assert sum(not kept for *_, kept in wanted) == 200
     assert_rows(near_duplicate_classes(documents(spark, rows)), wanted)
     monkeypatch.setattr(weighted_minhash, "_links_among", lambda *_: no_links)
     by_leaders_alone = near_duplicate_classes(documents(spark, rows))
     assert by_leaders_alone.where("kept").count() > sum(kept for *_, kept in wanted)
+
+
+def test_a_large_group_keeps_all_its_near_copies_and_no_distant_ones(spark):
+    text = " ".join(f"w{n}" for n in range(200))
+    near = [edited(text, 10 + n % 50, 70 + n % 47, 130 + n % 43, mark=f"n{n}x") for n in range(300)]
+    distant = [edited(text, *range(10 + n, 200, 30), mark=f"d{n}x") for n in range(20)]
+    classes = near_duplicate_classes(documents(spark, enumerate([text, *near, *distant])))
+    wanted = [(n, 0, n == 0) for n in range(301)] + [(n, n, True) for n in range(301, 321)]
+    assert_rows(classes, wanted)

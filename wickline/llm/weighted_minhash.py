@@ -5,8 +5,13 @@ Signatures come from Ioffe, "Improved Consistent Sampling, Weighted Minhash and
 exactly. No bucket is ever expanded into its pairs: its members are first compared with one leader,
 which settles a group of near copies in linear time, and whatever is then still apart is compared
 block against block inside tasks.
+
+TF-IDF alone would let a group of near copies hide itself: the larger it is, the less its common
+text weighs against each member's edits. So texts are also compared by their plain shingle counts.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -52,9 +57,10 @@ def near_duplicate_classes(
 ) -> DataFrame:
     """Per document: ``doc_id``, ``class_id`` (the least id its links reach), and ``kept``.
 
-    Texts are linked if they are equal, or if their similarity is at least ``threshold``. A
-    shingle weighs its count times ``1 + ln((1 + texts) / (1 + texts with it))``, over all distinct
-    texts, ignoring case and spacing. The default bands miss one in 20,000 pairs at 0.8.
+    Texts are linked if they are equal, or if their similarity is at least ``threshold`` under one
+    of two weightings. A shingle weighs its count times ``1 + ln((1 + texts) / (1 + texts with
+    it))``, over all distinct texts, or just its count, so that more copies never break a link. Case
+    and spacing are ignored. The default bands miss one in 20,000 pairs at 0.8.
 
     A text shorter than a shingle is one shingle. Texts without a word link only with equal texts,
     and a null text with nothing. Texts of any length are read whole. Rows without an id are left
@@ -70,13 +76,9 @@ def near_duplicate_classes(
     originals = without_ids(docs, copies.where("doc_id != original"))
 
     text_count = copies.where("doc_id = original").count()
-    vectors = _tf_idf_vectors(originals, text_count, shingle_words, threshold)
-    vectors = store(_with_buckets(vectors, bands, band_rows))
-    seats = store(_seats_behind_leaders(vectors))
-    groups = components(_links_to_leaders(seats, vectors, threshold))
-    unsettled = store(_unsettled_seats(seats, groups, threshold))
-    if not unsettled.isEmpty():
-        groups = components(groups.union(_links_among(unsettled, vectors, threshold)))
+    groups = None
+    for vectors in _weighted_vectors(originals, text_count, shingle_words, threshold):
+        groups = _link(store(_with_buckets(vectors, bands, band_rows)), groups, threshold)
 
     members = copies.withColumn("original", F.coalesce("original", "doc_id"))
     return with_component(members, groups, "original", "class_id").select(
@@ -104,9 +106,23 @@ def consistent_samples(keys: np.ndarray, weights: np.ndarray, count: int) -> np.
     return mix(samples ^ seeds)
 
 
-def _tf_idf_vectors(docs: DataFrame, text_count: int, width: int, threshold: float) -> DataFrame:
-    """Per text its shared ``keys``, their ``weights``, and its ``shared`` and ``private`` weight.
+def _link(vectors: DataFrame, groups: DataFrame | None, threshold: float) -> DataFrame:
+    """The groups that similar vectors form, together with the ``groups`` known before."""
+    seats = store(_seats_behind_leaders(vectors))
+    links = _links_to_leaders(seats, vectors, threshold)
+    groups = components(links if groups is None else groups.unionByName(links))
+    unsettled = store(_unsettled_seats(seats, groups, threshold))
+    if unsettled.isEmpty():
+        return groups
+    return components(groups.union(_links_among(unsettled, vectors, threshold)))
+
+
+def _weighted_vectors(
+    docs: DataFrame, text_count: int, width: int, threshold: float
+) -> list[DataFrame]:
+    """The vectors of the texts by plain counts, and those by TF-IDF.
 
+    A text has its shared ``keys``, their ``weights``, and its ``shared`` and ``private`` weight.
     Shingles that no other text has can match nothing, so only their total weight is kept. A text
     whose shared weight is below the threshold cannot reach it with any other, and is left out.
     """
@@ -141,18 +157,26 @@ def _tf_idf_vectors(docs: DataFrame, text_count: int, width: int, threshold: flo
         .agg(F.sum("uses").alias("uses"))
         .join(totals, "doc_id")
         .where(F.col("uses") / F.col("all_uses") >= threshold)
-        .select("doc_id", ((F.col("all_uses") - F.col("uses")) * idf(F.lit(1))).alias("private"))
+        .select("doc_id", (F.col("all_uses") - F.col("uses")).alias("private_uses"))
     )
-    terms = F.sort_array(F.collect_list(F.struct("key", "weight")))
-    return (
+    texts = store(
         skew_join(attach(entries, hopeful, ["doc_id"]), frequencies, ["key"])
-        .withColumn("weight", F.col("uses") * F.col("idf"))
-        .groupBy("doc_id", "private")
-        .agg(F.sum("weight").alias("shared"), terms.alias("terms"))
-        .where(F.col("shared") / (F.col("shared") + F.col("private")) >= threshold)
-        .selectExpr("doc_id", "shared", "private", "terms.key as keys", "terms.weight as weights")
+        .groupBy("doc_id", "private_uses")
+        .agg(F.sort_array(F.collect_list(F.struct("key", "uses", "idf"))).alias("terms"))
     )
 
+    def vectors(factor: Callable[[Column], Column]) -> DataFrame:
+        weights = F.transform("terms", lambda term: term["uses"] * factor(term["idf"]))
+        return texts.select(
+            "doc_id",
+            F.aggregate(weights, F.lit(0).cast("long"), lambda a, b: a + b).alias("shared"),
+            (F.col("private_uses") * factor(idf(F.lit(1)))).alias("private"),
+            F.col("terms.key").alias("keys"),
+            weights.alias("weights"),
+        ).where(F.col("shared") / (F.col("shared") + F.col("private")) >= threshold)
+
+    return [vectors(lambda rarity: F.lit(WEIGHT_SCALE)), vectors(lambda rarity: rarity)]
+
 
 def _with_buckets(vectors: DataFrame, bands: int, band_rows: int) -> DataFrame:
     """Add the hash of each band. The private weight takes part as one shingle of the text's own."""
