@@ -353,6 +353,44 @@ def test_a_retraction_judges_once_across_a_stop(spark, warehouse, table):
         assert_same(bars.read(), rebuilt.select(*COUNTED_BAR_COLUMNS))
 
 
+def shuffled_bytes(spark):
+    """How much the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def assert_market_bars_equal_a_rebuild(warehouse):
+    for width_s, bars in warehouse.market_bars.items():
+        rebuilt = bar_tables.bars_with_archive(warehouse, width_s, None)
+        assert_same(bars.read(), rebuilt.select(*COUNTED_BAR_COLUMNS))
+
+
+def test_a_retraction_does_not_shuffle_the_rows_that_it_leaves_alone(spark, warehouse):
+    ticks = spark.range(60_000).select(
+        (F.col("id") % 200).cast("string").alias("symbol"),
+        F.when(F.col("id") != 777, 1 + F.rand(0) / 10).alias("price"),
+        F.timestamp_seconds("id").alias("created_at"),
+    )
+    warehouse.ticks.append(ticks)
+    at_first = shuffled_bytes(spark)
+    bar_tables.rebuild_bar_tables(warehouse, symbol=None)
+    rebuilt = shuffled_bytes(spark)
+    assert upkeep.retract_false_ticks(warehouse, "march").count() == 1
+    assert shuffled_bytes(spark) - rebuilt < (rebuilt - at_first) / 5
+    assert_market_bars_equal_a_rebuild(warehouse)
+
+
+def test_a_retraction_rebuilds_a_day_whose_bars_were_out_of_date(spark, warehouse):
+    days = [at("2024-01-01 12:00"), at("2024-01-02 12:00")]
+    ticks = [(*tick, day) for day in days for tick in [("A", 1.0), ("A", 0.0), ("B", 2.0)]]
+    warehouse.ticks.append(frame(spark, "ticks", ticks))
+    bar_tables.rebuild_bar_tables(warehouse, symbol=None)
+    warehouse.ticks.append(frame(spark, "ticks", [("B", 2.5, days[1])]))
+    upkeep.retract_false_ticks(warehouse, "march")
+    assert_market_bars_equal_a_rebuild(warehouse)
+
+
 def test_cleaning_stores_uniform_ticks_and_unchanged_rejects(spark, warehouse):
     now = at("00:00")
     ticks = frame(spark, "ticks", [(" straße ", 1.0, now), (" eth", NAN, now), (" ", 1.0, now)])

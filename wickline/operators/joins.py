@@ -73,3 +73,14 @@ def narrow_to(history: DataFrame, changes: DataFrame, keys: Sequence[Column | st
     if not is_broadcastable(wanted):
         return history
     return history.join(F.broadcast(wanted), fingerprint == F.col("fingerprint"), "left_semi")
+
+
+def split_by_fingerprint(
+    rows: DataFrame, fingerprint: Column, wanted: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The rows whose fingerprint is in the one column of ``wanted``, and the others.
+
+    Neither are shuffled, so ``wanted`` must be broadcastable.
+    """
+    wanted, is_wanted = F.broadcast(wanted.toDF("fingerprint")), fingerprint == F.col("fingerprint")
+    return rows.join(wanted, is_wanted, "left_semi"), rows.join(wanted, is_wanted, "left_anti")

@@ -5,13 +5,13 @@ from datetime import date, timedelta
 from functools import partial
 from hashlib import sha256
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import BAR_OFFSET_S, add_seconds, midnight
+from wickline.functions.clock import BAR_OFFSET_S, add_seconds, bar_label, midnight
 from wickline.operators.archive import one_bar_per_key, prefer_fresh
 from wickline.operators.bars import live_bars, merge_live_bars, ohlc, widen
-from wickline.operators.joins import union_all
+from wickline.operators.joins import is_broadcastable, split_by_fingerprint, union_all
 from wickline.operators.ticks import keyed, of_symbol
 from wickline.schemas import (
     BAR_COLUMNS,
@@ -63,13 +63,73 @@ def rebuild_bar_tables(warehouse: Warehouse, symbol: str | None) -> None:
         _widen_together(warehouse.bars, finest, COARSE_WIDTHS_S)
 
 
-def repair_market_bars(warehouse: Warehouse, days: Collection[str], tag: str | None = None) -> None:
-    """Rebuild some bar days in the six tables of every symbol. Bars without ticks go."""
-    bars = bars_with_archive(warehouse, FINEST_WIDTH_S, None, days)
+def repair_market_bars(
+    warehouse: Warehouse,
+    days: Collection[str],
+    tag: str | None = None,
+    removed: DataFrame | None = None,
+) -> None:
+    """Rebuild some bar days in the six tables of every symbol. Bars without ticks go.
+
+    On a day whose bars were current until the ticks ``removed`` went, only the bars that held one
+    are computed. The others are carried over as they lie.
+    """
+    current = set() if removed is None else _days_current_until(warehouse, days, tag, removed)
+    outdated, finer = set(days) - current, None
     for width_s, table in warehouse.market_bars.items():
-        wider = bars if width_s == FINEST_WIDTH_S else widen(bars, width_s, ["ticks"])
-        table.replace_partitions(wider, days, tag)
-        bars = table.read(days)
+        if finer is None:
+            bars = bars_with_archive(warehouse, width_s, None, outdated)
+        else:
+            bars = widen(finer.read(outdated), width_s, ["ticks"])
+        kept = None
+        if current:
+            mended, kept = _mend_bars(warehouse, width_s, finer, current, removed)
+            bars = union_all([bars, mended])
+        table.replace_partitions(bars, days, tag, kept)
+        finer = table
+
+
+def _days_current_until(
+    warehouse: Warehouse, days: Collection[str], tag: str | None, removed: DataFrame
+) -> set[str]:
+    """The days on which each table that awaits repair counts the stored and the removed ticks.
+
+    There are none if too many ticks went for their bars to be picked out without a shuffle.
+    """
+
+    def per_day(table: Table, rows: DataFrame, count: Column) -> DataFrame:
+        day = table.partitioning.value.alias("day")
+        return rows.groupBy(day).agg(count.alias("ticks"))
+
+    if not is_broadcastable(removed.select(F.xxhash64("symbol"))):
+        return set()
+    days = set(days) - warehouse.archive.writes_per_partition().keys()
+    ticks = keyed(union_all([warehouse.ticks.read(days), removed]))
+    counts = [per_day(warehouse.ticks, ticks, F.count("*"))] + [
+        per_day(table, table.read(days), F.sum("ticks"))
+        for table in warehouse.market_bars.values()
+        if not (tag and table.has(tag))
+    ]
+    agreed = union_all(counts).groupBy("day", "ticks").count().where(F.col("count") == len(counts))
+    return days & {day for (day,) in agreed.select(F.col("day").cast("string")).collect()}
+
+
+def _mend_bars(
+    warehouse: Warehouse, width_s: int, finer: Table | None, days: set[str], removed: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """The bars that lost a tick, built anew from ``finer`` bars or the ticks, and the others."""
+
+    def bar_of(time: str, offset_s: int) -> Column:
+        return F.xxhash64("symbol", bar_label(time, width_s, offset_s))
+
+    of_tick, of_bar = bar_of("created_at", BAR_OFFSET_S), bar_of("timestamp", 0)
+    touched = removed.select(of_tick)
+    _, kept = split_by_fingerprint(warehouse.market_bars[width_s].read(days), of_bar, touched)
+    if finer is None:
+        ticks, _ = split_by_fingerprint(keyed(warehouse.ticks.read(days)), of_tick, touched)
+        return ohlc(ticks, width_s), kept
+    bars, _ = split_by_fingerprint(finer.read(days), of_bar, touched)
+    return widen(bars, width_s, ["ticks"]), kept
 
 
 def refresh_bar_tables(warehouse: Warehouse, symbol: str) -> None:

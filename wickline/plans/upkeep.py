@@ -10,7 +10,7 @@ from wickline.functions.clock import bar_day, midnight
 from wickline.operators.archive import broken_rules
 from wickline.operators.bars import merge_live_bars, ohlc
 from wickline.operators.feed_quality import false_ticks
-from wickline.operators.joins import broadcast_if_small
+from wickline.operators.joins import broadcast_if_small, is_broadcastable, split_by_fingerprint
 from wickline.operators.ticks import KEPT, distinct_ticks, judge_ticks, keyed, usable
 from wickline.plans.bar_tables import repair_market_bars
 from wickline.schemas import FINEST_WIDTH_S, TICK_COLUMNS, TICKS
@@ -61,9 +61,12 @@ def retract_false_ticks(warehouse: Warehouse, correction: str) -> DataFrame:
     days = ticks.partitions_of(retracted)
     tick = F.struct(*TICK_COLUMNS)
     unwanted = broadcast_if_small(materialize(distinct_ticks(retracted))).select(tick.alias("tick"))
-    remaining = ticks.read(days).join(unwanted, tick == F.col("tick"), "left_anti")
-    ticks.replace_partitions(remaining, days, tag)
-    repair_market_bars(warehouse, days, tag)
+    suspects, kept, fingerprint = ticks.read(days), None, F.xxhash64(*TICK_COLUMNS)
+    if is_broadcastable(fingerprints := retracted.select(fingerprint)):
+        suspects, kept = split_by_fingerprint(suspects, fingerprint, fingerprints)
+    cleared = suspects.join(unwanted, tick == F.col("tick"), "left_anti")
+    ticks.replace_partitions(cleared, days, tag, kept)
+    repair_market_bars(warehouse, days, tag, retracted)
     return retracted
 
 

@@ -210,15 +210,23 @@ class Table:
         self._write(rows, REPLACE, tag)
 
     def replace_partitions(
-        self, rows: DataFrame, partitions: Collection[str], tag: str | None = None
+        self,
+        rows: DataFrame,
+        partitions: Collection[str],
+        tag: str | None = None,
+        kept: DataFrame | None = None,
     ) -> None:
-        """Make ``rows`` the content of ``partitions``; one that gets no row becomes empty."""
+        """Make ``rows`` the content of ``partitions``; one that gets no row becomes empty.
+
+        ``kept`` are more rows, filtered from these partitions. They are written without a shuffle.
+        """
         rows = rows.select(*self.schema.names)
         if self._history_paths():
             others = self.read().where(~self.partitioning.is_in(partitions))
+            rows = rows if kept is None else rows.unionByName(kept)
             self._write(others.unionByName(rows), REPLACE, tag)
         else:
-            self._write(rows, PATCH, tag, partitions)
+            self._write(rows, PATCH, tag, partitions, kept)
 
     def compact(self) -> None:
         """Rewrite the partitions that lie scattered over several writes. The rows stay the same."""
@@ -311,7 +319,12 @@ class Table:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
 
     def _write(
-        self, rows: DataFrame, mode: str, tag: str | None, replaced: Collection[str] = ()
+        self,
+        rows: DataFrame,
+        mode: str,
+        tag: str | None,
+        replaced: Collection[str] = (),
+        kept: DataFrame | None = None,
     ) -> None:
         if tag and self.has(tag):
             return
@@ -327,6 +340,8 @@ class Table:
             name = self.partitioning.name
             # Rebalancing splits a crowded partition over many tasks and packs small ones together.
             laid_out = rows.withColumn(name, self.partitioning.value).hint("rebalance", name)
+            if kept is not None:
+                laid_out = laid_out.unionByName(kept.withColumn(name, self.partitioning.value))
             writer = laid_out.sortWithinPartitions(name, *self._sort_by).write.partitionBy(name)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         writer.mode("append").parquet(folder)
