@@ -80,6 +80,13 @@ def test_the_vocabulary_grows_with_the_trusted_text(spark):
         assert found[doc_id].perplexity == pytest.approx(textbook.perplexity(text), rel=1e-4)
 
 
+def test_rare_words_take_no_more_space_in_the_counts_than_shipped_ones(spark):
+    docs = documents(spark, [(n, prose(n, 500)) for n in range(200)])
+    few, every = (fit_trigram_model(docs, shipped_words) for shipped_words in (20, 1000))
+    sizes = [model.counts.selectExpr("sum(length(parcel))").first()[0] for model in (few, every)]
+    assert every.rare_words is None and sizes[0] < 1.15 * sizes[1]
+
+
 def test_the_shard_of_a_hot_word_pair_gets_more_tasks(spark):
     docs = documents(spark, [(n, prose(n, 40) + " hot" * 20) for n in range(2000)])
     words = split_words(pa.array([prose(0, 5000)])).hashes().view(np.int64)

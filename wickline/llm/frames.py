@@ -1,14 +1,15 @@
 """DataFrame steps that several operators share."""
 
 import json
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wickline.llm.arrays import BLOCK_BYTES
 from wickline.operators.joins import broadcast_if_small
-from wickline.scratch import materialize
+from wickline.scratch import materialize, materialized_meanwhile
 from wickline.session import configured
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -22,11 +23,25 @@ def store(rows: DataFrame, batch_bytes: int = BLOCK_BYTES) -> DataFrame:
 
     Python gets its rows in batches of ``batch_bytes``, of which both sides hold several copies.
     """
-    spark = rows.sparkSession
-    with configured(spark, _FREE_SHUFFLE_FILES, "true"), configured(spark, _BATCH, batch_bytes):
+    with _storing(rows.sparkSession, batch_bytes):
         return materialize(rows)
 
 
+@contextmanager
+def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """``store`` a step that nothing reads after the block, and then give its disk back."""
+    with ExitStack() as stack:
+        with _storing(rows.sparkSession, BLOCK_BYTES):
+            stored = stack.enter_context(materialized_meanwhile(rows))
+        yield stored
+
+
+@contextmanager
+def _storing(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
+    with configured(spark, _FREE_SHUFFLE_FILES, "true"), configured(spark, _BATCH, batch_bytes):
+        yield
+
+
 def valid_text() -> Column:
     """The column ``text``, with U+FFFD for bytes that are not UTF-8."""
     return F.make_valid_utf8(F.col("text").cast("string")).alias("text")

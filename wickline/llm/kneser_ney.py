@@ -10,18 +10,18 @@ The first two depend on one word. The others lie in the shard of a word pair. So
 document visits one shard, that of ``u v``, where it also picks up ``lift(u v)`` for the word before
 it, and only sums per document travel back.
 
-The vocabulary has no bound. Its most frequent words would be hot keys, so they are shipped with the
-tasks and numbered by rank. All others, the rare words, stay in a table that is joined with the
-texts and the shards that have them. Their numbers are their hashes, made negative.
+The vocabulary grows with the text. Its most frequent words would be hot keys, so they are shipped
+with the tasks and numbered by rank. All others, the rare words, get the numbers after those, in a
+table that is joined with the texts once. All later steps read the texts as these small numbers.
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.llm import parcels
@@ -29,21 +29,30 @@ from wickline.llm.arrays import (
     bounds_of,
     columns_of,
     look_up,
-    mix,
     owners_of,
+    release_memory,
     run_bounds,
     text_blocks,
 )
-from wickline.llm.frames import estimated_words, lottery, picked_from, store, texts_of, valid_text
+from wickline.llm.frames import (
+    estimated_words,
+    lottery,
+    picked_from,
+    store,
+    stored_meanwhile,
+    texts_of,
+    valid_text,
+)
 from wickline.llm.words import split_words
-from wickline.operators.joins import broadcast_if_small, skew_join, union_all
+from wickline.operators.joins import skew_join, union_all
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
-_NEGATIVE = np.int64(-(2**63))
+# A block of texts. ``log_p`` is what the rare words of each add, whatever their neighbours.
+_NUMBERED = "doc_id array<long>, length array<long>, log_p array<long>, words binary"
 # Per word: how many bigrams start with it and have 1, 2, 3, 4 or more words before them, the sum
 # of those words, and how many bigrams end in it.
 _TALLIES = ["after_1", "after_2", "after_3", "after_4", "after_more", "total", "preceding"]
-_COUNTS = ["key", "context", "word", "count", "continuations"]
+_COUNTS = ["key", "word", "count", "continuations"]
 # The discounts of counts 0, 1, 2 and more, where too few n-grams allow no estimate.
 FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 # Log probabilities are added up as multiples of this, so the order of the terms cannot matter.
@@ -84,11 +93,11 @@ class Smoothing:
 class TrigramModel:
     """``counts`` holds parcels of n-grams, by the ``key`` of their leading word pair.
 
-    An n-gram ends in ``context`` and ``word``. A trigram has its ``count`` and, as
-    ``continuations``, the number of distinct words before its last two. A bigram has count 0 and
-    the number of distinct words before it. ``rare_words`` has the ``log_p`` of each known word that
-    is not ``shipped``, and ``rare_tallies`` has parcels of their tallies for the shards that need
-    them. Both are None if there is no such word.
+    A trigram has its last ``word``, its ``count`` and, as ``continuations``, the number of distinct
+    words before its last two. A bigram has the word START, count 0 and the number of distinct words
+    before it. ``rare_words`` has the ``number`` and the ``log_p`` of each known word that is not
+    ``shipped``, and ``rare_tallies`` has parcels of their tallies for the shards that need them.
+    Both are None if there is no such word.
     """
 
     shipped: np.ndarray
@@ -97,6 +106,12 @@ class TrigramModel:
     shards: int
     rare_words: DataFrame | None = None
     rare_tallies: DataFrame | None = None
+    rare_count: int = 0
+
+    @property
+    def base(self) -> int:
+        """How many word numbers there are. The words of a pair are the two digits of its key."""
+        return FIRST_WORD + len(self.shipped) + self.rare_count
 
 
 def fit_trigram_model(trusted: DataFrame, shipped_words: int = 250_000) -> TrigramModel:
@@ -107,39 +122,40 @@ def fit_trigram_model(trusted: DataFrame, shipped_words: int = 250_000) -> Trigr
     probability they share equally. At most ``shipped_words`` travel with the tasks and the rest
     are joined; no result depends on it. A null text counts as empty, and a repeated row again.
     """
-    texts = trusted.select(valid_text())
+    texts = trusted.select(F.lit(0).cast("long").alias("doc_id"), valid_text())
     shards = parcels.shard_count(texts.sparkSession, 1.5 * estimated_words(texts))
-    shipped, rare, known_words, unknown_words = _split_vocabulary(texts, shipped_words, shards)
-    if rare is not None:
-        texts = texts.withColumn("doc_id", F.xxhash64("text"))
-        texts = _with_rare_words(texts, _rare_uses(texts, shipped, rare))
-    counts, size = store(_count_ngrams(texts, shipped, shards)), len(shipped) + FIRST_WORD
-    tallies = store(_tally_words(counts, size, known_words))
+    with stored_meanwhile(_count_words(texts, shards)) as words:
+        shipped, rare, known_words, unknown_words = _split_vocabulary(words, shipped_words, shards)
+    size, base = FIRST_WORD + len(shipped), FIRST_WORD + known_words
+    with stored_meanwhile(_numbered(texts, shipped, rare)) as numbered:
+        counts = store(_count_ngrams(numbered, base, shards))
+    tallies = store(_tally_words(counts, base))
     smoothing = _fit_smoothing(counts, tallies, size, known_words, unknown_words)
     if rare is None:
         return TrigramModel(shipped, smoothing, counts, shards)
-    tallies = tallies.where("key < 0")
-    rare_words = store(_rare_terms(tallies, smoothing))
-    rare_tallies = store(_tallies_by_shard(counts, tallies, shards))
-    return TrigramModel(shipped, smoothing, counts, shards, rare_words, rare_tallies)
+    tallies = tallies.where(F.col("key") >= size)
+    rare = store(rare.drop("log_p").join(_rare_terms(tallies, smoothing), "number"))
+    rare_tallies = store(_tallies_by_shard(counts, tallies, size, base, shards))
+    return TrigramModel(shipped, smoothing, counts, shards, rare, rare_tallies, base - size)
 
 
 def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataFrame:
     """Per ``doc_id`` its ``n_words`` and the ``perplexity`` of those words and of the text's end.
 
-    The join with the counts runs in ``passes``, each over a share of the shards, which divides the
-    shuffle space that it needs at once. A null text counts as empty. Rows without an id are left
-    out, and rows that share an id are scored together.
+    The joins with the rare words and with the counts run in ``passes``, each over a share of the
+    texts or of the shards, which divides the shuffle space that they need at once. A null text
+    counts as empty. Rows without an id are left out, and rows that share an id are scored together.
     """
-    texts, partial = texts_of(docs).where("doc_id is not null"), []
+    texts = texts_of(docs).where("doc_id is not null")
+    parts = [texts]
     if model.rare_words is not None:
-        uses = store(_rare_uses(texts, model.shipped, model.rare_words))
-        texts = _with_rare_words(texts, uses)
-        partial.append(uses.selectExpr("doc_id as key", "uses * log_p as log_p"))
+        parts = [texts.where(F.pmod(F.xxhash64("doc_id"), passes) == n) for n in range(passes)]
+    numbered = union_all(store(_numbered(part, model.shipped, model.rare_words)) for part in parts)
     copies = _copies_per_shard(texts, model)
     shares = [range(model.shards)[first::passes] for first in range(min(passes, model.shards))]
-    partial += [store(_score_share(texts, model, share, copies)) for share in shares]
-    terms = union_all(partial)
+    partial = [store(_score_share(numbered, model, share, copies)) for share in shares]
+    of_rare_words = numbered.select(F.inline(F.arrays_zip("doc_id", "log_p"))).toDF("key", "log_p")
+    terms = union_all([of_rare_words, *partial])
     return terms.groupBy(F.col("key").alias("doc_id")).agg(
         (F.sum("predictions") - 1).alias("n_words"),
         F.exp(-F.sum("log_p") * _LOG_UNIT / F.sum("predictions")).alias("perplexity"),
@@ -156,30 +172,45 @@ def discounts(frequencies: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], estimates]) if (estimates > 0).all() else FALLBACK_DISCOUNTS
 
 
-def _split_vocabulary(
-    texts: DataFrame, size: int, shards: int
-) -> tuple[np.ndarray, DataFrame | None, int, int]:
-    """The shipped hashes by rank, the rare numbers, and how many words are known and unknown."""
+def _count_words(texts: DataFrame, shards: int) -> DataFrame:
+    """The ``uses`` of each word, whose hash is the ``key``."""
 
     def occurrences(batches):
         for block in text_blocks(batches):
             keys = split_words(block["text"]).hashes().view(np.int64)
             yield pa.table({"key": keys, "uses": np.ones_like(keys)})
 
-    words = store(parcels.sums(texts, occurrences, shards, "key long, uses long"))
+    return parcels.sums(texts, occurrences, shards, "key long, uses long")
+
+
+def _split_vocabulary(
+    words: DataFrame, size: int, shards: int
+) -> tuple[np.ndarray, DataFrame | None, int, int]:
+    """The shipped hashes by rank, the rare words, and how many words are known and unknown."""
     # Distinct counts add up to the number of words, so there are fewer than its doubled root.
     histogram = sorted(words.groupBy("uses").count().collect(), reverse=True)
     reached = np.cumsum([count for _, count in histogram], dtype=np.int64)
     border = max((uses for (uses, _), n in zip(histogram, reached) if n > size), default=1)
     keys, uses = columns_of(words.where(F.col("uses") > border).toArrow(), "key", "uses")
-    number = F.col("key").bitwiseOR(int(_NEGATIVE)).alias("key")
-    rare = words.where(F.col("uses").between(2, border)).select(number) if border > 1 else None
-    unknown = dict(histogram).get(1, 0)
+    unknown, rare = dict(histogram).get(1, 0), None
+    if border > 1:
+        others = words.where(F.col("uses").between(2, border))
+        rare = _number_from(FIRST_WORD + len(keys), others, shards)
     return keys[np.lexsort([keys, -uses])], rare, int(reached.max(initial=0)) - unknown, unknown
 
 
-def _rare_uses(texts: DataFrame, shipped: np.ndarray, rare: DataFrame) -> DataFrame:
-    """The rows of ``rare`` with the ``doc_id`` and the ``uses`` of each text that has the word."""
+def _number_from(first: int, words: DataFrame, shards: int) -> DataFrame:
+    """Give each ``key`` a ``number``, without gaps, and a ``log_p`` of 0 until that is known."""
+    words = words.withColumn("shard", F.pmod("key", shards))
+    sizes = dict(words.groupBy("shard").count().collect())
+    starts = first + bounds_of([sizes.get(shard, 0) for shard in range(shards)])
+    place = F.row_number().over(Window.partitionBy("shard").orderBy("key")) - 1
+    number = (picked_from(starts.tolist(), F.col("shard")) + place).cast("int")
+    return store(words.select("key", number.alias("number"), F.lit(0).alias("log_p")))
+
+
+def _with_rare_words(texts: DataFrame, shipped: np.ndarray, rare: DataFrame) -> DataFrame:
+    """The texts with the ``place``, the ``number`` and the ``log_p`` of their ``rare`` words."""
 
     def occurrences(batches):
         known = pd.Index(shipped)
@@ -187,19 +218,42 @@ def _rare_uses(texts: DataFrame, shipped: np.ndarray, rare: DataFrame) -> DataFr
             words = split_words(block["text"])
             hashes = words.hashes().view(np.int64)
             others = np.flatnonzero(known.get_indexer(hashes) < 0)
-            doc_ids = block["doc_id"].to_numpy()[owners_of(words.bounds)[others]]
-            columns = [hashes[others] | _NEGATIVE, doc_ids, np.ones_like(others)]
-            entries = pa.table(columns, ["key", "doc_id", "uses"])
-            yield from _summed(entries, "doc_id", "uses").to_batches()
+            rows = np.searchsorted(words.bounds, others, side="right") - 1
+            columns = [hashes[others], block["digest"].take(rows), others - words.bounds[rows]]
+            yield pa.record_batch(columns, ["key", "digest", "place"])
+
+    texts = texts.withColumn("digest", F.xxhash64("text"))
+    uses = texts.mapInArrow(occurrences, "key long, digest long, place long")
+    lists = (
+        skew_join(uses, rare.hint("merge"), ["key"])
+        .groupBy("digest")
+        .agg(F.collect_set(F.struct("place", "number", "log_p")).alias("rare"))
+    )
+    return skew_join(texts, lists.hint("merge"), ["digest"], "left")
 
-    uses = texts.mapInArrow(occurrences, "key long, doc_id long, uses long")
-    return skew_join(uses, broadcast_if_small(rare), ["key"])
 
+def _numbered(texts: DataFrame, shipped: np.ndarray, rare: DataFrame | None) -> DataFrame:
+    """Blocks of texts with the numbers of their words, compressed in four planes of bytes."""
 
-def _with_rare_words(texts: DataFrame, uses: DataFrame) -> DataFrame:
-    """The texts with the numbers of their ``rare`` words."""
-    lists = store(uses.groupBy("doc_id").agg(F.collect_set("key").alias("rare")))
-    return skew_join(texts, broadcast_if_small(lists), ["doc_id"], "left")
+    def number(batches):
+        known = pd.Index(shipped)
+        for block in text_blocks(batches):
+            words, log_p = split_words(block["text"]), np.zeros(len(block), np.int64)
+            # A word that is not found has place -1, which makes it UNKNOWN.
+            numbers = (known.get_indexer(words.hashes().view(np.int64)) + FIRST_WORD).astype("<i4")
+            if "rare" in block.schema.names:
+                rows = owners_of(bounds_of(block["rare"].value_lengths().fill_null(0).to_numpy()))
+                places, found, terms = map(np.asarray, block["rare"].flatten().flatten())
+                numbers[words.bounds[rows] + places] = found
+                np.add.at(log_p, rows, terms)
+            planes = numbers.view(np.uint8).reshape(-1, 4).T.tobytes()
+            packed = pa.compress(planes, "zstd", asbytes=True)
+            cells = [[block["doc_id"].to_numpy()], [np.diff(words.bounds)], [log_p], [packed]]
+            yield pa.record_batch(cells, ["doc_id", "length", "log_p", "words"])
+
+    if rare is not None:
+        texts = _with_rare_words(texts, shipped, rare)
+    return texts.mapInArrow(number, _NUMBERED)
 
 
 def _summed(entries: pa.Table, by: str, amount: str) -> pa.Table:
@@ -212,82 +266,77 @@ def _summed(entries: pa.Table, by: str, amount: str) -> pa.Table:
     return entries.drop_columns(amount).take(order[starts]).append_column(amount, pa.array(sums))
 
 
-def _trigrams(block: pa.RecordBatch, shipped: pd.Index) -> list[np.ndarray]:
-    """The three words and the text of each trigram of ``START START words END START``."""
-    words = split_words(block["text"])
-    owners = owners_of(bounds_of(np.diff(words.bounds) + 4))
-    numbers, hashes = np.full(len(owners), START), words.hashes().view(np.int64)
-    # A word that is not found has place -1, which makes it UNKNOWN.
-    found = shipped.get_indexer(hashes) + FIRST_WORD
-    if "rare" in block.schema.names:
-        others = np.flatnonzero(found == UNKNOWN)
-        rare = others[pd.Index(hashes[others] | _NEGATIVE).isin(block["rare"].flatten().to_numpy())]
-        found[rare] = hashes[rare] | _NEGATIVE
-    numbers[np.arange(len(found)) + 4 * owners_of(words.bounds) + 2] = found
-    numbers[words.bounds[1:] + 4 * np.arange(len(block)) + 2] = END
-    starts = np.flatnonzero(owners[:-2] == owners[2:])
-    return [numbers[starts], numbers[1:][starts], numbers[2:][starts], owners[starts]]
+def _trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[list[np.ndarray]]:
+    """Per block, the three words and the id of each trigram of ``START START words END START``."""
+    for batch in batches:
+        for doc_ids, lengths, packed in zip(batch["doc_id"], batch["length"], batch["words"]):
+            lengths = lengths.values.to_numpy()
+            planes = pa.decompress(packed.as_buffer(), 4 * lengths.sum(), "zstd")
+            numbers = np.stack(np.frombuffer(planes, np.uint8).reshape(4, -1), axis=1).view("<i4")
+            ends = np.repeat(np.cumsum(lengths), 2)
+            word = np.insert(numbers.ravel(), ends, np.tile([END, START], len(lengths)))
+            first, context = np.roll(word, 2), np.roll(word, 1)
+            first[first == END] = START
+            yield [first, context, word, np.repeat(doc_ids.values.to_numpy(), lengths + 2)]
+    release_memory()
 
 
-def _pair_keys(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
-    """Two shipped words are the digits of their key in base ``size``; other keys are negative."""
-    keys, rare = first * size + second, np.flatnonzero((first | second) < 0)
-    keys[rare] = mix(mix(first[rare]).view(np.int64) ^ second[rare]).view(np.int64) | _NEGATIVE
-    return keys
+def _pair_keys(first: np.ndarray, second: np.ndarray, base: int) -> np.ndarray:
+    return first.astype(np.int64) * base + second
 
 
-def _contexts(keys: np.ndarray, context: np.ndarray, count: np.ndarray, size: int) -> np.ndarray:
-    """The last word but one of each n-gram, which is only stored if the key does not tell it."""
-    return np.where(keys < 0, context, np.where(count == 0, *np.divmod(keys, size)))
+def _last_two(keys: np.ndarray, word: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray]:
+    """The last two words of each counted n-gram."""
+    first, second = np.divmod(keys, base)
+    return np.where(word == START, first, second), np.where(word == START, second, word)
 
 
-def _count_ngrams(texts: DataFrame, shipped: np.ndarray, shards: int) -> DataFrame:
-    """Trigrams meet by their last two words to be counted, and move on by their first two."""
-    size, names = len(shipped) + FIRST_WORD, ["key", "first", "context", "word", "count"]
+def _count_ngrams(numbered: DataFrame, base: int, shards: int) -> DataFrame:
+    """Trigrams meet by their last two words to be counted, and move on by their first two.
+
+    There they are packed anew: the closer the keys of a parcel lie, the less space they take.
+    """
+    names = ["key", "first", "count"]
 
     def by_suffix(batches):
-        known = pd.Index(shipped)
-        for block in text_blocks(batches):
-            first, context, word = _trigrams(block, known)[:3]
-            keys = _pair_keys(context, word, size)
-            columns = [keys, first, context * (keys < 0), word * (keys < 0), np.ones_like(keys)]
-            entries = _summed(pa.table(columns, names).filter(word != START), "first", "count")
-            yield parcels.addressed(entries, shards)
+        for first, context, word, _ in _trigrams(batches):
+            keys = _pair_keys(context, word, base)[word != START]
+            entries = pa.table([keys, first[word != START], np.ones_like(keys)], names)
+            yield parcels.addressed(_summed(entries, "first", "count"), shards)
 
     def by_context(batches):
         totals = []
         for entries in parcels.unpack_in_bulk(batches):
             totals = [_summed(pa.concat_tables([*totals, entries.select(names)]), "first", "count")]
         for total in totals:
-            suffixes, first, *last_two, counts = columns_of(total, *names)
-            context, word = np.where(suffixes < 0, last_two, np.divmod(suffixes, size))
-            bounds, keys = run_bounds(suffixes), _pair_keys(first, context, size)
+            suffixes, first, counts = columns_of(total, *names)
+            (context, word), bounds = np.divmod(suffixes, base), run_bounds(suffixes)
             once, before = bounds[:-1], np.diff(bounds)
-            trigrams = [keys, context, word, counts, np.repeat(before, before)]
-            bigrams = [suffixes[once], context[once], word[once], np.zeros_like(before), before]
-            for keys, context, *rest in (trigrams, bigrams):
-                entries = pa.table([keys, context * (keys < 0), *rest], _COUNTS)
-                yield parcels.addressed(entries, shards)
+            trigrams = [_pair_keys(first, context, base), word, counts, np.repeat(before, before)]
+            bigrams = [suffixes[once], np.full_like(before, START), np.zeros_like(before), before]
+            for keys, word, counts, before in (trigrams, bigrams):
+                columns = [keys, word.astype(np.int32), counts, before.astype(np.int32)]
+                yield parcels.addressed(pa.table(columns, _COUNTS), shards)
 
-    counted = parcels.deliver(parcels.pack(texts, by_suffix, shards), shards)
-    return parcels.pack(counted, parcels.each_shard(by_context), shards)
+    counted = parcels.deliver(parcels.pack(numbered, by_suffix, shards), shards)
+    return parcels.merge(parcels.pack(counted, parcels.each_shard(by_context), shards), shards)
 
 
-def _tally_words(counts: DataFrame, size: int, known_words: int) -> DataFrame:
+def _tally_words(counts: DataFrame, base: int) -> DataFrame:
     """Add up what the lower orders need, in one row per word, whose number is the ``key``."""
 
     def tally(batches):
         for entries in parcels.unpack_in_bulk(batches):
             bigrams = entries.filter(entries["count"].to_numpy() == 0)
-            keys, context, word, count, before = columns_of(bigrams, *_COUNTS)
-            places, words = pd.factorize(np.append(_contexts(keys, context, count, size), word))
+            keys, before = columns_of(bigrams, "key", "continuations")
+            places, words = pd.factorize(np.append(*np.divmod(keys, base)))
             (first, second), table = places.reshape(2, -1), np.zeros((7, len(words)), np.int64)
             np.add.at(table, (np.minimum(before, 5) - 1, first), 1)
-            np.add.at(table[5], first, before)
+            np.add.at(table[5], first, before.astype(np.int64))
             np.add.at(table[6], second, 1)
             yield pa.table([words, *table], ["key", *_TALLIES])
 
-    shards = parcels.shard_count(counts.sparkSession, len(_TALLIES) * known_words)
+    shards = parcels.shard_count(counts.sparkSession, len(_TALLIES) * base)
     schema = ", ".join(f"{name} long" for name in ["key", *_TALLIES])
     return parcels.sums(counts, tally, shards, schema)
 
@@ -312,7 +361,7 @@ def _fit_smoothing(
     unigrams, bigrams, (distinct_bigrams,) = np.split(sums, [5, 9])
     unigram_discounts = discounts(unigrams[:4])
     freed = _discount(unigram_discounts, np.arange(1, 6)) @ unigrams
-    collected = tallies.where("key >= 0").toArrow()
+    collected = tallies.where(F.col("key") < size).toArrow()
     table = np.zeros((len(_TALLIES), size), np.int64)
     table[:, collected["key"].to_numpy()] = columns_of(collected, *_TALLIES)
     return Smoothing(
@@ -333,19 +382,22 @@ def _rare_terms(tallies: DataFrame, smoothing: Smoothing) -> DataFrame:
         for batch in batches:
             keys, *columns = columns_of(batch, "key", *_TALLIES)
             log_p = smoothing.word_terms(keys, np.stack(columns))
-            yield pa.record_batch({"key": keys, "log_p": log_p})
+            yield pa.record_batch({"number": keys, "log_p": log_p})
 
-    return tallies.mapInArrow(terms, "key long, log_p long")
+    return tallies.mapInArrow(terms, "number long, log_p long")
 
 
-def _tallies_by_shard(counts: DataFrame, tallies: DataFrame, shards: int) -> DataFrame:
+def _tallies_by_shard(
+    counts: DataFrame, tallies: DataFrame, size: int, base: int, shards: int
+) -> DataFrame:
     """Parcels that bring each shard the tallies of the rare words in which its n-grams end."""
 
     def needs(batches):
-        for entries in parcels.unpack_in_bulk(batches):
-            for words in columns_of(entries, "context", "word"):
-                needed = pa.table({"key": words, "shard": entries["shard"]}).filter(words < 0)
-                yield from needed.combine_chunks().to_batches()
+        for entries in parcels.unpack(batches):
+            words = np.append(*_last_two(*columns_of(entries, "key", "word"), base))
+            words = pd.unique(words[words >= size])
+            shard = pa.repeat(entries["shard"][0], len(words))
+            yield pa.record_batch({"key": words, "shard": shard})
 
     def as_entries(batches):
         return (pa.Table.from_batches([batch]) for batch in batches)
@@ -366,7 +418,7 @@ def _log_units(terms: np.ndarray) -> np.ndarray:
 class _ShardScorer:
     """Turns the counts and rare tallies of one shard into the terms of the log probability."""
 
-    def __init__(self, tables: Iterable[pa.Table], smoothing: Smoothing):
+    def __init__(self, tables: Iterable[pa.Table], smoothing: Smoothing, base: int):
         size = smoothing.tallies.shape[1]
         counts = [np.empty((len(_COUNTS), 0), np.int64)]
         tallies = [np.vstack([np.arange(size), smoothing.tallies])]
@@ -382,13 +434,12 @@ class _ShardScorer:
         self.word_terms = np.append(smoothing.word_terms(np.arange(size), smoothing.tallies), 0)
 
         # Here pairs and words go by their places. A bigram is keyed as if START followed it.
-        keys, context, word, count, before = counts
-        context[:] = self.words.get_indexer(_contexts(keys, context, count, size))
-        word[:] = self.words.get_indexer(word)
+        keys, word, count, before = counts
+        context, word[:] = map(self.words.get_indexer, _last_two(keys, word, base))
         self.pairs, keys[:] = np.unique(keys, return_inverse=True)
         keys[:] = (keys + 1) << 32 | np.where(count == 0, START, word)
         order = np.argsort(keys)
-        for column in counts:
+        for column in (*counts, context):
             column[:] = column[order]
 
         backed_off = context_discount[context] * unigram[word]
@@ -408,7 +459,7 @@ class _ShardScorer:
         """In log units, what each word adds after its pair."""
         places = look_up(self.pairs, np.arange(1, len(self.pairs) + 1), pairs)
         lift = look_up(self.keys, self.trigram_lift, places << 32 | self.words.get_indexer(words))
-        return self.word_terms[np.maximum(words, -1)] + _log_units(self.pair_terms[places] + lift)
+        return self.word_terms.take(words, mode="clip") + _log_units(self.pair_terms[places] + lift)
 
 
 def _copies_per_shard(texts: DataFrame, model: TrigramModel) -> np.ndarray:
@@ -416,16 +467,17 @@ def _copies_per_shard(texts: DataFrame, model: TrigramModel) -> np.ndarray:
 
     That takes more copies for a corpus larger than the model, and for a frequent word pair.
     """
-    shipped, shards = model.shipped, model.shards
+    base, shards = model.base, model.shards
 
     def loads(batches):
-        known, load = pd.Index(shipped), np.zeros(shards, np.int64)
-        for block in text_blocks(batches):
-            pairs = _pair_keys(*_trigrams(block, known)[:2], len(shipped) + FIRST_WORD)
+        load = np.zeros(shards, np.int64)
+        for first, context, *_ in _trigrams(batches):
+            pairs = _pair_keys(first, context, base)
             load += np.bincount(parcels.shard_of(pairs, shards), minlength=shards)
         yield pa.record_batch({"shard": np.arange(shards), "load": load})
 
     sample = texts.where(lottery(F.lit("load"), "doc_id") < _LOAD_SAMPLE)
+    sample = store(_numbered(sample, model.shipped, model.rare_words))
     sampled = sample.mapInArrow(loads, "shard long, load long").groupBy("shard").sum("load")
     expected = np.ones(shards)
     for shard, load in sampled.collect():
@@ -436,32 +488,29 @@ def _copies_per_shard(texts: DataFrame, model: TrigramModel) -> np.ndarray:
 
 
 def _score_share(
-    texts: DataFrame, model: TrigramModel, share: range, copies_per_shard: np.ndarray
+    numbered: DataFrame, model: TrigramModel, share: range, copies_per_shard: np.ndarray
 ) -> DataFrame:
     """Per document, the terms of the trigrams that belong to a share of the shards.
 
     The copies of a shard divide its trigrams by the partition that they come from.
     """
-    shipped, smoothing, shards = model.shipped, model.smoothing, model.shards
+    base, smoothing, shards = model.base, model.smoothing, model.shards
 
     def ask(batches):
-        known = pd.Index(shipped)
-        for block in text_blocks(batches):
-            first, context, word, owners = _trigrams(block, known)
-            keys = _pair_keys(first, context, len(shipped) + FIRST_WORD)
+        for first, context, word, doc_ids in _trigrams(batches):
+            keys = _pair_keys(first, context, base)
             shard = parcels.shard_of(keys, shards)
             wanted = np.flatnonzero(shard % share.step == share.start)
-            doc_ids = block["doc_id"].to_numpy()[owners[wanted]]
-            columns = [keys[wanted], word[wanted], doc_ids, shard[wanted]]
+            columns = [column[wanted] for column in (keys, word, doc_ids, shard)]
             yield pa.table(columns, ["key", "word", "doc_id", "shard"])
 
     def answer(batches):
-        scorer = _ShardScorer([], smoothing)
+        scorer = _ShardScorer([], smoothing, base)
         for is_question, group in parcels.runs_of(batches, "is_question"):
             if is_question:
                 yield from (_answers(scorer, asked) for asked in parcels.unpack_in_bulk(group))
             else:
-                scorer = _ShardScorer(parcels.unpack(group), smoothing)
+                scorer = _ShardScorer(parcels.unpack(group), smoothing, base)
 
     place, own_copies = F.floor(F.col("shard") / share.step), copies_per_shard[share]
     *first_tasks, tasks = bounds_of(own_copies).tolist()
@@ -470,7 +519,7 @@ def _score_share(
     counts = held.where(F.col("shard") % share.step == share.start).withColumns(
         {"is_question": F.lit(False), "copy": F.explode(F.sequence(F.lit(0), copies - 1))}
     )
-    questions = parcels.pack(texts, ask, shards).withColumns(
+    questions = parcels.pack(numbered, ask, shards).withColumns(
         {"is_question": F.lit(True), "copy": F.spark_partition_id() % copies}
     )
     task = (picked_from(first_tasks, place) + F.col("copy")).cast("int")
@@ -484,7 +533,7 @@ def _answers(scorer: _ShardScorer, asked: pa.Table) -> pa.Table:
     return pa.table(
         {
             "key": doc_ids,
-            "log_p": scorer.log_terms(keys, words),
+            "log_p": scorer.log_terms(keys, words.astype(np.int64)),
             "predictions": (words != START).astype(np.int64),
         }
     )

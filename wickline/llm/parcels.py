@@ -68,6 +68,11 @@ def deliver(parcels: DataFrame, shards: int, to: Column | None = None) -> DataFr
     return delivered if tasks == shards else delivered.sortWithinPartitions("shard")
 
 
+def merge(parcels: DataFrame, shards: int) -> DataFrame:
+    """The same entries in few large parcels per shard."""
+    return deliver(parcels, shards).mapInArrow(_packer(each_shard(unpack_in_bulk), 1), PARCELS)
+
+
 def each_shard(handle: Callable[[Iterator[pa.RecordBatch]], Iterable]) -> Callable:
     """A task that hands delivered parcels to ``handle``, one shard after the other."""
 
@@ -93,7 +98,8 @@ def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     """The entries of each parcel."""
     for batch in batches:
         for parcel in batch["parcel"]:
-            yield pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False)
+            entries = pq.ParquetFile(pa.BufferReader(parcel.as_buffer())).read(use_threads=False)
+            yield _with_keys(entries, np.cumsum(entries["key"].to_numpy()))
 
 
 def unpack_in_bulk(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -222,13 +228,19 @@ def _packer(produce: Producer, stride: int) -> Callable:
     return pack_tables
 
 
+def _with_keys(entries: pa.Table, keys: np.ndarray) -> pa.Table:
+    return entries.set_column(entries.column_names.index("key"), "key", pa.array(keys))
+
+
 def _encode(entries: pa.Table) -> bytes:
+    """Key steps and 32-bit numbers are too varied for a dictionary; they go byte by byte."""
     sink = pa.BufferOutputStream()
+    varied = [field.name for field in entries.schema if field.type == pa.int32()] + ["key"]
     pq.write_table(
-        entries,
+        _with_keys(entries, np.diff(entries["key"].to_numpy(), prepend=0)),
         sink,
-        use_dictionary=[name for name in entries.column_names if name != "key"],
-        column_encoding={"key": "DELTA_BINARY_PACKED"},
+        use_dictionary=[name for name in entries.column_names if name not in varied],
+        column_encoding=dict.fromkeys(varied, "BYTE_STREAM_SPLIT"),
         compression="zstd",
         write_statistics=False,
         store_schema=False,

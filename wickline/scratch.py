@@ -2,6 +2,8 @@
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +29,19 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors, and gives the planner the real size.
     """
-    path = scratch_folder(rows.sparkSession, "step")
+    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+
+
+@contextmanager
+def materialized_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for use within the block. The folder made here goes when that ends."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "interim")
+    yield _written(rows, path)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
