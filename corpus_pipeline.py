@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, learns what it needs from its own in
 the last return the columns of ``docs``, whatever they are called. Verdicts are given by
 ``doc_id``, so those stages drop rows without one and keep one of the rows that share one. Empty
 input gives empty output. The operators in ``wickline.llm`` say what becomes of odd texts.
+
+A stage keeps only its verdicts in scratch space, so the disk that the stages need does not add up.
 """
 
 from uuid import uuid4
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from wickline.llm import packing, queries
 from wickline.llm.fluency import classify_by_perplexity
-from wickline.llm.frames import one_row_per_id, store, without_ids
+from wickline.llm.frames import one_row_per_id, store, store_outcome, without_ids
 from wickline.llm.language_id import fit_language_model, identify_languages
 from wickline.llm.substring_dedup import remove_passages, repeated_passages
 from wickline.llm.weighted_minhash import near_duplicate_classes
@@ -28,13 +30,14 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def keep_fluent(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that perplex a model of those that the dataset's labels call good."""
     docs = one_row_per_id(docs)
-    return _without_rejected(docs, classify_by_perplexity(docs, queries.trusted_ids(spark, sf_dir)))
+    trusted_ids = queries.trusted_ids(spark, sf_dir)
+    return _without_rejected(docs, store_outcome(classify_by_perplexity, docs, trusted_ids))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the least id of each group of copies and near copies."""
     docs = one_row_per_id(docs)
-    return _without_rejected(docs, near_duplicate_classes(docs))
+    return _without_rejected(docs, store_outcome(near_duplicate_classes, docs))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +46,8 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     A column ``n_chars`` follows the texts that were cut.
     """
     docs, before = one_row_per_id(docs), f"length_{uuid4().hex}"
-    cut = remove_passages(docs.withColumn(before, F.length("text")), repeated_passages(docs))
+    passages = store_outcome(repeated_passages, docs)
+    cut = remove_passages(docs.withColumn(before, F.length("text")), passages)
     is_whole = F.length("text").eqNullSafe(F.col(before))
     if "n_chars" in docs.columns:
         n_chars = F.when(is_whole, F.col("n_chars")).otherwise(F.length("text"))

@@ -1,7 +1,9 @@
 """Word hashes, packed shuffles, samples and components, against plain Python."""
 
 import random
+import re
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import least_reachable
 from tests.support import assert_rows
-from wickline.llm import components, parcels
+from wickline.llm import components, frames, parcels
 from wickline.llm.frames import bounded_sample
 from wickline.llm.words import shingles
 
@@ -70,6 +72,29 @@ def test_components_that_span_several_tasks(spark, monkeypatch):
     assert_rows(components.components(spark.createDataFrame(links, components.LINKS)), wanted)
 
 
+def test_storing_a_step_gives_back_the_memory_that_the_jvm_has_freed(spark, monkeypatch):
+    monkeypatch.setattr(frames, "materialize", lambda rows: rows)
+    rows, native, size = spark.range(1), spark._jvm.org.apache.spark.unsafe.Platform, 100_000
+    status = Path(f"/proc/{spark._jvm.java.lang.ProcessHandle.current().pid()}/status")
+
+    def resident():
+        return 1024 * int(re.search(r"RssAnon:\s+(\d+)", status.read_text())[1])
+
+    # The blocks that stay in use keep the allocator from returning the others by itself.
+    blocks = [native.allocateMemory(size) for _ in range(1000)]
+    in_use = set(blocks[::-20])
+    for block in blocks:
+        native.copyMemory(None, blocks[0], None, block, size)
+    for block in set(blocks) - in_use:
+        native.freeMemory(block)
+    before = resident()
+    frames.store(rows)
+    released = before - resident()
+    for block in in_use:
+        native.freeMemory(block)
+    assert released > size * len(blocks) / 2
+
+
 def test_a_sample_is_bounded_and_independent_of_the_layout(spark):
     drawn = bounded_sample(spark.range(5000), 100, "id").collect()
     assert 70 <= len(drawn) <= 100

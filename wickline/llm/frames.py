@@ -1,16 +1,16 @@
 """DataFrame steps that several operators share."""
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wickline.llm.arrays import BLOCK_BYTES
+from wickline.llm.arrays import BLOCK_BYTES, release_memory
 from wickline.operators.joins import broadcast_if_small
-from wickline.scratch import materialize, materialized_meanwhile
-from wickline.session import configured
+from wickline.scratch import computed_meanwhile, materialize, materialized_meanwhile
+from wickline.session import configured, release_driver_memory
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _BATCH = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -36,10 +36,18 @@ def stored_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
         yield stored
 
 
+def store_outcome(operator: Callable[..., DataFrame], *inputs: object) -> DataFrame:
+    """``store`` what an operator returns, and give back the disk of the steps that led to it."""
+    with computed_meanwhile(lambda: operator(*inputs)) as rows:
+        return store(rows)
+
+
 @contextmanager
 def _storing(spark: SparkSession, batch_bytes: int) -> Iterator[None]:
     with configured(spark, _FREE_SHUFFLE_FILES, "true"), configured(spark, _BATCH, batch_bytes):
         yield
+    release_memory()
+    release_driver_memory(spark)
 
 
 def valid_text() -> Column:

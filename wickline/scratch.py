@@ -2,12 +2,16 @@
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The folders that ``materialize`` has made for the innermost ``computed_meanwhile`` of this thread.
+_STEPS: ContextVar[list[str]] = ContextVar("steps")
+
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh path under ``spark.checkpoint.dir``, in a folder named for the running application.
@@ -29,7 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     This cuts the lineage, survives lost executors, and gives the planner the real size.
     """
-    return _written(rows, scratch_folder(rows.sparkSession, "step"))
+    path = scratch_folder(rows.sparkSession, "step")
+    _STEPS.get([]).append(path)
+    return _written(rows, path)
 
 
 @contextmanager
@@ -38,6 +44,27 @@ def materialized_meanwhile(rows: DataFrame) -> Iterator[DataFrame]:
     spark = rows.sparkSession
     path = scratch_folder(spark, "interim")
     yield _written(rows, path)
+    _remove(spark, path)
+
+
+@contextmanager
+def computed_meanwhile(compute: Callable[[], DataFrame]) -> Iterator[DataFrame]:
+    """The rows of ``compute``, for use within the block. The steps it materializes go afterwards.
+
+    What was materialized before, or is within the block itself, stays.
+    """
+    steps = []
+    outer = _STEPS.set(steps)
+    try:
+        rows = compute()
+    finally:
+        _STEPS.reset(outer)
+    yield rows
+    for path in steps:
+        _remove(rows.sparkSession, path)
+
+
+def _remove(spark: SparkSession, path: str) -> None:
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)
     folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 

@@ -3,8 +3,9 @@
 import sys
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import AbstractContextManager, contextmanager, suppress
 
+from py4j.protocol import Py4JError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
@@ -69,6 +70,29 @@ def run_together(spark: SparkSession, *steps: Callable[[], object]) -> list:
     return [future.result() for future in futures]
 
 
+def release_driver_memory(spark: SparkSession) -> None:
+    """Have the driver's JVM give freed native memory back to the system, if it knows how to.
+
+    Compiling many plans leaves hundreds of megabytes with the C allocator, on top of the heap.
+    """
+    jvm = spark._jvm
+
+    def array(kind, values):
+        cells = spark.sparkContext._gateway.new_array(kind, len(values))
+        cells[:] = values
+        return cells
+
+    with suppress(Py4JError):
+        beans = jvm.java.lang.management.ManagementFactory.getPlatformMBeanServer()
+        commands = jvm.javax.management.ObjectName("com.sun.management:type=DiagnosticCommand")
+        no_arguments = [array(jvm.Object, []), array(jvm.String, [])]
+        call = array(jvm.Object, [commands, "systemTrimNativeHeap", *no_arguments])
+        # Py4J sees no method of a class that Java does not export, so the interface supplies it.
+        kinds = jvm.org.apache.commons.lang3.ClassUtils.toClass(call)
+        interface = jvm.Class.forName("javax.management.MBeanServer")
+        interface.getMethod("invoke", kinds).invoke(beans, call)
+
+
 def ship_with_tasks(module_name: str) -> None:
     """Send a module's functions along with the tasks, so executors need no install."""
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
