@@ -1,7 +1,9 @@
 """Sharded perplexities equal the textbook recursion, and junk falls above the thresholds."""
 
+import tracemalloc
 from collections import Counter, defaultdict
 from math import exp, log
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -87,6 +89,46 @@ def test_rare_words_take_no_more_space_in_the_counts_than_shipped_ones(spark):
     assert every.rare_words is None and sizes[0] < 1.15 * sizes[1]
 
 
+def test_scoring_takes_few_bytes_for_each_ngram_of_a_shard(spark, monkeypatch):
+    monkeypatch.setattr(parcels, "shard_count", lambda spark, entries: 1)
+    model = fit_trigram_model(documents(spark, [(n, prose(n, 6000)) for n in range(100)]))
+    ngrams = sum(map(len, parcels.unpack(model.counts.toArrow().to_batches())))
+    peaks = spark.sparkContext.accumulator(0)
+
+    class Traced(kneser_ney._ShardScorer):
+        def __init__(self, *inputs):
+            tracemalloc.start()
+            super().__init__(*inputs)
+            peaks.add(tracemalloc.get_traced_memory()[1])
+            tracemalloc.stop()
+
+    monkeypatch.setattr(kneser_ney, "_ShardScorer", Traced)
+    perplexities(documents(spark, [(0, prose(0, 50))]), model).collect()
+    assert 0 < peaks.value < 60 * ngrams
+
+
+def test_perplexities_do_not_depend_on_how_a_shard_is_sliced(spark, monkeypatch):
+    trusted = [prose(n, 100) for n in range(30)]
+    monkeypatch.setattr(kneser_ney, "_SMOOTHED_AT_ONCE", 7)
+    monkeypatch.setattr(parcels, "BULK_BYTES", 500)
+    textbook, model = Textbook(trusted), fit_trigram_model(documents(spark, enumerate(trusted)), 20)
+    scored = [trusted[0], prose("new", 300)]
+    found = by_id(perplexities(documents(spark, enumerate(scored)), model, passes=1))
+    for doc_id, text in enumerate(scored):
+        assert found[doc_id].perplexity == pytest.approx(textbook.perplexity(text), rel=1e-4)
+
+
+def test_more_passes_send_no_more_copies_of_the_model(spark):
+    texts = [" ".join(f"t{n}w{place}" for place in range(1000)) for n in range(30)] * 2
+    model, context = fit_trigram_model(documents(spark, enumerate(texts))), spark.sparkContext
+    sent = []
+    for passes in (1, 3):
+        with mock.patch.object(context, "broadcast", wraps=context.broadcast) as broadcast:
+            perplexities(documents(spark, [(0, texts[0])]), model, passes).collect()
+        sent.append(broadcast.call_count)
+    assert sent[0] == sent[1] > 0
+
+
 def test_the_shard_of_a_hot_word_pair_gets_more_tasks(spark):
     docs = documents(spark, [(n, prose(n, 40) + " hot" * 20) for n in range(2000)])
     words = split_words(pa.array([prose(0, 5000)])).hashes().view(np.int64)

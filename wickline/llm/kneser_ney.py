@@ -16,12 +16,15 @@ table that is joined with the texts once. All later steps read the texts as thes
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
+from itertools import chain
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wickline.llm import parcels
@@ -39,6 +42,7 @@ from wickline.llm.frames import (
     lottery,
     picked_from,
     store,
+    store_outcome,
     stored_meanwhile,
     texts_of,
     valid_text,
@@ -59,11 +63,16 @@ FALLBACK_DISCOUNTS = np.array([0, 0.5, 1, 1.5])
 _LOG_UNIT = 2.0**-16
 # The share of the documents from which the load of each shard is estimated, to plan the tasks.
 _LOAD_SAMPLE = 0.02
+# How many words or n-grams are smoothed at a time. Each takes some twenty temporary numbers.
+_SMOOTHED_AT_ONCE = 2**15
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """All that is not sharded: discounts, totals, and the ``tallies`` of the shipped words."""
+    """All that is not sharded: discounts, totals, and the ``tallies`` of the shipped words.
+
+    The tallies lie in slices, each in the narrowest type that holds it, as they fall with the rank.
+    """
 
     unigram_discounts: np.ndarray
     bigram_discounts: np.ndarray
@@ -71,7 +80,12 @@ class Smoothing:
     bigrams: int
     freed_per_word: float
     unknown_words: int
-    tallies: np.ndarray
+    tallies: list[np.ndarray]
+
+    def shipped_tallies(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The numbers and the tallies of the shipped words, a slice at a time."""
+        for start, tallies in zip(bounds_of([len(part.T) for part in self.tallies]), self.tallies):
+            yield start + np.arange(len(tallies.T)), tallies.astype(np.int64)
 
     def lower_orders(self, words: np.ndarray, tallies: np.ndarray) -> list[np.ndarray]:
         """Each word's unigram probability, and its total and its discount as a context."""
@@ -127,15 +141,17 @@ def fit_trigram_model(trusted: DataFrame, shipped_words: int = 250_000) -> Trigr
     with stored_meanwhile(_count_words(texts, shards)) as words:
         shipped, rare, known_words, unknown_words = _split_vocabulary(words, shipped_words, shards)
     size, base = FIRST_WORD + len(shipped), FIRST_WORD + known_words
-    with stored_meanwhile(_numbered(texts, shipped, rare)) as numbered:
-        counts = store(_count_ngrams(numbered, base, shards))
-    tallies = store(_tally_words(counts, base))
-    smoothing = _fit_smoothing(counts, tallies, size, known_words, unknown_words)
-    if rare is None:
-        return TrigramModel(shipped, smoothing, counts, shards)
-    tallies = tallies.where(F.col("key") >= size)
-    rare = store(rare.drop("log_p").join(_rare_terms(tallies, smoothing), "number"))
-    rare_tallies = store(_tallies_by_shard(counts, tallies, size, base, shards))
+    with _sent_once(texts.sparkSession, shipped) as sent:
+        counts = store_outcome(
+            lambda: _count_ngrams(store_outcome(_numbered, texts, sent, rare), base, shards)
+        )
+    with stored_meanwhile(_tally_words(counts, base)) as tallies:
+        smoothing = _fit_smoothing(counts, tallies, size, known_words, unknown_words)
+        if rare is None:
+            return TrigramModel(shipped, smoothing, counts, shards)
+        of_rare_words = tallies.where(F.col("key") >= size)
+        rare = store(rare.drop("log_p").join(_rare_terms(of_rare_words, smoothing), "number"))
+        rare_tallies = store(_tallies_by_shard(counts, of_rare_words, size, base, shards))
     return TrigramModel(shipped, smoothing, counts, shards, rare, rare_tallies, base - size)
 
 
@@ -150,10 +166,14 @@ def perplexities(docs: DataFrame, model: TrigramModel, passes: int = 4) -> DataF
     parts = [texts]
     if model.rare_words is not None:
         parts = [texts.where(F.pmod(F.xxhash64("doc_id"), passes) == n) for n in range(passes)]
-    numbered = union_all(store(_numbered(part, model.shipped, model.rare_words)) for part in parts)
+    with _sent_once(docs.sparkSession, model.shipped) as shipped:
+        numbered = union_all(
+            store_outcome(_numbered, part, shipped, model.rare_words) for part in parts
+        )
     copies = _copies_per_shard(texts, model)
     shares = [range(model.shards)[first::passes] for first in range(min(passes, model.shards))]
-    partial = [store(_score_share(numbered, model, share, copies)) for share in shares]
+    with _sent_once(docs.sparkSession, model.smoothing) as sent:
+        partial = [store(_score_share(numbered, model, sent, share, copies)) for share in shares]
     of_rare_words = numbered.select(F.inline(F.arrays_zip("doc_id", "log_p"))).toDF("key", "log_p")
     terms = union_all([of_rare_words, *partial])
     return terms.groupBy(F.col("key").alias("doc_id")).agg(
@@ -172,6 +192,16 @@ def discounts(frequencies: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], estimates]) if (estimates > 0).all() else FALLBACK_DISCOUNTS
 
 
+@contextmanager
+def _sent_once(spark: SparkSession, value: object) -> Iterator[Broadcast]:
+    """One broadcast for all steps of the block. In closures, each would leave a copy everywhere."""
+    sent = spark.sparkContext.broadcast(value)
+    try:
+        yield sent
+    finally:
+        sent.destroy()
+
+
 def _count_words(texts: DataFrame, shards: int) -> DataFrame:
     """The ``uses`` of each word, whose hash is the ``key``."""
 
@@ -209,11 +239,11 @@ def _number_from(first: int, words: DataFrame, shards: int) -> DataFrame:
     return store(words.select("key", number.alias("number"), F.lit(0).alias("log_p")))
 
 
-def _with_rare_words(texts: DataFrame, shipped: np.ndarray, rare: DataFrame) -> DataFrame:
+def _with_rare_words(texts: DataFrame, shipped: Broadcast, rare: DataFrame) -> DataFrame:
     """The texts with the ``place``, the ``number`` and the ``log_p`` of their ``rare`` words."""
 
     def occurrences(batches):
-        known = pd.Index(shipped)
+        known = pd.Index(shipped.value)
         for block in text_blocks(batches):
             words = split_words(block["text"])
             hashes = words.hashes().view(np.int64)
@@ -224,7 +254,8 @@ def _with_rare_words(texts: DataFrame, shipped: np.ndarray, rare: DataFrame) ->
 
     texts = texts.withColumn("digest", F.xxhash64("text"))
     uses = texts.mapInArrow(occurrences, "key long, digest long, place long")
-    lists = (
+    # Stored first, so that the shuffle of the words is gone before that of the texts begins.
+    lists = store(
         skew_join(uses, rare.hint("merge"), ["key"])
         .groupBy("digest")
         .agg(F.collect_set(F.struct("place", "number", "log_p")).alias("rare"))
@@ -232,11 +263,11 @@ def _with_rare_words(texts: DataFrame, shipped: np.ndarray, rare: DataFrame) ->
     return skew_join(texts, lists.hint("merge"), ["digest"], "left")
 
 
-def _numbered(texts: DataFrame, shipped: np.ndarray, rare: DataFrame | None) -> DataFrame:
+def _numbered(texts: DataFrame, shipped: Broadcast, rare: DataFrame | None) -> DataFrame:
     """Blocks of texts with the numbers of their words, compressed in four planes of bytes."""
 
     def number(batches):
-        known = pd.Index(shipped)
+        known = pd.Index(shipped.value)
         for block in text_blocks(batches):
             words, log_p = split_words(block["text"]), np.zeros(len(block), np.int64)
             # A word that is not found has place -1, which makes it UNKNOWN.
@@ -308,20 +339,24 @@ def _count_ngrams(numbered: DataFrame, base: int, shards: int) -> DataFrame:
         totals = []
         for entries in parcels.unpack_in_bulk(batches):
             totals = [_summed(pa.concat_tables([*totals, entries.select(names)]), "first", "count")]
-        for total in totals:
-            suffixes, first, counts = columns_of(total, *names)
-            (context, word), bounds = np.divmod(suffixes, base), run_bounds(suffixes)
-            once, before = bounds[:-1], np.diff(bounds)
-            trigrams = [_pair_keys(first, context, base), word, counts, np.repeat(before, before)]
-            bigrams = [suffixes[once], np.full_like(before, START), np.zeros_like(before), before]
-            for keys, word, counts, before in (trigrams, bigrams):
-                columns = [keys, word.astype(np.int32), counts, before.astype(np.int32)]
-                yield parcels.addressed(pa.table(columns, _COUNTS), shards)
+        for entries in _counted_ngrams(totals.pop(), base) if totals else []:
+            release_memory()
+            yield parcels.addressed(entries, shards)
 
     counted = parcels.deliver(parcels.pack(numbered, by_suffix, shards), shards)
     return parcels.merge(parcels.pack(counted, parcels.each_shard(by_context), shards), shards)
 
 
+def _counted_ngrams(by_suffix: pa.Table, base: int) -> list[pa.Table]:
+    """The counts of the trigrams and of the bigrams, from trigrams in runs of equal suffix."""
+    suffixes, first, counts = columns_of(by_suffix, "key", "first", "count")
+    bounds, word = run_bounds(suffixes), (suffixes % base).astype(np.int32)
+    once, before = bounds[:-1], np.diff(bounds).astype(np.int32)
+    trigrams = [_pair_keys(first, suffixes // base, base), word, counts, np.repeat(before, before)]
+    bigrams = [suffixes[once], np.full_like(before, START), np.zeros_like(once), before]
+    return [pa.table(columns, _COUNTS) for columns in (trigrams, bigrams)]
+
+
 def _tally_words(counts: DataFrame, base: int) -> DataFrame:
     """Add up what the lower orders need, in one row per word, whose number is the ``key``."""
 
@@ -364,6 +399,7 @@ def _fit_smoothing(
     collected = tallies.where(F.col("key") < size).toArrow()
     table = np.zeros((len(_TALLIES), size), np.int64)
     table[:, collected["key"].to_numpy()] = columns_of(collected, *_TALLIES)
+    slices = np.hsplit(table, range(_SMOOTHED_AT_ONCE, size, _SMOOTHED_AT_ONCE))
     return Smoothing(
         unigram_discounts,
         discounts(bigrams),
@@ -371,12 +407,13 @@ def _fit_smoothing(
         distinct_bigrams,
         (freed or 1) / (known_words + FIRST_WORD - 1),
         unknown_words,
-        table,
+        [part.astype(np.min_scalar_type(part.max())) for part in slices],
     )
 
 
 def _rare_terms(tallies: DataFrame, smoothing: Smoothing) -> DataFrame:
     """The ``log_p`` that one use of each word adds to a text, whatever its neighbours are."""
+    smoothing = replace(smoothing, tallies=[])
 
     def terms(batches):
         for batch in batches:
@@ -415,50 +452,88 @@ def _log_units(terms: np.ndarray) -> np.ndarray:
     return np.rint(terms / _LOG_UNIT).astype(np.int64)
 
 
+def _slices(held: list[pa.RecordBatch], names: list[str]) -> Iterator[list[np.ndarray]]:
+    """The named columns of those parcels that have them, a slice at a time."""
+    for entries in parcels.unpack(held):
+        if set(names) <= set(entries.column_names):
+            yield from (columns_of(part, *names) for part in entries.to_batches(_SMOOTHED_AT_ONCE))
+    release_memory()
+
+
+def _lower_orders(
+    held: list[pa.RecordBatch], smoothing: Smoothing
+) -> tuple[pd.Index, list[np.ndarray]]:
+    """The shipped words and the rare words of a shard, and their ``lower_orders``."""
+    rare = ((keys, np.stack(tallies)) for keys, *tallies in _slices(held, ["key", *_TALLIES]))
+    parts = (
+        [words, *smoothing.lower_orders(words, tallies)]
+        for words, tallies in chain(smoothing.shipped_tallies(), rare)
+    )
+    words, *orders = map(np.concatenate, zip(*parts))
+    return pd.Index(words), orders
+
+
+def _distinct_pairs(held: list[pa.RecordBatch]) -> np.ndarray:
+    """The sorted keys of the word pairs of a shard."""
+    parts = (keys[run_bounds(keys)[:-1]] for keys, *_ in _slices(held, _COUNTS))
+    pairs = np.concatenate([np.empty(0, np.int64), *parts])
+    pairs.sort()
+    return pairs[run_bounds(pairs)[:-1]]
+
+
+def _pair_backoffs(
+    held: list[pa.RecordBatch], pairs: np.ndarray, amounts: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, int]:
+    """Each pair's discount as a context and its ``log backoff``, and the number of trigrams."""
+    total, times = np.zeros(len(pairs), np.int64), np.zeros(4 * len(pairs), np.int32)
+    for keys, _, count, _ in _slices(held, _COUNTS):
+        places = np.searchsorted(pairs, keys)
+        np.add.at(total, places, count)
+        # Discounts are counted, not added up, so that the order of the parcels cannot matter.
+        np.add.at(times, 4 * places + np.minimum(count, 3), (count > 0).astype(np.int32))
+    freed = np.where(total > 0, sum(amounts[n] * times[n::4] for n in (1, 2, 3)), 1)
+    return freed, np.log(freed / np.maximum(total, 1)), times.sum()
+
+
 class _ShardScorer:
-    """Turns the counts and rare tallies of one shard into the terms of the log probability."""
-
-    def __init__(self, tables: Iterable[pa.Table], smoothing: Smoothing, base: int):
-        size = smoothing.tallies.shape[1]
-        counts = [np.empty((len(_COUNTS), 0), np.int64)]
-        tallies = [np.vstack([np.arange(size), smoothing.tallies])]
-        for entries in tables:
-            if "count" in entries.column_names:
-                counts.append(np.stack(columns_of(entries, *_COUNTS)))
-            else:
-                tallies.append(np.stack(columns_of(entries, "key", *_TALLIES)))
-        counts, tallies = np.concatenate(counts, axis=1), np.concatenate(tallies, axis=1)
-        self.words = pd.Index(tallies[0].copy())
-        unigram, context_total, context_discount = smoothing.lower_orders(tallies[0], tallies[1:])
+    """Turns the counts and rare tallies of one shard into the terms of the log probability.
+
+    Their parcels are ``held`` packed and read several times, so only the terms are ever whole.
+    """
+
+    def __init__(self, held: list[pa.RecordBatch], smoothing: Smoothing, base: int):
         # The last term is that of all rare words, whose own terms are joined with the texts.
-        self.word_terms = np.append(smoothing.word_terms(np.arange(size), smoothing.tallies), 0)
-
-        # Here pairs and words go by their places. A bigram is keyed as if START followed it.
-        keys, word, count, before = counts
-        context, word[:] = map(self.words.get_indexer, _last_two(keys, word, base))
-        self.pairs, keys[:] = np.unique(keys, return_inverse=True)
-        keys[:] = (keys + 1) << 32 | np.where(count == 0, START, word)
-        order = np.argsort(keys)
-        for column in (*counts, context):
+        word_terms = (smoothing.word_terms(*part) for part in smoothing.shipped_tallies())
+        self.word_terms = np.concatenate([*word_terms, [0]])
+        self.pairs = _distinct_pairs(held)
+        self._smooth(held, smoothing, base)
+        order = np.argsort(self.keys)
+        for column in (self.keys, self.trigram_lift):
             column[:] = column[order]
 
-        backed_off = context_discount[context] * unigram[word]
-        smoothed = before - _discount(smoothing.bigram_discounts, before) + backed_off
-        bigram_p = smoothed / context_total[context]
-        bounds = run_bounds(keys >> 32)
-        starts = bounds[:-1]
-        bigram_lift = np.log(smoothed[starts] / backed_off[starts]) * (count[starts] == 0)
-        taken = _discount(smoothing.trigram_discounts, count)
-        total = np.add.reduceat(count, starts)
-        freed = np.where(total > 0, np.add.reduceat(taken, starts), 1)
-        self.pair_terms = np.append(0, np.log(freed / np.maximum(total, 1)) + bigram_lift)
-        self.keys = keys.copy()
-        self.trigram_lift = np.log1p((count - taken) / (freed[owners_of(bounds)] * bigram_p))
+    def _smooth(self, held: list[pa.RecordBatch], smoothing: Smoothing, base: int) -> None:
+        """Find the terms of the pairs and of the trigrams. A pair goes by its place, from 1."""
+        freed, self.pair_terms, size = _pair_backoffs(held, self.pairs, smoothing.trigram_discounts)
+        self.pair_terms = np.append(0, self.pair_terms)
+        words, (unigram, context_total, context_discount) = _lower_orders(held, smoothing)
+        self.keys, self.trigram_lift, filled = np.empty(size, np.int64), np.empty(size), slice(0)
+        for keys, word, count, before in _slices(held, _COUNTS):
+            context, last = map(words.get_indexer, _last_two(keys, word, base))
+            backed_off = context_discount[context] * unigram[last]
+            smoothed = before - _discount(smoothing.bigram_discounts, before) + backed_off
+            places, is_bigram = np.searchsorted(self.pairs, keys), count == 0
+            self.pair_terms[places[is_bigram] + 1] += np.log((smoothed / backed_off)[is_bigram])
+
+            kept = count - _discount(smoothing.trigram_discounts, count)
+            odds = kept / (freed[places] * (smoothed / context_total[context]))
+            filled = slice(filled.stop, filled.stop + np.count_nonzero(count))
+            self.keys[filled] = ((places + 1) << 32 | word)[~is_bigram]
+            self.trigram_lift[filled] = np.log1p(odds[~is_bigram])
 
     def log_terms(self, pairs: np.ndarray, words: np.ndarray) -> np.ndarray:
         """In log units, what each word adds after its pair."""
         places = look_up(self.pairs, np.arange(1, len(self.pairs) + 1), pairs)
-        lift = look_up(self.keys, self.trigram_lift, places << 32 | self.words.get_indexer(words))
+        lift = look_up(self.keys, self.trigram_lift, places << 32 | words)
         return self.word_terms.take(words, mode="clip") + _log_units(self.pair_terms[places] + lift)
 
 
@@ -477,24 +552,31 @@ def _copies_per_shard(texts: DataFrame, model: TrigramModel) -> np.ndarray:
         yield pa.record_batch({"shard": np.arange(shards), "load": load})
 
     sample = texts.where(lottery(F.lit("load"), "doc_id") < _LOAD_SAMPLE)
-    sample = store(_numbered(sample, model.shipped, model.rare_words))
-    sampled = sample.mapInArrow(loads, "shard long, load long").groupBy("shard").sum("load")
     expected = np.ones(shards)
-    for shard, load in sampled.collect():
-        expected[shard] += load / _LOAD_SAMPLE
+    with (
+        _sent_once(texts.sparkSession, model.shipped) as shipped,
+        stored_meanwhile(_numbered(sample, shipped, model.rare_words)) as numbered,
+    ):
+        sampled = numbered.mapInArrow(loads, "shard long, load long").groupBy("shard").sum("load")
+        for shard, load in sampled.collect():
+            expected[shard] += load / _LOAD_SAMPLE
     # Trigrams stream through a task, so it can take more of them than it could hold.
     tasks = max(parcels.shard_count(texts.sparkSession, expected.sum() / 4), shards)
     return np.maximum(np.rint(expected / expected.sum() * tasks), 1).astype(np.int64)
 
 
 def _score_share(
-    numbered: DataFrame, model: TrigramModel, share: range, copies_per_shard: np.ndarray
+    numbered: DataFrame,
+    model: TrigramModel,
+    smoothing: Broadcast,
+    share: range,
+    copies_per_shard: np.ndarray,
 ) -> DataFrame:
     """Per document, the terms of the trigrams that belong to a share of the shards.
 
     The copies of a shard divide its trigrams by the partition that they come from.
     """
-    base, smoothing, shards = model.base, model.smoothing, model.shards
+    base, shards = model.base, model.shards
 
     def ask(batches):
         for first, context, word, doc_ids in _trigrams(batches):
@@ -505,12 +587,13 @@ def _score_share(
             yield pa.table(columns, ["key", "word", "doc_id", "shard"])
 
     def answer(batches):
-        scorer = _ShardScorer([], smoothing, base)
+        held = []
         for is_question, group in parcels.runs_of(batches, "is_question"):
             if is_question:
+                scorer, held = _ShardScorer(held, smoothing.value, base), None
                 yield from (_answers(scorer, asked) for asked in parcels.unpack_in_bulk(group))
             else:
-                scorer = _ShardScorer(parcels.unpack(group), smoothing, base)
+                held = list(group)
 
     place, own_copies = F.floor(F.col("shard") / share.step), copies_per_shard[share]
     *first_tasks, tasks = bounds_of(own_copies).tolist()
