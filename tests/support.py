@@ -6,6 +6,7 @@ import shutil
 from collections import defaultdict
 from datetime import datetime, timedelta, timezone
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -84,6 +85,22 @@ def usable_series(data_dir):
     return series
 
 
+def rows_read(spark, action):
+    """How many rows the Spark jobs of ``action`` read from files, scratch files too."""
+    context, tag = spark.sparkContext, uuid4().hex
+    context.addJobTag(tag)
+    try:
+        action()
+    finally:
+        context.removeJobTag(tag)
+    engine, tracker = context._jsc.sc(), context.statusTracker()
+    engine.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, engine.statusTracker().getJobIdsForTag(tag))
+    # In a long session Spark soon forgets the stages that it skipped.
+    stages = {stage for job in jobs for stage in job.stageIds if tracker.getStageInfo(stage)}
+    return sum(engine.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 class Stopped(Exception):
     """Stands for a job that was ended from outside."""
 

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import (
+    INF,
     NAN,
     Stopped,
     assert_rows,
@@ -17,6 +18,7 @@ from tests.support import (
     copy_without,
     frame,
     rows_of,
+    rows_read,
     stop_at,
 )
 from wickline.operators import joins
@@ -391,6 +393,53 @@ def test_a_retraction_rebuilds_a_day_whose_bars_were_out_of_date(spark, warehous
     assert_market_bars_equal_a_rebuild(warehouse)
 
 
+def test_a_retraction_reads_the_ticks_five_times(spark, warehouse):
+    number = F.col("id")
+    price = F.when(number == 7, 9.0).when(number != 50_000, 1 + F.rand(0) / 10)
+    ticks = spark.range(60_000).select(
+        (number % 20).cast("string").alias("symbol"),
+        price.alias("price"),
+        F.timestamp_millis(number * 200).alias("created_at"),
+    )
+    warehouse.ticks.append(ticks)
+    bar_tables.rebuild_bar_tables(warehouse, symbol=None)
+    assert rows_read(spark, lambda: upkeep.retract_false_ticks(warehouse, "march")) // 60_000 == 5
+    assert warehouse.ticks.count() == 60_000 - 2
+
+
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_a_retraction_among_null_repeated_and_early_ticks(
+    spark, settings, warehouse, broadcast_limit
+):
+    settings({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
+    now, early = at("00:00"), at("1969-12-31 23:00")
+    sound = [("", price, time) for price in (1.0, 1.0, 1.1) for time in (now, early)]
+    # Neither repeats nor bad prices give a bar the three ticks that it takes to judge a spike.
+    sound += [("B", 1.0, now), ("B", 1.0, now), ("B", 9.0, now)]
+    sound += [(None, price, now) for price in (1.0, 1.1, 9.0, None)]
+    sound += [("B", NAN, None), (None, None, None)]
+    false = [("", 9.0, time, "spike") for time in (now, now, early)]
+    bad_prices = (None, None, NAN, INF, 0.0, -1.0)
+    false += [(symbol, p, now, "bad price") for symbol in ("", "B", "C") for p in bad_prices]
+    warehouse.ticks.append(frame(spark, "ticks", sound + [tick[:3] for tick in false]))
+    bar_tables.rebuild_bar_tables(warehouse, symbol=None)
+    assert_rows(upkeep.retract_false_ticks(warehouse, "march"), false)
+    assert_rows(warehouse.ticks.read(), sound)
+    assert_market_bars_equal_a_rebuild(warehouse)
+
+
+def test_a_resumed_retraction_counts_the_ticks_that_came_meanwhile(spark, warehouse):
+    warehouse.ticks.append(frame(spark, "ticks", [("A", p, at("12:00")) for p in (1.0, 0.0)]))
+    bar_tables.rebuild_bar_tables(warehouse, symbol=None)
+    with stop_at("ticks"), pytest.raises(Stopped):
+        upkeep.retract_false_ticks(warehouse, "march")
+    late = [("B", 2.0, at("12:00")), ("B", 0.0, at("13:00"))]
+    warehouse.ticks.append(frame(spark, "ticks", late))
+    upkeep.retract_false_ticks(warehouse, "march")
+    assert_rows(warehouse.ticks.read(), [("A", 1.0, at("12:00")), *late])
+    assert_market_bars_equal_a_rebuild(warehouse)
+
+
 def test_cleaning_stores_uniform_ticks_and_unchanged_rejects(spark, warehouse):
     now = at("00:00")
     ticks = frame(spark, "ticks", [(" straße ", 1.0, now), (" eth", NAN, now), (" ", 1.0, now)])

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wickline.functions.clock import (
@@ -14,7 +14,7 @@ from wickline.functions.clock import (
     utc_date,
 )
 from wickline.functions.prices import is_usable_price, rows_where
-from wickline.operators.joins import attach
+from wickline.operators.joins import attach, broadcast_if_small, skew_join
 from wickline.operators.ranks import exact_percentiles
 from wickline.operators.sequences import value_runs
 from wickline.operators.slices import even_slices
@@ -22,6 +22,9 @@ from wickline.operators.ticks import distinct_ticks, keyed, price_per_instant
 from wickline.schemas import BAR_KEY, TICK_COLUMNS
 from wickline.scratch import materialize
 
+# A price is a spike if it is off its bar's median by more than this share of the median.
+SPIKE_TOLERANCE = 0.5
+
 
 def daily_faults(ticks: DataFrame) -> DataFrame:
     """Per symbol and UTC day: null and bad prices, repeated rows and instants with rival prices."""
@@ -82,23 +85,30 @@ def frozen_runs(ticks: DataFrame, min_times: int = 5) -> DataFrame:
     )
 
 
+def _is_wide(price: Column, tolerance: float) -> Column:
+    """Aggregate: whether a bar's prices lie far enough apart for one of them to be a spike."""
+    return (F.max(price) / F.min(price) > 1 + tolerance).alias("is_wide")
+
+
 def spikes(
-    ticks: DataFrame, width_s: int = HOUR_S, tolerance: float = 0.5, min_ticks: int = 3
+    ticks: DataFrame,
+    width_s: int = HOUR_S,
+    tolerance: float = SPIKE_TOLERANCE,
+    min_ticks: int = 3,
+    screened: bool = False,
 ) -> DataFrame:
     """Distinct usable ticks that are off their bar's exact median by more than ``tolerance``.
 
     The median lies between low and high, so only bars with a wide range can hold a spike. All
-    others are ruled out by a cheap aggregate before any tick is shuffled.
+    others are ruled out by a cheap aggregate before any tick is shuffled, unless the caller has
+    ``screened`` them out already.
     """
     label = bar_label("created_at", width_s)
-    labelled = ticks.withColumn("timestamp", label)
-    wide_bars = (
-        labelled.groupBy(*BAR_KEY)
-        .agg((F.max("price") / F.min("price")).alias("range"))
-        .where(F.col("range") > 1 + tolerance)
-    )
-    suspects = distinct_ticks(attach(labelled, wide_bars, BAR_KEY, "left_semi"))
-    suspects = materialize(suspects.withColumn("timestamp", label))
+    if not screened:
+        labelled = ticks.withColumn("timestamp", label)
+        bars = labelled.groupBy(*BAR_KEY).agg(_is_wide(F.col("price"), tolerance))
+        ticks = attach(labelled, bars.where("is_wide"), BAR_KEY, "left_semi")
+    suspects = materialize(distinct_ticks(ticks).withColumn("timestamp", label))
     medians = exact_percentiles(suspects, BAR_KEY, "price", {"median": 50})
     return (
         attach(suspects, medians.where(F.col("count") >= min_ticks), BAR_KEY)
@@ -107,13 +117,44 @@ def spikes(
     )
 
 
-def false_ticks(ticks: DataFrame) -> DataFrame:
-    """The ticks, repeats too, that distort a bar: the ``reason`` is a bad price or a spike."""
+def screen_hours(ticks: DataFrame) -> DataFrame:
+    """The hourly bars that can hold a spike, with their number of ``ticks``, computed once.
+
+    The other bars of an hour share a row without a symbol, so that every keyed tick is counted.
+    """
+    price = F.when(is_usable_price(F.col("price")), F.col("price"))
+    return materialize(
+        keyed(ticks)
+        .groupBy(bar_label("created_at", HOUR_S).alias("timestamp"), "symbol")
+        .agg(F.count("*").alias("ticks"), _is_wide(price, SPIKE_TOLERANCE))
+        .groupBy("timestamp", F.when(F.col("is_wide"), F.col("symbol")).alias("symbol"))
+        .agg(F.sum("ticks").alias("ticks"))
+    )
+
+
+def false_ticks(ticks: DataFrame, hours: DataFrame | None = None) -> DataFrame:
+    """The ticks, repeats too, that distort a bar: the ``reason`` is a bad price or a spike.
+
+    ``hours`` is the ``screen_hours`` of these ticks, if the caller has it. One more scan sets aside
+    the bad prices and the ticks of wide bars, and only those are judged.
+    """
+    hours = screen_hours(ticks) if hours is None else hours
+    wide_bars = hours.where(F.col("symbol").isNotNull()).select(*BAR_KEY)
+    wide_bars = broadcast_if_small(wide_bars.withColumn("is_wide", F.lit(True)))
     ticks, is_priced = keyed(ticks).select(*TICK_COLUMNS), is_usable_price(F.col("price"))
-    priced = ticks.where(is_priced)
-    spiking = attach(priced, spikes(priced), TICK_COLUMNS, "left_semi")
-    unpriced = ticks.where(~is_priced).withColumn("reason", F.lit("bad price"))
-    return unpriced.unionByName(spiking.withColumn("reason", F.lit("spike")))
+    labelled = ticks.withColumn("timestamp", bar_label("created_at", HOUR_S))
+    doubtful = materialize(
+        skew_join(labelled, wide_bars, BAR_KEY, "left")
+        .where(~is_priced | F.col("is_wide"))
+        .select(*TICK_COLUMNS)
+    )
+    spiking = spikes(doubtful.where(is_priced), screened=True)
+    reason = F.when(~is_priced, "bad price").otherwise("spike")
+    return (
+        attach(doubtful, spiking, TICK_COLUMNS, "left")
+        .where(~is_priced | F.col("median").isNotNull())
+        .select(*TICK_COLUMNS, reason.alias("reason"))
+    )
 
 
 def arrival_lags(

@@ -62,15 +62,20 @@ def attach(
     return skew_join(rows, broadcast_if_small(materialize(summary)), keys, how)
 
 
-def narrow_to(history: DataFrame, changes: DataFrame, keys: Sequence[Column | str]) -> DataFrame:
+def narrow_to(
+    history: DataFrame, changes: DataFrame, keys: Sequence[Column | str], fits: bool | None = None
+) -> DataFrame:
     """Drop history rows that cannot share ``keys`` with ``changes``, before they are shuffled.
 
     This only saves work: rows that match, null keys too, always stay, and others may. If there are
-    too many changes to broadcast their fingerprints, the history comes back whole.
+    too many changes to broadcast their fingerprints, the history comes back whole. A caller that
+    has measured whether a fingerprint per change ``fits`` a broadcast can say so.
     """
     fingerprint = F.xxhash64(*keys)
     wanted = changes.select(fingerprint.alias("fingerprint"))
-    if not is_broadcastable(wanted):
+    if fits is None:
+        fits = is_broadcastable(wanted)
+    if not fits:
         return history
     return history.join(F.broadcast(wanted), fingerprint == F.col("fingerprint"), "left_semi")
 

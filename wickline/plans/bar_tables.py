@@ -8,7 +8,7 @@ from hashlib import sha256
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wickline.functions.clock import BAR_OFFSET_S, add_seconds, bar_label, midnight
+from wickline.functions.clock import BAR_OFFSET_S, DAY_S, add_seconds, bar_label, midnight
 from wickline.operators.archive import one_bar_per_key, prefer_fresh
 from wickline.operators.bars import live_bars, merge_live_bars, ohlc, widen
 from wickline.operators.joins import is_broadcastable, split_by_fingerprint, union_all
@@ -29,7 +29,7 @@ from wickline.sources.journals import not_yet_in
 from wickline.sources.keyed_tables import KeyedTable
 from wickline.sources.landing import installments
 from wickline.sources.tables import Table
-from wickline.sources.warehouse import Warehouse, by_day
+from wickline.sources.warehouse import Warehouse, by_daily_bar, by_day
 
 
 def bars_with_archive(
@@ -68,13 +68,17 @@ def repair_market_bars(
     days: Collection[str],
     tag: str | None = None,
     removed: DataFrame | None = None,
+    counted: DataFrame | None = None,
 ) -> None:
     """Rebuild some bar days in the six tables of every symbol. Bars without ticks go.
 
     On a day whose bars were current until the ticks ``removed`` went, only the bars that held one
-    are computed. The others are carried over as they lie.
+    are computed. The others are carried over as they lie. Finding those days takes a scan of the
+    ticks, unless they were ``counted`` before the removal: ``ticks`` per bar label ``timestamp``.
     """
-    current = set() if removed is None else _days_current_until(warehouse, days, tag, removed)
+    current = set()
+    if removed is not None:
+        current = _days_current_until(warehouse, days, tag, removed, counted)
     outdated, finer = set(days) - current, None
     for width_s, table in warehouse.market_bars.items():
         if finer is None:
@@ -90,27 +94,33 @@ def repair_market_bars(
 
 
 def _days_current_until(
-    warehouse: Warehouse, days: Collection[str], tag: str | None, removed: DataFrame
+    warehouse: Warehouse,
+    days: Collection[str],
+    tag: str | None,
+    removed: DataFrame,
+    counted: DataFrame | None,
 ) -> set[str]:
     """The days on which each table that awaits repair counts the stored and the removed ticks.
 
     There are none if too many ticks went for their bars to be picked out without a shuffle.
     """
-
-    def per_day(table: Table, rows: DataFrame, count: Column) -> DataFrame:
-        day = table.partitioning.value.alias("day")
-        return rows.groupBy(day).agg(count.alias("ticks"))
-
     if not is_broadcastable(removed.select(F.xxhash64("symbol"))):
         return set()
     days = set(days) - warehouse.archive.writes_per_partition().keys()
-    ticks = keyed(union_all([warehouse.ticks.read(days), removed]))
-    counts = [per_day(warehouse.ticks, ticks, F.count("*"))] + [
-        per_day(table, table.read(days), F.sum("ticks"))
-        for table in warehouse.market_bars.values()
-        if not (tag and table.has(tag))
-    ]
-    agreed = union_all(counts).groupBy("day", "ticks").count().where(F.col("count") == len(counts))
+    if counted is None:
+        ticks = keyed(union_all([warehouse.ticks.read(days), removed]))
+        label = bar_label("created_at", DAY_S).alias("timestamp")
+        counted = ticks.select(label, F.lit(1).alias("ticks"))
+    waiting = (table for table in warehouse.market_bars.values() if not (tag and table.has(tag)))
+    sources = [counted, *(table.read(days) for table in waiting)]
+    agreed = (
+        union_all(rows.withColumn("source", F.lit(number)) for number, rows in enumerate(sources))
+        .groupBy("source", by_daily_bar().value.alias("day"))
+        .agg(F.sum("ticks").alias("ticks"))
+        .groupBy("day", "ticks")
+        .count()
+        .where(F.col("count") == len(sources))
+    )
     return days & {day for (day,) in agreed.select(F.col("day").cast("string")).collect()}
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import bar_day, midnight
 from wickline.operators.archive import broken_rules
 from wickline.operators.bars import merge_live_bars, ohlc
-from wickline.operators.feed_quality import false_ticks
+from wickline.operators.feed_quality import false_ticks, screen_hours
 from wickline.operators.joins import broadcast_if_small, is_broadcastable, split_by_fingerprint
 from wickline.operators.ticks import KEPT, distinct_ticks, judge_ticks, keyed, usable
 from wickline.plans.bar_tables import repair_market_bars
@@ -55,8 +55,11 @@ def retract_false_ticks(warehouse: Warehouse, correction: str) -> DataFrame:
         raise ValueError("The name of a correction may hold letters, digits and underscores.")
     ticks, tag = warehouse.ticks, f"retract_{correction}"
     quarantine = warehouse.table("retracted_ticks", f"{TICKS}, reason string")
+    hours = None
     if not quarantine.has(tag):
-        quarantine.append(false_ticks(ticks.read()), tag)
+        stored = ticks.read()
+        hours = screen_hours(stored)
+        quarantine.append(false_ticks(stored, hours), tag)
     retracted = quarantine.read_tagged(tag)
     days = ticks.partitions_of(retracted)
     tick = F.struct(*TICK_COLUMNS)
@@ -66,7 +69,7 @@ def retract_false_ticks(warehouse: Warehouse, correction: str) -> DataFrame:
         suspects, kept = split_by_fingerprint(suspects, fingerprint, fingerprints)
     cleared = suspects.join(unwanted, tick == F.col("tick"), "left_anti")
     ticks.replace_partitions(cleared, days, tag, kept)
-    repair_market_bars(warehouse, days, tag, retracted)
+    repair_market_bars(warehouse, days, tag, retracted, counted=hours)
     return retracted
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from wickline.functions.clock import bar_label
 from wickline.operators.archive import disagreements
 from wickline.operators.bars import ohlc
-from wickline.operators.joins import narrow_to, union_all
+from wickline.operators.joins import is_broadcastable, narrow_to, union_all
 from wickline.operators.ticks import collapse_repeats
 from wickline.plans import bar_tables, upkeep
 from wickline.queries.inputs import keyed_ticks, warehouse_at, warehouse_with_history
@@ -86,11 +86,12 @@ def retract_false_ticks(
     if not all(table.version for table in warehouse.market_bars.values()):
         bar_tables.rebuild_bar_tables(warehouse, symbol=None)
     retracted = upkeep.retract_false_ticks(warehouse, correction)
+    fits = is_broadcastable(retracted.select(F.xxhash64("symbol", "created_at")))
 
     def bars_near_retracted(width_s: int) -> DataFrame:
         keys = retracted.withColumn("timestamp", bar_label("created_at", width_s))
         bars = bar_tables.read_bar_tables({width_s: warehouse.market_bars[width_s]})
-        return narrow_to(bars, keys, BAR_KEY)
+        return narrow_to(bars, keys, BAR_KEY, fits)
 
     label = bar_label("created_at", F.col("width_s")).alias("timestamp")
     return (
