@@ -7,6 +7,7 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
+from tests.support import at, rows_read, write_dataset
 from wickline.operators import bars, joins, quotes
 from wickline.operators.slices import even_slices
 from wickline.operators.ticks import of_symbol
@@ -67,6 +68,14 @@ def test_top_lists_are_trimmed_before_they_are_shuffled(spark, datasets, name):
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
 
 
+@pytest.mark.parametrize(("name", "scans"), [("prices_in_btc", 4)])
+def test_ordered_work_scans_the_ticks_few_times(spark, tmp_path, name, scans):
+    ticks = [(["BTC", "ETH", "SOL"][n % 3], 1.0 + n % 7, at("00:00", n)) for n in range(20_000)]
+    data_dir = write_dataset(tmp_path, ticks=ticks)
+    read = rows_read(spark, lambda: all_queries()[name](spark, data_dir).collect())
+    assert read / len(ticks) == pytest.approx(scans, abs=0.1)
+
+
 @pytest.mark.parametrize("burst_micros", [1, 10**6], ids=["one instant", "one second"])
 def test_slices_stay_even_when_a_third_of_the_rows_come_in_a_burst(spark, burst_micros):
     number = F.col("id")

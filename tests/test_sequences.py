@@ -7,12 +7,12 @@ from itertools import accumulate, groupby
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_rows, at, frame, usable_series
+from tests.support import NAN, assert_rows, at, frame, usable_series, write_dataset
 from wickline.functions.clock import floor_time
 from wickline.operators import identity, sequences, slices
 from wickline.operators.move_bars import move_bars
 from wickline.operators.ranks import exact_percentiles
-from wickline.queries.analytics import ema_and_rsi, price_move_bars
+from wickline.queries.analytics import ema_and_rsi, price_move_bars, prices_in_btc
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Slices with one row, with a few, and with a whole series.
@@ -68,6 +68,20 @@ def test_as_of_join_across_many_slices_and_a_crowded_instant(spark, monkeypatch,
     assert_rows(sequences.join_as_of(ticks, rates, "created_at", "rate", max_age_s), wanted)
 
 
+@pytest.mark.parametrize("slice_rows", [1, 1000])
+def test_base_prices_with_null_repeated_and_crowded_ticks(spark, monkeypatch, tmp_path, slice_rows):
+    monkeypatch.setattr(slices, "SMALLEST_SLICE_ROWS", slice_rows)
+    now = at("12:00")
+    rivals = [("BTC", float(price), now) for price in range(1, 101)]
+    matched = [(f"S{n}", 50.0, at("12:00", age_s)) for n in range(40) for age_s in (0, 600)]
+    unmatched = [("btc", 1.0, at("12:00", -1)), ("", 1.0, at("12:00", 601))]
+    unusable = [("BTC", NAN, now), ("BTC", None, at("12:01")), (None, 1.0, now), ("S1", 1.0, None)]
+    data_dir = write_dataset(tmp_path, ticks=(rivals + matched + unmatched + unusable) * 2)
+    wanted = [(symbol, time, price, now, 0.5) for symbol, price, time in matched]
+    wanted += [(symbol, time, price, None, None) for symbol, price, time in unmatched]
+    assert_rows(prices_in_btc(spark, data_dir), wanted)
+
+
 @pytest.mark.parametrize("min_length", [1, 4])
 @pytest.mark.parametrize("slice_s", SLICES_S)
 def test_runs(ticks, series, slice_s, min_length):

prices_in_btc: find the slices from the tick table itself

Symptom: Restating ticks in base units scanned the tick table six times.
Evidence: On 8 million ticks, 32 of the 48 million rows read only served to place the slice edges, because the count and the probes each scanned the base ticks and the other ticks separately.
Fix: join_as_of can be given the one table that both of its sides come from, and places the edges from that. The edges only divide the work, so the rows are the same.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 672 -> 765 s, shuffle 3.24 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 3.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3148 -> 3128 s, shuffle 19.41 -> 19.23 GB, spill 0.00 -> 0.00 GB, read 41.27 -> 20.74 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 719 -> 684 s, shuffle 3.26 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 3.44 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -52,7 +52,7 @@ def in_base_units(ticks: DataFrame, base: str, max_age_s: int = 600) -> DataFram
     """Each distinct tick of another symbol, divided by the base price known at its time."""
     quotes = of_symbol(ticks, base).withColumnRenamed("price", "base_price")
     others = ticks.where(F.col("symbol") != base).select("symbol", "created_at", "price")
-    return join_as_of(others, quotes, "created_at", "base_price", max_age_s).select(
+    return join_as_of(others, quotes, "created_at", "base_price", max_age_s, source=ticks).select(
         *others.columns,
         F.col("quoted_at").alias("base_at"),
         (F.col("price") / F.col("base_price")).alias("price_in_base"),

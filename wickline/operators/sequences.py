@@ -65,19 +65,30 @@ def with_previous(
 
 
 def join_as_of(
-    rows: DataFrame, quotes: DataFrame, time: str, value: str, max_age_s: int
+    rows: DataFrame,
+    quotes: DataFrame,
+    time: str,
+    value: str,
+    max_age_s: int,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Each distinct row with the ``value`` of the last quote at or before it, and ``quoted_at``.
 
     Both are null if that quote is over ``max_age_s`` old. Of several quotes at one time the highest
     counts. Rows and quotes are sorted into one sequence rather than paired up, and a slice's last
     quote is copied into the later slices that it still reaches.
+
+    If rows and quotes are two parts of one ``source`` with the columns of ``rows``, naming it lets
+    the slices be found from that table, instead of from a scan for each part.
     """
     # Within an instant the quote has the first turn. The rows follow in hash order, which lets a
     # crowded instant be cut too.
     micros, turn = F.unix_micros(time), F.hash(*rows.columns)
     first_turn, last_turn = F.lit(-(2**32)), F.lit(2**32)
-    places = rows.select(time, turn.alias("turn")).union(quotes.select(time, first_turn))
+    if source is None:
+        places = rows.select(time, turn.alias("turn")).union(quotes.select(time, first_turn))
+    else:
+        places = source.select(time, turn.alias("turn"))
     cuts = find_cuts(places, micros, F.col("turn"))
 
     askers = rows.distinct().withColumn("slice", slice_number(cuts, micros, turn))
