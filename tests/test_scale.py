@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import at, rows_read, write_dataset
-from wickline.operators import bars, joins, quotes
+from wickline.operators import bars, joins, market, quotes
 from wickline.operators.slices import even_slices
 from wickline.operators.ticks import of_symbol
 from wickline.queries.catalog import all_queries
@@ -119,6 +119,18 @@ def test_a_hot_key_is_split_even_if_an_aggregate_on_it_follows(spark, settings):
     assert "skew=true" in plan_of(totals)
 
 
+def test_an_as_of_join_gives_every_task_a_similar_share(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    ticks = spark.range(60_000).select(
+        (F.col("id") % 100).cast("string").alias("symbol"),
+        F.lit(1.0).alias("price"),
+        F.timestamp_seconds("id").alias("created_at"),
+    )
+    shares = market.in_base_units(ticks, "0").rdd.glom().map(len).collect()
+    assert len(shares) == 8
+    assert max(shares) < 2 * min(shares)
+
+
 def test_a_crowded_day_is_written_by_many_tasks(spark, settings, warehouse):
     settings({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k"})
     ticks = spark.range(50_000, numPartitions=8).select(

prices_in_btc: deal the slices to the tasks in turn

Symptom: One task of the as-of join sorted over twice its share of the ticks, and its memory moved with every shift of the slice edges.
Evidence: On 8 million ticks, hashing 48 slice numbers into 12 partitions sent 1,709,324 of 7,780,506 rows to one task.
Fix: join_as_of partitions by the slice number itself, so that the tasks get equally many slices. This takes the place of the window's own shuffle.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 672 -> 765 s, shuffle 3.24 -> 3.18 GB, spill 0.00 -> 0.00 GB, read 6.87 -> 3.45 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 3148 -> 3128 s, shuffle 19.41 -> 19.23 GB, spill 0.00 -> 0.00 GB, read 41.27 -> 20.74 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 503 -> 403 MB; with hot keys, at 1 GB of input CPU 719 -> 684 s, shuffle 3.26 -> 3.21 GB, spill 0.00 -> 0.00 GB, read 6.85 -> 3.44 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,6 +14,7 @@ from wickline.functions.clock import add_seconds
 from wickline.operators.joins import union_all
 from wickline.operators.slices import find_cuts, slice_number
 from wickline.scratch import materialize
+from wickline.session import shuffle_partitions
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:
@@ -98,10 +99,13 @@ def join_as_of(
     reached = F.explode(F.sequence("slice", reach))
     carried = _last_of_slices(own, [], time, value).withColumn("slice", reached)
 
+    # The slices are dealt out in turn, since hashing so few keys would crowd some tasks.
+    tasks = min(shuffle_partitions(rows.sparkSession), len(cuts) + 1)
     in_slice = Window.partitionBy("slice").orderBy(time, F.asc_nulls_first("asks"))
     is_fresh = F.col(time) <= add_seconds("quoted_at", max_age_s)
     return (
         union_all([askers.withColumn("asks", F.lit(True)), own, carried])
+        .repartitionById(tasks, "slice")
         .select(
             *rows.columns,
             "asks",
