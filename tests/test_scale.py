@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, rows_read, write_dataset
 from wickline.operators import bars, joins, market, quotes
-from wickline.operators.slices import even_slices
+from wickline.operators.slices import even_slices, find_cuts
 from wickline.operators.ticks import of_symbol
 from wickline.queries.catalog import all_queries
 from wickline.sources.datasets import read_dataset
@@ -68,7 +68,7 @@ def test_top_lists_are_trimmed_before_they_are_shuffled(spark, datasets, name):
     assert steps[steps.index("WindowGroupLimit") + 1] == "Exchange"
 
 
-@pytest.mark.parametrize(("name", "scans"), [("prices_in_btc", 4)])
+@pytest.mark.parametrize(("name", "scans"), [("prices_in_btc", 3), ("frozen_price_runs", 2)])
 def test_ordered_work_scans_the_ticks_few_times(spark, tmp_path, name, scans):
     ticks = [(["BTC", "ETH", "SOL"][n % 3], 1.0 + n % 7, at("00:00", n)) for n in range(20_000)]
     data_dir = write_dataset(tmp_path, ticks=ticks)
@@ -90,6 +90,11 @@ def test_slices_stay_even_when_a_third_of_the_rows_come_in_a_burst(spark, burst_
     assert edges == sorted(edges)
 
 
+def test_no_rows_need_no_cuts(spark):
+    for rows in (spark.range(0), spark.range(9).where("false"), spark.range(9).where("id > 9")):
+        assert find_cuts(rows, F.col("id")) == []
+
+
 def test_long_texts_count_against_the_broadcast_limit(spark, monkeypatch):
     monkeypatch.setattr(joins, "BROADCAST_BYTES", 10_000)
 

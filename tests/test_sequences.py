@@ -13,6 +13,7 @@ from wickline.operators import identity, sequences, slices
 from wickline.operators.move_bars import move_bars
 from wickline.operators.ranks import exact_percentiles
 from wickline.queries.analytics import ema_and_rsi, price_move_bars, prices_in_btc
+from wickline.queries.quality import frozen_price_runs
 
 BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 # Slices with one row, with a few, and with a whole series.
@@ -99,6 +100,18 @@ def test_runs(ticks, series, slice_s, min_length):
     assert_rows(result, wanted)
 
 
+@pytest.mark.parametrize("slice_rows", [1, 1000])
+def test_frozen_runs_with_null_and_repeated_ticks(spark, monkeypatch, tmp_path, slice_rows):
+    monkeypatch.setattr(slices, "SMALLEST_SLICE_ROWS", slice_rows)
+    times = [at("12:00", second) for second in range(5)]
+    frozen = [(symbol, 2.0, time) for symbol in ("", None) for time in times]
+    too_short = [("B", 2.0, time) for time in times[:4]]
+    ignored = [("", price, at("12:00", 2.5)) for price in (None, NAN, 0.0)]
+    ignored += [("", 1.0, times[2]), ("", 2.0, None)]
+    data_dir = write_dataset(tmp_path, ticks=(frozen + too_short + ignored) * 2)
+    assert_rows(frozen_price_runs(spark, data_dir), [("", times[0], times[-1], 2.0, 5)])
+
+
 @pytest.mark.parametrize("sort_limit", [2, 10**6])
 def test_percentiles_are_exact_however_crowded_a_group_is(spark, sort_limit):
     dice = random.Random(2)

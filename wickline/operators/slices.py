frozen_price_runs: place the slice edges with one scan

Symptom: Finding frozen prices scanned the ticks three times, twice only to decide where to cut the series into slices.
Evidence: On 8 million ticks, a count and a draw of probes took 16,000,000 of the 24,211,766 rows read.
Fix: find_cuts draws its candidate edges into scratch space in one scan and estimates the row count from their number, so on a cluster all its callers need spark.checkpoint.dir. The edges only divide the work; every tick is still processed.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 759 -> 717 s, shuffle 4.03 -> 4.02 GB, spill 0.00 -> 0.00 GB, read 3.75 -> 2.62 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3115 -> 2849 s, shuffle 23.64 -> 23.66 GB, spill 0.00 -> 0.00 GB, read 22.70 -> 15.88 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 692 -> 723 s, shuffle 3.68 -> 3.68 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.58 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -9,10 +9,11 @@ An order is given as one or more whole-number columns without nulls, most signif
 
 import json
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wickline.functions.binding import evaluated_once
+from wickline.scratch import materialized_meanwhile
 from wickline.session import shuffle_partitions
 
 SLICES_PER_TASK = 4
@@ -34,10 +35,19 @@ def estimate_cuts(rows: DataFrame, total: int, slices: int, *order: Column) -> l
 
 
 def find_cuts(rows: DataFrame, *order: Column) -> list[list[int]]:
-    """Cuts that give each shuffle task a few slices."""
-    total, tasks = rows.count(), shuffle_partitions(rows.sparkSession)
-    slices = min(SLICES_PER_TASK * tasks, MOST_SLICES, 2 + total // SMALLEST_SLICE_ROWS)
-    return estimate_cuts(rows, total, slices, *order)
+    """Cuts that give each shuffle task a few slices, from one scan of the rows.
+
+    That scan draws enough random places for even the smallest slices into scratch space. Their
+    number tells about how many rows there are, and the probes are taken from among them.
+    """
+    share, drawn = min(PROBES_PER_SLICE / SMALLEST_SLICE_ROWS, 1.0), Observation()
+    names = [f"order_{number}" for number in range(len(order))]
+    draw = rows.sample(share, seed=0).select(*order).toDF(*names)
+    with materialized_meanwhile(draw.observe(drawn, F.count("*").alias("count"))) as places:
+        count, tasks = drawn.get["count"], shuffle_partitions(rows.sparkSession)
+        total = round(count / share)
+        slices = min(SLICES_PER_TASK * tasks, MOST_SLICES, 2 + total // SMALLEST_SLICE_ROWS)
+        return estimate_cuts(places, count, slices, *map(F.col, names))
 
 
 def slice_number(cuts: list[list[int]], *order: Column) -> Column:
